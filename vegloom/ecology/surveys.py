@@ -1,0 +1,107 @@
+"""What the analyses know about a survey: its plants, date, altitude, habitat and place.
+
+Rows are first reduced per survey *and taxon*, which spreads an overused survey number over many
+tasks. After that no survey has more rows than the flora has names.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vegloom.functions.abundance import weight_tenths
+from vegloom.functions.values import floor_div
+from vegloom.operators.records import cell_records, first_observation
+
+ALTITUDE_RANGE_M = (0, 5000)
+SQUARE_SIZE_M = 10_000
+
+
+def first_filled(value: str, seq: str = "src_seq") -> Column:
+    """Aggregate: the non-null ``value`` with the lowest ``seq``."""
+    return F.min_by(value, _seq_if_filled(value, seq))
+
+
+def presences(observations: DataFrame) -> DataFrame:
+    """One row per ``survey`` and ``taxon``, with the ``first_seq`` and ``last_seq`` of its rows."""
+    return (
+        cell_records(observations)
+        .groupBy("survey", "taxon")
+        .agg(F.min("src_seq").alias("first_seq"), F.max("src_seq").alias("last_seq"))
+    )
+
+
+def plant_lists(observations: DataFrame) -> DataFrame:
+    """One row per survey that has taxa: ``survey``, sorted ``taxa``, ``date`` and ``altitude``.
+
+    The date is the survey's first ``date_min``, the altitude its first plausible ``altitude_min``.
+    Rows without a taxon count for both. Spark skips whichever of them the caller does not use.
+    """
+    altitude = F.col("altitude_min")
+    rows = observations.where(F.col("numero_releve").isNotNull()).select(
+        "src_seq",
+        F.col("numero_releve").alias("survey"),
+        F.col("lb_nom").alias("taxon"),
+        F.col("date_min").alias("date"),
+        F.when(altitude.between(*ALTITUDE_RANGE_M), altitude).alias("altitude"),
+    )
+    facts = ("date", "altitude")
+    per_taxon = rows.groupBy("survey", "taxon").agg(
+        *(first_filled(fact).alias(fact) for fact in facts),
+        *(F.min(_seq_if_filled(fact, "src_seq")).alias(f"{fact}_seq") for fact in facts),
+    )
+    return (
+        per_taxon.groupBy("survey")
+        .agg(
+            F.sort_array(F.collect_list("taxon")).alias("taxa"),
+            *(F.min_by(fact, f"{fact}_seq").alias(fact) for fact in facts),
+        )
+        .where(F.size("taxa") > 0)
+    )
+
+
+def taxon_weights(observations: DataFrame) -> DataFrame:
+    """Each taxon's weight in each survey, in ``tenths``: its largest cover code over the strata."""
+    tenths = weight_tenths(F.col("protocol"), F.col("abundance"))
+    return (
+        first_observation(cell_records(observations).withColumn("tenths", tenths))
+        .where(F.col("tenths").isNotNull())
+        .groupBy("survey", "taxon")
+        .agg(F.max("tenths").alias("tenths"))
+    )
+
+
+def survey_habitats(labels: DataFrame) -> DataFrame:
+    """Each survey's ``habitat``: the experts' latest verdict."""
+    return labels.groupBy(F.col("numero_releve").alias("survey")).agg(
+        F.max_by("habitat_code", "label_id").alias("habitat")
+    )
+
+
+def labelled_lists(observations: DataFrame, labels: DataFrame) -> DataFrame:
+    """``survey``, ``habitat`` and ``taxa`` of the surveys that have both."""
+    lists = plant_lists(observations).join(survey_habitats(labels), "survey")
+    return lists.select("survey", "habitat", "taxa")
+
+
+def survey_points(locations: DataFrame, square_size_m: int = SQUARE_SIZE_M) -> DataFrame:
+    """Each survey's latest complete position ``x``, ``y`` and its grid square."""
+    points = (
+        locations.dropna(subset=["numero_releve", "x_m", "y_m"])
+        .groupBy(F.col("numero_releve").alias("survey"))
+        .agg(*(F.max_by(f"{axis}_m", "location_id").cast("long").alias(axis) for axis in "xy"))
+    )
+    return points.withColumns(
+        {f"square_{axis}": floor_div(F.col(axis), square_size_m).cast("int") for axis in "xy"}
+    )
+
+
+def survey_plots(locations: DataFrame) -> DataFrame:
+    """Each survey's permanent plot: the latest ``plot_code`` entered for it."""
+    return (
+        locations.dropna(subset=["numero_releve", "plot_code"])
+        .groupBy(F.col("numero_releve").alias("survey"))
+        .agg(F.max_by("plot_code", "location_id").alias("plot_code"))
+    )
+
+
+def _seq_if_filled(value: str, seq: str) -> Column:
+    return F.when(F.col(value).isNotNull(), F.col(seq))

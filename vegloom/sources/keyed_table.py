@@ -1,0 +1,140 @@
+"""Upserts and deletes on plain Parquet, for jobs that keep a table current.
+
+Each merge writes only the rows that it changes, to a folder named after its version, and readers
+take each key's latest row. A version counts once its ``_SUCCESS`` marker exists, so a merge is all
+or nothing. A job that reads ``before`` a version and then commits it can be repeated after a crash
+with the same result, even if it updates several tables.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from vegloom.distributed.folders import Folder
+
+_CHANGES, _SNAPSHOTS = "changes", "snapshots"
+_BOOKKEEPING = ("_deleted", "_bucket", "_version")
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with the columns of the DDL text ``columns`` and a unique, non-null ``key``.
+
+    Files are sorted by a hash bucket of the first key column, so that looking up a few keys skips
+    most of the data. Every ``compact_every`` merges, the state so far is rewritten as one snapshot.
+    """
+
+    folder: Folder
+    columns: str
+    key: Sequence[str]
+    buckets: int = 1024
+    compact_every: int = 64
+
+    def next_version(self) -> int:
+        """The version that the next merge takes; 0 for a table that was never written."""
+        committed = (self._latest(kind, math.inf) for kind in (_CHANGES, _SNAPSHOTS))
+        return max(committed) + 1
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table's rows, optionally as they were before a version."""
+        paths = self._live_paths(before)
+        rows = self._scan(paths[:1])
+        if len(paths) > 1:
+            # The oldest part is usually by far the largest, and needs no shuffle this way.
+            later = self._scan(paths[1:])
+            untouched = rows.join(later, list(self.key), "left_anti")
+            rows = untouched.unionByName(self._newest(later), allowMissingColumns=True)
+        return self._visible(rows)
+
+    def lookup(
+        self, wanted: DataFrame, columns: Sequence[str] | None = None, before: float = math.inf
+    ) -> DataFrame:
+        """The rows that match a row of ``wanted``, which holds leading columns of the key.
+
+        Only the key and ``columns`` are read, if those are given.
+        """
+        paths = self._live_paths(before)
+        rows = self._scan(paths)
+        if columns is not None:
+            rows = rows.select(*self.key, *columns, *_BOOKKEEPING)
+        if paths:
+            touched = [row[0] for row in wanted.select(self._bucket()).distinct().collect()]
+            if len(touched) <= self.buckets // 2:
+                rows = rows.where(F.col("_bucket").isin(touched))
+        return self._visible(self._newest(rows.join(wanted, wanted.columns, "left_semi")))
+
+    def commit(self, version: int, rows: DataFrame, delete_where: Column | None = None) -> None:
+        """Insert or replace ``rows`` by key, except that those matching ``delete_where`` go."""
+        if len(self._live_paths(version)) >= self.compact_every:
+            if self._latest(_SNAPSHOTS, version) < version - 1:
+                self._write(_SNAPSHOTS, version - 1, self.read(before=version), F.lit(False))
+        self._write(_CHANGES, version, rows, F.lit(False) if delete_where is None else delete_where)
+
+    def obsolete_paths(self) -> list[str]:
+        """Folders that a snapshot has superseded, for the operator's retention policy."""
+        snapshot = self._latest(_SNAPSHOTS, math.inf)
+        old = [(_CHANGES, version) for version in self._versions(_CHANGES) if version <= snapshot]
+        old += [(_SNAPSHOTS, version) for version in self._versions(_SNAPSHOTS) if version < snapshot]
+        return [self._part(kind, version).path for kind, version in old]
+
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.buckets)).cast("int").alias("_bucket")
+
+    def _part(self, kind: str, version: int) -> Folder:
+        return self.folder / kind / f"version={version}"
+
+    def _versions(self, kind: str) -> list[int]:
+        names = (self.folder / kind).names()
+        return sorted(int(name.split("=")[1]) for name in names if name.startswith("version="))
+
+    def _is_complete(self, kind: str, version: int) -> bool:
+        return (self._part(kind, version) / "_SUCCESS").exists()
+
+    def _latest(self, kind: str, before: float) -> int:
+        earlier = (version for version in reversed(self._versions(kind)) if version < before)
+        return next((version for version in earlier if self._is_complete(kind, version)), -1)
+
+    def _live_paths(self, before: float) -> list[str]:
+        """The latest snapshot, if any, and the merges after it, oldest first."""
+        snapshot = self._latest(_SNAPSHOTS, before)
+        parts = [self._part(_SNAPSHOTS, snapshot)] if snapshot >= 0 else []
+        for version in self._versions(_CHANGES):
+            if snapshot < version < before and self._is_complete(_CHANGES, version):
+                parts.append(self._part(_CHANGES, version))
+        return [part.path for part in parts]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.columns}, _deleted boolean, _bucket int")
+        version = F.regexp_extract("_metadata.file_path", r"version=(\d+)/[^/]*$", 1)
+        rows = reader.parquet(*paths).withColumn("_version", version.cast("long"))
+        return rows if paths else rows.where(F.lit(False))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in {*self.key, "_bucket", "_version"}]
+        newest = F.max_by(F.struct(*others), "_version").alias("_row")
+        return rows.groupBy(*self.key).agg(newest).select(*self.key, "_row.*")
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        present = set(rows.columns)
+        names = [name for name in self._schema.names if name in present]
+        return rows.where(~F.col("_deleted")).select(names)
+
+    def _write(self, kind: str, version: int, rows: DataFrame, deleted: Column) -> None:
+        typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
+        (
+            rows.select(*typed, deleted.alias("_deleted"))
+            .select("*", self._bucket())
+            .hint("rebalance", "_bucket")
+            .sortWithinPartitions("_bucket")
+            .write.mode("overwrite")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(self._part(kind, version).path)
+        )
