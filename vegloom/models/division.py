@@ -69,8 +69,8 @@ class Hierarchy:
 
     def shares(self, depth: int) -> np.ndarray:
         """For the groups at a depth, the share of their surveys that has each column."""
-        sizes = self.sizes.reshape(2**depth, -1).sum(axis=1)
-        return _shares(self.counts.reshape(2**depth, -1, self.counts.shape[1]).sum(axis=1), sizes)
+        counts, sizes = (np.sum(np.split(n, 2**depth), axis=1) for n in (self.counts, self.sizes))
+        return _shares(counts, sizes)
 
 
 def divide_surveys(

@@ -9,7 +9,7 @@ FROM (
         date_max::VARCHAR,
         altitude_min::VARCHAR,
         altitude_max::VARCHAR,
-        nullif(pente, 'NaN')::VARCHAR,
+        nullif(pente::VARCHAR, 'nan'),
         exposition,
         roche_mere,
         topographie,
@@ -17,11 +17,11 @@ FROM (
         surface::VARCHAR,
         recouvrement_litiere::VARCHAR,
         recouvrement_solnu::VARCHAR,
-        nullif(strate_arboree_hauteur, 'NaN')::VARCHAR,
+        nullif(strate_arboree_hauteur::VARCHAR, 'nan'),
         strate_arboree_recouvrement::VARCHAR,
-        nullif(strate_arbustive_hauteur, 'NaN')::VARCHAR,
+        nullif(strate_arbustive_hauteur::VARCHAR, 'nan'),
         strate_arbustive_recouvrement::VARCHAR,
-        nullif(strate_herbacee_hauteurmoyenne, 'NaN')::VARCHAR,
+        nullif(strate_herbacee_hauteurmoyenne::VARCHAR, 'nan'),
         strate_herbacee_recouvrement::VARCHAR,
         strate_muscinale_recouvrementtotal::VARCHAR,
         strate_muscinale_recouvrementsphaigne::VARCHAR,

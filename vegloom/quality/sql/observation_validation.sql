@@ -6,7 +6,7 @@ FROM (
         if(altitude_max < altitude_min, 'altitude_order', NULL),
         if(least(altitude_min, altitude_max) < 0 OR greatest(altitude_min, altitude_max) > 5000,
             'altitude_range', NULL),
-        if(nullif(pente, 'NaN') NOT BETWEEN 0 AND 90, 'slope_range', NULL),
+        if(pente NOT BETWEEN 0 AND 90 AND NOT isnan(pente), 'slope_range', NULL),
         if(list_min(covers) < 0 OR list_max(covers) > 100, 'cover_range', NULL),
         if(surface <= 0, 'area', NULL)
     ]) AS rule, numero_releve AS survey
