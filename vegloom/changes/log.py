@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 DELETE = "D"
 
+# The columns in which a stored row remembers the change that made or deleted it.
+CHANGE_STAMP = "changed_at timestamp, change_id bigint, deleted boolean"
+
 
 def is_delete() -> Column:
     """True for a change that removes its row; any other inserts or replaces it."""
@@ -23,20 +26,25 @@ def change_order() -> Column:
     return F.struct("changed_at", "change_id")
 
 
+def never_changed(rows: DataFrame) -> DataFrame:
+    """Initial rows with an empty ``CHANGE_STAMP``, which any change beats."""
+    return rows.selectExpr("*", "NULL AS changed_at", "NULL AS change_id", "false AS deleted")
+
+
 def winning_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ``src_seq``, the newest change: its place in time, ``deleted`` and its ``columns``."""
+    """Per ``src_seq``, the newest change: its ``CHANGE_STAMP`` and its ``columns``."""
     change = F.struct("changed_at", "change_id", is_delete().alias("deleted"), *columns)
     newest = changes.groupBy("src_seq").agg(F.max_by(change, change_order()).alias("change"))
     return newest.select("src_seq", "change.*")
 
 
 def newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
-    """The winners that beat what is stored for their row, which is added as the struct ``old``."""
-    old = F.struct(*(name for name in stored.columns if name != "src_seq")).alias("old")
-    is_newer = change_order() > F.struct("old.changed_at", "old.change_id")
-    return winners.join(stored.select("src_seq", old), "src_seq", "left").where(
-        F.isnull("old.change_id") | is_newer
+    """The winners that beat what is stored for their row, with its columns added as ``old_*``."""
+    old = stored.withColumnsRenamed(
+        {name: f"old_{name}" for name in stored.columns if name != "src_seq"}
     )
+    is_newer = change_order() > F.struct("old_changed_at", "old_change_id")
+    return winners.join(old, "src_seq", "left").where(F.isnull("old_change_id") | is_newer)
 
 
 def split_by_arrival(rows: DataFrame, arrival: Column, n_batches: int) -> list[DataFrame]:

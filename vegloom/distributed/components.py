@@ -7,25 +7,22 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vegloom.distributed.staging import stage
+from vegloom.distributed.staging import stage, stage_and_measure
 
-# Edges that one task finishes in memory: 16 bytes each.
-EDGES_PER_TASK = 2_000_000
 
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of the edges ``(a, b)``, both bigint, as ``(node, component)``.
 
     A component is named after one of its nodes. In each step every node merges into its
     neighbour with the lowest random priority, which shrinks the graph by a constant factor
     whatever its shape. Steps use only a minimum per node and many-to-one joins, so neither hubs nor
-    long chains hurt. A remainder of at most ``edges_per_task`` edges is finished in memory.
+    long chains hurt. Once the remaining edges measure small, one task finishes them in memory.
     """
-    edges = stage(edges.select("a", "b").where(F.col("a") != F.col("b")))
+    edges, is_small = stage_and_measure(edges.select("a", "b").where("a != b"))
     merges: list[DataFrame] = []
-    while edges.count() > edges_per_task:
+    while not (is_small or edges.isEmpty()):
         merges.append(stage(_choose_leaders(edges, seed=len(merges))))
-        edges = stage(_contract(edges, merges[-1]))
+        edges, is_small = stage_and_measure(_contract(edges, merges[-1]))
     labels = edges.coalesce(1).mapInPandas(_label_remainder, "node bigint, component bigint")
     for leaders in reversed(merges):
         labels = stage(

@@ -26,6 +26,11 @@ class Folder:
         system, path = self.resolve()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes stored under this path."""
+        system, path = self.resolve()
+        return system.getContentSummary(path).getLength()
+
     def names(self) -> list[str]:
         """Names of the entries directly inside; none if the folder is missing."""
         system, path = self.resolve()

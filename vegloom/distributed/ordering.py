@@ -1,88 +1,71 @@
-"""Positions and running totals without sending a whole table or group to one task.
+"""Positions and running totals without sending a large table or group to one task.
 
 Rows are range-partitioned into slices by group and sort key. Each slice is handled on its own, and
-only the totals of earlier slices are carried over, so a large group simply spans many slices.
+only the totals of earlier slices are carried over, so a large group simply spans many slices. The
+input is stored and measured first, and a small one makes a single slice.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vegloom.distributed.staging import stage
+from vegloom.distributed.staging import stage, stage_and_measure
 
-# monotonically_increasing_id keeps the row's number within its partition in its lowest 33 bits.
-_ROW_MASK = (1 << 33) - 1
+SortKeys = Sequence[str | Column]
 
 
 def number_rows(
-    frame: DataFrame,
-    name: str,
-    order_by: Sequence[str | Column],
-    within: Sequence[str] = (),
-    start: int = 1,
+    frame: DataFrame, name: str, order_by: SortKeys, within: Sequence[str] = (), start: int = 1
 ) -> DataFrame:
-    """Add a gapless position, counted anew in each ``within`` group.
-
-    ``order_by`` must leave no ties and the group columns must not be null. The input is computed
-    here, once, so the result is cheap to use several times.
-    """
-    keys = [*within, *order_by]
-    sliced = stage(
-        frame.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(_ROW_MASK))
-    )
-    runs = sliced.groupBy("_slice", *within).agg(
-        F.count("*").alias(name), F.min("_row").alias("_origin")
-    )
-    position = F.col(name) + F.col("_row") + start
-    return _with_carry(sliced, runs, [name], within).select(*frame.columns, position.alias(name))
+    """Add a gapless position, counted anew in each ``within`` group."""
+    numbered = running_totals(frame, {name: F.lit(1)}, order_by, within)
+    return numbered if start == 1 else numbered.withColumn(name, F.col(name) + (start - 1))
 
 
 def running_totals(
-    frame: DataFrame,
-    amounts: Mapping[str, Column],
-    order_by: Sequence[str | Column],
-    within: Sequence[str] = (),
+    frame: DataFrame, amounts: Mapping[str, Column], order_by: SortKeys, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sums of whole-number ``amounts`` up to and including each row, per group."""
-    sliced = stage(
-        frame.repartitionByRange(*within, *order_by).withColumn("_slice", F.spark_partition_id())
-    )
-    runs = sliced.groupBy("_slice", *within).agg(
-        *(F.sum(amount).alias(name) for name, amount in amounts.items()), F.lit(0).alias("_origin")
-    )
+    """Add the sums of whole-number ``amounts`` up to and including each row, per group.
+
+    ``order_by`` must leave no ties and the group columns must not be null. The input is computed
+    here, once, so the result is cheap to use several times.
+    """
     so_far = (
         Window.partitionBy("_slice", *within)
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    totals = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    carried = _with_carry(sliced, runs, list(amounts), within)
-    return carried.withColumns(totals).select(*frame.columns, *amounts)
+    in_slice = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    stored, is_small = stage_and_measure(frame)
+    if is_small:
+        return _as_slices(stored.coalesce(1)).withColumns(in_slice).drop("_slice")
 
+    # Range bounds come from a sample, so the slices are stored before anything relies on them.
+    sliced = stage(_as_slices(stored.repartitionByRange(*within, *order_by)))
+    totals = {name: F.col(name) + F.col(f"_before_{name}") for name in amounts}
+    return stage(
+        sliced.withColumns(in_slice)
+        .join(_earlier_slices(sliced, amounts, within), ["_slice", *within])
+        .withColumns(totals)
+        .select(*frame.columns, *amounts)
+    )
 
-def _with_carry(
-    sliced: DataFrame, runs: DataFrame, names: Sequence[str], within: Sequence[str]
-) -> DataFrame:
-    """Add each group's totals in earlier slices, less its ``_origin`` in the row's own slice."""
-    if within:
-        through_slice = Window.partitionBy(*within).orderBy("_slice")
-        carried = {
-            name: F.sum(name).over(through_slice) - F.col(name) - F.col("_origin") for name in names
-        }
-        return sliced.join(runs.withColumns(carried), ["_slice", *within])
 
-    # Without groups there is one row of totals per slice, which becomes a literal lookup.
-    totals = {row["_slice"]: row for row in runs.collect()}
+def _as_slices(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("_slice", F.spark_partition_id())
 
-    def carry(name: str) -> Column:
-        slices = range(max(totals, default=0))
-        sizes = (totals[index][name] if index in totals else 0 for index in slices)
-        offsets = F.lit(list(accumulate(sizes, initial=0))).cast("array<bigint>")
-        return F.get(offsets, F.col("_slice"))
 
-    return sliced.withColumns({name: carry(name) for name in names})
+def _earlier_slices(
+    sliced: DataFrame, amounts: Mapping[str, Column], within: Sequence[str]
+) -> DataFrame:
+    """Each group's totals before each of its slices. The window sees one row per slice."""
+    through_slice = Window.partitionBy(*within).orderBy("_slice")
+    before = (
+        (F.sum(name).over(through_slice) - F.col(name)).alias(f"_before_{name}") for name in amounts
+    )
+    return (
+        sliced.groupBy("_slice", *within)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select("_slice", *within, *before)
+    )

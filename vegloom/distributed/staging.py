@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vegloom.distributed.folders import Folder
 
+# A staged table of at most this many bytes may be sorted or finished by a single task.
+SINGLE_TASK_SETTING = "spark.vegloom.singleTaskBytes"
+SINGLE_TASK_BYTES = 4 * 2**20
+
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -48,9 +52,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute a frame once, store it as Parquet and read it back, by default in its own session."""
     spark = spark or frame.sparkSession
-    path = scratch_path(spark, "stage")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, Folder(spark, scratch_path(spark, "stage")))
+
+
+def stage_and_measure(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """Stage a frame, and tell whether it turned out small enough for a single task."""
+    spark = frame.sparkSession
+    folder = Folder(spark, scratch_path(spark, "stage"))
+    stored = _store(frame, folder)
+    return stored, folder.size() <= int(spark.conf.get(SINGLE_TASK_SETTING, str(SINGLE_TASK_BYTES)))
+
+
+def _store(frame: DataFrame, folder: Folder) -> DataFrame:
+    frame.write.parquet(folder.path)
+    return folder.spark.read.schema(frame.schema).parquet(folder.path)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vegloom.distributed.skew import spread
 from vegloom.distributed.staging import stage
 from vegloom.ecology.matrix import Block, PresenceMatrix, presence_matrix
-from vegloom.ecology.surveys import plant_lists, presences
+from vegloom.operators.surveys import plant_lists, presences
 from vegloom.operators.records import cell_records
 
 # Surveys whose counts a task adds up before it passes them on.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
-from vegloom.ecology.surveys import taxon_weights
+from vegloom.operators.surveys import taxon_weights
 from vegloom.functions.values import weighted_mean
 from vegloom.taxonomy.checklist import name_entries
 

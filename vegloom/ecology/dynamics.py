@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.ordering import number_rows
 from vegloom.distributed.staging import stage
-from vegloom.ecology.surveys import plant_lists, survey_plots
+from vegloom.operators.surveys import plant_lists, survey_plots
 
 _FLAT_SLOPE = 1e-12
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
-from vegloom.ecology.surveys import labelled_lists
+from vegloom.operators.surveys import labelled_lists
 from vegloom.functions.values import floor_div
 
 CONSTANCY_CLASSES = ("I", "II", "III", "IV", "V")

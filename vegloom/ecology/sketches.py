@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vegloom.ecology.surveys import plant_lists
+from vegloom.operators.surveys import plant_lists
 
 # 2^14 registers: at most about 8 KB per sketch, with a standard error below 1%.
 SKETCH_PRECISION = 14

@@ -1,8 +1,8 @@
 """General expressions on text and numbers."""
 
+import json
 import string
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from operator import and_, or_
 
 from pyspark.sql import Column
@@ -12,12 +12,26 @@ from pyspark.sql.types import DataType, DoubleType, FloatType
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where any condition holds; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+    return _combine(list(conditions), or_, neutral=False)
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds; true if there are none."""
-    return reduce(and_, conditions, F.lit(True))
+    return _combine(list(conditions), and_, neutral=True)
+
+
+def _combine(conditions: Sequence[Column], operator: Callable, neutral: bool) -> Column:
+    """A balanced tree, so that thousands of conditions do not exhaust Spark's stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(neutral)
+    middle = len(conditions) // 2
+    halves = conditions[:middle], conditions[middle:]
+    return operator(*(_combine(half, operator, neutral) for half in halves))
+
+
+def literal_array(values: Iterable, element_type: str = "string") -> Column:
+    """A constant array of a given type, sent to Spark in one piece instead of item by item."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def translate_values(value: Column, table: Mapping) -> Column:

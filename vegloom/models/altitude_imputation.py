@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
-from vegloom.ecology.surveys import ALTITUDE_RANGE_M, plant_lists
+from vegloom.operators.surveys import ALTITUDE_RANGE_M, plant_lists
 from vegloom.functions.values import weighted_mean
 from vegloom.models.holdout import FIRST_TEST_YEAR, is_held_out
 from vegloom.sources.tables import write_table

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.skew import task_count
 from vegloom.distributed.staging import stage
-from vegloom.ecology.surveys import plant_lists
+from vegloom.operators.surveys import plant_lists
 
 # Ridge penalties of b0, b1 and b2, which keep the fit finite for sharply limited plants.
 PENALTIES = np.array([0, 0.05, 0.05])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vegloom.distributed.skew import task_count
 from vegloom.distributed.staging import stage
 from vegloom.ecology.matrix import MAX_MODEL_VALUES, check_model_size
-from vegloom.ecology.surveys import plant_lists
+from vegloom.operators.surveys import plant_lists
 
 
 def vegetation_clusters(observations: DataFrame, n_clusters: int = 20, seed: int = 0) -> DataFrame:

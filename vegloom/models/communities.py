@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.ecology.matrix import Block, PresenceMatrix, presence_matrix
-from vegloom.ecology.surveys import presences
+from vegloom.operators.surveys import presences
 
 N_COMMUNITIES = 20
 MAX_PASSES = 50

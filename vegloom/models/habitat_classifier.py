@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
 from vegloom.ecology.habitats import habitat_counts
-from vegloom.ecology.surveys import plant_lists, survey_habitats
+from vegloom.operators.surveys import plant_lists, survey_habitats
 from vegloom.models.holdout import FIRST_TEST_YEAR, is_held_out
 from vegloom.sources.tables import write_table
 

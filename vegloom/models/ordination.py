@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
 from vegloom.ecology.matrix import Block, PresenceMatrix, presence_matrix
-from vegloom.ecology.surveys import presences
+from vegloom.operators.surveys import presences
 from vegloom.models.averaging import AxisSearch, average_twice
 
 # Rarer taxa would each pull an axis towards their few surveys.

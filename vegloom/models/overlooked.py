@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vegloom.distributed.staging import stage
 from vegloom.ecology.associations import joint_counts
 from vegloom.ecology.matrix import Block, PresenceMatrix, presence_matrix
-from vegloom.ecology.surveys import first_filled, presences
+from vegloom.operators.surveys import first_filled, presences
 from vegloom.models.communities import N_COMMUNITIES, fit_communities, mixtures
 from vegloom.models.holdout import FIRST_TEST_YEAR, is_held_out
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vegloom.distributed.ordering import number_rows
+from vegloom.distributed.ordering import number_rows, running_totals
 from vegloom.functions.values import translate_values
 from vegloom.operators.records import default_stratum, taxon_records
 from vegloom.schema import STRATUM_ORDER
@@ -14,8 +14,8 @@ from vegloom.schema import STRATUM_ORDER
 def survey_axis(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Number the surveys, with or without taxa, in the order in which the source shows them."""
     surveys = (
-        observations.where(F.col("numero_releve").isNotNull())
-        .groupBy(*by, F.col("numero_releve").alias("survey"))
+        observations.where(F.isnotnull("numero_releve"))
+        .groupBy(*by, F.expr("numero_releve AS survey"))
         .agg(F.min("src_seq").alias("first_seq"), F.count("*").alias("n_rows"))
     )
     numbered = number_rows(surveys, "survey_pos", ["first_seq"], within=by)
@@ -31,16 +31,23 @@ def taxa_by_stratum(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def order_strata(
     strata: DataFrame, order: Sequence[str] = STRATUM_ORDER, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``stratum_pos``: the strata of ``order`` first, the others by taxon list, then name."""
+    """Add ``stratum_pos``: the strata of ``order`` first, the others by taxon list, then name.
+
+    ``last_taxon_pos`` is the matrix row on which the stratum ends.
+    """
     ranks = {stratum: rank for rank, stratum in enumerate(order)}
     rank = F.coalesce(translate_values(F.col("stratum"), ranks), F.lit(len(order)))
-    return number_rows(strata, "stratum_pos", [rank, "taxa", "stratum"], within=by)
+    positions = {"stratum_pos": F.lit(1), "last_taxon_pos": F.size("taxa")}
+    return running_totals(strata, positions, [rank, "taxa", "stratum"], within=by)
 
 
 def order_taxa(strata: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """List the taxa of ordered strata; ``taxon_pos`` is the row's place in the matrix."""
-    pairs = strata.select(*by, "stratum", F.explode("taxa").alias("taxon"), "stratum_pos")
-    return number_rows(pairs, "taxon_pos", ["stratum_pos", "taxon"], within=by)
+    return (
+        strata.withColumn("first_taxon_pos", F.expr("last_taxon_pos - size(taxa) + 1"))
+        .selectExpr("*", "posexplode(taxa) AS (index, taxon)")
+        .selectExpr(*by, "stratum", "taxon", "stratum_pos", "first_taxon_pos + index AS taxon_pos")
+    )
 
 
 def taxon_axis(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -55,7 +55,7 @@ class ExportFilter:
         """
         texts = {"numero_releve": self.surveys, "observateurs": self.observers}
         parts = [
-            any_of(F.col(column).like(_like_pattern(token)) for token in tokens)
+            any_of(F.like(column, F.lit(_like_pattern(token))) for token in tokens)
             for column, tokens in texts.items()
             if tokens
         ]
@@ -112,7 +112,7 @@ def _date(token: str) -> datetime.date:
 
 
 def _date_literal(day: datetime.date) -> Column:
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day.isoformat()}'")
 
 
 def _like_pattern(token: str) -> str:

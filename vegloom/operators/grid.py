@@ -2,16 +2,18 @@
 
 A report is as wide as it has surveys, so it is cut into pages that each repeat all rows. In a
 *grid*, a row is ``(page, row_pos, stratum, label, n_surveys, entries)``. ``entries`` lists only
-the filled fields, as ``(slot, value)`` with slots from 1, so blanks are never shuffled.
+the filled fields, as ``(slot, value)`` with slots from 1. Filled fields travel to their page in one
+shuffle, and blank rows and fields are made where the page is.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vegloom.functions.values import floor_div
+from vegloom.distributed.skew import task_count
+from vegloom.functions.values import literal_array
 from vegloom.operators.axes import survey_axis, taxon_axis
 from vegloom.operators.header import present_attributes, survey_header
 from vegloom.operators.records import CELL_KEY, survey_cells
@@ -23,19 +25,26 @@ SPREADSHEET_WIDTH = 16_382
 
 GRID_COLUMNS = ("page", "row_pos", "stratum", "label", "n_surveys", "entries")
 
+# A taxon may be named like an attribute and have an empty stratum, so the flag is part of the key.
+_ROW_KEY = ("in_matrix", "stratum", "label")
+_HEADER_ROW = ("false AS in_matrix", "'' AS stratum", "attribute AS label")
+_MATRIX_ROW = ("true AS in_matrix", "stratum", "taxon AS label")
+
 
 @dataclass(frozen=True)
 class ReportTables:
-    """One or more reports in long form. Every table starts with the report key, if there is one.
+    """One or more reports in long form, with a header row for each of the ``attributes``.
 
-    ``reports`` has a row per report: its key, and in ``attributes`` the names of its header rows.
+    For several reports, ``reports`` has the key of each, and every table starts with that key. A
+    column ``attributes`` in it gives each report its own header rows.
     """
 
-    reports: DataFrame
+    attributes: Sequence[str]
     surveys: DataFrame
     header: DataFrame
     taxa: DataFrame
     cells: DataFrame
+    reports: DataFrame | None = None
 
     @property
     def by(self) -> list[str]:
@@ -48,48 +57,37 @@ def report_tables(observations: DataFrame, reports: DataFrame | None = None) ->
 
     Each table scans only the columns that it needs, so pass stored rather than computed rows.
     """
-    if reports is None:
-        attributes = F.lit(present_attributes(observations)).alias("attributes")
-        reports = observations.sparkSession.range(0, 1, numPartitions=1).select(attributes)
     by = _report_key(reports)
     return ReportTables(
-        reports=reports,
-        surveys=survey_axis(observations, by).select(*by, "survey", "survey_pos"),
+        attributes=present_attributes(observations),
+        surveys=survey_axis(observations, by).drop("first_seq", "n_rows"),
         header=survey_header(observations, by),
-        taxa=taxon_axis(observations, by).select(*by, "stratum", "taxon", "taxon_pos"),
+        taxa=taxon_axis(observations, by).drop("stratum_pos"),
         cells=survey_cells(observations, by).select(*by, *CELL_KEY, "value"),
+        reports=reports,
     )
 
 
 def header_block(tables: ReportTables, page_width: int | None = PAGE_WIDTH) -> DataFrame:
     """The grid rows above the matrix: one per attribute, then the blank separator."""
-    by = tables.by
-    pages = _per_report(_pages(tables, page_width), tables.reports, by)
-    labels = F.posexplode(F.array_append("attributes", "")).alias("index", "label")
-    rows = pages.select("*", labels).withColumns(
-        {"row_pos": (F.col("index") + 1).cast("long"), "stratum": F.lit("")}
-    )
-    header = tables.header.withColumnRenamed("attribute", "label")
-    return _fill(rows, header, ["label"], tables, page_width)
+    return _lay_out(tables, _header_rows(tables), _header_values(tables), page_width)
 
 
 def taxon_matrix(tables: ReportTables, page_width: int | None = PAGE_WIDTH) -> DataFrame:
     """The grid rows of the matrix: every stratum and taxon of the report, on every page."""
-    by = tables.by
-    heights = tables.taxa.groupBy(*by).agg(F.max("taxon_pos").alias("n_taxa"))
-    pages = _per_report(_per_report(_pages(tables, page_width), tables.reports, by), heights, by)
-    rows = (
-        pages.withColumn("rows_above", F.size("attributes") + 1)
-        .withColumn("taxon_pos", F.explode(F.sequence(F.lit(1), "n_taxa")))
-        .join(tables.taxa, [*by, "taxon_pos"])
-        .withColumns({"row_pos": F.col("rows_above") + F.col("taxon_pos"), "label": F.col("taxon")})
-    )
-    return _fill(rows, tables.cells, ["stratum", "taxon"], tables, page_width)
+    return _lay_out(tables, _matrix_rows(tables), _matrix_values(tables), page_width)
 
 
 def assemble_report(tables: ReportTables, page_width: int | None = PAGE_WIDTH) -> DataFrame:
     """The whole grid. Page 0 always exists; with ``page_width=None`` it is the only one."""
-    return header_block(tables, page_width).unionByName(taxon_matrix(tables, page_width))
+    return _lay_out(tables, *_all_rows_and_values(tables), page_width)
+
+
+def report_entries(tables: ReportTables) -> DataFrame:
+    """Every filled field of the unpaged report, at its ``survey_pos`` and ``row_pos``."""
+    return _filled_fields(tables, *_all_rows_and_values(tables)).select(
+        *tables.by, "survey_pos", "row_pos", "survey", "stratum", "label", "value"
+    )
 
 
 def widen(grid: DataFrame, page_width: int) -> DataFrame:
@@ -102,54 +100,116 @@ def widen(grid: DataFrame, page_width: int) -> DataFrame:
     return by_slot.selectExpr("*", *slots).drop("entries")
 
 
-def page_of(survey_pos: Column, page_width: int | None) -> Column:
-    """The page, from 0, on which a survey stands."""
-    return floor_div(survey_pos - 1, page_width) if page_width else F.lit(0).cast("long")
+def _report_key(reports: DataFrame | None) -> list[str]:
+    return [] if reports is None else [name for name in reports.columns if name != "attributes"]
 
 
-def _slot_of(survey_pos: Column, page_width: int | None) -> Column:
-    return ((survey_pos - 1) % page_width + 1 if page_width else survey_pos).cast("int")
+def _each_report(tables: ReportTables) -> DataFrame:
+    if tables.reports is None:
+        return tables.surveys.sparkSession.range(0, 1, numPartitions=1)
+    return tables.reports
+
+
+def _with_attributes(frame: DataFrame, tables: ReportTables) -> DataFrame:
+    """Add the ``attributes`` of each row's report, unless the frame has them."""
+    if "attributes" in frame.columns:
+        return frame
+    if tables.reports is not None and "attributes" in tables.reports.columns:
+        return frame.join(tables.reports, tables.by)
+    return frame.withColumn("attributes", literal_array(tables.attributes))
+
+
+def _header_rows(tables: ReportTables) -> DataFrame:
+    return (
+        _with_attributes(_each_report(tables), tables)
+        .selectExpr("*", "posexplode(array_append(attributes, '')) AS (index, attribute)")
+        .selectExpr(*tables.by, "index + 1L AS row_pos", *_HEADER_ROW)
+    )
+
+
+def _matrix_rows(tables: ReportTables) -> DataFrame:
+    return _with_attributes(tables.taxa, tables).selectExpr(
+        *tables.by, "size(attributes) + 1 + taxon_pos AS row_pos", *_MATRIX_ROW
+    )
 
 
-def _report_key(reports: DataFrame) -> list[str]:
-    return [name for name in reports.columns if name != "attributes"]
+def _header_values(tables: ReportTables) -> DataFrame:
+    return tables.header.selectExpr(*tables.by, *_HEADER_ROW, "survey", "value")
 
 
-def _pages(tables: ReportTables, page_width: int | None) -> DataFrame:
-    """Each report's pages with their number of surveys."""
+def _matrix_values(tables: ReportTables) -> DataFrame:
+    return tables.cells.selectExpr(*tables.by, *_MATRIX_ROW, "survey", "value")
+
+
+def _all_rows_and_values(tables: ReportTables) -> tuple[DataFrame, DataFrame]:
+    return (
+        _header_rows(tables).union(_matrix_rows(tables)),
+        _header_values(tables).union(_matrix_values(tables)),
+    )
+
+
+def _filled_fields(tables: ReportTables, rows: DataFrame, values: DataFrame) -> DataFrame:
+    return (
+        values.where("value != ''")
+        .join(rows, [*tables.by, *_ROW_KEY])
+        .join(tables.surveys, [*tables.by, "survey"])
+    )
+
+
+def _page_and_slot(page_width: int | None) -> dict[str, Column]:
+    """Where a ``survey_pos`` stands. A null position is on page 0, without a slot."""
+    if page_width is None:
+        return {"page": F.expr("0L"), "slot": F.expr("int(survey_pos)")}
+    if page_width < 1:
+        raise ValueError(f"A page must hold at least one survey, not {page_width}")
+    return {
+        "page": F.expr(f"coalesce((survey_pos - 1) div {page_width}, 0)"),
+        "slot": F.expr(f"int((survey_pos - 1) % {page_width} + 1)"),
+    }
+
+
+def _page_ends(tables: ReportTables, rows: DataFrame) -> DataFrame:
+    """A field just below the last row for each survey, and one that opens each report's page 0."""
     by = tables.by
-    page = page_of(F.col("survey_pos"), page_width).alias("page")
-    filled = tables.surveys.groupBy(*by, page).agg(F.count("*").alias("n_surveys"))
-    sizes = tables.surveys.groupBy(*by).agg(F.max("survey_pos").alias("last_pos"))
-    empty = _per_report(tables.reports, sizes, by).where(F.col("last_pos").isNull())
-    return filled.union(empty.select(*by, F.lit(0).alias("page"), F.lit(0).alias("n_surveys")))
-
-
-def _per_report(rows: DataFrame, facts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the columns of ``facts``, which has at most one row per report."""
-    if by:
-        return rows.join(facts, list(by), "left")
-    return rows.withColumns({name: facts.select(name).scalar() for name in facts.columns})
-
-
-def _fill(
-    rows: DataFrame,
-    values: DataFrame,
-    row_key: Sequence[str],
-    tables: ReportTables,
-    page_width: int | None,
-) -> DataFrame:
-    """Put the surveys' values into empty grid rows. A row gathers at most one page's width."""
-    by, position = tables.by, F.col("survey_pos")
-    entry = F.struct(_slot_of(position, page_width).alias("slot"), "value")
-    entries = (
-        values.where(F.col("value") != "")
-        .join(tables.surveys, [*by, "survey"])
-        .groupBy(*by, page_of(position, page_width).alias("page"), *row_key)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    columns = tables.surveys.select(*by, "survey_pos").union(
+        _each_report(tables).selectExpr(*by, "NULL AS survey_pos")
     )
+    ends = rows.groupBy(*by).agg(F.expr("max(row_pos) + 1 AS row_pos"))
+    return columns.join(ends, by) if by else columns.withColumn("row_pos", ends.scalar())
+
+
+def _lay_out(
+    tables: ReportTables, rows: DataFrame, values: DataFrame, page_width: int | None
+) -> DataFrame:
+    """Gather each page's filled rows, then let every row unfold the blank ones above it.
+
+    The row of page ends tells the page's width and unfolds its last blank rows. It has no label,
+    so the final join drops it. No row gathers more than one page's width.
+    """
+    sheet = [*tables.by, "page"]
+    ends = _page_ends(tables, rows)
+    top_down = Window.partitionBy(*sheet).orderBy("row_pos")
+    whole_page = top_down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        rows.join(entries, [*by, "page", *row_key], "left")
-        .withColumn("entries", F.coalesce("entries", F.array()))
-        .select(*by, *GRID_COLUMNS)
+        _filled_fields(tables, rows, values)
+        .select(*ends.columns, "value")
+        .unionByName(ends, allowMissingColumns=True)
+        .withColumns(_page_and_slot(page_width))
+        .repartition(task_count(rows.sparkSession), *sheet)
+        .groupBy(*sheet, "row_pos")
+        .agg(
+            F.expr("sort_array(collect_list(struct(slot, value))) AS entries"),
+            F.expr("count(slot) AS n_fields"),
+        )
+        .withColumns(
+            {
+                "n_surveys": F.max("n_fields").over(whole_page),
+                "row_above": F.lag("row_pos", 1, 0).over(top_down),
+            }
+        )
+        .withColumnRenamed("row_pos", "filled_row")
+        .withColumn("row_pos", F.expr("explode(sequence(row_above + 1, filled_row))"))
+        .withColumn("entries", F.expr("if(row_pos = filled_row, entries, array())"))
+        .join(rows, [*tables.by, "row_pos"])
+        .select(*tables.by, *GRID_COLUMNS)
     )

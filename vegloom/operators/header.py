@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vegloom.functions.values import is_floating, text_form
+from vegloom.functions.values import is_floating, literal_array, text_form
 from vegloom.schema import ATTRIBUTES
 
 VALUE_SEPARATOR = ";"
@@ -30,44 +30,58 @@ def select_attributes(
     return observations.select(*by, "src_seq", *present_attributes(observations, attributes))
 
 
-def attribute_values(
+def attribute_variants(
     observations: DataFrame, attributes: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each survey's distinct attribute values as text, without nulls and NaN.
+    """Each ``survey``'s distinct sets of attributes as ``texts``, in which NaN is null.
 
-    Columns: ``survey``, ``attribute_pos`` (from 1, in ``attributes``), ``value``, ``first_seq``
-    and ``n_rows``.
+    Most rows of a survey agree on everything, so this is far smaller than the observations.
+    ``first_seq`` and ``n_rows`` describe the rows merged.
     """
     types = {field.name: field.dataType for field in observations.schema}
     # Grouping would merge 0.0 with -0.0, which print differently; other types are cast later.
     floats = {
         name: text_form(F.col(name), types[name]) for name in attributes if is_floating(types[name])
     }
-    # Most rows of a survey agree on everything, so they are merged before being unpivoted.
-    variants = (
-        observations.where(F.col("numero_releve").isNotNull())
+    texts = ", ".join(f"string(`{name}`)" for name in attributes)
+    return (
+        observations.where(F.isnotnull("numero_releve"))
         .withColumns(floats)
         .groupBy(*by, *dict.fromkeys(["numero_releve", *attributes]))
         .agg(F.min("src_seq").alias("first_seq"), F.count("*").alias("n_rows"))
+        .selectExpr(
+            *by, "numero_releve AS survey", f"array({texts}) AS texts", "first_seq", "n_rows"
+        )
     )
-    texts = F.array(*(F.col(name).cast("string") for name in attributes))
+
+
+def unpivot_variants(variants: DataFrame) -> DataFrame:
+    """One row per item of ``texts``, as its ``attribute_pos`` (from 1) and ``value``."""
     return (
-        variants.select("*", F.posexplode(texts).alias("index", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy(
-            *by,
-            F.col("numero_releve").alias("survey"),
-            (F.col("index") + 1).cast("long").alias("attribute_pos"),
-            "value",
-        )
+        variants.selectExpr("*", "posexplode(texts) AS (index, value)")
+        .withColumn("attribute_pos", F.expr("index + 1L"))
+        .drop("texts", "index")
+    )
+
+
+def attribute_values(
+    observations: DataFrame, attributes: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Each survey's distinct attribute values as text, without nulls and NaN.
+
+    Columns: ``survey``, ``attribute_pos``, ``value``, ``first_seq`` and ``n_rows``.
+    """
+    return (
+        unpivot_variants(attribute_variants(observations, attributes, by))
+        .where(F.isnotnull("value"))
+        .groupBy(*by, "survey", "attribute_pos", "value")
         .agg(F.min("first_seq").alias("first_seq"), F.sum("n_rows").alias("n_rows"))
     )
 
 
 def attribute_name(attributes: Sequence[str]) -> Column:
     """The ``attribute`` that ``attribute_pos`` stands for."""
-    position = F.col("attribute_pos").cast("int")
-    return F.element_at(F.lit(list(attributes)), position).alias("attribute")
+    return F.element_at(literal_array(attributes), F.expr("int(attribute_pos)")).alias("attribute")
 
 
 def join_values(
@@ -77,9 +91,9 @@ def join_values(
     separator: str = VALUE_SEPARATOR,
 ) -> DataFrame:
     """Join the ``attribute_values`` of each survey and attribute in first-seen order."""
-    seen = F.sort_array(F.collect_list(F.struct("first_seq", "value")))
+    in_order = F.expr("sort_array(collect_list(struct(first_seq, value))).value")
     joined = values.groupBy(*by, "survey", "attribute_pos").agg(
-        F.array_join(seen["value"], separator).alias("value")
+        F.array_join(in_order, separator).alias("value")
     )
     return joined.select(*by, "survey", "attribute_pos", attribute_name(attributes), "value")
 
@@ -102,8 +116,8 @@ def survey_summary(
     entries = header.groupBy("survey").agg(
         F.map_from_entries(F.collect_list(F.struct("attribute_pos", "value"))).alias("entries")
     )
-    columns = [
-        F.coalesce(F.try_element_at("entries", F.lit(position)), F.lit("")).alias(name)
+    columns = (
+        f"coalesce(try_element_at(entries, {position}L), '') AS `{name}`"
         for position, name in enumerate(names, start=1)
-    ]
-    return entries.select(columns)
+    )
+    return entries.selectExpr(*columns)

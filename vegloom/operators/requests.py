@@ -4,7 +4,6 @@ Requests are job parameters. Their filters are turned into predicates, and one s
 with all the requests that keep it.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
@@ -64,11 +63,8 @@ def _matchers(requests: DataFrame, per_scan: int) -> Iterator[Column]:
     """For each chunk of requests, an expression that lists the ids of those keeping a row."""
     pending = valid_requests(requests).select("request_id", *FILTER_COLUMNS).toLocalIterator()
     while chunk := list(islice(pending, per_scan)):
-        ids_by_filter = defaultdict(list)
-        for request_id, *filters in chunk:
-            ids_by_filter[ExportFilter.parse(*filters)].append(request_id)
         matches = (
-            F.when(selection.condition(), F.lit(ids)).otherwise(F.array()).cast("array<bigint>")
-            for selection, ids in ids_by_filter.items()
+            F.when(ExportFilter.parse(*filters).condition(), request_id)
+            for request_id, *filters in chunk
         )
-        yield F.concat(*matches)
+        yield F.array_compact(F.array(*matches)).cast("array<bigint>")

@@ -1,5 +1,7 @@
 """All saved export requests in one job."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from vegloom.distributed.skew import spread
 from vegloom.distributed.staging import scratch_scope, stage
 from vegloom.operators.filters import has_valid_dates
 from vegloom.operators.grid import PAGE_WIDTH, ReportTables, assemble_report, report_tables
-from vegloom.operators.header import present_attributes
 from vegloom.operators.requests import tag_with_requests, valid_requests
 from vegloom.plans.report import sheets_path
 from vegloom.sources.sheets import write_report
@@ -25,8 +26,7 @@ def export_requested_reports(
     observations = as_observations(observations)
     with scratch_scope(observations.sparkSession):
         kept = stage(tag_with_requests(spread(observations.drop("unique_id_sinp")), requests))
-        attributes = F.lit(present_attributes(observations)).alias("attributes")
-        tables = report_tables(kept, valid_requests(requests).select("request_id", attributes))
+        tables = report_tables(kept, valid_requests(requests).select("request_id"))
         write_report(assemble_report(tables, page_width), sheets_path(folder))
         return write_table(_manifest(requests, kept, tables), folder, "manifest")
 
@@ -38,12 +38,14 @@ def _manifest(requests: DataFrame, kept: DataFrame, tables: ReportTables) -> Dat
         "n_pairs": tables.taxa,
         "n_cells": tables.cells,
     }
-    manifest = requests.select("request_id", has_valid_dates(F.col("dates")).alias("valid"))
-    for name, table in counted.items():
-        counts = table.groupBy("request_id").agg(F.count("*").alias(name))
-        manifest = manifest.join(counts, "request_id", "left")
-    return manifest.select(
-        "request_id",
-        F.when(F.col("valid"), "written").otherwise("bad_date").alias("status"),
-        *(F.when(F.col("valid"), F.coalesce(name, F.lit(0))).alias(name) for name in counted),
+    verdicts = requests.select("request_id", has_valid_dates(F.col("dates")).alias("valid"))
+    marks = (table.select("request_id", F.lit(1).alias(name)) for name, table in counted.items())
+    is_valid = F.bool_or("valid")
+    return (
+        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), marks, verdicts)
+        .groupBy("request_id")
+        .agg(
+            F.when(is_valid, "written").otherwise("bad_date").alias("status"),
+            *(F.when(is_valid, F.count(name)).alias(name) for name in counted),
+        )
     )

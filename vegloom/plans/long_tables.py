@@ -1,41 +1,37 @@
 """The report as four long tables, which have no width limit and can be queried."""
 
-from dataclasses import replace
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from vegloom.distributed.staging import scratch_scope
 from vegloom.operators.grid import ReportTables, report_tables
+from vegloom.schema import ATTRIBUTES
 from vegloom.sources.tables import as_observations, write_table
 
-LONG_TABLES = ("surveys", "header", "taxa", "cells")
+# The published tables and their columns.
+LONG_TABLES = {
+    "surveys": "survey string, survey_pos bigint",
+    "header": "survey string, attribute_pos bigint, attribute string, value string",
+    "taxa": "stratum string, taxon string, taxon_pos bigint",
+    "cells": "survey string, stratum string, taxon string, value string",
+}
 
 
 def publish_long_tables(observations: DataFrame, folder: str) -> ReportTables:
-    """Write ``surveys``, ``header``, ``taxa`` and ``cells``, replacing earlier ones."""
+    """Write the four tables to a folder, replacing earlier ones, and return them as stored."""
     with scratch_scope(observations.sparkSession):
         tables = report_tables(as_observations(observations))
         written = {name: write_table(getattr(tables, name), folder, name) for name in LONG_TABLES}
-    return replace(tables, **written)
-
-
-def report_entries(tables: ReportTables) -> DataFrame:
-    """Every filled field of a single report, with its ``row_pos`` and ``survey_pos``."""
-    rows_above = tables.reports.select(F.size("attributes") + 1).scalar()
-    header = tables.header.select(
-        F.col("attribute_pos").alias("row_pos"),
-        "survey",
-        F.lit("").alias("stratum"),
-        F.col("attribute").alias("label"),
-        "value",
-    )
-    matrix = tables.cells.join(tables.taxa, ["stratum", "taxon"]).select(
-        (rows_above + F.col("taxon_pos")).alias("row_pos"),
-        "survey",
-        "stratum",
-        F.col("taxon").alias("label"),
-        "value",
-    )
-    filled = header.unionByName(matrix).where(F.col("value") != "")
-    return filled.join(tables.surveys, "survey").select("survey_pos", *header.columns)
+    return ReportTables(tables.attributes, **written)
+
+
+def load_long_tables(
+    spark: SparkSession, folder: str, attributes: Sequence[str] = ATTRIBUTES
+) -> ReportTables:
+    """Open published tables whose source had the given attributes."""
+    stored = {
+        name: spark.read.schema(columns).parquet(f"{folder}/{name}")
+        for name, columns in LONG_TABLES.items()
+    }
+    return ReportTables(attributes, **stored)

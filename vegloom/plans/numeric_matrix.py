@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.ordering import number_rows
 from vegloom.distributed.staging import scratch_scope, stage
-from vegloom.ecology.surveys import taxon_weights
+from vegloom.operators.surveys import taxon_weights
 from vegloom.sources.tables import write_table
 
 ENTRY_COLUMNS = ("row_index", "col_index", "weight", "hellinger")

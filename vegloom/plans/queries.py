@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vegloom.distributed.staging import scratch_path
-from vegloom.operators.grid import SPREADSHEET_WIDTH
+from vegloom.operators.grid import SPREADSHEET_WIDTH, report_entries
 from vegloom.plans.batch import export_requested_reports
 from vegloom.plans.extracts import export_extract_reports, ingest_extracts
-from vegloom.plans.long_tables import publish_long_tables, report_entries
+from vegloom.plans.long_tables import publish_long_tables
 from vegloom.plans.numeric_matrix import export_numeric_matrix
 from vegloom.plans.report import export_report
 from vegloom.plans.resumable import ResumableExport, export_pages

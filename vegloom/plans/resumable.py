@@ -2,13 +2,15 @@
 
 import math
 from dataclasses import replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vegloom.distributed.folders import Folder
-from vegloom.operators.grid import PAGE_WIDTH, ReportTables, assemble_report
-from vegloom.plans.long_tables import LONG_TABLES, publish_long_tables
+from vegloom.functions.values import literal_array
+from vegloom.operators.grid import PAGE_WIDTH, assemble_report
+from vegloom.plans.long_tables import load_long_tables, publish_long_tables
 from vegloom.sources.sheets import write_report
 from vegloom.sources.tables import write_table
 
@@ -17,6 +19,7 @@ MAX_STEPS = 16
 MIN_PAGES_PER_STEP = 1000
 
 _PREPARED, _COMPLETE = "_PREPARED", "_COMPLETE"
+_LAYOUT = "attributes array<string>, page_width int, n_pages bigint"
 
 
 class ResumableExport:
@@ -50,23 +53,26 @@ class ResumableExport:
         if not (self._frozen / _PREPARED).exists():
             tables = publish_long_tables(observations, self._frozen.path)
             n_pages = max(1, math.ceil(tables.surveys.count() / page_width))
-            layout = {"page_width": F.lit(page_width), "n_pages": F.lit(n_pages)}
-            write_table(tables.reports.withColumns(layout), self._frozen.path, "layout")
+            layout = self._spark.range(0, 1, numPartitions=1).select(
+                literal_array(tables.attributes).alias("attributes"),
+                F.lit(page_width).alias("page_width"),
+                F.lit(n_pages).cast("long").alias("n_pages"),
+            )
+            write_table(layout, self._frozen.path, "layout")
             self._frozen.mark(_PREPARED)
-        return self._read_frozen("layout").first().n_pages
+        return self._layout.n_pages
 
     def write_pages(self, stop_at: int | None = None, pages_per_step: int | None = None) -> None:
         """Write the pages that are still missing, or only those before page ``stop_at``."""
-        layout = self._read_frozen("layout")
-        _, page_width, n_pages = layout.first()
-        tables = ReportTables(layout.select("attributes"), *map(self._read_frozen, LONG_TABLES))
+        attributes, page_width, n_pages = self._layout
+        tables = load_long_tables(self._spark, self._frozen.path, attributes)
         last = n_pages if stop_at is None else min(stop_at, n_pages)
         step = pages_per_step or max(MIN_PAGES_PER_STEP, math.ceil(n_pages / MAX_STEPS))
         for start in range(self.pages_done, last, step):
             end = min(start + step, last)
             in_step = F.col("survey_pos").between(start * page_width + 1, end * page_width)
             part = replace(tables, surveys=tables.surveys.where(in_step))
-            grid = assemble_report(part, page_width)
+            grid = assemble_report(part, page_width).where(F.col("page") >= start)
             write_report(grid, self.pages_path, "parquet", keep_other_pages=True)
             self._progress.mark(str(end))
         if self.pages_done == n_pages:
@@ -74,7 +80,7 @@ class ResumableExport:
 
     def page_summary(self) -> DataFrame:
         """Per written page: its outer surveys, its size and the filled fields of its matrix."""
-        n_attributes = len(self._read_frozen("layout").first().attributes)
+        n_attributes = len(self._layout.attributes)
         # The survey numbers are the first attribute row, where an empty number has no entry.
         numbers = F.when(F.col("row_pos") == 1, F.map_from_entries("entries"))
         slots = {"first_survey": F.lit(1), "last_survey": F.col("n_surveys").cast("int")}
@@ -94,8 +100,9 @@ class ResumableExport:
             )
         )
 
-    def _read_frozen(self, name: str) -> DataFrame:
-        return self._spark.read.parquet((self._frozen / name).path)
+    @cached_property
+    def _layout(self) -> Row:
+        return self._spark.read.schema(_LAYOUT).parquet((self._frozen / "layout").path).first()
 
 
 def export_pages(observations: DataFrame, folder: str, page_width: int = PAGE_WIDTH) -> DataFrame:

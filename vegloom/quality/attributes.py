@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from vegloom.ecology.surveys import first_filled
+from vegloom.operators.surveys import first_filled
 from vegloom.functions.values import is_blank, nan_as_null
 from vegloom.operators.header import attribute_name, attribute_values, present_attributes
 from vegloom.schema import UNDATED_YEAR

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.distributed.skew import with_group_totals
-from vegloom.ecology.surveys import first_filled
+from vegloom.operators.surveys import first_filled
 from vegloom.functions.abundance import SCALE_CODES, cover_percent
 from vegloom.operators.records import (
     CELL_KEY,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.distributed.skew import with_group_totals
-from vegloom.ecology.surveys import ALTITUDE_RANGE_M
+from vegloom.operators.surveys import ALTITUDE_RANGE_M
 from vegloom.functions.values import any_of, ascii_lower, fingerprint, is_blank
 from vegloom.schema import SOURCE_COLUMNS
 from vegloom.sources.tables import write_table

@@ -18,7 +18,7 @@ from vegloom.distributed.ordering import running_totals
 from vegloom.distributed.skew import task_count
 from vegloom.distributed.staging import stage
 from vegloom.ecology.matrix import Block, presence_matrix
-from vegloom.ecology.surveys import presences, survey_habitats
+from vegloom.operators.surveys import presences, survey_habitats
 from vegloom.functions.values import floor_div
 
 STRETCH_SURVEYS = 2000

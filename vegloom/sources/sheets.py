@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vegloom.distributed.skew import task_count
 from vegloom.functions.csv_text import (
     after_fields,
     leading_field,
@@ -41,7 +42,9 @@ def write_report(
     if file_format not in ("csv", "parquet"):
         raise ValueError(f"Reports are written as csv or parquet, not {file_format!r}")
     sheet = [name for name in grid.columns if name not in ROW_COLUMNS]
-    rows = grid.repartition(*sheet).sortWithinPartitions(*sheet, "row_pos")
+    # Spark skips this shuffle for a grid that is still partitioned as it was assembled.
+    by_sheet = grid.repartition(task_count(grid.sparkSession), *sheet)
+    rows = by_sheet.sortWithinPartitions(*sheet, "row_pos")
     if file_format == "csv":
         labels = F.concat_ws(",", quote_field(F.col("stratum")), quote_field(F.col("label")))
         rows = rows.select(*sheet, F.concat(labels, _fields(",", quote_field)).alias("line"))

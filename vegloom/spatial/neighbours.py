@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.skew import tiled_join
 from vegloom.distributed.staging import stage
-from vegloom.ecology.surveys import survey_points, taxon_weights
+from vegloom.operators.surveys import survey_points, taxon_weights
 from vegloom.functions.values import floor_div
 
 CELL = ["cell_x", "cell_y"]

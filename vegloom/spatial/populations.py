@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.components import connected_components
 from vegloom.distributed.staging import stage
-from vegloom.ecology.surveys import survey_points
+from vegloom.operators.surveys import survey_points
 from vegloom.operators.records import cell_records
 from vegloom.spatial.neighbours import CELL, squared_length, visit_cells, with_cells
 from vegloom.taxonomy.checklist import name_entries

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
-from vegloom.ecology.surveys import plant_lists, survey_habitats, survey_points
+from vegloom.operators.surveys import plant_lists, survey_habitats, survey_points
 from vegloom.operators.records import cell_records
 
 _SQUARE = ["square_x", "square_y"]

@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vegloom.distributed.staging import stage
 from vegloom.functions.values import floor_div
 from vegloom.schema import OBSERVATION_CHANGES
-from vegloom.sources.keyed_table import KeyedTable
-from vegloom.streaming.job import StreamJob, drop_redeliveries
+from vegloom.sources.batches import AppendTable, KeyedTable
+from vegloom.streaming.job import Flow, StreamJob, drop_redeliveries
 
+# Spans of time in microseconds.
 _SECOND = 1_000_000
 _HOUR = 3600 * _SECOND
-_GROUP = ["edit_day", "op"]
-
-# The counts of distinct ids, and the id that each one counts.
-_DISTINCT_COUNTS = {"n_rows": "src_seq", "n_editors": "editor_id"}
+_DAY = 24 * _HOUR
 
 
 class DailyEdits(StreamJob):
@@ -22,69 +19,69 @@ class DailyEdits(StreamJob):
 
     A change received more than ``max_delay_hours`` after it was made goes to a side table instead.
     Lateness is judged by the change's own two times, so it does not depend on batch boundaries.
+    The stream must follow ``received_at`` to within ``disorder_hours``.
     """
 
     schema = OBSERVATION_CHANGES
 
     def __init__(
-        self, spark: SparkSession, folder: str, max_delay_hours: int = 168, disorder: str = "1 day"
+        self, spark: SparkSession, folder: str, max_delay_hours: int = 168, disorder_hours: int = 24
     ):
         super().__init__(spark, folder)
-        self._max_delay = max_delay_hours * _HOUR
-        self._disorder = disorder
-        self._late = KeyedTable(self.folder / "late", OBSERVATION_CHANGES.toDDL(), ["change_id"])
-        self._counted = KeyedTable(
-            self.folder / "counted",
-            "id bigint, kind string, edit_day date, op string",
-            ["id", "kind", *_GROUP],
-        )
+        self._max_delay_hours = max_delay_hours
+        self._disorder_hours = disorder_hours
+        self._late = AppendTable(self.folder / "late", OBSERVATION_CHANGES.toDDL())
         self._days = KeyedTable(
             self.folder / "days",
             "edit_day date, op string, n_changes bigint, n_rows bigint, n_editors bigint, "
             "max_delay_s bigint",
-            _GROUP,
+            ["edit_day", "op"],
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        made = F.unix_micros("changed_at")
-        return drop_redeliveries(stream, self._disorder).withColumns(
+    def flows(self, stream: DataFrame) -> dict[str, Flow]:
+        timed = stream.selectExpr("*", "unix_micros(received_at) - unix_micros(changed_at) AS delay")
+        is_late = F.col("delay") > self._max_delay_hours * _HOUR
+        late = drop_redeliveries(timed.where(is_late), self._disorder_hours)
+        return {
+            "days": Flow(self._count(timed.where(~is_late)), self._days.commit),
+            "late": Flow(late, self._late.commit),
+        }
+
+    def late_changes(self) -> DataFrame:
+        """The changes that were set aside, each once."""
+        return self._late.read()
+
+    def result(self) -> DataFrame:
+        return self._days.read()
+
+    def _count(self, changes: DataFrame) -> DataFrame:
+        """Streams cannot count distinct values, so the ids are deduplicated and then counted.
+
+        An id is forgotten once no change of its day can still be on time. Spark follows the slower
+        of the two watermarks, so a change dated in the future cannot close a day early.
+        """
+        open_for = f"{24 + self._max_delay_hours + self._disorder_hours} hours"
+        day = floor_div(F.unix_micros("changed_at"), _DAY)
+        dated = changes.withColumns(
             {
-                "delay": F.unix_micros("received_at") - made,
-                "edit_day": F.date_from_unix_date(floor_div(made, 24 * _HOUR).cast("int")),
+                "edit_day": F.date_from_unix_date(day.cast("int")),
+                "midnight": F.timestamp_micros(day * _DAY),
             }
         )
 
-    def merge(self, batch: DataFrame, version: int) -> None:
-        is_late = F.col("delay") > self._max_delay
-        self._late.commit(version, batch.where(is_late))
-        on_time = batch.where(~is_late)
+        def ids(names: list[str], clock: str) -> DataFrame:
+            kept = ["edit_day", "op", "delay", F.col(clock).alias("clock")]
+            return dated.unpivot(kept, names, "kind", "id").withWatermark("clock", open_for)
 
-        ids = on_time.unpivot(_GROUP, list(_DISTINCT_COUNTS.values()), "kind", "id").dropna()
-        seen = self._counted.lookup(ids, before=version)
-        new_ids = stage(ids.distinct().join(seen, ids.columns, "left_anti"))
-        self._counted.commit(version, new_ids)
-
-        changes = on_time.groupBy(_GROUP).agg(
-            F.count("*").alias("n_changes"), floor_div(F.max("delay"), _SECOND).alias("max_delay_s")
-        )
-        firsts = new_ids.groupBy(_GROUP).agg(
-            *(F.count_if(F.col("kind") == id_).alias(name) for name, id_ in _DISTINCT_COUNTS.items())
-        )
-        stored = self._days.lookup(on_time.select(_GROUP), before=version)
-        totals = (
-            stored.unionByName(changes, allowMissingColumns=True)
-            .unionByName(firsts, allowMissingColumns=True)
-            .groupBy(_GROUP)
+        counts = {"n_changes": "change_id", "n_rows": "src_seq", "n_editors": "editor_id"}
+        return (
+            ids(["change_id"], "received_at")
+            .union(ids(["src_seq", "editor_id"], "midnight"))
+            .where(F.isnotnull("id"))
+            .dropDuplicates(["clock", "op", "kind", "id"])
+            .groupBy("edit_day", "op")
             .agg(
-                *(F.sum(name).alias(name) for name in ("n_changes", *_DISTINCT_COUNTS)),
-                F.max("max_delay_s").alias("max_delay_s"),
+                *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in counts.items()),
+                floor_div(F.max("delay"), _SECOND).alias("max_delay_s"),
             )
         )
-        self._days.commit(version, totals)
-
-    def late_changes(self) -> DataFrame:
-        """The changes that were set aside, each once."""
-        return self._late.read()
-
-    def result(self) -> DataFrame:
-        return self._days.read()

@@ -7,10 +7,11 @@ from vegloom.changes.log import is_delete
 from vegloom.distributed.staging import stage
 from vegloom.functions.values import floor_div
 from vegloom.schema import OBSERVATION_CHANGES
-from vegloom.sources.keyed_table import KeyedTable
-from vegloom.streaming.job import StreamJob, drop_redeliveries
+from vegloom.sources.batches import AppendTable, KeyedTable
+from vegloom.streaming.job import Flow, StreamJob, drop_redeliveries
 
 _SESSION = ["editor_id", "started_at"]
+_SPAN = "started_at timestamp, ended_at timestamp, n_changes bigint, n_deletes bigint"
 
 
 class EditSessions(StreamJob):
@@ -18,89 +19,96 @@ class EditSessions(StreamJob):
 
     Spark's ``session_window`` would drop late edits and sort all of an editor's rows in one task.
     Here time is cut into slots as long as the gap. Edits in one slot always share a session, so
-    they are summed first, and only slots and stored sessions are chained per editor.
+    they are summed first, and only slots and stored sessions, which the calendar bounds, are
+    chained per editor. The stream must follow ``received_at`` to within ``disorder_hours``.
     """
 
     schema = OBSERVATION_CHANGES
 
     def __init__(
-        self, spark: SparkSession, folder: str, gap_minutes: int = 30, disorder: str = "1 day"
+        self, spark: SparkSession, folder: str, gap_minutes: int = 30, disorder_hours: int = 24
     ):
         super().__init__(spark, folder)
         self._gap = gap_minutes * 60_000_000
-        self._disorder = disorder
-        self._slot_surveys = KeyedTable(
-            self.folder / "slot_surveys",
-            "slot bigint, editor_id bigint, survey string",
-            ["slot", "editor_id", "survey"],
+        self._disorder_hours = disorder_hours
+        self._activity = AppendTable(
+            self.folder / "activity", f"editor_id bigint, slot bigint, survey string, {_SPAN}"
         )
         self._sessions = KeyedTable(
             self.folder / "sessions",
-            "editor_id bigint, started_at timestamp, ended_at timestamp, n_changes bigint, "
-            "n_deletes bigint, n_surveys bigint",
+            f"editor_id bigint, {_SPAN}, n_surveys bigint",
             _SESSION,
+            gone="ended_at IS NULL",
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        edits = drop_redeliveries(stream.where(F.col("editor_id").isNotNull()), self._disorder)
-        return edits.select(
+    def flows(self, stream: DataFrame) -> dict[str, Flow]:
+        signed = stream.where(F.isnotnull("editor_id")).select(
+            "change_id", "received_at", "changed_at", "editor_id", "op", "numero_releve"
+        )
+        edits = drop_redeliveries(signed, self._disorder_hours).select(
             "editor_id",
-            "changed_at",
-            "op",
             self._slot("changed_at").alias("slot"),
             F.col("numero_releve").alias("survey"),
+            *(F.col("changed_at").alias(end) for end in ("started_at", "ended_at")),
+            F.lit(1).alias("n_changes"),
+            is_delete().cast("int").alias("n_deletes"),
         )
+        return {"sessions": Flow(edits, self._merge)}
 
-    def merge(self, batch: DataFrame, version: int) -> None:
-        self._slot_surveys.commit(version, batch.select(*self._slot_surveys.key).dropna().distinct())
-        slots = batch.groupBy("editor_id", "slot").agg(
-            F.min("changed_at").alias("started_at"),
-            F.max("changed_at").alias("ended_at"),
-            F.count("*").alias("n_changes"),
-            F.count_if(is_delete()).alias("n_deletes"),
-        )
-        stored = self._sessions.lookup(batch.select("editor_id"), before=version)
-        pieces = stage(self._chain(slots.unionByName(stored, allowMissingColumns=True)))
+    def result(self) -> DataFrame:
+        return self._sessions.read()
 
-        is_new = F.col("slot").isNotNull()
-        grown = (
-            pieces.groupBy("editor_id", F.col("session_start").alias("started_at"))
+    def _merge(self, edits: DataFrame, version: int) -> None:
+        activity = self._activity.commit(
+            edits.groupBy("editor_id", "slot", "survey").agg(*_merged_span()), version
+        )
+        if activity.isEmpty():
+            return
+        slots = activity.groupBy("editor_id", "slot").agg(*_merged_span())
+        stored = self._sessions.lookup(activity.select("editor_id").distinct(), before=version)
+        is_stored = F.isnull("slot")
+        grown = stage(
+            self._chain(slots.unionByName(stored, allowMissingColumns=True))
+            .groupBy("editor_id", "session")
             .agg(
-                F.max("ended_at").alias("ended_at"),
-                F.sum("n_changes").alias("n_changes"),
-                F.sum("n_deletes").alias("n_deletes"),
-                F.bool_or(is_new).alias("has_grown"),
+                *_merged_span(),
+                F.collect_list(F.when(is_stored, F.col("started_at"))).alias("old_starts"),
+                F.every(is_stored).alias("unchanged"),
             )
-            .where("has_grown")
+            .where("NOT unchanged")
         )
-        absorbed = pieces.where(~is_new & (F.col("started_at") != F.col("session_start")))
-        rows = self._count_surveys(grown, version).unionByName(
-            absorbed.select(_SESSION), allowMissingColumns=True
+        absorbed = grown.selectExpr(
+            "editor_id", "explode(array_remove(old_starts, started_at)) AS started_at"
         )
-        self._sessions.commit(version, rows, delete_where=F.isnull("ended_at"))
-
-    def result(self) -> DataFrame:
-        return self._sessions.read()
+        rows = self._count_surveys(grown, version).unionByName(absorbed, allowMissingColumns=True)
+        self._sessions.commit(rows, version)
 
     def _slot(self, moment: str) -> Column:
         return floor_div(F.unix_micros(moment), self._gap)
 
-    def _chain(self, pieces: DataFrame) -> DataFrame:
-        """Add ``session_start`` to spans of time, which may overlap or nest."""
+    def _chain(self, spans: DataFrame) -> DataFrame:
+        """Number each editor's ``session`` among spans of time, which may overlap or nest."""
         in_order = Window.partitionBy("editor_id").orderBy("started_at")
         reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         pause = F.unix_micros("started_at") - F.unix_micros(reach)
-        opening = F.when(pause.isNull() | (pause > self._gap), F.col("started_at"))
-        opened = pieces.withColumn("opening", opening)
-        return opened.withColumn("session_start", F.max("opening").over(in_order))
+        marked = spans.withColumn("opens", pause > self._gap)
+        return marked.withColumn("session", F.count_if("opens").over(in_order))
 
     def _count_surveys(self, sessions: DataFrame, version: int) -> DataFrame:
         slots = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
-        covered = sessions.select(*_SESSION, slots.alias("slot"))
-        counts = (
-            self._slot_surveys.lookup(covered.select("slot", "editor_id"), before=version + 1)
-            .join(covered, ["slot", "editor_id"])
-            .groupBy(_SESSION)
+        activity = self._activity.read(before=version + 1).select("editor_id", "slot", "survey")
+        return (
+            sessions.withColumn("slot", slots)
+            .join(activity, ["editor_id", "slot"])
+            .groupBy(*_SESSION, "ended_at", "n_changes", "n_deletes")
             .agg(F.count_distinct("survey").alias("n_surveys"))
         )
-        return sessions.join(counts, _SESSION, "left").fillna(0, "n_surveys")
+
+
+def _merged_span() -> list[Column]:
+    return [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("n_changes").alias("n_changes"),
+        F.sum("n_deletes").alias("n_deletes"),
+    ]

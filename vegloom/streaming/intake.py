@@ -3,65 +3,67 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vegloom.distributed.skew import with_group_totals
 from vegloom.distributed.staging import stage
 from vegloom.schema import EXTRACT_FILES
+from vegloom.sources.batches import AppendTable
 from vegloom.sources.extracts import file_lines, header_names, missing_required
-from vegloom.sources.keyed_table import KeyedTable
-from vegloom.streaming.job import StreamJob
+from vegloom.streaming.job import Flow, StreamJob
+
+_LEDGER = ("file_id", "status", "original_id", "n_lines")
 
 
 class ExtractIntake(StreamJob):
     """Archives each usable file once, and keeps a ledger of ``stored``, ``refused`` and ``resent``.
 
     Files must come in order of ``received_at``, then ``file_id``. A resent file is recognised by
-    the SHA-256 digest of its content, however long ago the original came.
+    the SHA-256 digest of its content in the ledger, however long ago the original came.
     """
 
     schema = EXTRACT_FILES
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._originals = KeyedTable(
-            self.folder / "originals", "digest string, original_id bigint", ["digest"]
-        )
-        self._archive = KeyedTable(self.folder / "archive", EXTRACT_FILES.toDDL(), ["file_id"])
-        self._ledger = KeyedTable(
+        self._archive = AppendTable(self.folder / "archive", EXTRACT_FILES.toDDL())
+        self._ledger = AppendTable(
             self.folder / "ledger",
-            "file_id bigint, status string, original_id bigint, n_lines bigint",
-            ["file_id"],
+            "file_id bigint, status string, original_id bigint, n_lines bigint, digest string",
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def flows(self, stream: DataFrame) -> dict[str, Flow]:
         content = F.col("content")
         data_lines = F.filter(file_lines(content), lambda line, index: (index > 0) & (line != ""))
-        return stream.withColumns(
+        examined = stream.withColumns(
             {
                 "digest": F.sha2(content, 256),
                 "refused": F.size(missing_required(header_names(content))) > 0,
                 "n_lines": F.size(data_lines),
             }
         )
-
-    def merge(self, batch: DataFrame, version: int) -> None:
-        earliest = {"earliest": (F.min, F.struct("received_at", "file_id"))}
-        known = self._originals.lookup(batch.select("digest"), before=version)
-        is_original = F.col("original_id") == F.col("file_id")
-        status = F.when(~is_original, "resent").when(F.col("refused"), "refused").otherwise("stored")
-        verdicts = stage(
-            with_group_totals(batch.drop("content"), ["digest"], "file_id", earliest)
-            .join(known, "digest", "left")
-            .withColumn("original_id", F.coalesce("original_id", "earliest.file_id"))
-            .withColumn("status", status)
-        )
-        usable = verdicts.where(F.col("status") == "stored")
-        self._originals.commit(version, verdicts.where(is_original))
-        self._archive.commit(version, batch.join(usable, "file_id", "left_semi"))
-        self._ledger.commit(version, verdicts)
+        return {"ledger": Flow(examined, self._take_in)}
 
     def archive(self) -> DataFrame:
         """The stored files."""
         return self._archive.read()
 
     def result(self) -> DataFrame:
-        return self._ledger.read()
+        return self._ledger.read().select(*_LEDGER)
+
+    def _take_in(self, batch: DataFrame, version: int) -> None:
+        files = stage(batch, self.spark)
+        known = self._ledger.read(before=version).where("status != 'resent'")
+        earliest = files.groupBy("digest").agg(
+            F.min_by("file_id", F.struct("received_at", "file_id")).alias("earliest_id")
+        )
+        status = (
+            F.when(F.col("original_id") != F.col("file_id"), "resent")
+            .when(F.col("refused"), "refused")
+            .otherwise("stored")
+        )
+        verdicts = (
+            files.join(earliest, "digest")
+            .join(known.select("digest", "original_id"), "digest", "left")
+            .withColumn("original_id", F.coalesce("original_id", "earliest_id"))
+            .withColumn("status", status)
+        )
+        usable = self._ledger.commit(verdicts, version).where("status = 'stored'")
+        self._archive.commit(files.join(usable, "file_id", "left_semi"), version)

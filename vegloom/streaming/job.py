@@ -1,17 +1,30 @@
-"""What the streaming jobs have in common: an inbox, a checkpoint and repeatable batches."""
+"""What the streaming jobs have in common: an inbox, checkpoints and repeatable batches."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from vegloom.distributed.folders import Folder
-from vegloom.distributed.staging import scratch_scope, stage
+from vegloom.distributed.staging import scratch_scope
+
+# A backlog is worked off in micro-batches of this size, which also bounds the rows that a hot key
+# can send to one task of a stateful operator.
+BYTES_PER_BATCH = 4 * 2**30
+
+
+class Flow(NamedTuple):
+    """One streaming query: its rows, and what stores a micro-batch of them as a given version."""
+
+    rows: DataFrame
+    store: Callable[[DataFrame, int], object]
 
 
 class StreamJob(ABC):
-    """A stream whose micro-batches are merged into tables under ``folder``.
+    """A stream whose micro-batches update tables under ``folder``.
 
     Micro-batch *n* reads the tables as they were before version *n + 1* and then writes that
     version. When Spark replays a batch after a stop, it therefore has the same effect once more,
@@ -24,56 +37,59 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = Folder(spark, folder)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job: what is done to the input before it is merged."""
-        return stream
-
     @abstractmethod
-    def merge(self, batch: DataFrame, version: int) -> None:
-        """Bring the stored tables up to date with one prepared micro-batch."""
+    def flows(self, stream: DataFrame) -> dict[str, Flow]:
+        """The job's queries on an input stream, by the name of their checkpoint."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
-    def read_inbox(self, inbox: str, **options: str) -> DataFrame:
+    def read_inbox(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """Stream the Parquet files that appear under a folder, with the job's declared schema."""
-        reader = self.spark.readStream.schema(self.schema).options(**options)
+        reader = self.spark.readStream.schema(self.schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         return reader.parquet(inbox, recursiveFileLookup=True)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume: at an interval such as '1 minute', or else until the input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(self._merge_batch)
+        return [
+            flow.rows.writeStream.foreachBatch(self._sink(flow))
             .outputMode("update")
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
+            .option("checkpointLocation", (self.folder / "checkpoints" / name).path)
             .trigger(**trigger)
             .start()
-        )
+            for name, flow in self.flows(stream).items()
+        ]
+
+    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
+        """Process what has arrived in an inbox since the last run, then stop."""
+        queries = self.start(self.read_inbox(inbox, files_per_batch))
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
 
-    def catch_up(self, inbox: str, **options: str) -> DataFrame:
-        """Process what has arrived in an inbox since the last run, and return the result."""
-        self.start(self.read_inbox(inbox, **options)).awaitTermination()
-        return self.result()
+    def _sink(self, flow: Flow) -> Callable[[DataFrame, int], None]:
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                flow.store(batch, batch_id + 1)
 
-    def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark):
-            # Staging runs the stateful part exactly once. It also leaves the stream's own
-            # session, in which adaptive execution is off.
-            rows = stage(batch, self.spark)
-            if not rows.isEmpty():
-                self.merge(rows, batch_id + 1)
+        return store_batch
 
 
-def drop_redeliveries(changes: DataFrame, disorder: str) -> DataFrame:
+def drop_redeliveries(changes: DataFrame, disorder_hours: int) -> DataFrame:
     """Keep the first delivery of each change in a stream that follows ``received_at``.
 
     A copy bears the time at which the change first arrived. It is either still in the state or
     behind the watermark, so it is dropped however late it comes, while the state only spans
-    ``disorder``: the most by which first deliveries may be out of order.
+    ``disorder_hours``: the most by which first deliveries may be out of order.
     """
-    return changes.withWatermark("received_at", disorder).dropDuplicates(
-        ["change_id", "received_at"]
-    )
+    watched = changes.withWatermark("received_at", f"{disorder_hours} hours")
+    return watched.dropDuplicates(["change_id", "received_at"])

@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from vegloom.changes.matrix import StoredMatrix
 from vegloom.distributed.staging import stage
-from vegloom.operators.header import attribute_name, attribute_values, join_values, select_attributes
+from vegloom.operators.header import (
+    VALUE_SEPARATOR,
+    attribute_name,
+    attribute_variants,
+    select_attributes,
+    unpivot_variants,
+)
 from vegloom.operators.records import RECORD_NAMES
 from vegloom.schema import ATTRIBUTES, OBSERVATION_CHANGES, OBSERVATIONS
-from vegloom.sources.keyed_table import KeyedTable
-from vegloom.streaming.job import StreamJob
+from vegloom.sources.batches import KeyedTable
+from vegloom.streaming.job import Flow, StreamJob
+
+_ENTRY = ["survey", "attribute_pos"]
 
 
 class CellStream(StreamJob):
@@ -22,62 +30,60 @@ class CellStream(StreamJob):
         self._matrix = StoredMatrix(spark, folder)
         self._matrix.load(initial)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("change_id", "op", "changed_at", "src_seq", *RECORD_NAMES)
-
-    def merge(self, batch: DataFrame, version: int) -> None:
-        self._matrix.refresh(batch, version)
+    def flows(self, stream: DataFrame) -> dict[str, Flow]:
+        edits = stream.select("change_id", "op", "changed_at", "src_seq", *RECORD_NAMES)
+        return {"cells": Flow(edits, self._refresh)}
 
     def result(self) -> DataFrame:
         return self._matrix.read()
 
+    def _refresh(self, batch: DataFrame, version: int) -> None:
+        self._matrix.refresh(stage(batch, self.spark), version)
+
 
 class HeaderStream(StreamJob):
     """The attribute block under a stream of observations, with all attributes of every survey.
 
-    Beside the header it stores each distinct value with its lowest ``src_seq``. A batch rewrites a
-    header entry only if it brings a new value, or shows a known one earlier in the source.
+    Beside its text, an entry stores each distinct value with its lowest ``src_seq``. A batch
+    rewrites an entry only if it brings a new value, or shows a known one earlier in the source.
     """
 
     schema = OBSERVATIONS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._values = KeyedTable(
-            self.folder / "values",
-            "survey string, attribute_pos bigint, value string, first_seq bigint",
-            ["survey", "attribute_pos", "value"],
-        )
         self._header = KeyedTable(
             self.folder / "header",
-            "survey string, attribute_pos bigint, attribute string, value string",
-            ["survey", "attribute_pos"],
+            "survey string, attribute_pos bigint, attribute string, value string, "
+            "seen array<struct<first_seq bigint, value string>>",
+            _ENTRY,
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return select_attributes(stream).where(F.col("numero_releve").isNotNull())
+    def flows(self, stream: DataFrame) -> dict[str, Flow]:
+        return {"header": Flow(select_attributes(stream), self._merge)}
 
-    def merge(self, batch: DataFrame, version: int) -> None:
-        surveys = batch.select(F.col("numero_releve").alias("survey"))
-        known = self._values.lookup(surveys, before=version).withColumnRenamed("first_seq", "old_seq")
-        news = stage(
-            attribute_values(batch, ATTRIBUTES)
-            .join(known, list(self._values.key), "left")
-            .where(F.isnull("old_seq") | (F.col("first_seq") < F.col("old_seq")))
+    def result(self) -> DataFrame:
+        return self._header.read().drop("seen")
+
+    def _merge(self, batch: DataFrame, version: int) -> None:
+        variants = stage(attribute_variants(batch, ATTRIBUTES).drop("n_rows"), self.spark)
+        known = (
+            self._header.lookup(variants.select("survey").distinct(), before=version)
+            .select(*_ENTRY, F.inline("seen"))
+            .withColumn("old_seq", F.col("first_seq"))
         )
-        self._values.commit(version, news)
-
-        entry = list(self._header.key)
-        values = self._values.lookup(news.select(entry), before=version + 1)
-        # The survey number is the first attribute, so a survey is new exactly when that value is.
-        positions = F.explode(F.sequence(F.lit(1), F.lit(len(ATTRIBUTES)).cast("long")))
-        blanks = (
-            news.where((F.col("attribute_pos") == 1) & F.isnull("old_seq"))
-            .select("survey", positions.alias("attribute_pos"))
-            .join(news, entry, "left_anti")
-            .select(*entry, attribute_name(ATTRIBUTES), F.lit("").alias("value"))
+        # Null is tracked like a value and skipped in the text, so every attribute gets an entry.
+        entries = (
+            unpivot_variants(variants)
+            .unionByName(known, allowMissingColumns=True)
+            .groupBy(*_ENTRY, "value")
+            .agg(F.min("first_seq").alias("first_seq"), F.min("old_seq").alias("old_seq"))
+            .groupBy(_ENTRY)
+            .agg(
+                F.expr("sort_array(collect_list(struct(first_seq, value))) AS seen"),
+                F.expr("every(first_seq <=> old_seq) AS unchanged"),
+            )
+            .where("NOT unchanged")
         )
-        self._header.commit(version, join_values(values, ATTRIBUTES).unionByName(blanks))
-
-    def result(self) -> DataFrame:
-        return self._header.read()
+        text = F.array_join("seen.value", VALUE_SEPARATOR).alias("value")
+        self._header.commit(entries.select("*", attribute_name(ATTRIBUTES), text), version)

@@ -4,67 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
-from vegloom.ecology.surveys import survey_points
+from vegloom.operators.surveys import survey_points
 from vegloom.schema import OBSERVATIONS
-from vegloom.sources.keyed_table import KeyedTable
-from vegloom.streaming.job import StreamJob
+from vegloom.sources.batches import KeyedTable
+from vegloom.streaming.job import Flow, StreamJob
 from vegloom.taxonomy.checklist import name_entries
 
 _PLACE = ["taxon", "square_x", "square_y"]
-_FIRST = ["first_date", "first_seq", "first_survey"]
 
 
 class WatchlistRecords(StreamJob):
     """Per watched taxon and 10 km square: the earliest dated record and the number of surveys.
 
-    The checklist and the locations are static and are read when the job is created. The surveys
-    already counted are stored, so rows may come in any order and any number of times.
+    The checklist and the locations are static and are read when the job is created. Spark's state
+    remembers the surveys already counted, so rows may come in any order and any number of times.
     """
 
     schema = OBSERVATIONS
 
-    def __init__(self, spark: SparkSession, folder: str, checklist: DataFrame, locations: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, checklist: DataFrame, locations: DataFrame
+    ):
         super().__init__(spark, folder)
         self._watched = stage(name_entries(checklist).select("taxon", "watch_status").dropna())
         self._squares = stage(survey_points(locations).drop("x", "y"))
-        self._counted = KeyedTable(
-            self.folder / "counted", "survey string, taxon string", ["survey", "taxon"]
-        )
         self._records = KeyedTable(
             self.folder / "records",
             "taxon string, square_x int, square_y int, watch_status string, first_date date, "
-            "first_seq bigint, first_survey string, n_surveys bigint",
+            "first_survey string, n_surveys bigint",
             _PLACE,
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        finds = stream.where(F.col("date_min").isNotNull()).select(
-            F.col("numero_releve").alias("survey"),
-            F.col("lb_nom").alias("taxon"),
-            F.col("date_min").alias("first_date"),
-            F.col("src_seq").alias("first_seq"),
-            F.col("numero_releve").alias("first_survey"),
+    def flows(self, stream: DataFrame) -> dict[str, Flow]:
+        finds = (
+            stream.where(F.isnotnull("date_min"))
+            .selectExpr("numero_releve AS survey", "lb_nom AS taxon", "date_min", "src_seq")
+            .join(self._watched, "taxon")
+            .join(self._squares, "survey")
         )
-        return finds.join(self._watched, "taxon").join(self._squares, "survey")
-
-    def merge(self, batch: DataFrame, version: int) -> None:
-        find = list(self._counted.key)
-        seen = self._counted.lookup(batch.select(find), before=version)
-        new_finds = stage(batch.join(seen, find, "left_anti").dropDuplicates(find))
-        self._counted.commit(version, new_finds)
-
-        stored = self._records.lookup(batch.select(_PLACE), before=version)
+        # Any find may be the earliest, but only the first to arrive counts for its survey.
+        counted = finds.dropDuplicates(["survey", "taxon"]).withColumn("counted", F.lit(True))
+        first = F.min(F.struct("date_min", "src_seq", "survey"))
         records = (
-            stored.unionByName(batch, allowMissingColumns=True)
-            .unionByName(new_finds.withColumn("n_surveys", F.lit(1)))
-            .groupBy(_PLACE)
-            .agg(
-                F.max("watch_status").alias("watch_status"),
-                F.min(F.struct(*_FIRST)).alias("first"),
-                F.sum("n_surveys").alias("n_surveys"),
-            )
+            finds.unionByName(counted, allowMissingColumns=True)
+            .groupBy(*_PLACE, "watch_status")
+            .agg(first.alias("first"), F.count("counted").alias("n_surveys"))
+            .selectExpr("*", "first.date_min AS first_date", "first.survey AS first_survey")
         )
-        self._records.commit(version, records.select("*", "first.*"))
+        return {"records": Flow(records, self._records.commit)}
 
     def result(self) -> DataFrame:
-        return self._records.read().drop("first_seq")
+        return self._records.read()

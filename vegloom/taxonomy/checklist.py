@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
-from vegloom.ecology.surveys import presences
+from vegloom.operators.surveys import presences
 
 
 def name_entries(checklist: DataFrame) -> DataFrame:
