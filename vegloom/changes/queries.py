@@ -1,4 +1,4 @@
-"""The change-tracking jobs on a folder of tables. Stored tables go to a new shared folder."""
+"""The change-tracking jobs on a folder of tables. They store to ``folder``, else to scratch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +11,32 @@ from vegloom.distributed.staging import scratch_path
 from vegloom.sources.tables import load_observations, load_table, write_table
 
 
-def observation_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def observation_upsert(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Store the observations, merge the changes in two batches by arrival, and read the result."""
-    store = ObservationStore(spark, scratch_path(spark, "observations"))
+    folder = folder or scratch_path(spark, "observations")
+    store = ObservationStore(spark, folder)
     store.load(load_observations(spark, sf_dir))
     for batch in split_by_arrival(_changes(spark, sf_dir), F.unix_micros("received_at"), 2):
         store.merge(batch)
     return store.read()
 
 
-def incremental_cell_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+def incremental_cell_refresh(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the vegetation matrix, bring it up to date, and list the cells that changed."""
-    matrix = StoredMatrix(spark, scratch_path(spark, "matrix"))
+    folder = folder or scratch_path(spark, "matrix")
+    matrix = StoredMatrix(spark, folder)
     matrix.load(load_observations(spark, sf_dir))
     return matrix.refresh(_changes(spark, sf_dir))
 
 
-def observation_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+def observation_history(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write the table of all versions of all observations, and return it."""
-    versions = history.observation_history(load_observations(spark, sf_dir), _changes(spark, sf_dir))
-    return write_table(versions, scratch_path(spark, "versions"), "history")
+    folder = folder or scratch_path(spark, "versions")
+    observations = load_observations(spark, sf_dir)
+    versions = history.observation_history(observations, _changes(spark, sf_dir))
+    return write_table(versions, folder, "history")
 
 
 def stale_reports(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from vegloom.changes.log import winning_changes
 from vegloom.distributed.staging import stage
-from vegloom.operators.requests import FILTERED_SOURCE_COLUMNS, tag_with_requests, valid_requests
+from vegloom.operators.filters import FILTERED_SOURCE_COLUMNS
+from vegloom.operators.requests import per_request, requested_rows, valid_requests
 from vegloom.schema import SOURCE_COLUMNS
 
 
@@ -28,7 +29,7 @@ def stale_reports(observations: DataFrame, changes: DataFrame, requests: DataFra
     was_kept, is_kept = F.col("was_kept"), F.col("is_kept")
     outcomes = {"n_entered": ~was_kept, "n_left": ~is_kept, "n_altered": was_kept & is_kept}
     counts = (
-        tag_with_requests(states, requests)
+        per_request(requested_rows(states, requests))
         .groupBy("request_id", "src_seq")
         .agg((F.min("side") == 0).alias("was_kept"), (F.max("side") == 1).alias("is_kept"))
         .groupBy("request_id")

@@ -7,7 +7,7 @@ input is stored and measured first, and a small one makes a single slice.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage, stage_and_measure
@@ -18,54 +18,61 @@ SortKeys = Sequence[str | Column]
 def number_rows(
     frame: DataFrame, name: str, order_by: SortKeys, within: Sequence[str] = (), start: int = 1
 ) -> DataFrame:
-    """Add a gapless position, counted anew in each ``within`` group."""
-    numbered = running_totals(frame, {name: F.lit(1)}, order_by, within)
-    return numbered if start == 1 else numbered.withColumn(name, F.col(name) + (start - 1))
+    """Add a gapless position, counted anew in each ``within`` group.
+
+    ``order_by`` must leave no ties and the group columns must not be null. The input is computed
+    here, once, so the result is cheap to use several times.
+    """
+    sliced, is_single = _slices(frame, [*within, *order_by])
+    if is_single:
+        position = F.row_number().over(_in_slice(order_by, within)).cast("long") + (start - 1)
+    else:
+        runs = sliced.groupBy("_slice", *within).agg(
+            F.count("*").alias(name), F.min("_serial").alias("_origin")
+        )
+        sliced = _with_carry(sliced, runs, [name], within)
+        position = F.col(name) + (F.col("_serial") - F.col("_origin")) + start
+    return sliced.select(*frame.columns, position.alias(name))
 
 
 def running_totals(
     frame: DataFrame, amounts: Mapping[str, Column], order_by: SortKeys, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sums of whole-number ``amounts`` up to and including each row, per group.
+    """Add the sums of whole-number ``amounts`` up to and including each row, per group."""
+    sliced, is_single = _slices(frame, [*within, *order_by])
+    so_far = _in_slice(order_by, within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    if not is_single:
+        runs = sliced.groupBy("_slice", *within).agg(
+            *(F.sum(amount).alias(name) for name, amount in amounts.items())
+        )
+        sliced = _with_carry(sliced, runs, list(amounts), within)
+        totals = {name: F.col(name) + total for name, total in totals.items()}
+    return sliced.withColumns(totals).select(*frame.columns, *amounts)
 
-    ``order_by`` must leave no ties and the group columns must not be null. The input is computed
-    here, once, so the result is cheap to use several times.
+
+def _slices(frame: DataFrame, keys: SortKeys) -> tuple[DataFrame, bool]:
+    """The rows with their ``_slice``, and whether there is only one.
+
+    If there are more, ``_serial`` counts through the rows of each in order.
     """
-    so_far = (
-        Window.partitionBy("_slice", *within)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    in_slice = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
     stored, is_small = stage_and_measure(frame)
     if is_small:
-        return _as_slices(stored.coalesce(1)).withColumns(in_slice).drop("_slice")
-
+        return stored.coalesce(1).withColumn("_slice", F.spark_partition_id()), True
     # Range bounds come from a sample, so the slices are stored before anything relies on them.
-    sliced = stage(_as_slices(stored.repartitionByRange(*within, *order_by)))
-    totals = {name: F.col(name) + F.col(f"_before_{name}") for name in amounts}
-    return stage(
-        sliced.withColumns(in_slice)
-        .join(_earlier_slices(sliced, amounts, within), ["_slice", *within])
-        .withColumns(totals)
-        .select(*frame.columns, *amounts)
-    )
+    ranges = stored.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return stage(ranges.withColumns(places)), False
 
 
-def _as_slices(frame: DataFrame) -> DataFrame:
-    return frame.withColumn("_slice", F.spark_partition_id())
+def _in_slice(order_by: SortKeys, within: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy("_slice", *within).orderBy(*order_by)
 
 
-def _earlier_slices(
-    sliced: DataFrame, amounts: Mapping[str, Column], within: Sequence[str]
+def _with_carry(
+    sliced: DataFrame, runs: DataFrame, names: Sequence[str], within: Sequence[str]
 ) -> DataFrame:
-    """Each group's totals before each of its slices. The window sees one row per slice."""
+    """Add each group's totals in earlier slices, given its ``runs``: one row for each slice."""
     through_slice = Window.partitionBy(*within).orderBy("_slice")
-    before = (
-        (F.sum(name).over(through_slice) - F.col(name)).alias(f"_before_{name}") for name in amounts
-    )
-    return (
-        sliced.groupBy("_slice", *within)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select("_slice", *within, *before)
-    )
+    earlier = {name: F.sum(name).over(through_slice) - F.col(name) for name in names}
+    return sliced.join(stage(runs.withColumns(earlier)), ["_slice", *within])

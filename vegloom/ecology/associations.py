@@ -14,7 +14,6 @@ from vegloom.distributed.skew import spread
 from vegloom.distributed.staging import stage
 from vegloom.ecology.matrix import Block, PresenceMatrix, presence_matrix
 from vegloom.operators.surveys import plant_lists, presences
-from vegloom.operators.records import cell_records
 
 # Surveys whose counts a task adds up before it passes them on.
 _SURVEYS_PER_PRODUCT = 250_000
@@ -32,14 +31,14 @@ def joint_counts(matrix: PresenceMatrix) -> DataFrame:
 
 def taxon_cooccurrence(observations: DataFrame, min_surveys: int = 5) -> DataFrame:
     """Jaccard index and lift of the pairs of taxa that share at least ``min_surveys`` surveys."""
-    matrix = presence_matrix(presences(observations), min_surveys)
+    matrix = presence_matrix(presences(observations))
     pairs = joint_counts(matrix).where(F.col("n_both") >= min_surveys)
     for end in ("a", "b"):
         named = F.struct("taxon", "n_surveys").alias(f"named_{end}")
         pairs = pairs.join(matrix.taxa.select(F.col("column").alias(end), named), end)
     first, second = F.least("named_a", "named_b"), F.greatest("named_a", "named_b")
     n_both, n_a, n_b = F.col("n_both"), first["n_surveys"], second["n_surveys"]
-    n_surveys = cell_records(observations).agg(F.count_distinct("survey")).scalar()
+    n_surveys = matrix.rows.agg(F.count("*")).scalar()
     return pairs.select(
         first["taxon"].alias("taxon_a"),
         second["taxon"].alias("taxon_b"),
@@ -63,7 +62,8 @@ def frequent_taxon_sets(
     n_surveys = lists.count()
     needed = max(min_surveys, math.ceil(Fraction(str(min_share)) * n_surveys))
     # Half a survey of slack keeps the miner's own conversion back to a count exact.
-    miner = PrefixSpan(minSupport=(needed - 0.5) / max(n_surveys, needed), maxPatternLength=max_size)
+    support = (needed - 0.5) / max(n_surveys, needed)
+    miner = PrefixSpan(minSupport=support, maxPatternLength=max_size)
     taxa = F.col("sequence")[0]
     return (
         miner.findFrequentSequentialPatterns(spread(lists))

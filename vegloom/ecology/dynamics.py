@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.ordering import number_rows
 from vegloom.distributed.staging import stage
-from vegloom.operators.surveys import plant_lists, survey_plots
+from vegloom.operators.surveys import plant_lists, survey_plots, taxon_frequencies
 
 _FLAT_SLOPE = 1e-12
 
@@ -17,20 +17,16 @@ def taxon_trends(observations: DataFrame) -> DataFrame:
 
     Years in which a taxon is absent add nothing to either sum, so they are never filled in.
     """
-    dated = stage(plant_lists(observations).select(F.year("date").alias("year"), "taxa").dropna())
-    sizes = dated.groupBy("year").agg(F.count("*").alias("n_in_year"))
-    years = [row.year for row in sizes.collect()]
+    dated = plant_lists(observations).select(F.year("date").alias("year"), "taxa").dropna()
+    yearly = stage(taxon_frequencies(dated, "year"))
+    years = sorted(yearly.agg(F.collect_set("year")).first()[0])
     centre = fmean(years) if years else 0.0
     scatter = sum((year - centre) ** 2 for year in years)
 
-    frequency = F.col("n_with") / F.col("n_in_year")
+    frequency = F.col("n_with") / F.col("n_surveys")
     slope = F.try_divide(F.sum(frequency * (F.col("year") - centre)), F.lit(scatter))
     return (
-        dated.select("year", F.explode("taxa").alias("taxon"))
-        .groupBy("taxon", "year")
-        .agg(F.count("*").alias("n_with"))
-        .join(sizes, "year")
-        .groupBy("taxon")
+        yearly.groupBy("taxon")
         .agg(
             F.sum("n_with").alias("n_surveys"),
             F.min("year").alias("first_year"),

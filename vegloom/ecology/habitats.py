@@ -7,24 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
-from vegloom.operators.surveys import labelled_lists
-from vegloom.functions.values import floor_div
+from vegloom.functions.values import floor_div, literal_array
+from vegloom.operators.surveys import labelled_lists, taxon_frequencies
 
 CONSTANCY_CLASSES = ("I", "II", "III", "IV", "V")
 
 # exp(-40) is too small to change 1 in double precision.
 _NEGLIGIBLE_EXPONENT = 40
-
-
-def habitat_counts(labelled: DataFrame) -> DataFrame:
-    """Per ``habitat`` and ``taxon`` in it: the surveys ``n_with`` the taxon, of ``n_surveys``."""
-    sizes = labelled.groupBy("habitat").agg(F.count("*").alias("n_surveys"))
-    return (
-        labelled.select("habitat", F.explode("taxa").alias("taxon"))
-        .groupBy("habitat", "taxon")
-        .agg(F.count("*").alias("n_with"))
-        .join(sizes, "habitat")
-    )
+_POWERS_OF_TWO = [2**bit for bit in range(62)]
 
 
 def synoptic_table(observations: DataFrame, labels: DataFrame) -> DataFrame:
@@ -32,10 +22,10 @@ def synoptic_table(observations: DataFrame, labels: DataFrame) -> DataFrame:
     n_with, n_surveys = F.col("n_with"), F.col("n_surveys")
     fifth = floor_div(len(CONSTANCY_CLASSES) * n_with - 1, n_surveys).cast("int")
     ranking = Window.partitionBy("habitat").orderBy(n_with.desc(), "taxon")
-    return habitat_counts(stage(labelled_lists(observations, labels))).withColumns(
+    return taxon_frequencies(labelled_lists(observations, labels), "habitat").withColumns(
         {
             "constancy": n_with / n_surveys,
-            "constancy_class": F.get(F.lit(list(CONSTANCY_CLASSES)), fifth),
+            "constancy_class": F.get(literal_array(CONSTANCY_CLASSES), fifth),
             "taxon_pos": F.row_number().over(ranking).cast("long"),
         }
     )
@@ -43,11 +33,12 @@ def synoptic_table(observations: DataFrame, labels: DataFrame) -> DataFrame:
 
 def diagnostic_taxa(observations: DataFrame, labels: DataFrame, min_surveys: int = 3) -> DataFrame:
     """The taxa concentrated in each habitat, ranked by the phi coefficient of fidelity."""
-    labelled = stage(labelled_lists(observations, labels))
-    counts = habitat_counts(labelled).withColumns(
+    frequencies = stage(taxon_frequencies(labelled_lists(observations, labels), "habitat"))
+    sizes = frequencies.select("habitat", "n_surveys").distinct()
+    counts = frequencies.withColumns(
         {
             "n_all": F.sum("n_with").over(Window.partitionBy("taxon")),
-            "n_total": labelled.agg(F.count("*")).scalar(),
+            "n_total": sizes.agg(F.sum("n_surveys")).scalar(),
         }
     )
     # Decimals keep the products of large counts, and so the numerator's sign, exact.
@@ -72,7 +63,7 @@ def doubtful_habitat_labels(observations: DataFrame, labels: DataFrame) -> DataF
     A habitat that shares no taxon with the survey has fit 0, cannot win and is never looked at.
     """
     labelled = stage(labelled_lists(observations, labels))
-    counts = stage(habitat_counts(labelled).withColumnRenamed("habitat", "candidate"))
+    counts = stage(taxon_frequencies(labelled, "habitat").withColumnRenamed("habitat", "candidate"))
     is_own = F.col("candidate") == F.col("habitat")
     itself, n_taxa = is_own.cast("long"), F.col("n_taxa")
     fit = F.try_divide(F.sum("n_with") - itself * n_taxa, n_taxa * (F.max("n_surveys") - itself))
@@ -103,12 +94,12 @@ def habitat_rarefaction(observations: DataFrame, labels: DataFrame) -> DataFrame
     include it, which depends only on how many surveys have it.
     """
     n_with, n_surveys, n_alike = F.col("n_with"), F.col("n_surveys"), F.col("n_alike")
-    powers = F.filter(F.lit([2**bit for bit in range(62)]), lambda power: power < n_surveys)
+    powers = F.filter(literal_array(_POWERS_OF_TWO, "bigint"), lambda power: power < n_surveys)
     uniques, duplicates = (F.sum(F.when(n_with == n, n_alike).otherwise(0)) for n in (1, 2))
     unseen = (n_surveys - 1) / n_surveys * uniques * (uniques - 1) / (2 * (duplicates + 1))
     found = 1 - _chance_of_missing(n_with, F.col("effort"), n_surveys)
     return (
-        habitat_counts(stage(labelled_lists(observations, labels)))
+        taxon_frequencies(labelled_lists(observations, labels), "habitat")
         .groupBy("habitat", "n_surveys", "n_with")
         .agg(F.count("*").alias("n_alike"))
         .withColumn("effort", F.explode(F.array_append(powers, n_surveys)))

@@ -149,7 +149,7 @@ class PresenceMatrix:
     def surveys_and_taxa(
         self, kernel: Callable[[Block], np.ndarray], parameters: np.ndarray
     ) -> DataFrame:
-        """``per_survey`` and ``per_taxon`` together in long form: ``(kind, name, index, value)``."""
+        """``per_survey`` and ``per_taxon`` in long form: ``(kind, name, index, value)``."""
         sides = {"survey": self.per_survey(kernel), "taxon": self.per_taxon(parameters)}
         values = F.posexplode("values").alias("index", "value")
         surveys, taxa = (

@@ -69,10 +69,13 @@ def plot_turnover(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dynamics.plot_turnover(load_observations(spark, sf_dir), locations)
 
 
-def approx_taxon_survey_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_taxon_survey_counts(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store a sketch per taxon and year, and estimate survey counts from the stored sketches."""
+    folder = folder or scratch_path(spark, "survey-counts")
     yearly = sketches.yearly_survey_sketches(load_observations(spark, sf_dir))
-    stored = write_table(yearly, scratch_path(spark, "survey-counts"), "sketches")
+    stored = write_table(yearly, folder, "sketches")
     return sketches.yearly_survey_counts(stored)
 
 

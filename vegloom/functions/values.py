@@ -5,7 +5,7 @@ import string
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from operator import and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
@@ -47,14 +47,10 @@ def is_floating(kind: DataType) -> bool:
     return isinstance(kind, (DoubleType, FloatType))
 
 
-def nan_as_null(value: Column, kind: DataType) -> Column:
-    """The value, with NaN treated as missing."""
-    return F.when(~F.isnan(value), value) if is_floating(kind) else value
-
-
-def text_form(value: Column, kind: DataType) -> Column:
-    """A value as the report prints it (``2024-05-02``, ``300``, ``4.0``); null for NaN."""
-    return nan_as_null(value, kind).cast("string")
+def nan_as_null(table: DataFrame) -> DataFrame:
+    """The table, with NaN treated as missing in all its columns."""
+    floats = (field.name for field in table.schema if is_floating(field.dataType))
+    return table.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floats})
 
 
 def is_blank(text: Column) -> Column:

@@ -33,7 +33,8 @@ def taxon_altitude_response(observations: DataFrame, min_surveys: int = 10) -> D
     x = F.col("altitude") / 1000 - 1
     # Plausible altitudes are whole metres in a fixed range, which bounds this table.
     levels = surveys.groupBy(x.alias("x")).count().orderBy("x").toArrow()
-    powers, sizes = np.vander(levels["x"].to_numpy(), 3, increasing=True), levels["count"].to_numpy()
+    powers = np.vander(levels["x"].to_numpy(), 3, increasing=True)
+    sizes = levels["count"].to_numpy()
 
     curves = (
         surveys.withColumn("taxon", F.explode("taxa"))

@@ -32,7 +32,7 @@ class AxisSearch:
         self._width, self._tolerance, self._passes = width, tolerance, 0
         self._grand_total = totals.sum()
         self._root = np.sqrt(totals / self._grand_total)[:, None]
-        self._inverse_root = np.divide(1, self._root, out=np.zeros_like(self._root), where=self._root > 0)
+        self._inverse_root = 1 / np.where(self._root > 0, self._root, np.inf)
         self._basis = self._images = self._trends = np.empty((len(totals), 0))
         noise = np.random.default_rng(seed).standard_normal((len(totals), width))
         self._pending = self._new_directions(noise * (self._root > 0))

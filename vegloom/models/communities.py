@@ -28,7 +28,7 @@ _MIXING_STEPS = 12
 def community_mixtures(
     observations: DataFrame, n_communities: int = N_COMMUNITIES, seed: int = 0
 ) -> DataFrame:
-    """``(kind, name, community, share)``: communities in each survey, and taxa in each community."""
+    """``(kind, name, community, share)``: communities in surveys, and taxa in communities."""
     matrix = presence_matrix(presences(observations))
     communities = fit_communities(matrix, n_communities, seed)
     both = matrix.surveys_and_taxa(partial(mixtures, communities=communities), communities)

@@ -102,7 +102,8 @@ def _propose(
 
     eigenvalues, rough = _ordinate_groups(matrix, tree, is_open)
     left, right = shares_by_side(rough)
-    preferences = (right - left) / np.maximum(right + left, 1e-12) * _weights(np.maximum(left, right))
+    leanings = (right - left) / np.maximum(right + left, 1e-12)
+    preferences = leanings * _weights(np.maximum(left, right))
     left, right = shares_by_side(preferences)
     indicators = np.stack([_indicators(contrast, taxon_of_column) for contrast in right - left])
 
@@ -149,14 +150,21 @@ def _average_in_groups(
     matrix: PresenceMatrix, tree: Hierarchy, scores: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
     def average(block: Block) -> np.ndarray:
-        own = Block(block.offsets, tree.groups(block)[block.rows] * weights.shape[1] + block.columns)
-        return average_twice(own, scores.reshape(weights.size, -1), weights.ravel()).reshape(scores.shape)
+        # Each group gets columns of its own, so that one product serves all groups.
+        columns = tree.groups(block)[block.rows] * weights.shape[1] + block.columns
+        own = Block(block.offsets, columns)
+        sums = average_twice(own, scores.reshape(weights.size, -1), weights.ravel())
+        return sums.reshape(scores.shape)
 
     return matrix.total(average, scores.shape)
 
 
 def _tally(
-    matrix: PresenceMatrix, tree: Hierarchy, outcome: Outcome, n_outcomes: int, by_column: bool = True
+    matrix: PresenceMatrix,
+    tree: Hierarchy,
+    outcome: Outcome,
+    n_outcomes: int,
+    by_column: bool = True,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Count the surveys per group and outcome, in all and optionally per column."""
     shape = (len(tree.sizes), n_outcomes, 1 + (matrix.n_columns if by_column else 0))

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
-from vegloom.ecology.habitats import habitat_counts
-from vegloom.operators.surveys import plant_lists, survey_habitats
 from vegloom.models.holdout import FIRST_TEST_YEAR, is_held_out
+from vegloom.operators.surveys import plant_lists, survey_habitats, taxon_frequencies
 from vegloom.sources.tables import write_table
 
 SMOOTHING = 0.1
@@ -23,7 +22,7 @@ _UNITS = 1_000_000
 
 @dataclass(frozen=True)
 class HabitatModel:
-    """``habitats`` has each one's ``share`` and cost ``per_taxon``; ``taxa`` has the ``evidence``."""
+    """``habitats`` has each one's ``share`` and cost ``per_taxon``; ``taxa`` the ``evidence``."""
 
     habitats: DataFrame
     taxa: DataFrame
@@ -31,7 +30,7 @@ class HabitatModel:
     @classmethod
     def fit(cls, labelled: DataFrame) -> "HabitatModel":
         """Learn from rows of ``habitat`` and ``taxa``."""
-        counts = stage(habitat_counts(labelled))
+        counts = stage(taxon_frequencies(labelled, "habitat"))
         flora = counts.agg(F.count_distinct("taxon")).scalar()
         unseen = SMOOTHING / (F.col("n_records") + SMOOTHING * flora)
         share = F.col("n_surveys") / labelled.agg(F.count("*")).scalar()

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
 from vegloom.ecology.matrix import Block, PresenceMatrix, presence_matrix
-from vegloom.operators.surveys import presences
 from vegloom.models.averaging import AxisSearch, average_twice
+from vegloom.operators.surveys import presences
 
 # Rarer taxa would each pull an axis towards their few surveys.
 MIN_SURVEYS = 5
@@ -22,6 +22,9 @@ _TRIALS_PER_PASS = 24
 _TOLERANCE = 1e-3
 _EXHAUSTED = 1e-6
 
+# Where an axis is this many times narrower than at its widest, what is left of it is noise.
+_MAX_FAN = 5
+
 
 def correspondence_ordination(observations: DataFrame, min_surveys: int = MIN_SURVEYS) -> DataFrame:
     """``(kind, name, score, eigenvalue)`` of surveys and taxa on the main gradient.
@@ -53,7 +56,7 @@ def detrended_ordination(
         n_segments = min(MAX_SEGMENTS, math.isqrt(matrix.rows.count()))
         search = _settle(matrix, _new_search(matrix))
         while search.eigenvalue > _EXHAUSTED:
-            axes.append(_rescale(matrix, search.scores, n_segments))
+            axes.append(_rescale(matrix, search.scores, axes, n_segments))
             eigenvalues.append(search.eigenvalue)
             if len(axes) == n_axes:
                 break
@@ -91,8 +94,12 @@ def _settle(matrix: PresenceMatrix, search: AxisSearch) -> AxisSearch:
 
 def _place(matrix: PresenceMatrix, axes: Sequence[np.ndarray]) -> DataFrame:
     scores = np.reshape(axes, (len(axes), matrix.n_columns)).T
-    both = matrix.surveys_and_taxa(lambda block: block.row_sums(scores) / block.sizes[:, None], scores)
-    return both.select("kind", "name", (F.col("index") + 1).alias("axis"), F.col("value").alias("score"))
+
+    def mean_scores(block: Block) -> np.ndarray:
+        return block.row_sums(scores) / block.sizes[:, None]
+
+    both = matrix.surveys_and_taxa(mean_scores, scores)
+    return both.selectExpr("kind", "name", "index + 1 AS axis", "value AS score")
 
 
 def _knot_weights(positions: np.ndarray, axis: np.ndarray, n_segments: int) -> np.ndarray:
@@ -119,24 +126,43 @@ def _trends(matrix: PresenceMatrix, axes: Sequence[np.ndarray], n_segments: int)
     return by_taxon @ (directions[:, occupied] / np.sqrt(strengths[occupied]))
 
 
-def _rescale(matrix: PresenceMatrix, axis: np.ndarray, n_segments: int) -> np.ndarray:
-    """Stretch each part of the axis by one over the spread of the taxa within its surveys."""
+def _rescale(
+    matrix: PresenceMatrix, axis: np.ndarray, earlier: Sequence[np.ndarray], n_segments: int
+) -> np.ndarray:
+    """Stretch each part of the axis by one over the spread of the taxa within its surveys.
+
+    A further axis tends to fan out towards one end of the first, which would exaggerate its length,
+    so its unit is first made the same all along that one.
+    """
+    if earlier and (spread := _spread_along(matrix, axis, earlier[0], n_segments)):
+        knots, deviation = spread
+        unit = np.maximum(deviation, deviation.max() / _MAX_FAN)
+        axis = axis / np.interp(earlier[0], knots, unit)
     for _ in range(RESCALING_CYCLES):
-        measure = partial(_scatter_by_knot, axis=axis, n_segments=n_segments)
-        squares, freedom = (
-            np.convolve(sums, [1, 2, 1])[1:-1] for sums in matrix.total(measure, (2, n_segments + 1))
-        )
-        known = squares > _EXHAUSTED * freedom
-        if not known.any():
+        if not (spread := _spread_along(matrix, axis, axis, n_segments)):
             break
-        knots = np.linspace(axis.min(), axis.max(), n_segments + 1)
-        deviation = np.interp(knots, knots[known], np.sqrt(squares[known] / freedom[known]))
+        knots, deviation = spread
         lengths = 2 * np.diff(knots) / (deviation[:-1] + deviation[1:])
         axis = np.interp(axis, knots, np.concatenate([[0], np.cumsum(lengths)]))
     return axis
 
 
-def _scatter_by_knot(block: Block, axis: np.ndarray, n_segments: int) -> np.ndarray:
-    centres = block.row_sums(axis) / block.sizes
-    squares = block.sum_entries((axis[block.columns] - centres[block.rows]) ** 2)
-    return np.stack([squares, block.sizes - 1]) @ _knot_weights(centres, axis, n_segments)
+def _spread_along(
+    matrix: PresenceMatrix, axis: np.ndarray, along: np.ndarray, n_segments: int
+) -> tuple[np.ndarray, np.ndarray] | None:
+    """Knots on ``along``, and the spread of ``axis`` within the surveys of the taxa near each."""
+    n_columns = matrix.n_columns
+
+    def scatter(block: Block) -> np.ndarray:
+        centres = block.row_sums(axis) / block.sizes
+        squares = block.sum_entries((axis[block.columns] - centres[block.rows]) ** 2)
+        per_entry = np.stack([squares, block.sizes - 1], axis=1) / block.sizes[:, None]
+        return block.column_sums(per_entry[block.rows], n_columns)
+
+    by_knot = matrix.total(scatter, (n_columns, 2)).T @ _knot_weights(along, along, n_segments)
+    squares, freedom = (np.convolve(sums, [1, 2, 1])[1:-1] for sums in by_knot)
+    known = squares > _EXHAUSTED * freedom
+    if not known.any():
+        return None
+    knots = np.linspace(along.min(), along.max(), n_segments + 1)
+    return knots, np.interp(knots, knots[known], np.sqrt(squares[known] / freedom[known]))

@@ -1,4 +1,4 @@
-"""The models on a folder of tables. What they store goes to a new folder on shared storage."""
+"""The models on a folder of tables. What they store goes to ``folder``, else to scratch."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +19,13 @@ def detrended_ordination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ordination.detrended_ordination(load_observations(spark, sf_dir))
 
 
-def two_way_indicator_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def two_way_indicator_table(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Rearrange the matrix into a hierarchy of blocks, and store the key of indicator plants."""
+    folder = folder or scratch_path(spark, "two-way")
     table = two_way.two_way_indicator_table(load_observations(spark, sf_dir))
-    write_table(table.indicators, scratch_path(spark, "two-way"), "indicators")
+    write_table(table.indicators, folder, "indicators")
     return table.entries()
 
 
@@ -36,18 +39,20 @@ def community_mixtures(spark: SparkSession, sf_dir: str) -> DataFrame:
     return communities.community_mixtures(load_observations(spark, sf_dir))
 
 
-def habitat_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+def habitat_classifier(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Learn habitats from the experts' labels, save the model, and label every survey."""
+    folder = folder or scratch_path(spark, "habitat-model")
     return classify_habitats(
         load_observations(spark, sf_dir),
         load_table(spark, sf_dir, "habitat_labels"),
-        scratch_path(spark, "habitat-model"),
+        folder,
     )
 
 
-def altitude_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
+def altitude_imputation(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Estimate each survey's elevation from its plants, to fill gaps and expose doubtful values."""
-    return impute_altitudes(load_observations(spark, sf_dir), scratch_path(spark, "altitudes"))
+    folder = folder or scratch_path(spark, "altitudes")
+    return impute_altitudes(load_observations(spark, sf_dir), folder)
 
 
 def overlooked_taxa(spark: SparkSession, sf_dir: str) -> DataFrame:

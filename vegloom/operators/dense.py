@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vegloom.distributed.skew import task_count
 from vegloom.distributed.staging import stage
 from vegloom.functions.values import floor_div
+from vegloom.operators.records import CELL_KEY
 
 # Matrix rows that are filled in together for one survey.
 BAND_ROWS = 256
@@ -26,26 +27,19 @@ def complete_cells(
             F.collect_list(F.struct("taxon_pos", "stratum", "taxon")).alias("rows")
         )
     )
+    entry = F.struct("taxon_pos", F.coalesce("value", F.lit("")))
     observed = (
         cells.join(banded, ["stratum", "taxon"])
         .groupBy("survey", "band")
-        .agg(F.map_from_entries(F.collect_list(F.struct("taxon_pos", "value"))).alias("values"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("values"))
     )
-    last_band = bands.agg(F.max("band")).scalar()
-    value = F.try_element_at("values", F.col("taxon_pos"))
-    is_observed = F.array_contains(F.map_keys("values"), F.col("taxon_pos"))
     return (
-        surveys.withColumn("last_band", last_band)
+        surveys.withColumn("last_band", bands.agg(F.max("band")).scalar())
         .select("survey", F.explode(F.sequence(F.lit(0), "last_band")).alias("band"))
         .repartition(task_count(cells.sparkSession), "survey", "band")
         .join(observed, ["survey", "band"], "left")
         .join(bands, "band")
         .select("survey", "values", F.inline("rows"))
-        .select(
-            "survey",
-            "stratum",
-            "taxon",
-            F.coalesce(is_observed, F.lit(False)).alias("observed"),
-            F.coalesce(value, F.lit("")).alias("value"),
-        )
+        .withColumn("value", F.try_element_at("values", "taxon_pos"))
+        .selectExpr(*CELL_KEY, "value IS NOT NULL AS observed", "coalesce(value, '') AS value")
     )

@@ -8,6 +8,7 @@ import datetime
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,12 @@ from pyspark.sql.types import DateType
 
 from vegloom.functions.parsing import parse_strictly
 from vegloom.functions.values import all_of, any_of
+from vegloom.sources.tables import require_columns
 
 Tokens = str | Iterable[str] | None
 
+FILTERED_SOURCE_COLUMNS = ("numero_releve", "observateurs", "date_min")
+
 # The white space that str.strip removes.
 _OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
@@ -42,9 +46,13 @@ class ExportFilter:
         return cls(_tokens(surveys), _tokens(observers), tuple(map(_date, _tokens(dates))))
 
     @property
-    def is_active(self) -> bool:
-        """Whether the filter can drop a row."""
-        return bool(self.surveys or self.observers or self.dates)
+    def columns(self) -> list[str]:
+        """The source columns that the filter looks at; none if it keeps every row."""
+        return list(compress(FILTERED_SOURCE_COLUMNS, (self.surveys, self.observers, self.dates)))
+
+    def apply(self, observations: DataFrame) -> DataFrame:
+        """The rows that pass. Raises ``MissingColumnsError`` if a filtered column is absent."""
+        return require_columns(observations, self.columns).where(self.condition())
 
     def condition(self) -> Column:
         """The predicate on observations.
@@ -68,7 +76,7 @@ def filter_observations(
     observations: DataFrame, surveys: Tokens = None, observers: Tokens = None, dates: Tokens = None
 ) -> DataFrame:
     """Keep the rows that pass all three filters. Part of a survey may be kept."""
-    return observations.where(ExportFilter.parse(surveys, observers, dates).condition())
+    return ExportFilter.parse(surveys, observers, dates).apply(observations)
 
 
 def filter_surveys(observations: DataFrame, surveys: Tokens) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vegloom.distributed.skew import task_count
+from vegloom.distributed.staging import stage
 from vegloom.functions.values import literal_array
 from vegloom.operators.axes import survey_axis, taxon_axis
-from vegloom.operators.header import present_attributes, survey_header
+from vegloom.operators.header import attribute_variants, present_attributes, survey_header
 from vegloom.operators.records import CELL_KEY, survey_cells
 
 PAGE_WIDTH = 250
@@ -58,10 +59,15 @@ def report_tables(observations: DataFrame, reports: DataFrame | None = None) ->
     Each table scans only the columns that it needs, so pass stored rather than computed rows.
     """
     by = _report_key(reports)
+    attributes = present_attributes(observations)
+    variants = stage(attribute_variants(observations, attributes, by))
+    # Variants show the surveys in the same order as the rows do, and there are far fewer of them.
+    as_rows = variants.withColumnsRenamed({"survey": "numero_releve", "first_seq": "src_seq"})
+    surveys = survey_axis(as_rows, by)
     return ReportTables(
-        attributes=present_attributes(observations),
-        surveys=survey_axis(observations, by).drop("first_seq", "n_rows"),
-        header=survey_header(observations, by),
+        attributes=attributes,
+        surveys=surveys.drop("first_seq", "n_rows"),
+        header=survey_header(variants, surveys.where("n_rows > 1"), attributes, by),
         taxa=taxon_axis(observations, by).drop("stratum_pos"),
         cells=survey_cells(observations, by).select(*by, *CELL_KEY, "value"),
         reports=reports,

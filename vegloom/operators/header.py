@@ -1,7 +1,8 @@
 """Survey attributes, summarised from rows that repeat them and sometimes disagree.
 
-Rows are reduced to distinct values before any list is built, so a survey's list is never longer
-than the text that the report has to show for it.
+Rows are first merged into each survey's *variants*: its distinct sets of attributes. Most surveys
+have one, which is their summary. The others are reduced to distinct values before any list is
+built, so a list is never longer than the text that the report has to show for it.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vegloom.functions.values import is_floating, literal_array, text_form
+from vegloom.distributed.staging import stage
+from vegloom.functions.values import is_floating, literal_array
 from vegloom.schema import ATTRIBUTES
 
 VALUE_SEPARATOR = ";"
@@ -35,26 +37,32 @@ def attribute_variants(
 ) -> DataFrame:
     """Each ``survey``'s distinct sets of attributes as ``texts``, in which NaN is null.
 
-    Most rows of a survey agree on everything, so this is far smaller than the observations.
     ``first_seq`` and ``n_rows`` describe the rows merged.
     """
-    types = {field.name: field.dataType for field in observations.schema}
-    # Grouping would merge 0.0 with -0.0, which print differently; other types are cast later.
-    floats = {
-        name: text_form(F.col(name), types[name]) for name in attributes if is_floating(types[name])
-    }
-    texts = ", ".join(f"string(`{name}`)" for name in attributes)
+    floats = {field.name for field in observations.schema if is_floating(field.dataType)}
+    keys, texts = {"survey": "numero_releve"}, []
+    for index, name in enumerate(attributes):
+        value, text = f"_value{index}", f"string(_value{index})"
+        keys[value] = f"`{name}`"
+        if name in floats:
+            # Grouping would merge 0.0 with -0.0, which print differently.
+            keys[f"_zero{index}"] = f"if(`{name}` = 0, string(`{name}`), NULL)"
+            text = f"if(isnan({value}), NULL, coalesce(_zero{index}, {text}))"
+        texts.append(text)
     return (
         observations.where(F.isnotnull("numero_releve"))
-        .withColumns(floats)
-        .groupBy(*by, *dict.fromkeys(["numero_releve", *attributes]))
+        .selectExpr(*by, "src_seq", *(f"{source} AS {key}" for key, source in keys.items()))
+        .groupBy(*by, *keys)
         .agg(F.min("src_seq").alias("first_seq"), F.count("*").alias("n_rows"))
-        .selectExpr(
-            *by, "numero_releve AS survey", f"array({texts}) AS texts", "first_seq", "n_rows"
-        )
+        .selectExpr(*by, "survey", f"array({', '.join(texts)}) AS texts", "first_seq", "n_rows")
     )
 
 
+def mixed_surveys(variants: DataFrame) -> DataFrame:
+    """The surveys with several variants. Only their values need to be compared and joined."""
+    return variants.groupBy("survey").count().where("count > 1").select("survey")
+
+
 def unpivot_variants(variants: DataFrame) -> DataFrame:
     """One row per item of ``texts``, as its ``attribute_pos`` (from 1) and ``value``."""
     return (
@@ -64,15 +72,10 @@ def unpivot_variants(variants: DataFrame) -> DataFrame:
     )
 
 
-def attribute_values(
-    observations: DataFrame, attributes: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Each survey's distinct attribute values as text, without nulls and NaN.
-
-    Columns: ``survey``, ``attribute_pos``, ``value``, ``first_seq`` and ``n_rows``.
-    """
+def distinct_values(variants: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each non-null ``value`` of each survey's attributes, with ``first_seq`` and ``n_rows``."""
     return (
-        unpivot_variants(attribute_variants(observations, attributes, by))
+        unpivot_variants(variants)
         .where(F.isnotnull("value"))
         .groupBy(*by, "survey", "attribute_pos", "value")
         .agg(F.min("first_seq").alias("first_seq"), F.sum("n_rows").alias("n_rows"))
@@ -84,24 +87,15 @@ def attribute_name(attributes: Sequence[str]) -> Column:
     return F.element_at(literal_array(attributes), F.expr("int(attribute_pos)")).alias("attribute")
 
 
-def join_values(
-    values: DataFrame,
-    attributes: Sequence[str],
-    by: Sequence[str] = (),
-    separator: str = VALUE_SEPARATOR,
+def survey_header(
+    variants: DataFrame, mixed: DataFrame, attributes: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Join the ``attribute_values`` of each survey and attribute in first-seen order."""
-    in_order = F.expr("sort_array(collect_list(struct(first_seq, value))).value")
-    joined = values.groupBy(*by, "survey", "attribute_pos").agg(
-        F.array_join(in_order, separator).alias("value")
-    )
-    return joined.select(*by, "survey", "attribute_pos", attribute_name(attributes), "value")
-
-
-def survey_header(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The attribute block in long form. An attribute for which a survey has no value has no row."""
-    attributes = present_attributes(observations)
-    return join_values(attribute_values(observations, attributes, by), attributes, by)
+    key = [*by, "survey"]
+    joined = _join_values(variants.join(mixed, key, "left_semi"), VALUE_SEPARATOR, by)
+    agreed = unpivot_variants(variants.join(mixed, key, "left_anti")).where(F.isnotnull("value"))
+    entries = joined.union(agreed.select(joined.columns))
+    return entries.select(*key, "attribute_pos", attribute_name(attributes), "value")
 
 
 def survey_summary(
@@ -110,14 +104,25 @@ def survey_summary(
     separator: str = VALUE_SEPARATOR,
 ) -> DataFrame:
     """The site table: a row per survey and a text column per attribute, '' without a value."""
-    wanted = list(dict.fromkeys(["numero_releve", *attributes]))
-    names = present_attributes(observations, wanted)
-    header = join_values(attribute_values(observations, names), names, separator=separator)
-    entries = header.groupBy("survey").agg(
-        F.map_from_entries(F.collect_list(F.struct("attribute_pos", "value"))).alias("entries")
+    names = present_attributes(observations, list(dict.fromkeys(["numero_releve", *attributes])))
+    variants = stage(attribute_variants(observations, names))
+    mixed = mixed_surveys(variants)
+    entries = F.map_from_entries(F.collect_list(F.struct("attribute_pos", "value")))
+    joined = (
+        _join_values(variants.join(mixed, "survey", "left_semi"), separator)
+        .groupBy("survey")
+        .agg(entries.alias("entries"))
+        .selectExpr(f"transform(sequence(1L, {len(names)}), at -> entries[at]) AS texts")
     )
-    columns = (
-        f"coalesce(try_element_at(entries, {position}L), '') AS `{name}`"
-        for position, name in enumerate(names, start=1)
+    agreed = variants.join(mixed, "survey", "left_anti").select("texts")
+    columns = (f"coalesce(texts[{index}], '') AS `{name}`" for index, name in enumerate(names))
+    return joined.union(agreed).selectExpr(*columns)
+
+
+def _join_values(variants: DataFrame, separator: str, by: Sequence[str] = ()) -> DataFrame:
+    in_order = F.expr("sort_array(collect_list(struct(first_seq, value))).value")
+    return (
+        distinct_values(variants, by)
+        .groupBy(*by, "survey", "attribute_pos")
+        .agg(F.array_join(in_order, separator).alias("value"))
     )
-    return entries.selectExpr(*columns)

@@ -56,6 +56,11 @@ def survey_axis(spark: SparkSession, sf_dir: str) -> DataFrame:
     return axes.survey_axis(load_observations(spark, sf_dir))
 
 
+def taxon_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the plant record of every row that names a taxon, giving missing strata the default."""
+    return records.default_stratum(records.taxon_records(load_observations(spark, sf_dir)))
+
+
 def distinct_taxon_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the plant records without repeats; missing strata get the default only afterwards."""
     plant_records = records.taxon_records(load_observations(spark, sf_dir))
@@ -68,10 +73,15 @@ def recode_abundance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.cell_values(records.recode_abundance(plant_records))
 
 
+def taxa_by_stratum(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give each vegetation layer its checklist: the distinct taxa, sorted and joined with '|'."""
+    strata = axes.taxa_by_stratum(taxon_records(spark, sf_dir))
+    return strata.withColumn("taxa", F.array_join("taxa", "|"))
+
+
 def order_strata(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the vegetation layers in report order, with the size of each one's checklist."""
-    plant_records = records.default_stratum(records.taxon_records(load_observations(spark, sf_dir)))
-    strata = axes.order_strata(axes.taxa_by_stratum(plant_records))
+    strata = axes.order_strata(axes.taxa_by_stratum(taxon_records(spark, sf_dir)))
     return strata.select("stratum", "stratum_pos", F.size("taxa").cast("long").alias("n_taxa"))
 
 
@@ -95,7 +105,8 @@ def dense_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the complete matrix in long form, with explicit absences."""
     observations = load_observations(spark, sf_dir)
     surveys = observations.select(F.col("numero_releve").alias("survey")).dropna().distinct()
-    return complete_cells(records.survey_cells(observations), axes.taxon_axis(observations), surveys)
+    taxa = axes.taxon_axis(observations)
+    return complete_cells(records.survey_cells(observations), taxa, surveys)
 
 
 def header_block(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,5 +119,11 @@ def taxon_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _as_text(grid.taxon_matrix(grid.report_tables(load_observations(spark, sf_dir))))
 
 
+def survey_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lay out the whole report as a wide table, with a column for each of a page's 250 surveys."""
+    tables = grid.report_tables(load_observations(spark, sf_dir))
+    return grid.widen(grid.assemble_report(tables), grid.PAGE_WIDTH)
+
+
 def _as_text(rows: DataFrame) -> DataFrame:
     return rows.select("page", "row_pos", "stratum", "label", joined_cells())

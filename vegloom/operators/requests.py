@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.ordering import number_rows
 from vegloom.distributed.staging import stage
-from vegloom.operators.filters import ExportFilter, has_valid_dates
+from vegloom.functions.values import literal_array
+from vegloom.operators.filters import FILTERED_SOURCE_COLUMNS, ExportFilter, has_valid_dates
 
 FILTER_COLUMNS = ("surveys", "observers", "dates")
-FILTERED_SOURCE_COLUMNS = ("numero_releve", "observateurs", "date_min")
 
 # Requests evaluated in one scan. More requests take more scans, not a larger expression.
 REQUESTS_PER_SCAN = 200
@@ -27,14 +27,25 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return requests.where(has_valid_dates(F.col("dates")))
 
 
-def tag_with_requests(
+def requested_rows(
     rows: DataFrame, requests: DataFrame, per_scan: int = REQUESTS_PER_SCAN
 ) -> DataFrame:
-    """Repeat each row once for every valid request that keeps it, adding ``request_id``."""
-    matchers = _matchers(requests, per_scan)
-    scans = [rows.select(F.explode(ids).alias("request_id"), "*") for ids in matchers]
-    nothing = rows.select(F.lit(None).cast("long").alias("request_id"), "*").where(F.lit(False))
-    return reduce(DataFrame.unionByName, scans, nothing)
+    """The rows that some valid request keeps, with the list of those ``request_ids``.
+
+    A row is repeated only if its requests are evaluated in different scans.
+    """
+    # Filtering on the list afterwards would make Spark evaluate all the predicates twice.
+    scans = (
+        rows.withColumn("request_ids", F.explode(F.filter(F.array(ids), lambda x: F.size(x) > 0)))
+        for ids in _matchers(requests, per_scan)
+    )
+    nothing = rows.withColumn("request_ids", literal_array([], "bigint")).limit(0)
+    return reduce(DataFrame.union, scans, nothing)
+
+
+def per_request(requested: DataFrame) -> DataFrame:
+    """Repeat each of the ``requested_rows`` once for every ``request_id`` that keeps it."""
+    return requested.withColumn("request_id", F.explode("request_ids")).drop("request_ids")
 
 
 def request_survey_matches(observations: DataFrame, requests: DataFrame) -> DataFrame:
@@ -48,7 +59,7 @@ def request_survey_matches(observations: DataFrame, requests: DataFrame) -> Data
     survey = F.col("numero_releve").alias("survey")
     totals = variants.groupBy(survey).agg(F.sum("n_rows").alias("n_total"))
     kept = (
-        tag_with_requests(variants, requests)
+        per_request(requested_rows(variants, requests))
         .groupBy("request_id", survey)
         .agg(F.min("first_seq").alias("first_seq"), F.sum("n_rows").alias("n_kept"))
     )

@@ -4,7 +4,7 @@ Rows are first reduced per survey *and taxon*, which spreads an overused survey
 tasks. After that no survey has more rows than the flora has names.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vegloom.functions.abundance import weight_tenths
@@ -58,6 +58,20 @@ def plant_lists(observations: DataFrame) -> DataFrame:
     )
 
 
+def taxon_frequencies(lists: DataFrame, group: str) -> DataFrame:
+    """Per ``group`` of plant lists and ``taxon``: the surveys ``n_with`` it, of ``n_surveys``.
+
+    A null added to every list counts the surveys in the same pass. The flora bounds the window.
+    """
+    return (
+        lists.selectExpr(group, "explode(array_append(taxa, NULL)) AS taxon")
+        .groupBy(group, "taxon")
+        .agg(F.count("*").alias("n_with"))
+        .withColumn("n_surveys", F.max("n_with").over(Window.partitionBy(group)))
+        .where(F.isnotnull("taxon"))
+    )
+
+
 def taxon_weights(observations: DataFrame) -> DataFrame:
     """Each taxon's weight in each survey, in ``tenths``: its largest cover code over the strata."""
     tenths = weight_tenths(F.col("protocol"), F.col("abundance"))

@@ -5,11 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vegloom.distributed.skew import spread
 from vegloom.distributed.staging import scratch_scope, stage
 from vegloom.operators.filters import has_valid_dates
 from vegloom.operators.grid import PAGE_WIDTH, ReportTables, assemble_report, report_tables
-from vegloom.operators.requests import tag_with_requests, valid_requests
+from vegloom.operators.requests import per_request, requested_rows, valid_requests
 from vegloom.plans.report import sheets_path
 from vegloom.sources.sheets import write_report
 from vegloom.sources.tables import as_observations, write_table
@@ -25,7 +24,7 @@ def export_requested_reports(
     """
     observations = as_observations(observations)
     with scratch_scope(observations.sparkSession):
-        kept = stage(tag_with_requests(spread(observations.drop("unique_id_sinp")), requests))
+        kept = per_request(stage(requested_rows(observations.drop("unique_id_sinp"), requests)))
         tables = report_tables(kept, valid_requests(requests).select("request_id"))
         write_report(assemble_report(tables, page_width), sheets_path(folder))
         return write_table(_manifest(requests, kept, tables), folder, "manifest")

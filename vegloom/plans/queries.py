@@ -1,4 +1,4 @@
-"""The export jobs on a folder of tables. Each writes to a new folder on shared storage."""
+"""The export jobs on a folder of tables. Without an output ``folder`` they write to scratch."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,16 +14,20 @@ from vegloom.sources import extracts
 from vegloom.sources.tables import load_observations, load_table
 
 
-def survey_report_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def survey_report_export(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Export all observations as CSV sheets of 250 surveys, and read the sheets back."""
-    return export_report(load_observations(spark, sf_dir), scratch_path(spark, "report"))
+    folder = folder or scratch_path(spark, "report")
+    return export_report(load_observations(spark, sf_dir), folder)
 
 
-def filtered_report_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def filtered_report_export(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Export two teams' surveys of three field days as sheets of a spreadsheet's full width."""
+    folder = folder or scratch_path(spark, "filtered-report")
     return export_report(
         load_observations(spark, sf_dir),
-        scratch_path(spark, "filtered-report"),
+        folder,
         surveys=" VOR-, ,KEL_20,",
         observers="Quervalin,Droz_mard",
         dates="2019-06-15, 2022-05-21,2024-06-08",
@@ -31,32 +35,37 @@ def filtered_report_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def batch_report_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def batch_report_export(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Export the report of every saved request, and return the manifest."""
+    folder = folder or scratch_path(spark, "requested-reports")
     return export_requested_reports(
         load_observations(spark, sf_dir),
         load_table(spark, sf_dir, "export_requests"),
-        scratch_path(spark, "requested-reports"),
+        folder,
     )
 
 
-def resumable_report_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def resumable_report_export(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Export Parquet pages in two runs, the first stopping halfway, and summarise the pages."""
-    observations, folder = load_observations(spark, sf_dir), scratch_path(spark, "pages")
+    folder = folder or scratch_path(spark, "pages")
+    observations = load_observations(spark, sf_dir)
     first_run = ResumableExport(spark, folder)
     first_run.write_pages(stop_at=first_run.prepare(observations) // 2)
     return export_pages(observations, folder)
 
 
-def long_tables_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+def long_tables_publish(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the report as long tables, and list its filled fields from them."""
-    folder = scratch_path(spark, "long-tables")
+    folder = folder or scratch_path(spark, "long-tables")
     return report_entries(publish_long_tables(load_observations(spark, sf_dir), folder))
 
 
-def numeric_matrix_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def numeric_matrix_export(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Export the sparse numeric survey-by-taxon matrix with its two index lists."""
-    return export_numeric_matrix(load_observations(spark, sf_dir), scratch_path(spark, "matrix"))
+    folder = folder or scratch_path(spark, "matrix")
+    return export_numeric_matrix(load_observations(spark, sf_dir), folder)
 
 
 def extract_column_check(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,12 +73,14 @@ def extract_column_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extracts.extract_column_check(load_table(spark, sf_dir, "extract_files"))
 
 
-def extract_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def extract_ingest(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Load all extracts into one typed table, setting unusable lines aside."""
-    return ingest_extracts(load_table(spark, sf_dir, "extract_files"), scratch_path(spark, "ingest"))
+    folder = folder or scratch_path(spark, "ingest")
+    return ingest_extracts(load_table(spark, sf_dir, "extract_files"), folder)
 
 
-def extract_report_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def extract_report_export(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Export a report of its own for each accepted extract."""
+    folder = folder or scratch_path(spark, "extract-reports")
     files = load_table(spark, sf_dir, "extract_files")
-    return export_extract_reports(files, scratch_path(spark, "extract-reports"))
+    return export_extract_reports(files, folder)

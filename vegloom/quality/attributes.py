@@ -1,12 +1,19 @@
 """Disagreements and gaps in the survey attributes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from vegloom.distributed.staging import stage
+from vegloom.functions.values import is_floating
+from vegloom.operators.header import (
+    attribute_name,
+    attribute_variants,
+    distinct_values,
+    mixed_surveys,
+    present_attributes,
+)
 from vegloom.operators.surveys import first_filled
-from vegloom.functions.values import is_blank, nan_as_null
-from vegloom.operators.header import attribute_name, attribute_values, present_attributes
 from vegloom.schema import UNDATED_YEAR
 
 
@@ -23,8 +30,9 @@ def header_conflicts(observations: DataFrame) -> DataFrame:
         "commonest_value": F.max_by("value", popularity),
         "n_dissenting": F.sum("n_rows") - F.max("n_rows"),
     }
+    variants = stage(attribute_variants(observations, attributes))
     return (
-        attribute_values(observations, attributes)
+        distinct_values(variants.join(mixed_surveys(variants), "survey", "left_semi"))
         .groupBy("survey", "attribute_pos")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .where(F.col("n_values") > 1)
@@ -35,24 +43,23 @@ def header_conflicts(observations: DataFrame) -> DataFrame:
 def attribute_completeness(observations: DataFrame) -> DataFrame:
     """Per year and attribute, the share of surveys with a value in at least one row."""
     attributes, schema = present_attributes(observations), observations.schema
-    surveys = (
-        observations.where(F.col("numero_releve").isNotNull())
-        .groupBy(F.col("numero_releve").alias("survey"))
-        .agg(
-            F.coalesce(F.year(first_filled("date_min")), F.lit(UNDATED_YEAR)).alias("year"),
-            *(F.bool_or(_is_filled(schema[name])).alias(name) for name in attributes),
-        )
-    )
+    ever_filled = (F.expr(f"any({_is_filled(schema[name])}) AS {name}") for name in attributes)
+    year = F.coalesce(F.year(first_filled("date_min")), F.lit(UNDATED_YEAR))
+    n_filled = (F.expr(f"count_if({name}) AS {name}") for name in attributes)
     return (
-        surveys.groupBy("year")
-        .agg(F.count("*").alias("n_surveys"), *(F.count_if(name).alias(name) for name in attributes))
+        observations.where(F.isnotnull("numero_releve"))
+        .groupBy(F.col("numero_releve").alias("survey"))
+        .agg(year.alias("year"), *ever_filled)
+        .groupBy("year")
+        .agg(F.count("*").alias("n_surveys"), *n_filled)
         .unpivot(["year", "n_surveys"], attributes, "attribute", "n_filled")
-        .select("year", "attribute", "n_surveys", "n_filled")
-        .withColumn("share", F.col("n_filled") / F.col("n_surveys"))
+        .selectExpr("year", "attribute", "n_surveys", "n_filled", "n_filled / n_surveys AS share")
     )
 
 
-def _is_filled(field: StructField) -> Column:
+def _is_filled(field: StructField) -> str:
     if isinstance(field.dataType, StringType):
-        return ~is_blank(F.col(field.name))
-    return nan_as_null(F.col(field.name), field.dataType).isNotNull()
+        return f"trim({field.name}) != ''"
+    if is_floating(field.dataType):
+        return f"{field.name} != double('NaN')"
+    return f"{field.name} IS NOT NULL"

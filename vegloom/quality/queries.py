@@ -37,10 +37,13 @@ def attribute_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return attributes.attribute_completeness(load_observations(spark, sf_dir))
 
 
-def observation_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+def observation_validation(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Split the observations into a clean table and a quarantine, naming each broken rule."""
+    folder = folder or scratch_path(spark, "validation")
     observations = load_table(spark, sf_dir, "observations")
-    return validation.validate_observations(observations, scratch_path(spark, "validation"))
+    return validation.validate_observations(observations, folder)
 
 
 def record_id_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

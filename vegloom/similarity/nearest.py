@@ -18,8 +18,8 @@ from vegloom.distributed.ordering import running_totals
 from vegloom.distributed.skew import task_count
 from vegloom.distributed.staging import stage
 from vegloom.ecology.matrix import Block, presence_matrix
-from vegloom.operators.surveys import presences, survey_habitats
 from vegloom.functions.values import floor_div
+from vegloom.operators.surveys import presences, survey_habitats
 
 STRETCH_SURVEYS = 2000
 ORDERS_PER_DOUBLING = 3
@@ -63,7 +63,8 @@ def _tiles(surveys: DataFrame, size: int) -> DataFrame:
     shuffled = F.sort_array(F.transform("columns", lambda column: F.hash(column, "order")))
     repeated = surveys.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(n_orders))))
     counts = {"n_labelled": is_labelled.cast("int"), "n_unlabelled": (~is_labelled).cast("int")}
-    ranked = running_totals(repeated.withColumn("key", shuffled), counts, ["key", "survey"], ["order"])
+    keyed = repeated.withColumn("key", shuffled)
+    ranked = running_totals(keyed, counts, ["key", "survey"], within=["order"])
     stretch = floor_div(F.greatest(F.col("n_labelled") - 1, F.lit(0)) * n_stretches, n_labelled)
     placed = stage(
         ranked.select(
@@ -73,12 +74,14 @@ def _tiles(surveys: DataFrame, size: int) -> DataFrame:
         )
     )
     asking = placed.where(~is_labelled)
-    offered = placed.where(is_labelled).drop("batch").join(asking.select(_TILE).distinct(), _TILE[:2])
+    batches = asking.select(_TILE).distinct()
+    offered = placed.where(is_labelled).drop("batch").join(batches, ["order", "stretch"])
     return asking.unionByName(offered)
 
 
 def _best_in_tile(tile: pa.Table, n_neighbours: int) -> pa.Table:
-    asking, offered = (tile.filter(keep) for keep in (tile["habitat"].is_null(), tile["habitat"].is_valid()))
+    habitat = tile["habitat"]
+    asking, offered = tile.filter(habitat.is_null()), tile.filter(habitat.is_valid())
     left, right = Block.of(asking["columns"]), Block.of(offered["columns"])
     shared = np.zeros((len(left), len(right)), dtype=np.int32)
     holders = right.rows_by_column()

@@ -26,6 +26,13 @@ CELL_SEPARATOR = "|"
 _BLANK_LINE = r'^(?:"")?(?:,(?:"")?)*+\z'
 _BAD_SHEETS_NAMED = 5
 
+# On mounted disks Hadoop would put a checksum file beside each sheet, and then refuse to read a
+# sheet that somebody has corrected by hand.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class InvalidSheetError(ValueError):
     """A file is not a report sheet."""
@@ -53,6 +60,7 @@ def write_report(
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_pages else "static")
         .option("compression", "none" if file_format == "csv" else "snappy")
+        .options(**_NO_CHECKSUM_FILES)
         .partitionBy(*sheet)
         .save(path)
     )

@@ -39,7 +39,8 @@ class DailyEdits(StreamJob):
         )
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
-        timed = stream.selectExpr("*", "unix_micros(received_at) - unix_micros(changed_at) AS delay")
+        delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
+        timed = stream.withColumn("delay", delay)
         is_late = F.col("delay") > self._max_delay_hours * _HOUR
         late = drop_redeliveries(timed.where(is_late), self._disorder_hours)
         return {

@@ -62,8 +62,6 @@ class EditSessions(StreamJob):
         activity = self._activity.commit(
             edits.groupBy("editor_id", "slot", "survey").agg(*_merged_span()), version
         )
-        if activity.isEmpty():
-            return
         slots = activity.groupBy("editor_id", "slot").agg(*_merged_span())
         stored = self._sessions.lookup(activity.select("editor_id").distinct(), before=version)
         is_stored = F.isnull("slot")

@@ -10,11 +10,15 @@ from pyspark.sql.types import StructType
 
 from vegloom.distributed.folders import Folder
 from vegloom.distributed.staging import scratch_scope
+from vegloom.session import session_settings
 
 # A backlog is worked off in micro-batches of this size, which also bounds the rows that a hot key
 # can send to one task of a stateful operator.
 BYTES_PER_BATCH = 4 * 2**30
 
+_POLL_SECONDS = 5
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 class Flow(NamedTuple):
     """One streaming query: its rows, and what stores a micro-batch of them as a given version."""
@@ -57,21 +61,28 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume: at an interval such as '1 minute', or else until the input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            flow.rows.writeStream.foreachBatch(self._sink(flow))
-            .outputMode("update")
-            .option("checkpointLocation", (self.folder / "checkpoints" / name).path)
-            .trigger(**trigger)
-            .start()
-            for name, flow in self.flows(stream).items()
-        ]
-
-    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
-        """Process what has arrived in an inbox since the last run, then stop."""
-        queries = self.start(self.read_inbox(inbox, files_per_batch))
+        # No result waits for a watermark, so old state can be dropped with the next input.
+        with session_settings(self.spark, {_EMPTY_BATCHES: "false"}):
+            return [
+                flow.rows.writeStream.foreachBatch(self._sink(flow))
+                .outputMode("update")
+                .option("checkpointLocation", (self.folder / "checkpoints" / name).path)
+                .trigger(**trigger)
+                .start()
+                for name, flow in self.flows(stream).items()
+            ]
+
+    def follow(
+        self, inbox: str, every: str | None = None, files_per_batch: int | None = None
+    ) -> None:
+        """Process what has arrived in an inbox since the last run, and go on if ``every`` is given.
+
+        If one of the job's queries fails, the others are stopped and its error is raised.
+        """
+        queries = running = self.start(self.read_inbox(inbox, files_per_batch), every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             for query in queries:
                 query.stop()

@@ -1,15 +1,19 @@
 """Walking the checklist's links between names.
 
-Chains can be of any length, loop, or lead to an id without an entry. Both walks double their
-stride at each step, so a chain of *n* links takes about log2 *n* joins.
+Chains can be of any length, loop, or lead to an id without an entry. A walk multiplies its stride
+at each step, so the number of joins grows only with the logarithm of the longest chain.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
+from vegloom.operators.records import cell_records
 from vegloom.operators.surveys import presences
 
+# Each step of a walk goes this many times as far as the one before.
+_STRIDE_FACTOR = 6
+
 
 def name_entries(checklist: DataFrame) -> DataFrame:
     """The entry that each name, as ``taxon``, stands for: the one with the lowest ``taxon_id``."""
@@ -19,46 +23,33 @@ def name_entries(checklist: DataFrame) -> DataFrame:
     )
 
 
+def follow_links(checklist: DataFrame, link: str) -> DataFrame:
+    """From each ``taxon_id``, the ``path`` of distinct entries along a column of ids, itself first.
+
+    ``next`` is null if the walk came to an end, rather than into a loop or to an unknown id.
+    """
+    walks = checklist.selectExpr("taxon_id", "array(taxon_id) AS path", f"{link} AS next")
+    stride = 1
+    while True:
+        onward = walks.toDF("next", "further", "beyond")
+        for _ in range(_STRIDE_FACTOR - 1):
+            walks = walks.join(onward, "next", "left").selectExpr(
+                "taxon_id",
+                "if(further IS NULL, path, array_union(path, further)) AS path",
+                "if(further IS NULL, next, beyond) AS next",
+            )
+        walks, stride = stage(walks), stride * _STRIDE_FACTOR
+        if walks.where(F.size("path") == stride).isEmpty():
+            return walks
+
+
 def resolve_synonyms(checklist: DataFrame) -> DataFrame:
     """``taxon_id``, ``accepted_id`` and ``hops`` of the entries whose synonym chain has an end."""
-    is_accepted = F.isnull("synonym_of")
-    walks = checklist.select(
-        "taxon_id",
-        F.coalesce("synonym_of", "taxon_id").alias("reached"),
-        F.when(is_accepted, 0).otherwise(1).cast("long").alias("hops"),
-        is_accepted.alias("ended"),
+    return (
+        follow_links(checklist, "synonym_of")
+        .where(F.isnull("next"))
+        .selectExpr("taxon_id", "element_at(path, -1) AS accepted_id", "size(path) - 1 AS hops")
     )
-    n_ended = None
-    # When a doubled stride ends no further walk, all the others run in circles.
-    while n_ended != (n_ended := walks.where("ended").count()):
-        onward = walks.toDF("reached", "next_reached", "next_hops", "next_ended")
-        walks = stage(
-            walks.join(onward, "reached").select(
-                "taxon_id",
-                F.col("next_reached").alias("reached"),
-                (F.col("hops") + F.col("next_hops")).alias("hops"),
-                F.col("next_ended").alias("ended"),
-            )
-        )
-    return walks.where("ended").select("taxon_id", F.col("reached").alias("accepted_id"), "hops")
-
-
-def lineages(checklist: DataFrame) -> DataFrame:
-    """Each ``taxon_id`` with every ``group_id`` that it belongs to: itself and all above it."""
-    own = checklist.select("taxon_id", F.col("taxon_id").alias("group_id"), F.lit(0).alias("hops"))
-    parents = checklist.select("taxon_id", F.col("parent_id").alias("group_id"))
-    frontier = parents.join(own.select("group_id"), "group_id").withColumn("hops", F.lit(1))
-    paths, stride = own.unionByName(frontier.where(F.col("taxon_id") != F.col("group_id"))), 1
-    while not (frontier := paths.where(F.col("hops") == stride)).isEmpty():
-        onward = paths.select(F.col("taxon_id").alias("via"), "group_id", "hops")
-        longer = (
-            frontier.select("taxon_id", F.col("group_id").alias("via"))
-            .join(onward, "via")
-            .select("taxon_id", "group_id", (F.col("hops") + stride).alias("hops"))
-        )
-        merged = paths.unionByName(longer).groupBy("taxon_id", "group_id")
-        paths, stride = stage(merged.agg(F.min("hops").alias("hops"))), 2 * stride
-    return paths.select("taxon_id", "group_id")
 
 
 def accepted_name_lists(observations: DataFrame, checklist: DataFrame) -> DataFrame:
@@ -80,7 +71,7 @@ def accepted_name_lists(observations: DataFrame, checklist: DataFrame) -> DataFr
         .agg(
             F.min("first_seq").alias("first_seq"),
             F.count("*").alias("n_names"),
-            F.max("hops").cast("int").alias("max_hops"),
+            F.max("hops").alias("max_hops"),
         )
         .select("first_seq", "survey", "taxon", "accepted_id", "n_names", "max_hops")
     )
@@ -88,25 +79,19 @@ def accepted_name_lists(observations: DataFrame, checklist: DataFrame) -> DataFr
 
 def taxonomy_survey_counts(observations: DataFrame, checklist: DataFrame) -> DataFrame:
     """For every checklist entry, the recorded names and the surveys that fall under it."""
-    lineage = lineages(checklist)
-    groups_of_name = stage(
-        name_entries(checklist).join(lineage, "taxon_id").select("taxon", "group_id")
-    )
-    found = presences(observations)
-    surveys = (
-        found.join(groups_of_name, "taxon")
-        .groupBy(F.col("group_id").alias("taxon_id"))
-        .agg(F.count_distinct("survey").alias("n_surveys"))
-    )
-    names = (
-        groups_of_name.join(found.select("taxon").distinct(), "taxon")
-        .groupBy(F.col("group_id").alias("taxon_id"))
-        .agg(F.count("*").alias("n_names"))
-    )
-    depths = lineage.groupBy("taxon_id").agg((F.count("*") - 1).cast("int").alias("n_ancestors"))
+    lineages = follow_links(checklist, "parent_id")
+    paths = stage(name_entries(checklist).join(lineages, "taxon_id").select("taxon", "path"))
+    records = cell_records(observations)
+
+    def by_group(rows: DataFrame) -> GroupedData:
+        memberships = rows.join(paths, "taxon").withColumn("taxon_id", F.explode("path"))
+        return memberships.groupBy("taxon_id")
+
+    names = by_group(records.select("taxon").distinct()).agg(F.count("*").alias("n_names"))
+    surveys = by_group(records).agg(F.count_distinct("survey").alias("n_surveys"))
     return (
         checklist.select("taxon_id", "taxon_name", "taxon_rank")
-        .join(depths, "taxon_id")
+        .join(lineages.selectExpr("taxon_id", "size(path) - 1 AS n_ancestors"), "taxon_id")
         .join(names, "taxon_id", "left")
         .join(surveys, "taxon_id", "left")
         .fillna(0, ["n_names", "n_surveys"])
