@@ -103,7 +103,8 @@ def _observations(rng: random.Random) -> list[dict]:
     shared = str(uuid.UUID(int=rng.getrandbits(128)))
     for row in rows:
         own = str(uuid.UUID(int=rng.getrandbits(128)))
-        row["unique_id_sinp"] = rng.choice([own] * 4 + [shared, shared, shared.upper(), None, "É\n"])
+        flawed = [shared, shared, shared.upper(), None, "É\n"]
+        row["unique_id_sinp"] = rng.choice([own] * 4 + flawed)
     rows += rng.sample(rows, 60)
     order = rng.sample(range(-500, 5000), len(rows) - 1) + [2**62]
     return [row | {"src_seq": seq} for row, seq in zip(rows, order)]
@@ -126,7 +127,7 @@ def _changes(rng: random.Random, observations: list[dict]) -> list[dict]:
             }
         )
     unchanged = {"op": "U", "changed_at": moment(1), "received_at": moment(2)}
-    changes += [row | unchanged | {"change_id": 2000 + n} for n, row in enumerate(observations[:20])]
+    changes += [row | unchanged | {"change_id": n} for n, row in enumerate(observations[:20], 2000)]
     return changes + rng.sample(changes, 30)
 
 
@@ -139,22 +140,23 @@ def _csv(names: list[str], rows: list[dict], ending: str) -> str:
 
 def _extracts(rng: random.Random, observations: list[dict]) -> list[dict]:
     header = ",".join([*REQUIRED_COLUMNS, "date_min", "altitude_min", "pente", "surface"])
+    days = ("2020-02-29", "2021-02-30", "31/05/2019", "2020-1-1", "0000-01-01")
     tails = [
-        *(f"{day},,," for day in ("2020-02-29", "2021-02-30", "31/05/2019", "2020-1-1", "0000-01-01")),
+        *(f"{day},,," for day in days),
         *(f",{whole},," for whole in ("-007", "2147483648", "1.0", "+1", " 1", "٣", '""', '"12"')),
         *(f",,{real}," for real in ("-1.50", "1e3", ".5", "5.", "NaN", '"12,5"', "9" * 400)),
         *(f",,,{area}" for area in ("1.005", "-1.005", "99999999.994", "99999999.995")),
         *(",,", ",,,,", ',,,"1', ',,,1"', ',,,"1"2', ',,, "1"'),
     ]
-    lines = [f"u,S{number % 3},{ABUNDANCE},Poa,{number},,{tail}" for number, tail in enumerate(tails)]
+    lines = [f"u,S{n % 3},{ABUNDANCE},Poa,{n},,{tail}" for n, tail in enumerate(tails)]
     contents = [
         "",
-        "﻿",
+        "\ufeff",
         header,
         header + "\r\n\r\n",
         "\n" + header,
         header.upper() + "\na,b\n",
-        "﻿" + "\r\n".join([header, "", " ", *lines]),
+        "\ufeff" + "\r\n".join([header, "", " ", *lines]),
         header + ",lb_nom,,extra,extra\nu,S,,first,,,,,,,second,,,\n",
         _csv(list(SOURCE_COLUMNS), rng.sample(observations, 150), "\n"),
     ]

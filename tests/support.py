@@ -1,8 +1,11 @@
 """Building small tables, and comparing results."""
 
+import csv
 import datetime
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vegloom import schema
+from vegloom.distributed.staging import SINGLE_TASK_SETTING
+
+# Settings under which small tables take the paths of large ones: no broadcasts, no single tasks.
+AS_IF_LARGE = {
+    SINGLE_TASK_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 ABUNDANCE = "Relevé phytosociologique"
 PRESENCE = "Relevé phytocénotique"
@@ -84,6 +95,38 @@ def moment(minutes: float) -> datetime.datetime:
     return datetime.datetime(2025, 1, 1, tzinfo=datetime.UTC) + datetime.timedelta(minutes=minutes)
 
 
+def change(seq: int, op: str, minute: float, row: Mapping | None = None, **others) -> dict:
+    """A change of one source row, received as soon as it is made unless ``others`` say so."""
+    made = {"changed_at": moment(minute), "received_at": moment(minute)}
+    return {**(row or {}), "src_seq": seq, "op": op, **made, **others}
+
+
+def read_sheets(folder: Path) -> list[list[list[str]]]:
+    """The lines of each page's sheet, as Python's own CSV reader sees them."""
+    pages = sorted(folder.glob("page=*"), key=lambda page: int(page.name.removeprefix("page=")))
+    return [read_sheet(page) for page in pages]
+
+
+def read_sheet(folder: Path) -> list[list[str]]:
+    """The lines of the only sheet in a folder."""
+    (sheet,) = folder.glob("part-*")
+    with sheet.open(encoding="utf-8", newline="") as lines:
+        return list(csv.reader(lines, strict=True))
+
+
+def stored_rows(data_dir: str, name: str) -> list[dict]:
+    """A stored table's rows in the order of their first column, read without Spark."""
+    stored = pq.read_table(f"{data_dir}/{name}.parquet", columns=SCHEMAS[name].names)
+    return stored.sort_by(SCHEMAS[name].names[0]).to_pylist()
+
+
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over a folder of tables."""
     with duckdb.connect() as connection:
@@ -95,19 +138,23 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples, in a fixed order."""
-    columns = (result.toArrow() if isinstance(result, DataFrame) else result).columns
+    columns = _as_arrow(result).columns
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_order)
 
 
-def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_result(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, allowing for floating-point error."""
-    result = actual.toArrow()
+    result = _as_arrow(actual)
     assert _columns(result) == _columns(expected)
     assert result.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(result), rows_of(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} is not {wanted}"
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(result: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in result.schema]
 
