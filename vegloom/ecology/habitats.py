@@ -6,6 +6,7 @@ Everything starts from counts per habitat and taxon, so the flora bounds the win
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vegloom.distributed.skew import task_count
 from vegloom.distributed.staging import stage
 from vegloom.functions.values import floor_div, literal_array
 from vegloom.operators.surveys import labelled_lists, taxon_frequencies
@@ -67,8 +68,10 @@ def doubtful_habitat_labels(observations: DataFrame, labels: DataFrame) -> DataF
     is_own = F.col("candidate") == F.col("habitat")
     itself, n_taxa = is_own.cast("long"), F.col("n_taxa")
     fit = F.try_divide(F.sum("n_with") - itself * n_taxa, n_taxa * (F.max("n_surveys") - itself))
+    # Shuffling whole lists first keeps the far more numerous candidates inside their task.
     fits = (
-        labelled.withColumn("n_taxa", F.size("taxa"))
+        labelled.repartition(task_count(labels.sparkSession), "survey")
+        .withColumn("n_taxa", F.size("taxa"))
         .withColumn("taxon", F.explode("taxa"))
         .join(counts, "taxon")
         .groupBy("survey", "habitat", "n_taxa", "candidate")

@@ -64,6 +64,20 @@ class Block:
             offsets = self.offsets[first : first + n_rows + 1]
             yield Block(offsets - offsets[0], self.columns[offsets[0] : offsets[-1]])
 
+    def by_size(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows of each length together, with their columns as a rectangular array."""
+        order = np.argsort(self.sizes, kind="stable")
+        sizes, starts = np.unique(self.sizes[order], return_index=True)
+        for size, rows in zip(sizes, np.split(order, starts[1:])):
+            yield rows, self.columns[self.offsets[rows, None] + np.arange(size)]
+
+    def dense(self, columns: np.ndarray) -> np.ndarray:
+        """Some sorted columns of the block as an array of zeros and ones."""
+        wanted = np.isin(self.columns, columns)
+        filled = np.zeros((len(self), len(columns)), dtype=np.float32)
+        filled[self.rows[wanted], np.searchsorted(columns, self.columns[wanted])] = 1
+        return filled
+
     def sum_entries(self, per_entry: np.ndarray) -> np.ndarray:
         """Add up, for each row, values given per entry."""
         return np.add.reduceat(per_entry, self.offsets[:-1], axis=0)

@@ -23,6 +23,7 @@ MIN_GAIN = 0.002
 _SURVEY_PRIOR = 0.01
 _TAXON_PRIOR = 0.001
 _MIXING_STEPS = 12
+_SURVEYS_PER_STEP = 2500
 
 
 def community_mixtures(
@@ -54,20 +55,26 @@ def fit_communities(matrix: PresenceMatrix, n_communities: int, seed: int = 0) -
 
 def mixtures(block: Block, communities: np.ndarray) -> np.ndarray:
     """The shares of the communities that best explain each survey of a block."""
-    per_entry = communities[block.columns]
-    shares = np.ones((len(block), communities.shape[1]))
-    for _ in range(_MIXING_STEPS):
-        chances = np.einsum("ij,ij->i", per_entry, shares[block.rows])
-        claimed = shares * block.sum_entries(per_entry / chances[:, None])
-        shares = _normalised(claimed + _SURVEY_PRIOR, axis=1)
-    return shares
+    result = np.empty((len(block), communities.shape[1]))
+    for rows, columns in block.by_size():
+        per_entry = communities[columns]
+        shares = np.ones((len(rows), communities.shape[1]))
+        for _ in range(_MIXING_STEPS):
+            chances = per_entry @ shares[:, :, None]
+            claimed = shares * ((1 / chances).mT @ per_entry)[:, 0]
+            shares = _normalised(claimed + _SURVEY_PRIOR, axis=1)
+        result[rows] = shares
+    return result
 
 
 def _allot(block: Block, communities: np.ndarray) -> np.ndarray:
     """Per taxon: its records shared out over the communities, then their log-probability."""
-    joint = communities[block.columns] * mixtures(block, communities)[block.rows]
-    chances = joint.sum(axis=1, keepdims=True)
-    return block.column_sums(np.hstack([joint / chances, np.log(chances)]), len(communities))
+    totals = np.zeros((len(communities), communities.shape[1] + 1))
+    for part in block.split(_SURVEYS_PER_STEP):
+        joint = communities[part.columns] * mixtures(part, communities)[part.rows]
+        chances = joint.sum(axis=1, keepdims=True)
+        totals += part.column_sums(np.hstack([joint / chances, np.log(chances)]), len(communities))
+    return totals
 
 
 def _first_guess(matrix: PresenceMatrix, n_communities: int, seed: int) -> np.ndarray:

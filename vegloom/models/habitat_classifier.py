@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vegloom.distributed.skew import task_count
 from vegloom.distributed.staging import stage
 from vegloom.models.holdout import FIRST_TEST_YEAR, is_held_out
 from vegloom.operators.surveys import plant_lists, survey_habitats, taxon_frequencies
@@ -64,7 +65,8 @@ class HabitatModel:
         score = (log_odds / _UNITS / F.sqrt(n_known)).alias("score")
         survey = Window.partitionBy("survey")
         best = (
-            lists.select("survey", F.explode("taxa").alias("taxon"))
+            lists.repartition(task_count(lists.sparkSession), "survey")
+            .select("survey", F.explode("taxa").alias("taxon"))
             .join(self.taxa, "taxon", "left_semi")
             .withColumn("n_known", F.count("*").over(survey))
             .join(self.taxa, "taxon")

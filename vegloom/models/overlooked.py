@@ -73,13 +73,7 @@ def _pairwise_scorer(matrix: PresenceMatrix) -> Scorer:
     gram[a, b] = gram[b, a] = n_both
     precision = np.linalg.inv(gram)
     weights = (-precision / np.diag(precision)).astype(np.float32)
-
-    def score(block: Block) -> np.ndarray:
-        present = np.zeros((len(block), len(weights)), dtype=np.float32)
-        present[block.rows, block.columns] = 1
-        return present @ weights
-
-    return score
+    return lambda block: block.dense(np.arange(len(weights))) @ weights
 
 
 def _community_scorer(matrix: PresenceMatrix) -> Scorer:

@@ -7,6 +7,7 @@ half. Inside the code a path is the binary form of a *node* number, whose leadin
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,9 @@ CUT_LEVELS = (0, 20, 30, 40)
 # A taxon prefers the side of a division on which it is at least this many times as frequent.
 PREFERENCE_RATIO = 2
 
-_INDICATOR_SCHEMA = (
-    "node bigint, n_surveys bigint, eigenvalue double, threshold int, column bigint, sign int"
+_INDICATOR_SCHEMA = pa.schema(
+    {"node": pa.int64(), "n_surveys": pa.int64(), "eigenvalue": pa.float64()}
+    | {"threshold": pa.int32(), "column": pa.int64(), "sign": pa.int32()}
 )
 
 
@@ -140,16 +142,16 @@ def _taxon_places(tree: Hierarchy) -> np.ndarray:
 
 def _indicator_columns(spark: SparkSession, tree: Hierarchy) -> DataFrame:
     rows = [
-        (
-            int(2**depth + group),
-            int(tree.sizes.reshape(2**depth, -1)[group].sum()),
-            float(level.eigenvalues[group]),
-            int(level.thresholds[group]),
-            int(column),
-            int(level.indicators[group, column]),
-        )
+        {
+            "node": 2**depth + group,
+            "n_surveys": int(tree.sizes.reshape(2**depth, -1)[group].sum()),
+            "eigenvalue": level.eigenvalues[group],
+            "threshold": level.thresholds[group],
+            "column": column,
+            "sign": int(level.indicators[group, column]),
+        }
         for depth, level in enumerate(tree.levels)
         for group, column in np.argwhere(level.indicators)
         if level.divided[group]
     ]
-    return spark.createDataFrame(rows, _INDICATOR_SCHEMA)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _INDICATOR_SCHEMA))

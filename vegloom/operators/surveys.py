@@ -1,7 +1,7 @@
 """What the analyses know about a survey: its plants, date, altitude, habitat and place.
 
-Rows are first reduced per survey *and taxon*, which spreads an overused survey number over many
-tasks. After that no survey has more rows than the flora has names.
+Repeated taxa are merged before a survey's rows meet, so even an overused survey number brings no
+more to one task than the flora allows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,8 @@ from vegloom.operators.records import cell_records, first_observation
 ALTITUDE_RANGE_M = (0, 5000)
 SQUARE_SIZE_M = 10_000
 
+_PIECES_PER_SURVEY = 256
+
 
 def first_filled(value: str, seq: str = "src_seq") -> Column:
     """Aggregate: the non-null ``value`` with the lowest ``seq``."""
@@ -44,14 +46,18 @@ def plant_lists(observations: DataFrame) -> DataFrame:
         F.when(altitude.between(*ALTITUDE_RANGE_M), altitude).alias("altitude"),
     )
     facts = ("date", "altitude")
-    per_taxon = rows.groupBy("survey", "taxon").agg(
-        *(first_filled(fact).alias(fact) for fact in facts),
-        *(F.min(_seq_if_filled(fact, "src_seq")).alias(f"{fact}_seq") for fact in facts),
-    )
+    # Salting by reading task keeps an ordinary survey in one piece and splits an overused number.
+    salt = F.pmod(F.spark_partition_id(), F.lit(_PIECES_PER_SURVEY)).alias("salt")
+    pieces = rows.select("*", salt).groupBy("survey", "salt")
     return (
-        per_taxon.groupBy("survey")
+        pieces.agg(
+            F.collect_set("taxon").alias("taxa"),
+            *(first_filled(fact).alias(fact) for fact in facts),
+            *(F.min(_seq_if_filled(fact, "src_seq")).alias(f"{fact}_seq") for fact in facts),
+        )
+        .groupBy("survey")
         .agg(
-            F.sort_array(F.collect_list("taxon")).alias("taxa"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("taxa")))).alias("taxa"),
             *(F.min_by(fact, f"{fact}_seq").alias(fact) for fact in facts),
         )
         .where(F.size("taxa") > 0)
@@ -73,11 +79,15 @@ def taxon_frequencies(lists: DataFrame, group: str) -> DataFrame:
 
 
 def taxon_weights(observations: DataFrame) -> DataFrame:
-    """Each taxon's weight in each survey, in ``tenths``: its largest cover code over the strata."""
+    """Each taxon's weight in each survey, in ``tenths``: its largest cover code over the strata.
+
+    The result is partitioned by survey, so figures per survey need no further shuffle.
+    """
     tenths = weight_tenths(F.col("protocol"), F.col("abundance"))
     return (
         first_observation(cell_records(observations).withColumn("tenths", tenths))
         .where(F.col("tenths").isNotNull())
+        .repartition("survey")
         .groupBy("survey", "taxon")
         .agg(F.max("tenths").alias("tenths"))
     )

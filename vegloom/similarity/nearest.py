@@ -22,8 +22,9 @@ from vegloom.functions.values import floor_div
 from vegloom.operators.surveys import presences, survey_habitats
 
 STRETCH_SURVEYS = 2000
-ORDERS_PER_DOUBLING = 3
+ORDERS_PER_DOUBLING = 1.25
 
+_COLUMNS_PER_PRODUCT = 2000
 _TILE = ["order", "stretch", "batch"]
 _MATCH_SCHEMA = "survey string, neighbour string, habitat string, jaccard double"
 
@@ -83,22 +84,25 @@ def _best_in_tile(tile: pa.Table, n_neighbours: int) -> pa.Table:
     habitat = tile["habitat"]
     asking, offered = tile.filter(habitat.is_null()), tile.filter(habitat.is_valid())
     left, right = Block.of(asking["columns"]), Block.of(offered["columns"])
-    shared = np.zeros((len(left), len(right)), dtype=np.int32)
-    holders = right.rows_by_column()
-    for column, rows in left.rows_by_column().items():
-        if column in holders:
-            shared[np.ix_(rows, holders[column])] += 1
-    jaccard = shared / (left.sizes[:, None] + right.sizes - shared)
-    kept = min(n_neighbours, len(right))
-    best = np.argpartition(-jaccard, kept - 1, axis=1)[:, :kept]
+    shared = np.zeros((len(left), len(right)), dtype=np.float32)
+    common = np.intersect1d(left.columns, right.columns)
+    for columns in np.array_split(common, len(common) // _COLUMNS_PER_PRODUCT + 1):
+        shared += left.dense(columns) @ right.dense(columns).T
+    # Shared taxa over both sizes rank pairs as the Jaccard index does.
+    closeness = shared / np.add.outer(left.sizes, right.sizes, dtype=np.float32)
+    best = np.empty((len(left), min(n_neighbours, len(right))), dtype=np.int64)
+    for rank in range(best.shape[1]):
+        best[:, rank] = closeness.argmax(axis=1)
+        closeness[np.arange(len(left)), best[:, rank]] = -1
     rows, ranks = np.nonzero(np.take_along_axis(shared, best, axis=1))
     chosen = best[rows, ranks]
+    n_shared = shared[rows, chosen].astype(np.int64)
     return pa.table(
         {
             "survey": asking["survey"].take(rows),
             "neighbour": offered["survey"].take(chosen),
             "habitat": offered["habitat"].take(chosen),
-            "jaccard": jaccard[rows, chosen],
+            "jaccard": n_shared / (left.sizes[rows] + right.sizes[chosen] - n_shared),
         }
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
 from vegloom.operators.records import cell_records
-from vegloom.operators.surveys import presences
+from vegloom.operators.surveys import plant_lists, presences
 
 # Each step of a walk goes this many times as far as the one before.
 _STRIDE_FACTOR = 6
@@ -81,14 +81,16 @@ def taxonomy_survey_counts(observations: DataFrame, checklist: DataFrame) -> Dat
     """For every checklist entry, the recorded names and the surveys that fall under it."""
     lineages = follow_links(checklist, "parent_id")
     paths = stage(name_entries(checklist).join(lineages, "taxon_id").select("taxon", "path"))
-    records = cell_records(observations)
+    recorded = cell_records(observations).select("taxon").distinct()
+    # Plant lists are partitioned by survey, so each task can count its own surveys.
+    finds = plant_lists(observations).select("survey", F.explode("taxa").alias("taxon"))
 
     def by_group(rows: DataFrame) -> GroupedData:
         memberships = rows.join(paths, "taxon").withColumn("taxon_id", F.explode("path"))
         return memberships.groupBy("taxon_id")
 
-    names = by_group(records.select("taxon").distinct()).agg(F.count("*").alias("n_names"))
-    surveys = by_group(records).agg(F.count_distinct("survey").alias("n_surveys"))
+    names = by_group(recorded).agg(F.count("*").alias("n_names"))
+    surveys = by_group(finds).agg(F.count_distinct("survey").alias("n_surveys"))
     return (
         checklist.select("taxon_id", "taxon_name", "taxon_rank")
         .join(lineages.selectExpr("taxon_id", "size(path) - 1 AS n_ancestors"), "taxon_id")
