@@ -19,6 +19,7 @@ MAX_PAIRWISE_TAXA = 4000
 MIN_TEST_TAXA = 5
 
 _SCORES_PER_STEP = 2_000_000
+_INVERTED_DIRECTLY = 32
 
 Scorer = Callable[[Block], np.ndarray]
 
@@ -65,13 +66,34 @@ def overlooked_taxa(observations: DataFrame, first_test_year: int = FIRST_TEST_Y
     return suggestions.join(hidden.toDF("survey", "hidden_taxon"), "survey", "left")
 
 
+def invert_gram(gram: np.ndarray) -> np.ndarray:
+    """The inverse of a symmetric positive definite matrix.
+
+    ``numpy.linalg.inv`` on a large matrix deadlocks in OpenBLAS 0.3.30 once the process has forked,
+    as PySpark does to start the JVM. Matrix products and small inverses are safe.
+    """
+    root = _inverse_root(gram)
+    return root.T @ root
+
+
+def _inverse_root(gram: np.ndarray) -> np.ndarray:
+    """The inverse of the Cholesky factor, put together from those of two halves."""
+    if len(gram) <= _INVERTED_DIRECTLY:
+        return np.linalg.inv(np.linalg.cholesky(gram))
+    half = len(gram) // 2
+    top = _inverse_root(gram[:half, :half])
+    link = gram[half:, :half] @ top.T
+    bottom = _inverse_root(gram[half:, half:] - link @ link.T)
+    return np.block([[top, np.zeros_like(link.T)], [-bottom @ link @ top, bottom]])
+
+
 def _pairwise_scorer(matrix: PresenceMatrix) -> Scorer:
     """Ridge regression of every taxon on all others, solved from X'X at once (Steck, 2019)."""
     totals = matrix.column_totals()
     a, b, n_both = (column.to_numpy() for column in joint_counts(matrix).toArrow().columns)
     gram = np.diag(totals + np.sqrt(totals.sum()) / 2)
     gram[a, b] = gram[b, a] = n_both
-    precision = np.linalg.inv(gram)
+    precision = invert_gram(gram)
     weights = (-precision / np.diag(precision)).astype(np.float32)
     return lambda block: block.dense(np.arange(len(weights))) @ weights
 
