@@ -3,16 +3,17 @@
 import csv
 import datetime
 import io
-import math
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from vegloom import schema
 from vegloom.distributed.staging import SINGLE_TASK_SETTING
@@ -65,6 +66,13 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a DataFrame with the columns of a DDL text."""
+    layout = to_arrow_schema(StructType.fromDDL(columns))
+    named = [dict(zip(layout.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, layout))
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """Write a folder of all tables; those not given are empty."""
     for name in SCHEMAS:
@@ -147,8 +155,18 @@ def assert_same_result(actual: DataFrame | pa.Table, expected: pa.Table) -> None
     result = _as_arrow(actual)
     assert _columns(result) == _columns(expected)
     assert result.num_rows == expected.num_rows
-    for got, wanted in zip(rows_of(result), rows_of(expected)):
-        assert got == wanted or all(map(_is_close, got, wanted)), f"{got} is not {wanted}"
+    inexact = [field.name for field in result.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in sorted(result.column_names, key=inexact.__contains__)]
+    result, expected = result.sort_by(order), expected.sort_by(order)
+    for name in result.column_names:
+        got, wanted = result[name], expected[name]
+        if name in inexact:
+            assert got.is_null() == wanted.is_null(), name
+            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
+        elif got != wanted:
+            row = next(row for row in range(len(got)) if got[row] != wanted[row])
+            shown = (side.slice(row, 1).to_pylist() for side in (result, expected))
+            raise AssertionError("{} differs: {} is not {}".format(name, *shown))
 
 
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
@@ -162,10 +180,3 @@ def _columns(result: pa.Table) -> list[tuple[str, str]]:
 def _order(row: tuple) -> tuple:
     exact = [value for value in row if not isinstance(value, float | None)]
     return [(type(value).__name__, value) for value in exact], repr(row)
-
-
-def _is_close(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        both_nan = math.isnan(got) and math.isnan(wanted)
-        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
-    return got == wanted

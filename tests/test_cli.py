@@ -1,5 +1,7 @@
 """The command line."""
 
+from zipfile import ZipFile
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -17,6 +19,14 @@ def test_export_and_reimport(spark, tmp_path):
     assert pq.read_table(tmp_path / "records").num_rows == 10
 
 
+def test_export_as_workbooks_under_other_conventions(spark, awkward_dir, tmp_path):
+    (tmp_path / "brief.json").write_text('{"attributes": ["numero_releve"]}')
+    options = ["--workbooks", "--conventions", f"{tmp_path}/brief.json", "--surveys", "no taxa"]
+    main(["export", f"{awkward_dir}/observations.parquet", "--out", str(tmp_path), *options])
+    with ZipFile(tmp_path / "sheets" / "page=0.xlsx") as workbook:
+        assert workbook.read("xl/worksheets/sheet1.xml").count(b"<row ") == 2
+
+
 def test_a_refusal_ends_with_its_reason(spark, awkward_dir, tmp_path):
     source = f"{awkward_dir}/observations.parquet"
     with pytest.raises(SystemExit, match="'tomorrow' is not a real date"):

@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import frame, rows_of
 from vegloom.distributed.components import connected_components
 from vegloom.distributed.ordering import number_rows, running_totals
 from vegloom.distributed.skew import tiled_join, with_group_totals
@@ -34,11 +34,11 @@ def skewed_rows() -> list[tuple[str, int, int]]:
 @pytest.fixture(scope="module")
 def skewed(spark, skewed_rows):
     shuffled = random.Random(2).sample(skewed_rows, len(skewed_rows))
-    return stage(spark.createDataFrame(shuffled, "group string, key bigint, amount int"))
+    return stage(frame(spark, "group string, key bigint, amount int", shuffled))
 
 
-def _largest_share(frame) -> float:
-    sizes = Counter(row[0] for row in frame.select(F.spark_partition_id()).collect())
+def _largest_share(rows) -> float:
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()
 
 
@@ -86,15 +86,15 @@ def test_components_of_a_chain_a_star_and_a_ring(spark):
         *((star[0], leaf) for leaf in star),
         *zip(ring * 2, [*ring[1:], *ring]),
     ]
-    labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
+    labels = connected_components(frame(spark, "a bigint, b bigint", edges))
     groups = labels.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in groups) == [sorted(ring), sorted(chain), [*star]]
     assert all(component in nodes for component, nodes in groups)
 
 
 def test_staged_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
-    def location(frame) -> Path:
-        return Path(urlparse(frame.inputFiles()[0]).path)
+    def location(staged) -> Path:
+        return Path(urlparse(staged.inputFiles()[0]).path)
 
     lasting = location(stage(spark.range(3)))
     with scratch_scope(spark):

@@ -5,7 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, record, rows_of, table
+from tests.support import frame, plan_of, record, rows_of, table
 from tests.worked_example import example
 from vegloom.operators.filters import (
     ExportFilter,
@@ -77,13 +77,13 @@ def test_a_bad_date_is_refused_before_any_job(token):
 
 def test_saved_date_filters_are_judged_like_typed_ones(spark):
     good = [None, "", " ,\t", "2024-02-29, 1500-03-01\xa0"]
-    texts = spark.createDataFrame([(text,) for text in good + BAD_DATES], "dates string")
+    texts = frame(spark, "dates string", [(text,) for text in good + BAD_DATES])
     assert {row.dates for row in texts.where(has_valid_dates(F.col("dates"))).collect()} == {*good}
 
 
 def test_a_date_matches_a_timestamp_only_at_midnight(spark):
     times = [(1, datetime.datetime(2024, 5, 2)), (2, datetime.datetime(2024, 5, 2, 9, 30))]
-    rows = spark.createDataFrame(times, "src_seq bigint, date_min timestamp_ntz")
+    rows = frame(spark, "src_seq bigint, date_min timestamp_ntz", times)
     assert _kept(filter_dates(rows, "2024-05-02")) == [1]
 
 

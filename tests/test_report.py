@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.support import HERB, NO_LAYER, TREE, plan_of, read_sheets, record, rows_of, table
 from tests.worked_example import SHEET, example
+from vegloom.conventions import Conventions
 from vegloom.operators.axes import taxon_axis
 from vegloom.operators.dense import complete_cells
 from vegloom.operators.filters import InvalidDateError
 from vegloom.operators.grid import assemble_report, report_entries, report_tables, widen
 from vegloom.operators.header import survey_summary
-from vegloom.operators.records import cell_values, survey_cells, taxon_records
+from vegloom.operators.records import recode_abundance, survey_cells, taxon_records
 from vegloom.plans.long_tables import load_long_tables, publish_long_tables
 from vegloom.plans.report import export_report, survey_report
 from vegloom.schema import REQUIRED_COLUMNS
@@ -142,10 +143,32 @@ def test_attribute_text_forms(spark):
     assert (summary.surface, summary.exposition, summary.date_max) == ("25.00", ";N;E;n", "")
 
 
+def test_a_database_with_other_labels_and_attributes(spark, tmp_path):
+    conventions = Conventions(
+        attributes=["numero_releve", "soil pH"],
+        separator=" / ",
+        stratum_order=["open", "canopy"],
+        default_stratum="open",
+        abundance_protocol="cover",
+        presence_protocol="list",
+        scale={"2a": "2.1"},
+    )
+    rows = [
+        record("R", "Acer", "2a", "canopy", "cover"),
+        record("R", "Poa", "3b", None, "cover"),
+        record("R", "Zea", "4", None, "list"),
+    ]
+    observations = table(spark, "observations", rows).withColumn("soil pH", F.col("src_seq") + 4)
+    export_report(observations, str(tmp_path), conventions=conventions)
+    (sheet,) = read_sheets(tmp_path / "sheets")
+    assert sheet[:3] == [["", "numero_releve", "R"], ["", "soil pH", "5 / 6 / 7"], ["", "", ""]]
+    assert sheet[3:] == [["open", "Poa", "3"], ["open", "Zea", "1"], ["canopy", "Acer", "2.1"]]
+
+
 def test_another_abundance_scale_can_be_given(spark):
     rows = table(spark, "observations", [record("R", "Poa", label) for label in ("2a", "2b", "3")])
-    recoded = cell_values(taxon_records(rows), {"2a": "2.1", "2b": "2.5"})
-    assert rows_of(recoded.select("value")) == [("2.1",), ("2.5",), ("3",)]
+    recoded = recode_abundance(taxon_records(rows), {"2a": "2.1", "2b": "2.5"})
+    assert rows_of(recoded.select("code")) == [("2.1",), ("2.5",), ("3",)]
 
 
 def test_dense_cells_equal_the_matrix_whatever_the_band_size(spark):

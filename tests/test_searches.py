@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from tests.brute_force import edit_distance, jaccard, read_surveys
-from tests.support import rows_of, stored_rows, surveys_with, table
+from tests.support import frame, record, rows_of, stored_rows, surveys_with, table, write_tables
 from vegloom.ecology import queries as ecology
 from vegloom.ecology.sketches import survey_counts_between, yearly_survey_sketches
 from vegloom.similarity.list_join import similar_lists
@@ -18,6 +18,7 @@ from vegloom.sources.tables import load_observations, load_table
 from vegloom.spatial import queries as spatial
 from vegloom.spatial.squares import stratified_survey_sample
 from vegloom.taxonomy.matching import match_taxon_names
+from vegloom.taxonomy.queries import corrected_name_report_export
 
 
 def _best_match(name: str, entries: list[str]) -> tuple:
@@ -46,6 +47,21 @@ def test_name_matching_finds_what_comparing_all_names_finds(spark):
     }
 
 
+def test_the_corrected_report_has_one_row_per_accepted_name(spark, tmp_path):
+    checklist = [
+        {"taxon_name": "Poa annua"},
+        {"taxon_name": "Ochlopoa annua", "synonym_of": 1},
+        {"taxon_name": "Carex rotunda", "synonym_of": 3},
+    ]
+    # The misspellings are made up for the test.
+    typed = [("A", "ochlopoa anua"), ("A", "Poa annua"), ("B", "POA  annua"), ("B", "Carex rotnda")]
+    rows = [record(survey, name, str(cover)) for cover, (survey, name) in enumerate(typed, start=1)]
+    tables = {"observations": [*rows, record("C", None)], "taxon_reference": checklist}
+    report = corrected_name_report_export(spark, write_tables(tmp_path, tables))
+    matrix = report.where("row_pos > 24").select("label", "cells")
+    assert rows_of(matrix) == [("Carex rotnda", "|4|"), ("Poa annua", "1|3|")]
+
+
 @pytest.mark.parametrize(("threshold", "depth"), [(0.5, 1), (0.7, 2), (0.8, 4), (1, 3)])
 def test_the_list_join_misses_no_pair(spark, threshold, depth):
     rng = random.Random(depth)
@@ -55,8 +71,8 @@ def test_the_list_join_misses_no_pair(spark, threshold, depth):
         for core in cores * 15
     ]
     rows = [(number, sorted(taxa)) for number, taxa in enumerate(lists)]
-    frame = spark.createDataFrame(rows, "list_id bigint, columns array<int>")
-    found = similar_lists(frame, threshold, depth).collect()
+    listed = frame(spark, "list_id bigint, columns array<int>", rows)
+    found = similar_lists(listed, threshold, depth).collect()
     assert sorted((*sorted(pair[:2]), pair.n_shared) for pair in found) == [
         (a, b, len(lists[a] & lists[b]))
         for a, b in combinations(range(len(lists)), 2)

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import read_sheets, rows_of
+from tests.support import frame, read_sheets, rows_of
 from tests.worked_example import SHEET, example
 from vegloom.functions.csv_text import is_well_formed, quote_field, split_fields, split_records
 from vegloom.operators.records import survey_cells
@@ -29,7 +29,7 @@ def test_quoting_and_splitting_are_inverse(spark, lines):
     written = F.transform("lines", lambda line: F.array_join(F.transform(line, quote_field), ","))
     records = split_records(F.concat(F.array_join(written, "\n"), F.lit("\n")))
     read, well_formed = (
-        spark.createDataFrame([(lines,)], "lines array<array<string>>")
+        frame(spark, "lines array<array<string>>", [(lines,)])
         .select(F.transform(records, split_fields), F.forall(records, is_well_formed))
         .collect()[0]
     )

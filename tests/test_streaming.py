@@ -128,8 +128,7 @@ def test_daily_state_holds_only_the_days_that_are_still_open(spark, tmp_path):
         days, late = job.start(job.read_inbox(str(path.parent)))
         days.awaitTermination()
         late.awaitTermination()
-    held = {state.operatorName: state.numRowsTotal for state in days.lastProgress.stateOperators}
-    assert held["dedupe"] <= 3 * 10
+    assert sum(state.numRowsTotal for state in days.lastProgress.stateOperators) <= 3 * 10
     assert rows_of(job.result().groupBy("n_changes").count()) == [(1, 365)]
 
 

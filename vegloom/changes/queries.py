@@ -1,5 +1,7 @@
 """The change-tracking jobs on a folder of tables. They store to ``folder``, else to scratch."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from vegloom.changes.log import split_by_arrival
 from vegloom.changes.matrix import StoredMatrix
 from vegloom.changes.upsert import ObservationStore
 from vegloom.distributed.staging import scratch_path
+from vegloom.plans.report import export_report
 from vegloom.sources.tables import load_observations, load_table, write_table
 
 
@@ -39,6 +42,16 @@ def observation_history(spark: SparkSession, sf_dir: str, folder: str | None = N
     return write_table(versions, folder, "history")
 
 
+def historical_report_export(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Reproduce the report as it stood at the start of February 2025, from the change log."""
+    folder = folder or scratch_path(spark, "historical-report")
+    moment = datetime.datetime(2025, 2, 1, tzinfo=datetime.UTC)
+    then = history.replay_changes(load_observations(spark, sf_dir), _changes(spark, sf_dir), moment)
+    return export_report(then, folder)
+
+
 def stale_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell which saved reports should be exported again after the changes."""
     return staleness.stale_reports(

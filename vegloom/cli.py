@@ -4,16 +4,19 @@ import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from pathlib import Path
 
 from vegloom.catalogue import ready_made_jobs
+from vegloom.conventions import Conventions
 from vegloom.operators.filters import InvalidDateError
-from vegloom.operators.grid import PAGE_WIDTH, SPREADSHEET_WIDTH
+from vegloom.operators.grid import PAGE_WIDTH
 from vegloom.plans.report import export_database_report, export_report
 from vegloom.session import build_session
 from vegloom.sources.database import DatabaseTable
-from vegloom.sources.sheets import InvalidSheetError, reimport_sheets
+from vegloom.sources.sheets import InvalidSheetError, reimport_sheets, write_sheets
 from vegloom.sources.tables import MissingColumnsError, load_table, read_observations, write_table
+from vegloom.sources.workbooks import SPREADSHEET_WIDTH, write_workbooks
 from vegloom.streaming.daily_edits import DailyEdits
 from vegloom.streaming.edit_sessions import EditSessions
 from vegloom.streaming.intake import ExtractIntake
@@ -41,19 +44,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _export(arguments: Namespace) -> None:
-    """Write the survey report of stored observations as CSV sheets."""
+    """Write the survey report of stored observations."""
+    options = _report_options(arguments)
+    attributes = options["conventions"].attributes
     observations = read_observations(
-        build_session(), arguments.format, arguments.order_by, path=arguments.source
+        build_session(), arguments.format, arguments.order_by, attributes, path=arguments.source
     )
-    export_report(observations, arguments.out, **_report_options(arguments))
+    export_report(observations, arguments.out, **options)
 
 
 def _export_database(arguments: Namespace) -> None:
     """Fetch observations over JDBC, keep a snapshot and write its report."""
-    properties = json.loads(arguments.properties.read_text()) if arguments.properties else {}
-    source = DatabaseTable(
-        arguments.url, arguments.table, properties, arguments.split_column, arguments.connections
-    )
+    source = DatabaseTable(**{f.name: getattr(arguments, f.name) for f in fields(DatabaseTable)})
     options = _report_options(arguments) | {"order_by": arguments.order_by}
     export_database_report(build_session(), source, arguments.out, **options)
 
@@ -89,7 +91,14 @@ def _list(_: Namespace) -> None:
 
 def _report_options(arguments: Namespace) -> dict:
     names = ("surveys", "observers", "dates", "page_width")
-    return {name: getattr(arguments, name) for name in names}
+    return {name: getattr(arguments, name) for name in names} | {
+        "conventions": Conventions(**arguments.conventions),
+        "sink": write_workbooks if arguments.workbooks else write_sheets,
+    }
+
+
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
 def _add_report_options(command: ArgumentParser) -> None:
@@ -105,6 +114,10 @@ def _add_report_options(command: ArgumentParser) -> None:
     command.add_argument(
         "--order-by", nargs="+", default=(), help="columns that order a source without src_seq"
     )
+    command.add_argument("--workbooks", action="store_true", help="write .xlsx files, not CSV")
+    command.add_argument(
+        "--conventions", type=_json_file, default={}, help="JSON file of other labels or attributes"
+    )
 
 
 def _parser() -> ArgumentParser:
@@ -126,7 +139,9 @@ def _parser() -> ArgumentParser:
     database = command("export-database", _export_database)
     database.add_argument("url", help="JDBC address of the database")
     database.add_argument("table", help="table or view of the observations")
-    database.add_argument("--properties", type=Path, help="JSON file with user, password and so on")
+    database.add_argument(
+        "--properties", type=_json_file, default={}, help="JSON file of user, password and so on"
+    )
     database.add_argument("--split-column", default=DatabaseTable.split_column)
     database.add_argument("--connections", type=int, default=DatabaseTable.connections)
     _add_report_options(database)

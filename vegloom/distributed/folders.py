@@ -21,6 +21,11 @@ class Folder:
         path = context._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The full address, with the scheme that the cluster assumes for a bare path."""
+        system, path = self.resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         system, path = self.resolve()

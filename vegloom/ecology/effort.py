@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vegloom.conventions import UNSTRATIFIED
 from vegloom.distributed.ordering import number_rows
 from vegloom.distributed.staging import stage
 from vegloom.functions.values import bit_at, floor_div, plain_form
-from vegloom.schema import UNDATED_YEAR, UNSTRATIFIED
+from vegloom.schema import UNDATED_YEAR
 
 _LEVELS = ("survey_year", "protocol", "stratum")
 

@@ -14,8 +14,8 @@ from vegloom.distributed.ordering import number_rows
 from vegloom.distributed.skew import task_count
 from vegloom.distributed.staging import stage
 
-# Largest array of model parameters that is sent to every task: 400 MB of doubles.
-MAX_MODEL_VALUES = 50_000_000
+# Largest array of model parameters that is sent to every task: 100 MB of doubles.
+MAX_MODEL_VALUES = 12_500_000
 
 # Partial sums are added up on executors until at most this many are left to fetch.
 _PARTIALS_FETCHED = 8

@@ -5,18 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vegloom.conventions import ABUNDANCE_PROTOCOL, PRESENCE_PROTOCOL, STANDARD, Conventions
 from vegloom.functions.values import translate_values
 
-# Survey protocols: the first records abundance, the second presence only.
-ABUNDANCE_PROTOCOL = "Relevé phytosociologique"
-PRESENCE_PROTOCOL = "Relevé phytocénotique"
-
-# Full labels of the classes below 1, and their report codes.
-SPARSE_CLASS_CODES = {
-    "+ : Individus peu abondants, recouvrement inférieur à 5% de la surface": "0.5",
-    "i : Individu unique": "0.1",
-    "r : Individus très rares, recouvrant moins de 1% de la surface": "0.2",
-}
+# The codes of a plant that was seen without an abundance class.
 NOT_ESTIMATED = "0"
 PRESENT = "1"
 
@@ -34,20 +26,18 @@ COVER_PERCENT = {
 SCALE_CODES = (NOT_ESTIMATED, *COVER_PERCENT)
 
 
-def cover_code(label: Column, scale: Mapping[str, str] = SPARSE_CLASS_CODES) -> Column:
+def cover_code(label: Column, scale: Mapping[str, str] = STANDARD.scale) -> Column:
     """The code of a label: its entry in ``scale``, else its first character, or 0 if null."""
     return F.coalesce(
         translate_values(label, scale), F.substring(label, 1, 1), F.lit(NOT_ESTIMATED)
     )
 
 
-def cell_value(
-    protocol: Column, label: Column, scale: Mapping[str, str] = SPARSE_CLASS_CODES
-) -> Column:
+def cell_value(protocol: Column, label: Column, conventions: Conventions = STANDARD) -> Column:
     """What the report shows: a cover code, 1 for presence, or the label of any other protocol."""
     return (
-        F.when(protocol == ABUNDANCE_PROTOCOL, cover_code(label, scale))
-        .when(protocol == PRESENCE_PROTOCOL, PRESENT)
+        F.when(protocol == conventions.abundance_protocol, cover_code(label, conventions.scale))
+        .when(protocol == conventions.presence_protocol, PRESENT)
         .otherwise(label)
     )
 

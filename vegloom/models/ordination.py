@@ -64,7 +64,7 @@ def detrended_ordination(
             _settle(matrix, search)
 
     scores = stage(_place(matrix, axes))
-    extents = (
+    extents = stage(
         scores.where(F.col("kind") == "survey")
         .groupBy("axis")
         .agg(F.min("score").alias("origin"), F.max("score").alias("end"))

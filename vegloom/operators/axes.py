@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vegloom.conventions import STANDARD, Conventions
 from vegloom.distributed.ordering import number_rows, running_totals
 from vegloom.functions.values import translate_values
 from vegloom.operators.records import default_stratum, taxon_records
-from vegloom.schema import STRATUM_ORDER
 
 
 def survey_axis(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -29,7 +29,7 @@ def taxa_by_stratum(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def order_strata(
-    strata: DataFrame, order: Sequence[str] = STRATUM_ORDER, by: Sequence[str] = ()
+    strata: DataFrame, order: Sequence[str] = STANDARD.stratum_order, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``stratum_pos``: the strata of ``order`` first, the others by taxon list, then name.
 
@@ -50,7 +50,9 @@ def order_taxa(strata: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def taxon_axis(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def taxon_axis(
+    observations: DataFrame, by: Sequence[str] = (), conventions: Conventions = STANDARD
+) -> DataFrame:
     """The matrix rows in order, including pairs that were recorded only without a survey."""
-    records = default_stratum(taxon_records(observations, by))
-    return order_taxa(order_strata(taxa_by_stratum(records, by), by=by), by)
+    records = default_stratum(taxon_records(observations, by), conventions.default_stratum)
+    return order_taxa(order_strata(taxa_by_stratum(records, by), conventions.stratum_order, by), by)

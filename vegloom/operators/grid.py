@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vegloom.conventions import STANDARD, Conventions
 from vegloom.distributed.skew import task_count
 from vegloom.distributed.staging import stage
 from vegloom.functions.values import literal_array
@@ -21,9 +22,6 @@ from vegloom.operators.records import CELL_KEY, survey_cells
 
 PAGE_WIDTH = 250
 
-# A spreadsheet has 16,384 columns, two of which hold the row labels.
-SPREADSHEET_WIDTH = 16_382
-
 GRID_COLUMNS = ("page", "row_pos", "stratum", "label", "n_surveys", "entries")
 
 # A taxon may be named like an attribute and have an empty stratum, so the flag is part of the key.
@@ -53,23 +51,24 @@ class ReportTables:
         return _report_key(self.reports)
 
 
-def report_tables(observations: DataFrame, reports: DataFrame | None = None) -> ReportTables:
+def report_tables(
+    observations: DataFrame, reports: DataFrame | None = None, conventions: Conventions = STANDARD
+) -> ReportTables:
     """Derive the long tables of one report, or of each of ``reports`` from the rows with its key.
 
     Each table scans only the columns that it needs, so pass stored rather than computed rows.
     """
     by = _report_key(reports)
-    attributes = present_attributes(observations)
+    attributes = present_attributes(observations, conventions.attributes)
     variants = stage(attribute_variants(observations, attributes, by))
     # Variants show the surveys in the same order as the rows do, and there are far fewer of them.
     as_rows = variants.withColumnsRenamed({"survey": "numero_releve", "first_seq": "src_seq"})
-    surveys = survey_axis(as_rows, by)
     return ReportTables(
         attributes=attributes,
-        surveys=surveys.drop("first_seq", "n_rows"),
-        header=survey_header(variants, surveys.where("n_rows > 1"), attributes, by),
-        taxa=taxon_axis(observations, by).drop("stratum_pos"),
-        cells=survey_cells(observations, by).select(*by, *CELL_KEY, "value"),
+        surveys=survey_axis(as_rows, by).drop("first_seq", "n_rows"),
+        header=survey_header(variants, attributes, by, conventions.separator),
+        taxa=taxon_axis(observations, by, conventions).drop("stratum_pos"),
+        cells=survey_cells(observations, by, conventions).select(*by, *CELL_KEY, "value"),
         reports=reports,
     )
 

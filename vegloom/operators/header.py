@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vegloom.conventions import STANDARD
+from vegloom.distributed.skew import with_group_totals
 from vegloom.distributed.staging import stage
 from vegloom.functions.values import is_floating, literal_array
 from vegloom.schema import ATTRIBUTES
 
-VALUE_SEPARATOR = ";"
-
 
 def present_attributes(
     observations: DataFrame, attributes: Sequence[str] = ATTRIBUTES
@@ -58,9 +58,11 @@ def attribute_variants(
     )
 
 
-def mixed_surveys(variants: DataFrame) -> DataFrame:
-    """The surveys with several variants. Only their values need to be compared and joined."""
-    return variants.groupBy("survey").count().where("count > 1").select("survey")
+def split_variants(variants: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The variants that are their survey's only one, and those that have to be compared."""
+    sizes = {"n_variants": (F.sum, F.lit(1))}
+    counted = with_group_totals(variants, [*by, "survey"], "first_seq", sizes)
+    return counted.where("n_variants = 1"), counted.where("n_variants > 1")
 
 
 def unpivot_variants(variants: DataFrame) -> DataFrame:
@@ -88,35 +90,35 @@ def attribute_name(attributes: Sequence[str]) -> Column:
 
 
 def survey_header(
-    variants: DataFrame, mixed: DataFrame, attributes: Sequence[str], by: Sequence[str] = ()
+    variants: DataFrame,
+    attributes: Sequence[str],
+    by: Sequence[str] = (),
+    separator: str = STANDARD.separator,
 ) -> DataFrame:
     """The attribute block in long form. An attribute for which a survey has no value has no row."""
-    key = [*by, "survey"]
-    joined = _join_values(variants.join(mixed, key, "left_semi"), VALUE_SEPARATOR, by)
-    agreed = unpivot_variants(variants.join(mixed, key, "left_anti")).where(F.isnotnull("value"))
-    entries = joined.union(agreed.select(joined.columns))
-    return entries.select(*key, "attribute_pos", attribute_name(attributes), "value")
+    agreed, mixed = split_variants(variants, by)
+    joined = _join_values(mixed, separator, by)
+    entries = joined.union(unpivot_variants(agreed).select(joined.columns).dropna(subset="value"))
+    return entries.select(*by, "survey", "attribute_pos", attribute_name(attributes), "value")
 
 
 def survey_summary(
     observations: DataFrame,
     attributes: Sequence[str] = ATTRIBUTES,
-    separator: str = VALUE_SEPARATOR,
+    separator: str = STANDARD.separator,
 ) -> DataFrame:
     """The site table: a row per survey and a text column per attribute, '' without a value."""
     names = present_attributes(observations, list(dict.fromkeys(["numero_releve", *attributes])))
-    variants = stage(attribute_variants(observations, names))
-    mixed = mixed_surveys(variants)
+    agreed, mixed = split_variants(stage(attribute_variants(observations, names)))
     entries = F.map_from_entries(F.collect_list(F.struct("attribute_pos", "value")))
     joined = (
-        _join_values(variants.join(mixed, "survey", "left_semi"), separator)
+        _join_values(mixed, separator)
         .groupBy("survey")
         .agg(entries.alias("entries"))
         .selectExpr(f"transform(sequence(1L, {len(names)}), at -> entries[at]) AS texts")
     )
-    agreed = variants.join(mixed, "survey", "left_anti").select("texts")
     columns = (f"coalesce(texts[{index}], '') AS `{name}`" for index, name in enumerate(names))
-    return joined.union(agreed).selectExpr(*columns)
+    return joined.union(agreed.select("texts")).selectExpr(*columns)
 
 
 def _join_values(variants: DataFrame, separator: str, by: Sequence[str] = ()) -> DataFrame:

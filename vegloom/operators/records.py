@@ -8,8 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vegloom.functions.abundance import SPARSE_CLASS_CODES, cell_value, cover_code
-from vegloom.schema import UNSTRATIFIED
+from vegloom.conventions import STANDARD, Conventions
+from vegloom.functions.abundance import cell_value, cover_code
 
 CELL_KEY = ("survey", "stratum", "taxon")
 
@@ -29,7 +29,7 @@ def taxon_records(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return records.where(F.col("taxon").isNotNull())
 
 
-def default_stratum(records: DataFrame, label: str = UNSTRATIFIED) -> DataFrame:
+def default_stratum(records: DataFrame, label: str = STANDARD.default_stratum) -> DataFrame:
     """Give records without a stratum the default one. An empty stratum stays empty."""
     return records.withColumn("stratum", F.coalesce("stratum", F.lit(label)))
 
@@ -41,9 +41,12 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return firsts.select("first_seq", *content)
 
 
-def cell_records(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def cell_records(
+    observations: DataFrame, by: Sequence[str] = (), conventions: Conventions = STANDARD
+) -> DataFrame:
     """The records that fall in a cell: those with both a survey and a taxon."""
-    return default_stratum(taxon_records(observations, by)).where(F.col("survey").isNotNull())
+    records = taxon_records(observations, by).where(F.isnotnull("survey"))
+    return default_stratum(records, conventions.default_stratum)
 
 
 def first_observation(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,19 +59,21 @@ def first_observation(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def recode_abundance(
-    records: DataFrame, scale: Mapping[str, str] = SPARSE_CLASS_CODES
-) -> DataFrame:
+def recode_abundance(records: DataFrame, scale: Mapping[str, str] = STANDARD.scale) -> DataFrame:
     """Add ``code``, the short form of the abundance label, whatever the protocol."""
     return records.withColumn("code", cover_code(F.col("abundance"), scale))
 
 
-def cell_values(records: DataFrame, scale: Mapping[str, str] = SPARSE_CLASS_CODES) -> DataFrame:
+def cell_values(records: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """Add ``value``, what the report shows for each record under the record's own protocol."""
-    return records.withColumn("value", cell_value(F.col("protocol"), F.col("abundance"), scale))
+    value = cell_value(F.col("protocol"), F.col("abundance"), conventions)
+    return records.withColumn("value", value)
 
 
-def survey_cells(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def survey_cells(
+    observations: DataFrame, by: Sequence[str] = (), conventions: Conventions = STANDARD
+) -> DataFrame:
     """The sparse vegetation matrix: each observed cell with its deciding record and value."""
     # Recoding comes first so that callers who need only the value shuffle codes, not labels.
-    return first_observation(cell_values(cell_records(observations, by)), by)
+    records = cell_values(cell_records(observations, by, conventions), conventions)
+    return first_observation(records, by)

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vegloom.conventions import STANDARD, Conventions
 from vegloom.distributed.staging import scratch_scope, stage
 from vegloom.operators.filters import has_valid_dates
 from vegloom.operators.grid import PAGE_WIDTH, ReportTables, assemble_report, report_tables
@@ -15,17 +16,21 @@ from vegloom.sources.tables import as_observations, write_table
 
 
 def export_requested_reports(
-    observations: DataFrame, requests: DataFrame, folder: str, page_width: int = PAGE_WIDTH
+    observations: DataFrame,
+    requests: DataFrame,
+    folder: str,
+    page_width: int = PAGE_WIDTH,
+    conventions: Conventions = STANDARD,
 ) -> DataFrame:
     """Write each valid request's report to ``sheets/request_id=<id>``, and return the manifest.
 
     The source is read once and all reports are built together, keyed by request. A request with an
     invalid date gets the status ``bad_date`` in ``<folder>/manifest`` and stops no other.
     """
-    observations = as_observations(observations)
+    observations = as_observations(observations, attributes=conventions.attributes)
     with scratch_scope(observations.sparkSession):
         kept = per_request(stage(requested_rows(observations.drop("unique_id_sinp"), requests)))
-        tables = report_tables(kept, valid_requests(requests).select("request_id"))
+        tables = report_tables(kept, valid_requests(requests).select("request_id"), conventions)
         write_report(assemble_report(tables, page_width), sheets_path(folder))
         return write_table(_manifest(requests, kept, tables), folder, "manifest")
 

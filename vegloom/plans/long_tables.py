@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vegloom.conventions import STANDARD, Conventions
 from vegloom.distributed.staging import scratch_scope
 from vegloom.operators.grid import ReportTables, report_tables
 from vegloom.schema import ATTRIBUTES
@@ -18,10 +19,13 @@ LONG_TABLES = {
 }
 
 
-def publish_long_tables(observations: DataFrame, folder: str) -> ReportTables:
+def publish_long_tables(
+    observations: DataFrame, folder: str, conventions: Conventions = STANDARD
+) -> ReportTables:
     """Write the four tables to a folder, replacing earlier ones, and return them as stored."""
+    checked = as_observations(observations, attributes=conventions.attributes)
     with scratch_scope(observations.sparkSession):
-        tables = report_tables(as_observations(observations))
+        tables = report_tables(checked, conventions=conventions)
         written = {name: write_table(getattr(tables, name), folder, name) for name in LONG_TABLES}
     return ReportTables(tables.attributes, **written)
 

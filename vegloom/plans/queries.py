@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vegloom.distributed.staging import scratch_path
-from vegloom.operators.grid import SPREADSHEET_WIDTH, report_entries
+from vegloom.operators.grid import report_entries
 from vegloom.plans.batch import export_requested_reports
 from vegloom.plans.extracts import export_extract_reports, ingest_extracts
 from vegloom.plans.long_tables import publish_long_tables
@@ -12,6 +12,7 @@ from vegloom.plans.report import export_report
 from vegloom.plans.resumable import ResumableExport, export_pages
 from vegloom.sources import extracts
 from vegloom.sources.tables import load_observations, load_table
+from vegloom.sources.workbooks import SPREADSHEET_WIDTH, write_workbooks
 
 
 def survey_report_export(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
@@ -35,6 +36,14 @@ def filtered_report_export(
     )
 
 
+def workbook_report_export(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Export all observations as spreadsheet workbooks of 250 surveys, and list the files."""
+    folder = folder or scratch_path(spark, "workbooks")
+    return export_report(load_observations(spark, sf_dir), folder, sink=write_workbooks)
+
+
 def batch_report_export(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Export the report of every saved request, and return the manifest."""
     folder = folder or scratch_path(spark, "requested-reports")

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from vegloom.conventions import STANDARD, Conventions
 from vegloom.distributed.folders import Folder
 from vegloom.functions.values import literal_array
 from vegloom.operators.grid import PAGE_WIDTH, assemble_report
@@ -48,10 +49,15 @@ class ResumableExport:
         """How many pages, from page 0, are known to be complete."""
         return max(map(int, self._progress.names()), default=0)
 
-    def prepare(self, observations: DataFrame, page_width: int = PAGE_WIDTH) -> int:
+    def prepare(
+        self,
+        observations: DataFrame,
+        page_width: int = PAGE_WIDTH,
+        conventions: Conventions = STANDARD,
+    ) -> int:
         """Freeze the report, unless an earlier run has, and return its number of pages."""
         if not (self._frozen / _PREPARED).exists():
-            tables = publish_long_tables(observations, self._frozen.path)
+            tables = publish_long_tables(observations, self._frozen.path, conventions)
             n_pages = max(1, math.ceil(tables.surveys.count() / page_width))
             layout = self._spark.range(0, 1, numPartitions=1).select(
                 literal_array(tables.attributes).alias("attributes"),

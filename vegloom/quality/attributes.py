@@ -10,8 +10,8 @@ from vegloom.operators.header import (
     attribute_name,
     attribute_variants,
     distinct_values,
-    mixed_surveys,
     present_attributes,
+    split_variants,
 )
 from vegloom.operators.surveys import first_filled
 from vegloom.schema import UNDATED_YEAR
@@ -30,9 +30,9 @@ def header_conflicts(observations: DataFrame) -> DataFrame:
         "commonest_value": F.max_by("value", popularity),
         "n_dissenting": F.sum("n_rows") - F.max("n_rows"),
     }
-    variants = stage(attribute_variants(observations, attributes))
+    _, mixed = split_variants(stage(attribute_variants(observations, attributes)))
     return (
-        distinct_values(variants.join(mixed_surveys(variants), "survey", "left_semi"))
+        distinct_values(mixed)
         .groupBy("survey", "attribute_pos")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .where(F.col("n_values") > 1)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vegloom.conventions import HERB_LAYER, SHRUB_LAYER, TREE_LAYER
 from vegloom.distributed.skew import with_group_totals
 from vegloom.functions.abundance import SCALE_CODES, cover_percent
 from vegloom.operators.records import (
@@ -13,7 +14,6 @@ from vegloom.operators.records import (
     taxon_records,
 )
 from vegloom.operators.surveys import first_filled
-from vegloom.schema import HERB_LAYER, SHRUB_LAYER, TREE_LAYER
 
 # The attribute in which a survey declares each layer's total cover.
 DECLARED_COVER = {

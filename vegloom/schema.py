@@ -1,4 +1,4 @@
-"""Columns, types and fixed labels of the survey data.
+"""Columns and types of the survey data.
 
 A *survey* is the plant inventory of one plot, a *taxon* a plant name and a *stratum* a
 vegetation layer. An *observation* is one taxon in one stratum of one survey, with the survey's
@@ -68,13 +68,6 @@ REQUIRED_COLUMNS = (
     "strate_vegetation",
 )
 
-# Vegetation layers that have a fixed place in the report, from the canopy down.
-TREE_LAYER = "Strate arborée"
-SHRUB_LAYER = "Strate arbustive"
-HERB_LAYER = "Strate herbacée"
-UNSTRATIFIED = "Non stratifié"
-STRATUM_ORDER = (TREE_LAYER, SHRUB_LAYER, HERB_LAYER, UNSTRATIFIED)
-
 # The year under which yearly figures list what has no date.
 UNDATED_YEAR = 0
 

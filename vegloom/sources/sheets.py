@@ -38,32 +38,43 @@ class InvalidSheetError(ValueError):
     """A file is not a report sheet."""
 
 
+def sheet_key(grid: DataFrame) -> list[str]:
+    """The columns that tell a grid's sheets apart, such as a report key and ``page``."""
+    return [name for name in grid.columns if name not in ROW_COLUMNS]
+
+
+def in_sheet_order(grid: DataFrame) -> DataFrame:
+    """Each sheet's rows together and in order. A freshly assembled grid needs no shuffle for it."""
+    sheet = sheet_key(grid)
+    by_sheet = grid.repartition(task_count(grid.sparkSession), *sheet)
+    return by_sheet.sortWithinPartitions(*sheet, "row_pos")
+
+
 def write_report(
     grid: DataFrame, path: str, file_format: str = "csv", keep_other_pages: bool = False
 ) -> None:
     """Write each page of a grid as one file, rows in order, replacing the report at ``path``.
 
-    Every column that is not part of a row, such as ``page`` or a report key, becomes a folder
-    level. With ``keep_other_pages`` only the pages in the grid are replaced.
+    Every column of the ``sheet_key`` becomes a folder level. With ``keep_other_pages`` only the
+    pages in the grid are replaced.
     """
-    if file_format not in ("csv", "parquet"):
-        raise ValueError(f"Reports are written as csv or parquet, not {file_format!r}")
-    sheet = [name for name in grid.columns if name not in ROW_COLUMNS]
-    # Spark skips this shuffle for a grid that is still partitioned as it was assembled.
-    by_sheet = grid.repartition(task_count(grid.sparkSession), *sheet)
-    rows = by_sheet.sortWithinPartitions(*sheet, "row_pos")
+    sheet, rows = sheet_key(grid), in_sheet_order(grid)
     if file_format == "csv":
         labels = F.concat_ws(",", quote_field(F.col("stratum")), quote_field(F.col("label")))
-        rows = rows.select(*sheet, F.concat(labels, _fields(",", quote_field)).alias("line"))
-    (
-        rows.write.format("text" if file_format == "csv" else file_format)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_pages else "static")
-        .option("compression", "none" if file_format == "csv" else "snappy")
-        .options(**_NO_CHECKSUM_FILES)
-        .partitionBy(*sheet)
-        .save(path)
-    )
+        lines = rows.select(*sheet, F.concat(labels, _fields(",", quote_field)).alias("line"))
+        writer = lines.write.format("text").options(compression="none", **_NO_CHECKSUM_FILES)
+    elif file_format == "parquet":
+        writer = rows.write.format("parquet")
+    else:
+        raise ValueError(f"Pages are written as csv or parquet, not {file_format!r}")
+    replacement = "dynamic" if keep_other_pages else "static"
+    writer.save(path, mode="overwrite", partitionBy=sheet, partitionOverwriteMode=replacement)
+
+
+def write_sheets(grid: DataFrame, path: str) -> DataFrame:
+    """Write a grid as CSV sheets and return the rows read back from them."""
+    write_report(grid, path)
+    return read_report(grid.sparkSession, path, sheet_key(grid))
 
 
 def joined_cells() -> Column:

@@ -24,15 +24,17 @@ def require_columns(table: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS)
     return table
 
 
-def as_observations(table: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
-    """Check a table and keep ``src_seq`` and the source columns that it has.
+def as_observations(
+    table: DataFrame, order_by: Sequence[str] = (), attributes: Sequence[str] = ()
+) -> DataFrame:
+    """Check a table and keep ``src_seq``, the source columns and any further ``attributes``.
 
     The order of a report's columns and the winner among repeated records depend on ``src_seq``.
     For a source without one, pass columns that order its rows without ties as ``order_by``.
     """
     require_columns(table, [*REQUIRED_COLUMNS, *(order_by or ["src_seq"])])
     present = set(table.columns)
-    known = [name for name in SOURCE_COLUMNS if name in present]
+    known = [name for name in dict.fromkeys([*SOURCE_COLUMNS, *attributes]) if name in present]
     if order_by:
         needed = table.select(*dict.fromkeys([*order_by, *known]))
         numbered = number_rows(needed, "_position", order_by)
@@ -41,10 +43,15 @@ def as_observations(table: DataFrame, order_by: Sequence[str] = ()) -> DataFrame
 
 
 def read_observations(
-    spark: SparkSession, source_format: str, order_by: Sequence[str] = (), **options: str
+    spark: SparkSession,
+    source_format: str,
+    order_by: Sequence[str] = (),
+    attributes: Sequence[str] = (),
+    **options: str,
 ) -> DataFrame:
     """Read observations through a Spark data source, which supplies their columns and types."""
-    return as_observations(spark.read.format(source_format).options(**options).load(), order_by)
+    table = spark.read.format(source_format).options(**options).load()
+    return as_observations(table, order_by, attributes)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

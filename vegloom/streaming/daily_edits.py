@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from vegloom.functions.values import floor_div
 from vegloom.schema import OBSERVATION_CHANGES
 from vegloom.sources.batches import AppendTable, KeyedTable
-from vegloom.streaming.job import Flow, StreamJob, drop_redeliveries
+from vegloom.streaming.job import Flow, StreamJob, drop_redeliveries, track_keys
 
 # Spans of time in microseconds.
 _SECOND = 1_000_000
 _HOUR = 3600 * _SECOND
 _DAY = 24 * _HOUR
 
+# Each count, and the id whose distinct values it counts.
+_COUNTS = {"n_changes": "change_id", "n_rows": "src_seq", "n_editors": "editor_id"}
+
 
 class DailyEdits(StreamJob):
     """Exact counts of changes, edited rows and editors per UTC day and operation.
@@ -44,7 +47,7 @@ class DailyEdits(StreamJob):
         is_late = F.col("delay") > self._max_delay_hours * _HOUR
         late = drop_redeliveries(timed.where(is_late), self._disorder_hours)
         return {
-            "days": Flow(self._count(timed.where(~is_late)), self._days.commit),
+            "days": Flow(self._track_ids(timed.where(~is_late)), self._add_counts),
             "late": Flow(late, self._late.commit),
         }
 
@@ -55,8 +58,8 @@ class DailyEdits(StreamJob):
     def result(self) -> DataFrame:
         return self._days.read()
 
-    def _count(self, changes: DataFrame) -> DataFrame:
-        """Streams cannot count distinct values, so the ids are deduplicated and then counted.
+    def _track_ids(self, changes: DataFrame) -> DataFrame:
+        """The ids of each ``kind`` that a batch shows for a day and operation, new or not.
 
         An id is forgotten once no change of its day can still be on time. Spark follows the slower
         of the two watermarks, so a change dated in the future cannot close a day early.
@@ -74,15 +77,15 @@ class DailyEdits(StreamJob):
             kept = ["edit_day", "op", "delay", F.col(clock).alias("clock")]
             return dated.unpivot(kept, names, "kind", "id").withWatermark("clock", open_for)
 
-        counts = {"n_changes": "change_id", "n_rows": "src_seq", "n_editors": "editor_id"}
-        return (
-            ids(["change_id"], "received_at")
-            .union(ids(["src_seq", "editor_id"], "midnight"))
-            .where(F.isnotnull("id"))
-            .dropDuplicates(["clock", "op", "kind", "id"])
-            .groupBy("edit_day", "op")
-            .agg(
-                *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in counts.items()),
-                floor_div(F.max("delay"), _SECOND).alias("max_delay_s"),
-            )
+        all_ids = ids(["change_id"], "received_at").union(ids(["src_seq", "editor_id"], "midnight"))
+        keys = ["clock", "edit_day", "op", "kind", "id"]
+        return track_keys(all_ids.where(F.isnotnull("id")), keys, F.max("delay").alias("delay"))
+
+    def _add_counts(self, ids: DataFrame, version: int) -> None:
+        additions = ids.where("is_new").select(
+            *self._days.key,
+            *((F.col("kind") == kind).cast("long").alias(name) for name, kind in _COUNTS.items()),
+            floor_div(F.col("delay"), _SECOND).alias("max_delay_s"),
         )
+        totals = {name: F.sum(name) for name in _COUNTS} | {"max_delay_s": F.max("max_delay_s")}
+        self._days.accumulate(additions, totals, version)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vegloom.distributed.skew import with_group_totals
 from vegloom.distributed.staging import stage
 from vegloom.schema import EXTRACT_FILES
 from vegloom.sources.batches import AppendTable
@@ -51,18 +52,16 @@ class ExtractIntake(StreamJob):
     def _take_in(self, batch: DataFrame, version: int) -> None:
         files = stage(batch, self.spark)
         known = self._ledger.read(before=version).where("status != 'resent'")
-        earliest = files.groupBy("digest").agg(
-            F.min_by("file_id", F.struct("received_at", "file_id")).alias("earliest_id")
-        )
+        earliest = {"earliest": (F.min, F.struct("received_at", "file_id"))}
         status = (
             F.when(F.col("original_id") != F.col("file_id"), "resent")
             .when(F.col("refused"), "refused")
             .otherwise("stored")
         )
         verdicts = (
-            files.join(earliest, "digest")
+            with_group_totals(files, ["digest"], "file_id", earliest)
             .join(known.select("digest", "original_id"), "digest", "left")
-            .withColumn("original_id", F.coalesce("original_id", "earliest_id"))
+            .withColumn("original_id", F.coalesce("original_id", "earliest.file_id"))
             .withColumn("status", status)
         )
         usable = self._ledger.commit(verdicts, version).where("status = 'stored'")

@@ -1,10 +1,11 @@
 """What the streaming jobs have in common: an inbox, checkpoints and repeatable batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -12,10 +13,6 @@ from vegloom.distributed.folders import Folder
 from vegloom.distributed.staging import scratch_scope
 from vegloom.session import session_settings
 
-# A backlog is worked off in micro-batches of this size, which also bounds the rows that a hot key
-# can send to one task of a stateful operator.
-BYTES_PER_BATCH = 4 * 2**30
-
 _POLL_SECONDS = 5
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -50,12 +47,13 @@ class StreamJob(ABC):
         """The job's table as it stands."""
 
     def read_inbox(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-        """Stream the Parquet files that appear under a folder, with the job's declared schema."""
+        """Stream the Parquet files that appear under a folder, with the job's declared schema.
+
+        A micro-batch takes all new files, or the oldest ``files_per_batch`` of them.
+        """
         reader = self.spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        else:
-            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         return reader.parquet(inbox, recursiveFileLookup=True)
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -95,6 +93,17 @@ class StreamJob(ABC):
         return store_batch
 
 
+def track_keys(stream: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Aggregate a stream by key, with ``is_new`` true in the micro-batch that first shows a key.
+
+    Unlike ``dropDuplicates``, this combines rows before the shuffle, so a hot key burdens no task.
+    Spark gives each micro-batch one timestamp, and the same one again if the batch is replayed.
+    """
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(is_new, *figures)
+
+
 def drop_redeliveries(changes: DataFrame, disorder_hours: int) -> DataFrame:
     """Keep the first delivery of each change in a stream that follows ``received_at``.
 
@@ -103,4 +112,6 @@ def drop_redeliveries(changes: DataFrame, disorder_hours: int) -> DataFrame:
     ``disorder_hours``: the most by which first deliveries may be out of order.
     """
     watched = changes.withWatermark("received_at", f"{disorder_hours} hours")
-    return watched.dropDuplicates(["change_id", "received_at"])
+    key = ["change_id", "received_at"]
+    others = (F.any_value(name).alias(name) for name in changes.columns if name not in key)
+    return track_keys(watched, key, *others).where("is_new").select(changes.columns)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vegloom.changes.matrix import StoredMatrix
+from vegloom.conventions import STANDARD
 from vegloom.distributed.staging import stage
 from vegloom.operators.header import (
-    VALUE_SEPARATOR,
     attribute_name,
     attribute_variants,
     select_attributes,
@@ -85,5 +85,5 @@ class HeaderStream(StreamJob):
             )
             .where("NOT unchanged")
         )
-        text = F.array_join("seen.value", VALUE_SEPARATOR).alias("value")
+        text = F.array_join("seen.value", STANDARD.separator).alias("value")
         self._header.commit(entries.select("*", attribute_name(ATTRIBUTES), text), version)

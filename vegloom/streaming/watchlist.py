@@ -7,10 +7,11 @@ from vegloom.distributed.staging import stage
 from vegloom.operators.surveys import survey_points
 from vegloom.schema import OBSERVATIONS
 from vegloom.sources.batches import KeyedTable
-from vegloom.streaming.job import Flow, StreamJob
+from vegloom.streaming.job import Flow, StreamJob, track_keys
 from vegloom.taxonomy.checklist import name_entries
 
-_PLACE = ["taxon", "square_x", "square_y"]
+_FIND = ["survey", "taxon", "watch_status"]
+_FIRST_RECORD = ["first_date", "first_seq", "first_survey", "watch_status"]
 
 
 class WatchlistRecords(StreamJob):
@@ -31,8 +32,8 @@ class WatchlistRecords(StreamJob):
         self._records = KeyedTable(
             self.folder / "records",
             "taxon string, square_x int, square_y int, watch_status string, first_date date, "
-            "first_survey string, n_surveys bigint",
-            _PLACE,
+            "first_seq bigint, first_survey string, n_surveys bigint",
+            ["taxon", "square_x", "square_y"],
         )
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
@@ -40,18 +41,22 @@ class WatchlistRecords(StreamJob):
             stream.where(F.isnotnull("date_min"))
             .selectExpr("numero_releve AS survey", "lb_nom AS taxon", "date_min", "src_seq")
             .join(self._watched, "taxon")
-            .join(self._squares, "survey")
         )
-        # Any find may be the earliest, but only the first to arrive counts for its survey.
-        counted = finds.dropDuplicates(["survey", "taxon"]).withColumn("counted", F.lit(True))
-        first = F.min(F.struct("date_min", "src_seq", "survey"))
-        records = (
-            finds.unionByName(counted, allowMissingColumns=True)
-            .groupBy(*_PLACE, "watch_status")
-            .agg(first.alias("first"), F.count("counted").alias("n_surveys"))
-            .selectExpr("*", "first.date_min AS first_date", "first.survey AS first_survey")
-        )
-        return {"records": Flow(records, self._records.commit)}
+        first = F.min(F.struct("date_min", "src_seq")).alias("first")
+        return {"records": Flow(track_keys(finds, _FIND, first), self._add_finds)}
 
     def result(self) -> DataFrame:
-        return self._records.read()
+        return self._records.read().drop("first_seq")
+
+    def _add_finds(self, finds: DataFrame, version: int) -> None:
+        additions = finds.join(self._squares, "survey").selectExpr(
+            *self._records.key,
+            "watch_status",
+            "first.date_min AS first_date",
+            "first.src_seq AS first_seq",
+            "survey AS first_survey",
+            "bigint(is_new) AS n_surveys",
+        )
+        earliest = F.min(F.struct(*_FIRST_RECORD))
+        totals = {name: earliest[name] for name in _FIRST_RECORD}
+        self._records.accumulate(additions, totals | {"n_surveys": F.sum("n_surveys")}, version)

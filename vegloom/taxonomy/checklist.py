@@ -44,11 +44,13 @@ def follow_links(checklist: DataFrame, link: str) -> DataFrame:
 
 
 def resolve_synonyms(checklist: DataFrame) -> DataFrame:
-    """``taxon_id``, ``accepted_id`` and ``hops`` of the entries whose synonym chain has an end."""
+    """``accepted_id``, ``accepted_name`` and ``hops`` of each ``taxon_id`` whose chain ends."""
+    names = checklist.selectExpr("taxon_id AS accepted_id", "taxon_name AS accepted_name")
     return (
         follow_links(checklist, "synonym_of")
         .where(F.isnull("next"))
         .selectExpr("taxon_id", "element_at(path, -1) AS accepted_id", "size(path) - 1 AS hops")
+        .join(names, "accepted_id")
     )
 
 
@@ -57,17 +59,15 @@ def accepted_name_lists(observations: DataFrame, checklist: DataFrame) -> DataFr
 
     A name that cannot be resolved stays as it is, without ``accepted_id`` and ``max_hops``.
     """
-    accepted = checklist.select(F.col("taxon_id").alias("accepted_id"), "taxon_name")
     resolved = stage(
         name_entries(checklist)
         .join(resolve_synonyms(checklist), "taxon_id")
-        .join(accepted, "accepted_id")
-        .select("taxon", "accepted_id", "taxon_name", "hops")
+        .select("taxon", "accepted_id", "accepted_name", "hops")
     )
     return (
         presences(observations)
         .join(resolved, "taxon", "left")
-        .groupBy("survey", F.coalesce("taxon_name", "taxon").alias("taxon"), "accepted_id")
+        .groupBy("survey", F.coalesce("accepted_name", "taxon").alias("taxon"), "accepted_id")
         .agg(
             F.min("first_seq").alias("first_seq"),
             F.count("*").alias("n_names"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vegloom.distributed.skew import tiled_join
 from vegloom.distributed.staging import stage
 from vegloom.functions.values import plain_form
+from vegloom.taxonomy.checklist import resolve_synonyms
 
 _SPACES = " \N{NO-BREAK SPACE}"
 _SEGMENT_KEY = ["length", "part", "segment"]
@@ -56,6 +57,25 @@ def match_taxon_names(
     )
 
 
+def correct_names(
+    observations: DataFrame, checklist: DataFrame, max_distance: int = 2
+) -> DataFrame:
+    """The observations with ``lb_nom`` replaced by the accepted name of its best match.
+
+    A name stays as typed if it has no match, or if the match leads to no accepted name.
+    """
+    corrections = stage(
+        match_taxon_names(observations, checklist, max_distance)
+        .join(resolve_synonyms(checklist), "taxon_id")
+        .selectExpr("taxon AS lb_nom", "accepted_name")
+    )
+    return (
+        observations.join(corrections, "lb_nom", "left")
+        .withColumn("lb_nom", F.coalesce("accepted_name", "lb_nom"))
+        .select(observations.columns)
+    )
+
+
 def _segments(entries: DataFrame, max_distance: int) -> DataFrame:
     return (
         entries.withColumn("length", F.length("listed"))

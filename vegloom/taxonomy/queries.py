@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vegloom.distributed.staging import scratch_path
+from vegloom.plans.report import export_report
 from vegloom.sources.tables import load_observations, load_table
 from vegloom.taxonomy import checklist, matching
 
@@ -11,6 +13,14 @@ def taxon_name_matching(spark: SparkSession, sf_dir: str) -> DataFrame:
     return matching.match_taxon_names(*_inputs(spark, sf_dir))
 
 
+def corrected_name_report_export(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Export the report with misspellings and synonyms merged into one row per accepted name."""
+    folder = folder or scratch_path(spark, "corrected-report")
+    return export_report(matching.correct_names(*_inputs(spark, sf_dir)), folder)
+
+
 def accepted_name_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Restate every survey's plant list in accepted names."""
     return checklist.accepted_name_lists(*_inputs(spark, sf_dir))
