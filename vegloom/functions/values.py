@@ -60,7 +60,8 @@ def is_blank(text: Column) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z, and no other letters, in lower case."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def plain_form(text: Column, spaces: str = " ") -> Column:

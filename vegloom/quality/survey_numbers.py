@@ -43,38 +43,35 @@ def reused_number_visits(observations: DataFrame, max_gap_days: int = 3) -> Data
     """The separate field visits of each survey number that was used more than once.
 
     A visit is a run of dates by the same observers without a gap of more than ``max_gap_days``.
-    Runs are found among distinct dates, so the calendar bounds each window.
+    Runs are found among distinct dates, so the calendar bounds each window. Taxa are counted last,
+    and only for the numbers that turn out to be reused.
     """
     # Wrapped in a struct, a null observer text joins like any other value.
-    team = F.struct(F.col("observateurs").alias("observers")).alias("team")
-    day = ["survey", "team", "date_min"]
-    records = stage(
-        observations.dropna(subset=["numero_releve", "date_min"])
-        .groupBy(F.col("numero_releve").alias("survey"), "observateurs", "date_min", "lb_nom")
-        .agg(F.count("*").alias("n_rows"), F.min("src_seq").alias("first_seq"))
-    ).withColumn("team", team)
-
+    rows = observations.dropna(subset=["numero_releve", "date_min"]).selectExpr(
+        "numero_releve AS survey", "struct(observateurs) AS team", "date_min", "lb_nom", "src_seq"
+    )
+    day, visit = ["survey", "team", "date_min"], ["survey", "team", "first_date"]
     by_date = Window.partitionBy("survey", "team").orderBy("date_min")
     gap = F.datediff("date_min", F.lag("date_min").over(by_date))
-    opening = F.when(gap.isNull() | (gap > max_gap_days), F.col("date_min"))
-    days = (
-        records.select(*day)
-        .distinct()
-        .withColumn("opening", opening)
-        .select(*day, F.max("opening").over(by_date).alias("first_date"))
+    days = stage(
+        rows.groupBy(day)
+        .agg(F.count("*").alias("n_rows"), F.min("src_seq").alias("first_seq"))
+        .withColumn("opening", F.when(gap.isNull() | (gap > max_gap_days), F.col("date_min")))
+        .withColumn("first_date", F.max("opening").over(by_date))
     )
+    n_visits = {"n_visits": (F.sum, F.isnotnull("opening").cast("int"))}
+    reused = with_group_totals(days, ["survey"], "first_seq", n_visits, F.col("n_visits") > 1)
     visits = (
-        records.join(days, day)
-        .groupBy("survey", F.col("observateurs").alias("observers"), "first_date")
+        rows.join(stage(reused.select(*day, "first_date")), day)
+        .groupBy(visit)
         .agg(
             F.max("date_min").alias("last_date"),
-            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_rows"),
             F.count_distinct("lb_nom").alias("n_taxa"),
-            F.min("first_seq").alias("first_seq"),
+            F.min("src_seq").alias("first_seq"),
         )
+        .withColumn("observers", F.col("team.observateurs"))
     )
-    numbered = number_rows(visits, "visit_no", ["first_date", "first_seq"], within=["survey"])
-    reused = numbered.where(F.col("visit_no") == 2).select("survey")
-    return numbered.join(reused, "survey", "left_semi").select(
+    return number_rows(visits, "visit_no", ["first_date", "first_seq"], within=["survey"]).select(
         "survey", "visit_no", "observers", "first_date", "last_date", "n_rows", "n_taxa"
     )
