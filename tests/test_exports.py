@@ -124,3 +124,8 @@ def test_validation_puts_every_row_in_exactly_one_table(spark, tmp_path):
     assert _stored(tmp_path / "quarantine", "src_seq", "rules") == [
         (2, ["no_survey", "no_taxon", "slope_range"])
     ]
+
+
+def test_validation_skips_the_columns_that_a_source_lacks(spark, tmp_path):
+    broken = validate_observations(example(spark).drop("date_min"), str(tmp_path))
+    assert rows_of(broken) == [(15, "no_taxon", "R4"), (16, "no_survey", None)]

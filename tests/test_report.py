@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import HERB, NO_LAYER, TREE, plan_of, read_sheets, record, rows_of, table
@@ -104,6 +105,17 @@ def test_storage_order_and_later_copies_change_nothing(spark, awkward_dir):
     )
 
 
+def test_the_report_is_whole_although_every_reading_task_fails_once(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    source = example(spark).coalesce(2)
+    export_report(source.mapInArrow(fail_once, source.schema), str(tmp_path))
+    assert read_sheets(tmp_path / "sheets") == [SHEET]
+
+
 def test_a_source_without_src_seq_is_ordered_by_given_columns(spark, tmp_path):
     keyed = example(spark).selectExpr("*", "src_seq div 4 AS a", "src_seq % 4 AS b")
     keyed.drop("src_seq").write.orc(str(tmp_path / "source"))

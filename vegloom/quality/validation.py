@@ -1,5 +1,7 @@
 """Row-level rules, and the record id that the export requires but does not verify."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from vegloom.distributed.skew import with_group_totals
 from vegloom.functions.values import any_of, ascii_lower, fingerprint, is_blank
 from vegloom.operators.surveys import ALTITUDE_RANGE_M
 from vegloom.schema import SOURCE_COLUMNS
-from vegloom.sources.tables import write_table
+from vegloom.sources.tables import require_columns, write_table
 
 SLOPE_RANGE_DEGREES = (0, 90)
 COVER_RANGE_PERCENT = (0, 100)
@@ -16,21 +18,27 @@ COVER_COLUMNS = tuple(name for name in SOURCE_COLUMNS if "recouvrement" in name)
 _UUID = r"^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 
 
-def validation_rules() -> dict[str, Column]:
-    """Each rule's name and the condition that breaks it. Missing numbers break no rule."""
+def validation_rules(columns: Collection[str] = SOURCE_COLUMNS) -> dict[str, Column]:
+    """Each rule's name and the condition that breaks it, for a table with the given columns.
+
+    Missing dates and numbers break no rule, and neither do absent columns.
+    """
+
+    def value(name: str) -> Column:
+        return F.col(name) if name in columns else F.lit(None)
 
-    def outside(bounds: tuple[int, int], *columns: str) -> Column:
-        return any_of(~F.col(name).between(*bounds) for name in columns)
+    def outside(bounds: tuple[int, int], *names: str) -> Column:
+        return any_of(~value(name).between(*bounds) for name in names)
 
     return {
         "no_survey": is_blank(F.col("numero_releve")),
         "no_taxon": is_blank(F.col("lb_nom")),
-        "date_order": F.col("date_max") < F.col("date_min"),
-        "altitude_order": F.col("altitude_max") < F.col("altitude_min"),
+        "date_order": value("date_max") < value("date_min"),
+        "altitude_order": value("altitude_max") < value("altitude_min"),
         "altitude_range": outside(ALTITUDE_RANGE_M, "altitude_min", "altitude_max"),
-        "slope_range": outside(SLOPE_RANGE_DEGREES, "pente") & ~F.isnan("pente"),
+        "slope_range": outside(SLOPE_RANGE_DEGREES, "pente") & ~F.isnan(value("pente")),
         "cover_range": outside(COVER_RANGE_PERCENT, *COVER_COLUMNS),
-        "area": F.col("surface") <= 0,
+        "area": value("surface") <= 0,
     }
 
 
@@ -39,7 +47,7 @@ def validate_observations(observations: DataFrame, folder: str) -> DataFrame:
 
     Quarantined rows carry the ``rules`` that they break. Returns one row per row and broken rule.
     """
-    rules = validation_rules()
+    rules = validation_rules(require_columns(observations).columns)
     is_broken = F.coalesce(any_of(rules.values()), F.lit(False))
     broken = F.array_compact(F.array(*(F.when(rule, name) for name, rule in rules.items())))
     write_table(observations.where(~is_broken), folder, "clean")
