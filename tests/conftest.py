@@ -25,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.buffer.pageSize": "2m",
             "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.artifact.isolation.enabled": "false",

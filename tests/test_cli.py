@@ -1,5 +1,6 @@
 """The command line."""
 
+from pathlib import Path
 from zipfile import ZipFile
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 from tests.support import arrow_table, change, read_sheets
 from tests.worked_example import SHEET, example
 from vegloom.catalogue import ready_made_jobs
-from vegloom.cli import main
+from vegloom.cli import STREAMS, main
 
 
 def test_export_and_reimport(spark, tmp_path):
@@ -52,3 +53,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(ready_made_jobs())
     assert all(line.endswith(".") for line in lines)
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in [*ready_made_jobs(), *STREAMS] if f"`{name}`" not in readme] == []

@@ -71,6 +71,24 @@ def test_detrending_recovers_two_gradients_and_their_lengths(spark):
     np.testing.assert_allclose(measured, lengths, rtol=0.3)
 
 
+def test_detrended_surveys_lie_at_the_mean_of_their_taxa(spark, awkward_dir):
+    rows = queries.detrended_ordination(spark, awkward_dir).toPandas()
+    scores = rows.pivot(index=["kind", "name"], columns="axis", values="score")
+    assert list(scores.columns) == [1, 2, 3, 4] and np.isfinite(scores).all(axis=None)
+    surveys, taxa = read_surveys(awkward_dir), scores.loc["taxon"]
+    for name, own in scores.loc["survey"].iterrows():
+        np.testing.assert_allclose(own, taxa[taxa.index.isin(surveys[name].taxa)].mean(), atol=1e-9)
+
+
+@pytest.mark.parametrize("kinds", [["a"], ["ab"], ["ab", "yz"], ["a", "b", "c"]], ids="/".join)
+def test_open_ended_analyses_cope_with_degenerate_vegetation(spark, kinds):
+    lists = {f"{taxa} {copy}": taxa for taxa in kinds for copy in range(5)}
+    observations = surveys_with(spark, lists)
+    assert np.isfinite([row.score for row in detrended_ordination(observations).collect()]).all()
+    groups = two_way_indicator_table(observations).surveys.groupBy("survey_group").count()
+    assert [size for _, size in groups.collect()] == [5] * len(kinds)
+
+
 def test_the_two_way_table_separates_nested_communities(spark):
     kinds = {"bog": "WXYZabc!", "fen": "WXYZdef!", "dune": "STUVghi!", "heath": "STUVjkl!"}
     lists = {f"{copy} {kind}": taxa for copy in range(6) for kind, taxa in kinds.items()}

@@ -6,9 +6,20 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import HERB, NO_LAYER, TREE, plan_of, read_sheets, record, rows_of, table
+from tests.support import (
+    HERB,
+    NO_LAYER,
+    TREE,
+    plan_of,
+    read_sheets,
+    record,
+    rows_of,
+    run_sql,
+    table,
+)
 from tests.worked_example import SHEET, example
 from vegloom.conventions import Conventions
+from vegloom.operators import queries
 from vegloom.operators.axes import taxon_axis
 from vegloom.operators.dense import complete_cells
 from vegloom.operators.filters import InvalidDateError
@@ -24,6 +35,7 @@ from vegloom.sources.tables import (
     load_observations,
     read_observations,
 )
+from vegloom.statements import statement
 
 
 def test_the_worked_example(spark, tmp_path):
@@ -49,6 +61,14 @@ def test_the_wide_grid_has_a_column_per_slot(spark):
     assert [list(row) for row in shown.collect()] == [[*line, ""] for line in SHEET]
 
 
+def test_the_wide_report_of_awkward_tables_shows_what_the_sheets_show(spark, awkward_dir):
+    shown = [
+        (*row[:4], "|".join(row[5 : 5 + row[4]]))
+        for row in rows_of(queries.survey_report(spark, awkward_dir))
+    ]
+    assert shown == rows_of(run_sql(awkward_dir, statement("survey_report_export")))
+
+
 def test_dropped_rows_play_no_part(spark, tmp_path):
     export_report(example(spark), str(tmp_path), observers="Martin")
     (sheet,) = read_sheets(tmp_path / "sheets")

@@ -26,7 +26,9 @@ def vegetation_clusters(observations: DataFrame, n_clusters: int = 20, seed: int
 def _assign(lists: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     if lists.isEmpty():
         return lists.withColumn("cluster", F.lit(0))
-    flora = CountVectorizer(inputCol="taxa", outputCol="has", vocabSize=MAX_MODEL_VALUES).fit(lists)
+    # A vocabulary that reaches this size fails the check, so no taxon is ever left out.
+    too_many = MAX_MODEL_VALUES // n_clusters + 1
+    flora = CountVectorizer(inputCol="taxa", outputCol="has", vocabSize=too_many).fit(lists)
     check_model_size(len(flora.vocabulary), n_clusters)
     profiles = Normalizer(inputCol="has", outputCol="features").transform(flora.transform(lists))
     model = KMeans(k=n_clusters, predictionCol="cluster", maxIter=100, tol=0.01, seed=seed)
