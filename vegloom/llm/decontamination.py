@@ -35,9 +35,10 @@ _WINDOWS = "hash long, position long, n_tokens long, tokens array<long>, kinds a
 class LeakRules:
     """When an occurrence of an item counts as a leak. Lengths are in tokens.
 
-    Either ``min_verbatim`` of its tokens stand unchanged, or its template covers ``min_coverage``
-    of the item and ``min_matched`` tokens with consistent slots. An item shorter than such a length
-    must be matched whole. Insertions and deletions of up to ``max_drift`` do not end an occurrence.
+    Either ``min_verbatim`` of its tokens in a row stand unchanged, or its template covers
+    ``min_coverage`` of the item and ``min_matched`` tokens with consistent slots. An item shorter
+    than such a length must be matched whole. Insertions and deletions of up to ``max_drift`` do not
+    end an occurrence.
     """
 
     window: int = 5
@@ -181,6 +182,20 @@ def _align(matches: DataFrame, max_drift: int) -> DataFrame:
     )
 
 
+def _longest_run(positions: Column) -> Column:
+    """The most consecutive numbers in a set."""
+
+    def state(last: Column, run: Column, longest: Column) -> Column:
+        return F.struct(last.alias("last"), run.alias("run"), longest.alias("longest"))
+
+    def extend(so_far: Column, position: Column) -> Column:
+        run = F.when(position == so_far["last"] + 1, so_far["run"] + 1).otherwise(1)
+        return state(position, run, F.greatest(run, so_far["longest"]))
+
+    nothing = state(F.lit(-1).cast("long"), F.lit(0), F.lit(0))
+    return F.aggregate(F.sort_array(positions), nothing, extend)["longest"]
+
+
 def _judge(aligned: DataFrame, rules: LeakRules) -> DataFrame:
     def distinct(where: Column, *columns: str) -> Column:
         return F.size(F.collect_set(F.when(where, F.struct(*columns))))
@@ -190,7 +205,7 @@ def _judge(aligned: DataFrame, rules: LeakRules) -> DataFrame:
     names_stay_apart = distinct(is_name, "old") == distinct(is_name, "new")
     occurrences = aligned.groupBy("key", "item", "occurrence", "n_tokens").agg(
         distinct(F.lit(True), "position").alias("n_matched"),
-        distinct(F.col("verbatim"), "position").alias("n_verbatim"),
+        _longest_run(F.collect_set(F.when(F.col("verbatim"), F.col("position")))).alias("n_verbatim"),
         distinct(F.col("old") != F.col("new"), "position").alias("n_changed_slots"),
         (one_value_each & names_stay_apart).alias("consistent"),
     )

@@ -69,11 +69,11 @@ class LineChains:
         by_coupling = self._per_document(up.agrees - down.agrees)
         return np.column_stack([by_weight, by_coupling]) / (2 * _NUDGE)
 
-    def fit(self, labels: np.ndarray, ridge: float, tolerance: float = 1e-3) -> np.ndarray:
+    def fit(self, labels: np.ndarray, ridge: float, tolerance: float = 0.02) -> np.ndarray:
         """The model under which document quality best predicts the labels, by Fisher scoring.
 
         Line labels stay hidden, so a bad document may hold good lines. Fitting ends when no step
-        lowers the penalised log loss by a share of ``tolerance``.
+        lowers the penalised log loss by ``tolerance``.
         """
 
         def evaluate(model: np.ndarray) -> tuple[np.ndarray, float]:
@@ -88,9 +88,9 @@ class LineChains:
             weighted = slopes.T / (quality * (1 - quality))
             information = weighted @ slopes + ridge * np.eye(len(model))
             step = np.linalg.solve(information, weighted @ (labels - quality) - ridge * model)
-            for size in 0.5 ** np.arange(10):
+            for size in 0.5 ** np.arange(8):
                 new_quality, new_loss = evaluate(model + size * step)
-                if new_loss < loss * (1 - tolerance):
+                if new_loss < loss - tolerance:
                     break
             else:
                 return model

@@ -46,8 +46,8 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_documents: int = 5_000,
-    max_lines: int = 200_000,
+    max_documents: int = 3_000,
+    max_lines: int = 100_000,
     ridge: float = 0.03,
 ) -> QualityModel:
     """Learn from ``labels(doc_id, quality)``, where 1 is good and 0 is bad.
@@ -85,12 +85,28 @@ def fit_quality_model(
     )
     if not sample.num_rows:
         return QualityModel((0.0,) * n_parameters(N_FEATURES))
-    chains = LineChains(
+    chains, targets = with_splices(
         pc.list_flatten(sample["features"]).to_numpy().reshape(-1, N_FEATURES),
         pc.list_flatten(sample["lengths"]).to_numpy(),
         pc.list_value_length(sample["lengths"]).to_numpy(),
+        sample["quality"].to_numpy(),
     )
-    return QualityModel(tuple(chains.fit(sample["quality"].to_numpy(), ridge).tolist()))
+    return QualityModel(tuple(chains.fit(targets, ridge).tolist()))
+
+
+def with_splices(
+    features: np.ndarray, lengths: np.ndarray, n_lines: np.ndarray, labels: np.ndarray
+) -> tuple[LineChains, np.ndarray]:
+    """The documents and their labels, followed by the same documents joined two by two.
+
+    Whole documents alone would teach that a label never changes within one. A joined pair, whose
+    target is its share of good text, shows where it does.
+    """
+    sizes, pairs = np.add.reduceat(lengths, np.cumsum(n_lines) - n_lines), range(0, len(labels), 2)
+    shares = np.add.reduceat(labels * sizes, pairs) / np.add.reduceat(sizes, pairs)
+    all_lines = np.concatenate([n_lines, np.add.reduceat(n_lines, pairs)])
+    chains = LineChains(np.tile(features, (2, 1)), np.tile(lengths, 2), all_lines)
+    return chains, np.concatenate([labels, shares])
 
 
 def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
