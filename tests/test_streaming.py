@@ -1,12 +1,13 @@
 """Streaming jobs under late input, redeliveries and restarts."""
 
 import datetime
+import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import HERB, arrow_table, change, moment, record, rows_of, table
+from tests.support import HERB, arrow_table, change, moment, record, rows_of, stored_rows, table
 from vegloom.schema import REQUIRED_COLUMNS
 from vegloom.streaming.daily_edits import DailyEdits
 from vegloom.streaming.edit_sessions import EditSessions
@@ -96,7 +97,7 @@ def test_intake_archives_each_usable_file_once(feed):
     assert rows_of(job.archive().select("file_id", "content")) == [(4, usable), (6, usable + "\n")]
 
 
-def test_daily_counts_stay_exact_while_old_ids_are_forgotten(feed):
+def test_daily_counts_stay_exact_under_redeliveries(feed):
     def edit(change_id, seq, made, received, editor=1):
         others = {"change_id": change_id, "received_at": moment(received), "editor_id": editor}
         return change(seq, "U", made, **others)
@@ -118,18 +119,20 @@ def test_daily_counts_stay_exact_while_old_ids_are_forgotten(feed):
     assert rows_of(job.late_changes().select("change_id")) == [(2,)]
 
 
-def test_daily_state_holds_only_the_days_that_are_still_open(spark, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    year = [change(day, "U", day * _DAY, editor_id=1) for day in range(365)]
-    job = DailyEdits(spark, str(tmp_path / "job"))
-    for name, rows in (("year", year), ("redelivered", year[:30])):
-        path = tmp_path / "inbox" / f"{name}.parquet"
-        pq.write_table(arrow_table("observation_changes", rows), path)
-        days, late = job.start(job.read_inbox(str(path.parent)))
-        days.awaitTermination()
-        late.awaitTermination()
-    assert sum(state.numRowsTotal for state in days.lastProgress.stateOperators) <= 3 * 10
-    assert rows_of(job.result().groupBy("n_changes").count()) == [(1, 365)]
+@pytest.mark.parametrize("kind", [DailyEdits, EditSessions])
+def test_shuffled_and_repeated_deliveries_lose_no_change(spark, feed, medium_dir, tmp_path, kind):
+    changes = stored_rows(medium_dir, "observation_changes")
+    table(spark, "observation_changes", changes).write.parquet(f"{tmp_path}/all")
+    at_once = kind(spark, f"{tmp_path}/at-once")
+    at_once.follow(f"{tmp_path}/all")
+
+    random.Random(0).shuffle(changes)
+    job = feed(kind, "observation_changes", [changes[part::3] + changes[:50] for part in range(3)])
+    assert rows_of(job.result()) == rows_of(at_once.result())
+    counted = sum(row.n_changes for row in job.result().collect())
+    ids = {row["change_id"]: row["editor_id"] for row in changes}
+    left_out = job.late_changes().count() if kind is DailyEdits else [*ids.values()].count(None)
+    assert counted + left_out == len(ids)
 
 
 def test_a_late_edit_joins_two_sessions(feed):

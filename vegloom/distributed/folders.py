@@ -1,9 +1,14 @@
 """Folders and marker files on whichever file system the cluster uses."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_RENAMES_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -21,10 +26,10 @@ class Folder:
         path = context._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
-    def uri(self) -> str:
-        """The full address, with the scheme that the cluster assumes for a bare path."""
+    def qualified(self) -> str:
+        """The full path, with the scheme that the cluster assumes for a bare one."""
         system, path = self.resolve()
-        return system.makeQualified(path).toUri().toASCIIString()
+        return system.makeQualified(path).toString()
 
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
@@ -48,3 +53,20 @@ class Folder:
         system, path = (self / name).resolve()
         if not system.exists(path):
             system.create(path, False).close()
+
+    def rename_text_parts(self, new_name: Callable[[str], str]) -> None:
+        """Rename the files that Spark's text writer has just put here, as it fixes their suffix.
+
+        ``new_name`` gets a name without the suffix. Each file stays in its own folder.
+        """
+        system, _ = self.resolve()
+        as_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+
+        def rename(path: str) -> None:
+            parent, _, name = path.removesuffix(".txt").rpartition("/")
+            if not system.rename(as_path(path), as_path(f"{parent}/{new_name(name)}")):
+                raise OSError(f"Could not rename {path}")
+
+        parts = self.spark.read.text(self.path, recursiveFileLookup=True, pathGlobFilter="part-*.txt")
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(rename, map(unquote, parts.inputFiles())))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vegloom.distributed.staging import stage
 from vegloom.functions.values import floor_div
 from vegloom.schema import OBSERVATION_CHANGES
-from vegloom.sources.batches import AppendTable, KeyedTable
-from vegloom.streaming.job import Flow, StreamJob, drop_redeliveries, track_keys
+from vegloom.sources.batches import KeyedTable
+from vegloom.streaming.job import Flow, StreamJob
 
 # Spans of time in microseconds.
 _SECOND = 1_000_000
@@ -21,19 +22,21 @@ class DailyEdits(StreamJob):
     """Exact counts of changes, edited rows and editors per UTC day and operation.
 
     A change received more than ``max_delay_hours`` after it was made goes to a side table instead.
-    Lateness is judged by the change's own two times, so it does not depend on batch boundaries.
-    The stream must follow ``received_at`` to within ``disorder_hours``.
+    Lateness is judged by the change's own two times, so neither batch boundaries nor the order of
+    delivery matter. The ids already counted for each day are stored, which settles redeliveries.
     """
 
     schema = OBSERVATION_CHANGES
 
-    def __init__(
-        self, spark: SparkSession, folder: str, max_delay_hours: int = 168, disorder_hours: int = 24
-    ):
+    def __init__(self, spark: SparkSession, folder: str, max_delay_hours: int = 168):
         super().__init__(spark, folder)
-        self._max_delay_hours = max_delay_hours
-        self._disorder_hours = disorder_hours
-        self._late = AppendTable(self.folder / "late", OBSERVATION_CHANGES.toDDL())
+        self._max_delay = max_delay_hours * _HOUR
+        self._late = KeyedTable(self.folder / "late", OBSERVATION_CHANGES.toDDL(), ["change_id"])
+        self._counted = KeyedTable(
+            self.folder / "counted",
+            "edit_day date, op string, kind string, id bigint, delay bigint",
+            ["edit_day", "op", "kind", "id"],
+        )
         self._days = KeyedTable(
             self.folder / "days",
             "edit_day date, op string, n_changes bigint, n_rows bigint, n_editors bigint, "
@@ -43,13 +46,8 @@ class DailyEdits(StreamJob):
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
         delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
-        timed = stream.withColumn("delay", delay)
-        is_late = F.col("delay") > self._max_delay_hours * _HOUR
-        late = drop_redeliveries(timed.where(is_late), self._disorder_hours)
-        return {
-            "days": Flow(self._track_ids(timed.where(~is_late)), self._add_counts),
-            "late": Flow(late, self._late.commit),
-        }
+        day = F.date_from_unix_date(floor_div(F.unix_micros("changed_at"), _DAY).cast("int"))
+        return {"days": Flow(stream.withColumns({"delay": delay, "edit_day": day}), self._count)}
 
     def late_changes(self) -> DataFrame:
         """The changes that were set aside, each once."""
@@ -58,31 +56,13 @@ class DailyEdits(StreamJob):
     def result(self) -> DataFrame:
         return self._days.read()
 
-    def _track_ids(self, changes: DataFrame) -> DataFrame:
-        """The ids of each ``kind`` that a batch shows for a day and operation, new or not.
-
-        An id is forgotten once no change of its day can still be on time. Spark follows the slower
-        of the two watermarks, so a change dated in the future cannot close a day early.
-        """
-        open_for = f"{24 + self._max_delay_hours + self._disorder_hours} hours"
-        day = floor_div(F.unix_micros("changed_at"), _DAY)
-        dated = changes.withColumns(
-            {
-                "edit_day": F.date_from_unix_date(day.cast("int")),
-                "midnight": F.timestamp_micros(day * _DAY),
-            }
+    def _count(self, batch: DataFrame, version: int) -> None:
+        changes, is_late = stage(batch, self.spark), F.col("delay") > self._max_delay
+        self._late.add_missing(changes.where(is_late), version)
+        ids = changes.where(~is_late).unpivot(
+            ["edit_day", "op", "delay"], list(_COUNTS.values()), "kind", "id"
         )
-
-        def ids(names: list[str], clock: str) -> DataFrame:
-            kept = ["edit_day", "op", "delay", F.col(clock).alias("clock")]
-            return dated.unpivot(kept, names, "kind", "id").withWatermark("clock", open_for)
-
-        all_ids = ids(["change_id"], "received_at").union(ids(["src_seq", "editor_id"], "midnight"))
-        keys = ["clock", "edit_day", "op", "kind", "id"]
-        return track_keys(all_ids.where(F.isnotnull("id")), keys, F.max("delay").alias("delay"))
-
-    def _add_counts(self, ids: DataFrame, version: int) -> None:
-        additions = ids.where("is_new").select(
+        additions = self._counted.add_missing(ids.where(F.isnotnull("id")), version).select(
             *self._days.key,
             *((F.col("kind") == kind).cast("long").alias(name) for name, kind in _COUNTS.items()),
             floor_div(F.col("delay"), _SECOND).alias("max_delay_s"),

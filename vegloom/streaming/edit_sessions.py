@@ -7,10 +7,11 @@ from vegloom.changes.log import is_delete
 from vegloom.distributed.staging import stage
 from vegloom.functions.values import floor_div
 from vegloom.schema import OBSERVATION_CHANGES
-from vegloom.sources.batches import AppendTable, KeyedTable
-from vegloom.streaming.job import Flow, StreamJob, drop_redeliveries
+from vegloom.sources.batches import KeyedTable
+from vegloom.streaming.job import Flow, StreamJob
 
 _SESSION = ["editor_id", "started_at"]
+_SLOT = ["slot", "editor_id"]
 _SPAN = "started_at timestamp, ended_at timestamp, n_changes bigint, n_deletes bigint"
 
 
@@ -19,21 +20,23 @@ class EditSessions(StreamJob):
 
     Spark's ``session_window`` would drop late edits and sort all of an editor's rows in one task.
     Here time is cut into slots as long as the gap. Edits in one slot always share a session, so
-    they are summed first, and only slots and stored sessions, which the calendar bounds, are
-    chained per editor. The stream must follow ``received_at`` to within ``disorder_hours``.
+    they are summed first. A batch then looks up only the stored sessions in its own and the
+    neighbouring slots. Changes may come in any order and any number of times.
     """
 
     schema = OBSERVATION_CHANGES
 
-    def __init__(
-        self, spark: SparkSession, folder: str, gap_minutes: int = 30, disorder_hours: int = 24
-    ):
+    def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
         self._gap = gap_minutes * 60_000_000
-        self._disorder_hours = disorder_hours
-        self._activity = AppendTable(
-            self.folder / "activity", f"editor_id bigint, slot bigint, survey string, {_SPAN}"
+        slot = "slot bigint, editor_id bigint"
+        self._edits = KeyedTable(
+            self.folder / "edits", f"change_id bigint, {slot}, survey string, {_SPAN}", ["change_id"]
         )
+        self._surveys = KeyedTable(
+            self.folder / "surveys", f"{slot}, survey string", [*_SLOT, "survey"], looked_up_by=_SLOT
+        )
+        self._slots = KeyedTable(self.folder / "slots", f"{slot}, started_at timestamp", _SLOT)
         self._sessions = KeyedTable(
             self.folder / "sessions",
             f"editor_id bigint, {_SPAN}, n_surveys bigint",
@@ -42,10 +45,8 @@ class EditSessions(StreamJob):
         )
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
-        signed = stream.where(F.isnotnull("editor_id")).select(
-            "change_id", "received_at", "changed_at", "editor_id", "op", "numero_releve"
-        )
-        edits = drop_redeliveries(signed, self._disorder_hours).select(
+        edits = stream.where(F.isnotnull("editor_id")).select(
+            "change_id",
             "editor_id",
             self._slot("changed_at").alias("slot"),
             F.col("numero_releve").alias("survey"),
@@ -58,12 +59,13 @@ class EditSessions(StreamJob):
     def result(self) -> DataFrame:
         return self._sessions.read()
 
-    def _merge(self, edits: DataFrame, version: int) -> None:
-        activity = self._activity.commit(
-            edits.groupBy("editor_id", "slot", "survey").agg(*_merged_span()), version
-        )
-        slots = activity.groupBy("editor_id", "slot").agg(*_merged_span())
-        stored = self._sessions.lookup(activity.select("editor_id").distinct(), before=version)
+    def _merge(self, batch: DataFrame, version: int) -> None:
+        edits = self._edits.add_missing(batch, version)
+        self._surveys.commit(edits.select(self._surveys.key).dropna().distinct(), version)
+        slots = edits.groupBy(_SLOT).agg(*_merged_span())
+        nearby = slots.selectExpr("explode(sequence(slot - 1, slot + 1)) AS slot", "editor_id")
+        touched = self._slots.lookup(nearby, before=version).select(_SESSION)
+        stored = self._sessions.lookup(touched, before=version)
         is_stored = F.isnull("slot")
         grown = stage(
             self._chain(slots.unionByName(stored, allowMissingColumns=True))
@@ -78,7 +80,10 @@ class EditSessions(StreamJob):
         absorbed = grown.selectExpr(
             "editor_id", "explode(array_remove(old_starts, started_at)) AS started_at"
         )
-        rows = self._count_surveys(grown, version).unionByName(absorbed, allowMissingColumns=True)
+        spanned = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
+        by_slot = grown.withColumn("slot", spanned)
+        self._slots.commit(by_slot, version)
+        rows = self._count_surveys(by_slot, version).unionByName(absorbed, allowMissingColumns=True)
         self._sessions.commit(rows, version)
 
     def _slot(self, moment: str) -> Column:
@@ -92,12 +97,9 @@ class EditSessions(StreamJob):
         marked = spans.withColumn("opens", pause > self._gap)
         return marked.withColumn("session", F.count_if("opens").over(in_order))
 
-    def _count_surveys(self, sessions: DataFrame, version: int) -> DataFrame:
-        slots = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
-        activity = self._activity.read(before=version + 1).select("editor_id", "slot", "survey")
+    def _count_surveys(self, by_slot: DataFrame, version: int) -> DataFrame:
         return (
-            sessions.withColumn("slot", slots)
-            .join(activity, ["editor_id", "slot"])
+            by_slot.join(self._surveys.lookup(by_slot.select(_SLOT), before=version + 1), _SLOT)
             .groupBy(*_SESSION, "ended_at", "n_changes", "n_deletes")
             .agg(F.count_distinct("survey").alias("n_surveys"))
         )

@@ -3,21 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vegloom.distributed.skew import with_group_totals
 from vegloom.distributed.staging import stage
 from vegloom.schema import EXTRACT_FILES
-from vegloom.sources.batches import AppendTable
+from vegloom.sources.batches import AppendTable, KeyedTable
 from vegloom.sources.extracts import file_lines, header_names, missing_required
 from vegloom.streaming.job import Flow, StreamJob
 
-_LEDGER = ("file_id", "status", "original_id", "n_lines")
-
 
 class ExtractIntake(StreamJob):
     """Archives each usable file once, and keeps a ledger of ``stored``, ``refused`` and ``resent``.
 
     Files must come in order of ``received_at``, then ``file_id``. A resent file is recognised by
-    the SHA-256 digest of its content in the ledger, however long ago the original came.
+    the SHA-256 digest of its content, however long ago the original came.
     """
 
     schema = EXTRACT_FILES
@@ -25,9 +22,13 @@ class ExtractIntake(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._archive = AppendTable(self.folder / "archive", EXTRACT_FILES.toDDL())
-        self._ledger = AppendTable(
+        self._originals = KeyedTable(
+            self.folder / "originals", "digest string, original_id bigint", ["digest"]
+        )
+        self._ledger = KeyedTable(
             self.folder / "ledger",
-            "file_id bigint, status string, original_id bigint, n_lines bigint, digest string",
+            "file_id bigint, status string, original_id bigint, n_lines bigint",
+            ["file_id"],
         )
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
@@ -47,22 +48,19 @@ class ExtractIntake(StreamJob):
         return self._archive.read()
 
     def result(self) -> DataFrame:
-        return self._ledger.read().select(*_LEDGER)
+        return self._ledger.read()
 
     def _take_in(self, batch: DataFrame, version: int) -> None:
         files = stage(batch, self.spark)
-        known = self._ledger.read(before=version).where("status != 'resent'")
-        earliest = {"earliest": (F.min, F.struct("received_at", "file_id"))}
+        earliest = F.min_by("file_id", F.struct("received_at", "file_id")).alias("original_id")
+        contents = files.groupBy("digest").agg(earliest)
+        self._originals.add_missing(contents, version)
+        originals = stage(self._originals.lookup(contents.select("digest"), before=version + 1))
         status = (
             F.when(F.col("original_id") != F.col("file_id"), "resent")
             .when(F.col("refused"), "refused")
             .otherwise("stored")
         )
-        verdicts = (
-            with_group_totals(files, ["digest"], "file_id", earliest)
-            .join(known.select("digest", "original_id"), "digest", "left")
-            .withColumn("original_id", F.coalesce("original_id", "earliest.file_id"))
-            .withColumn("status", status)
-        )
+        verdicts = files.join(originals, "digest").withColumn("status", status)
         usable = self._ledger.commit(verdicts, version).where("status = 'stored'")
         self._archive.commit(files.join(usable, "file_id", "left_semi"), version)

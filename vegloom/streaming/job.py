@@ -1,20 +1,17 @@
 """What the streaming jobs have in common: an inbox, checkpoints and repeatable batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from vegloom.distributed.folders import Folder
 from vegloom.distributed.staging import scratch_scope
-from vegloom.session import session_settings
 
 _POLL_SECONDS = 5
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 class Flow(NamedTuple):
@@ -29,7 +26,8 @@ class StreamJob(ABC):
 
     Micro-batch *n* reads the tables as they were before version *n + 1* and then writes that
     version. When Spark replays a batch after a stop, it therefore has the same effect once more,
-    and no input is lost or counted twice.
+    and no input is lost or counted twice. What a job must remember is in those tables too. There is
+    no watermark, so input may arrive in any order, and executors hold no state.
     """
 
     schema: StructType
@@ -59,16 +57,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume: at an interval such as '1 minute', or else until the input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # No result waits for a watermark, so old state can be dropped with the next input.
-        with session_settings(self.spark, {_EMPTY_BATCHES: "false"}):
-            return [
-                flow.rows.writeStream.foreachBatch(self._sink(flow))
-                .outputMode("update")
-                .option("checkpointLocation", (self.folder / "checkpoints" / name).path)
-                .trigger(**trigger)
-                .start()
-                for name, flow in self.flows(stream).items()
-            ]
+        return [
+            flow.rows.writeStream.foreachBatch(self._sink(flow))
+            .option("checkpointLocation", (self.folder / "checkpoints" / name).path)
+            .trigger(**trigger)
+            .start()
+            for name, flow in self.flows(stream).items()
+        ]
 
     def follow(
         self, inbox: str, every: str | None = None, files_per_batch: int | None = None
@@ -91,27 +86,3 @@ class StreamJob(ABC):
                 flow.store(batch, batch_id + 1)
 
         return store_batch
-
-
-def track_keys(stream: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
-    """Aggregate a stream by key, with ``is_new`` true in the micro-batch that first shows a key.
-
-    Unlike ``dropDuplicates``, this combines rows before the shuffle, so a hot key burdens no task.
-    Spark gives each micro-batch one timestamp, and the same one again if the batch is replayed.
-    """
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(is_new, *figures)
-
-
-def drop_redeliveries(changes: DataFrame, disorder_hours: int) -> DataFrame:
-    """Keep the first delivery of each change in a stream that follows ``received_at``.
-
-    A copy bears the time at which the change first arrived. It is either still in the state or
-    behind the watermark, so it is dropped however late it comes, while the state only spans
-    ``disorder_hours``: the most by which first deliveries may be out of order.
-    """
-    watched = changes.withWatermark("received_at", f"{disorder_hours} hours")
-    key = ["change_id", "received_at"]
-    others = (F.any_value(name).alias(name) for name in changes.columns if name not in key)
-    return track_keys(watched, key, *others).where("is_new").select(changes.columns)

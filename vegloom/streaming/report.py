@@ -67,8 +67,10 @@ class HeaderStream(StreamJob):
 
     def _merge(self, batch: DataFrame, version: int) -> None:
         variants = stage(attribute_variants(batch, ATTRIBUTES).drop("n_rows"), self.spark)
+        positions = f"explode(sequence(1L, {len(ATTRIBUTES)})) AS attribute_pos"
+        touched = variants.select("survey").distinct().selectExpr("survey", positions)
         known = (
-            self._header.lookup(variants.select("survey").distinct(), before=version)
+            self._header.lookup(touched, before=version)
             .select(*_ENTRY, F.inline("seen"))
             .withColumn("old_seq", F.col("first_seq"))
         )

@@ -7,18 +7,18 @@ from vegloom.distributed.staging import stage
 from vegloom.operators.surveys import survey_points
 from vegloom.schema import OBSERVATIONS
 from vegloom.sources.batches import KeyedTable
-from vegloom.streaming.job import Flow, StreamJob, track_keys
+from vegloom.streaming.job import Flow, StreamJob
 from vegloom.taxonomy.checklist import name_entries
 
-_FIND = ["survey", "taxon", "watch_status"]
+_FIND = ["survey", "taxon"]
 _FIRST_RECORD = ["first_date", "first_seq", "first_survey", "watch_status"]
 
 
 class WatchlistRecords(StreamJob):
     """Per watched taxon and 10 km square: the earliest dated record and the number of surveys.
 
-    The checklist and the locations are static and are read when the job is created. Spark's state
-    remembers the surveys already counted, so rows may come in any order and any number of times.
+    The checklist and the locations are static and are read when the job is created. The surveys
+    already counted are stored, so rows may come in any order and any number of times.
     """
 
     schema = OBSERVATIONS
@@ -29,6 +29,7 @@ class WatchlistRecords(StreamJob):
         super().__init__(spark, folder)
         self._watched = stage(name_entries(checklist).select("taxon", "watch_status").dropna())
         self._squares = stage(survey_points(locations).drop("x", "y"))
+        self._counted = KeyedTable(self.folder / "counted", "survey string, taxon string", _FIND)
         self._records = KeyedTable(
             self.folder / "records",
             "taxon string, square_x int, square_y int, watch_status string, first_date date, "
@@ -42,20 +43,22 @@ class WatchlistRecords(StreamJob):
             .selectExpr("numero_releve AS survey", "lb_nom AS taxon", "date_min", "src_seq")
             .join(self._watched, "taxon")
         )
-        first = F.min(F.struct("date_min", "src_seq")).alias("first")
-        return {"records": Flow(track_keys(finds, _FIND, first), self._add_finds)}
+        return {"records": Flow(finds, self._add_finds)}
 
     def result(self) -> DataFrame:
         return self._records.read().drop("first_seq")
 
-    def _add_finds(self, finds: DataFrame, version: int) -> None:
-        additions = finds.join(self._squares, "survey").selectExpr(
+    def _add_finds(self, batch: DataFrame, version: int) -> None:
+        first = F.min(F.struct("date_min", "src_seq")).alias("first")
+        finds = stage(batch.groupBy(*_FIND, "watch_status").agg(first), self.spark)
+        new = self._counted.add_missing(finds.select(_FIND), version).selectExpr("*", "1L AS n_new")
+        additions = finds.join(new, _FIND, "left").join(self._squares, "survey").selectExpr(
             *self._records.key,
             "watch_status",
             "first.date_min AS first_date",
             "first.src_seq AS first_seq",
             "survey AS first_survey",
-            "bigint(is_new) AS n_surveys",
+            "coalesce(n_new, 0) AS n_surveys",
         )
         earliest = F.min(F.struct(*_FIRST_RECORD))
         totals = {name: earliest[name] for name in _FIRST_RECORD}
