@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from tests.brute_force import dense_matrix, read_surveys
-from tests.support import rows_of, surveys_with
+from tests.support import record, rows_of, surveys_with, table
 from vegloom.models import queries
 from vegloom.models.ordination import correspondence_ordination, detrended_ordination
 from vegloom.models.two_way import two_way_indicator_table
+from vegloom.operators.axes import survey_axis, taxon_axis
 from vegloom.operators.grid import report_entries, report_tables
 from vegloom.operators.records import survey_cells
 from vegloom.sources.tables import load_observations
@@ -48,8 +49,9 @@ def test_degenerate_vegetation(spark, kinds, eigenvalues):
     assert np.isfinite([row.score for row in rows]).all()
 
 
-def test_detrending_recovers_two_gradients_and_their_lengths(spark):
-    rng, lengths = np.random.default_rng(0), np.array([12, 4])
+@pytest.mark.parametrize("seed", range(5))
+def test_detrending_recovers_two_gradients_and_their_lengths(spark, seed):
+    rng, lengths = np.random.default_rng(seed), np.array([12, 4])
     sites = rng.uniform(0, lengths, (400, 2))
     optima = rng.uniform(-2, lengths + 2, (500, 2))
     chances = np.exp(-((sites[:, None] - optima) ** 2).sum(axis=2) / 2)
@@ -59,7 +61,7 @@ def test_detrending_recovers_two_gradients_and_their_lengths(spark):
     placed = detrended_ordination(surveys_with(spark, lists), n_axes=2).toPandas()
     surveys = placed[placed.kind == "survey"]
     scores = surveys.pivot(index="name", columns="axis", values="score").to_numpy()
-    measured = surveys.groupby("axis").gradient_length.first().to_numpy()
+    axes = surveys.groupby("axis").first()
 
     def likeness(one, other) -> float:
         return abs(np.corrcoef(one, other)[0, 1])
@@ -67,17 +69,23 @@ def test_detrending_recovers_two_gradients_and_their_lengths(spark):
     assert likeness(scores[:, 0], sites[:, 0]) > 0.98
     assert likeness(scores[:, 1], sites[:, 1]) > 0.85
     assert likeness(scores[:, 1], (sites[:, 0] - 6) ** 2) < 0.2
-    np.testing.assert_allclose([scores.min(axis=0), scores.max(axis=0)], [[0, 0], measured])
-    np.testing.assert_allclose(measured, lengths, rtol=0.3)
+    np.testing.assert_allclose([scores.min(axis=0), scores.max(axis=0)], [[0, 0], axes.score_range])
+    np.testing.assert_allclose(axes.gradient_length, lengths, rtol=0.15)
 
 
 def test_detrended_surveys_lie_at_the_mean_of_their_taxa(spark, awkward_dir):
     rows = queries.detrended_ordination(spark, awkward_dir).toPandas()
     scores = rows.pivot(index=["kind", "name"], columns="axis", values="score")
     assert list(scores.columns) == [1, 2, 3, 4] and np.isfinite(scores).all(axis=None)
-    surveys, taxa = read_surveys(awkward_dir), scores.loc["taxon"]
-    for name, own in scores.loc["survey"].iterrows():
+    surveys, is_passive = read_surveys(awkward_dir), rows.groupby(["kind", "name"]).passive.all()
+    assert set(scores.loc["survey"].index) == surveys.keys()
+    assert set(scores.loc["taxon"].index) == set().union(*(s.taxa for s in surveys.values()))
+    placed, taxa = (scores[~is_passive].loc[kind] for kind in ("survey", "taxon"))
+    for name, own in placed.iterrows():
         np.testing.assert_allclose(own, taxa[taxa.index.isin(surveys[name].taxa)].mean(), atol=1e-9)
+    for name, own in scores[is_passive].loc["taxon"].iterrows():
+        if homes := [survey for survey in placed.index if name in surveys[survey].taxa]:
+            np.testing.assert_allclose(own, placed.loc[homes].mean(), atol=1e-9)
 
 
 @pytest.mark.parametrize("kinds", [["a"], ["ab"], ["ab", "yz"], ["a", "b", "c"]], ids="/".join)
@@ -113,12 +121,30 @@ def test_the_two_way_table_separates_nested_communities(spark):
     assert [row.value for row in numbers] == [row.survey for row in surveys]
 
 
-def test_the_two_way_table_keeps_every_cell(spark, awkward_dir):
+def test_communities_that_differ_only_in_cover_are_divided(spark):
+    covers = {"wet": "5511", "dry": "1155"}
+    rows = [
+        record(f"{kind} {copy}", taxon, cover)
+        for kind in covers
+        for copy in range(6)
+        for taxon, cover in zip("abcd", covers[kind])
+    ]
+    surveys = two_way_indicator_table(table(spark, "observations", rows), 1).surveys.collect()
+    groups = {(row.survey[:3], row.survey_group) for row in surveys}
+    assert sorted(group for _, group in groups) == ["*0", "*1"]
+
+
+def test_the_two_way_table_keeps_every_cell_column_and_row(spark, awkward_dir):
     entries = queries.two_way_indicator_table(spark, awkward_dir)
-    cells = survey_cells(load_observations(spark, awkward_dir))
+    observations = load_observations(spark, awkward_dir)
+    for axis, key in ((survey_axis, ["survey"]), (taxon_axis, ["stratum", "taxon"])):
+        listed = entries.select(key).dropna().distinct()
+        assert rows_of(listed) == rows_of(axis(observations).select(key))
+    cells = survey_cells(observations)
     content = ["survey", "stratum", "taxon", "value"]
-    assert rows_of(entries.select(content)) == rows_of(cells.select(content))
+    filled = entries.dropna(subset=["survey", "taxon"])
+    assert rows_of(filled.select(content)) == rows_of(cells.select(content))
     places = rows_of(entries.select("survey_pos", "taxon_pos"))
     assert len(set(places)) == len(places)
     for positions in map(set, zip(*places)):
-        assert positions == set(range(1, len(positions) + 1))
+        assert positions - {None} == set(range(1, len(positions - {None}) + 1))

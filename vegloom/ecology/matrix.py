@@ -7,26 +7,36 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vegloom.distributed.ordering import number_rows
 from vegloom.distributed.skew import task_count
 from vegloom.distributed.staging import stage
 
-# Largest array of model parameters that is sent to every task: 100 MB of doubles.
-MAX_MODEL_VALUES = 12_500_000
+# The memory that fitting a model may take in the process that coordinates it.
+MODEL_MEMORY_SETTING = "spark.vegloom.modelMemoryBytes"
+MODEL_MEMORY_BYTES = 2**31
 
 # Partial sums are added up on executors until at most this many are left to fetch.
 _PARTIALS_FETCHED = 8
 _PARTIALS_PER_TASK = 64
 
 
-def check_model_size(n_taxa: int, values_per_taxon: int) -> None:
-    """Refuse a model whose per-taxon parameters would not fit in a task."""
-    if n_taxa * values_per_taxon > MAX_MODEL_VALUES:
+def largest_flora(spark: SparkSession, values_per_taxon: int, copies_kept: int = 0) -> int:
+    """How many taxa fit: in the parameters, a pass's partial sums and total, and further copies."""
+    budget = int(spark.conf.get(MODEL_MEMORY_SETTING, str(MODEL_MEMORY_BYTES)))
+    return budget // (8 * values_per_taxon * (_PARTIALS_FETCHED + 2 + copies_kept))
+
+
+def check_model_size(
+    spark: SparkSession, n_taxa: int, values_per_taxon: int, copies_kept: int = 0
+) -> None:
+    """Refuse a model that would need more memory than the session allows it."""
+    if n_taxa > largest_flora(spark, values_per_taxon, copies_kept):
         raise ValueError(
-            f"{n_taxa} distinct names are too many for this model; match them to a checklist first"
+            f"{n_taxa} distinct names are too many for this model; "
+            f"match them to a checklist first, or raise {MODEL_MEMORY_SETTING}"
         )
 
 
@@ -119,9 +129,9 @@ class PresenceMatrix:
         """The size of the flora."""
         return self.taxa.count()
 
-    def check_model_size(self, values_per_column: int) -> None:
-        """Refuse a model whose parameters for this flora would not fit in a task."""
-        check_model_size(self.n_columns, values_per_column)
+    def check_model_size(self, values_per_column: int, copies_kept: int = 0) -> None:
+        """Refuse a model that would need too much memory for this flora."""
+        check_model_size(self.rows.sparkSession, self.n_columns, values_per_column, copies_kept)
 
     def column_totals(self) -> np.ndarray:
         """The number of surveys of each column."""

@@ -76,8 +76,8 @@ def _fit(moments: np.ndarray, powers: np.ndarray, sizes: np.ndarray) -> list[flo
         curvature = (powers.T * (sizes * chance * (1 - chance))) @ powers + np.diag(2 * PENALTIES)
         step = np.linalg.solve(curvature, gradient)
         if gradient @ step < 1e-10 * current:
-            break
+            return [*b, current]
         while (trial := loss(b - step)) > current:
             step /= 2
         b, current = b - step, trial
-    return [*b, current]
+    raise ArithmeticError(f"An elevation curve did not settle in {_MAX_STEPS} steps")

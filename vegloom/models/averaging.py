@@ -13,6 +13,8 @@ from vegloom.ecology.matrix import Block
 # When the trials span this many passes, only the best quarter of their combinations is kept.
 PASSES_REMEMBERED = 24
 MAX_PASSES = 300
+# A search keeps the trials of those passes, their results, and a working copy of the results.
+COPIES_KEPT = 3 * PASSES_REMEMBERED
 
 
 def average_twice(block: Block, scores: np.ndarray, weights: np.ndarray) -> np.ndarray:

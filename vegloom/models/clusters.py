@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.skew import task_count
 from vegloom.distributed.staging import stage
-from vegloom.ecology.matrix import MAX_MODEL_VALUES, check_model_size
+from vegloom.ecology.matrix import check_model_size, largest_flora
 from vegloom.operators.surveys import plant_lists
 
+MAX_ITERATIONS = 1000
+
 
 def vegetation_clusters(observations: DataFrame, n_clusters: int = 20, seed: int = 0) -> DataFrame:
     """Each survey's ``cluster`` and its ``distance`` from the cluster's mean profile.
@@ -27,12 +29,15 @@ def _assign(lists: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     if lists.isEmpty():
         return lists.withColumn("cluster", F.lit(0))
     # A vocabulary that reaches this size fails the check, so no taxon is ever left out.
-    too_many = MAX_MODEL_VALUES // n_clusters + 1
+    too_many = largest_flora(lists.sparkSession, n_clusters) + 1
     flora = CountVectorizer(inputCol="taxa", outputCol="has", vocabSize=too_many).fit(lists)
-    check_model_size(len(flora.vocabulary), n_clusters)
+    check_model_size(lists.sparkSession, len(flora.vocabulary), n_clusters)
     profiles = Normalizer(inputCol="has", outputCol="features").transform(flora.transform(lists))
-    model = KMeans(k=n_clusters, predictionCol="cluster", maxIter=100, tol=0.01, seed=seed)
-    return stage(model.fit(profiles).transform(profiles).select(*lists.columns, "cluster"))
+    search = KMeans(k=n_clusters, maxIter=MAX_ITERATIONS, tol=0.01, seed=seed)
+    model = search.setPredictionCol("cluster").fit(profiles)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The clusters did not settle in {MAX_ITERATIONS} iterations")
+    return stage(model.transform(profiles).select(*lists.columns, "cluster"))
 
 
 def _with_distances(members: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from vegloom.ecology.matrix import Block, PresenceMatrix, presence_matrix
 from vegloom.operators.surveys import presences
 
 N_COMMUNITIES = 20
-MAX_PASSES = 50
 
-# Fitting stops when a pass adds less than this to the mean log-probability of a record.
+# Fitting stops when a pass adds less than this to the mean log-probability of a record. That is at
+# most 0, so the passes need no limit.
 MIN_GAIN = 0.002
 
 # Pseudo-counts that keep every share above zero.
@@ -41,7 +41,7 @@ def fit_communities(matrix: PresenceMatrix, n_communities: int, seed: int = 0) -
     matrix.check_model_size(n_communities)
     communities = _first_guess(matrix, n_communities, seed)
     previous_fit = -np.inf
-    for _ in range(MAX_PASSES if matrix.n_columns else 0):
+    while matrix.n_columns:
         allot = partial(_allot, communities=communities)
         totals = matrix.total(allot, (matrix.n_columns, n_communities + 1))
         allotted, log_probability = totals[:, :-1], totals[:, -1].sum()

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from vegloom.ecology.matrix import Block, PresenceMatrix
-from vegloom.models.averaging import AxisSearch, average_twice
+from vegloom.models.averaging import COPIES_KEPT, AxisSearch, average_twice
 
 MAX_INDICATORS = 7
 
@@ -77,7 +77,7 @@ def divide_surveys(
     matrix: PresenceMatrix, taxon_of_column: np.ndarray, n_levels: int, min_group: int
 ) -> Hierarchy:
     """Divide all surveys up to ``n_levels`` times, leaving groups below ``min_group`` whole."""
-    matrix.check_model_size(2**n_levels * _TRIALS_PER_PASS)
+    matrix.check_model_size(2**n_levels * _TRIALS_PER_PASS // 2, COPIES_KEPT)
     tree = Hierarchy((), np.array([matrix.rows.count()]), matrix.column_totals()[None])
     is_open = tree.sizes >= min_group
     while len(tree.levels) < n_levels and is_open.any():

@@ -1,6 +1,5 @@
 """Surveys and taxa along vegetation gradients: correspondence analysis, plain and detrended."""
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -10,17 +9,18 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
 from vegloom.ecology.matrix import Block, PresenceMatrix, presence_matrix
-from vegloom.models.averaging import AxisSearch, average_twice
+from vegloom.models.averaging import COPIES_KEPT, AxisSearch, average_twice
 from vegloom.operators.surveys import presences
 
 # Rarer taxa would each pull an axis towards their few surveys.
 MIN_SURVEYS = 5
-MAX_SEGMENTS = 26
+N_SEGMENTS = 26
 RESCALING_CYCLES = 3
 
 _TRIALS_PER_PASS = 24
 _TOLERANCE = 1e-3
 _EXHAUSTED = 1e-6
+_OUTER_SHARE = 0.01
 
 # Where an axis is this many times narrower than at its widest, what is left of it is noise.
 _MAX_FAN = 5
@@ -40,20 +40,28 @@ def correspondence_ordination(observations: DataFrame, min_surveys: int = MIN_SU
 
 
 def detrended_ordination(
-    observations: DataFrame, n_axes: int = 4, min_surveys: int = MIN_SURVEYS
+    observations: DataFrame,
+    n_axes: int = 4,
+    min_surveys: int = MIN_SURVEYS,
+    n_segments: int = N_SEGMENTS,
 ) -> DataFrame:
     """Detrended correspondence analysis (Hill and Gauch, 1980), one row per item and ``axis``.
 
     Each further axis is freed from any piecewise-linear trend along the earlier ones, which removes
     the arch. Axes are then stretched until the taxa within a survey have a standard deviation of 1
     all along them, so ``score`` measures species turnover: surveys about 4 apart share no plant.
-    Survey scores run from 0 to ``gradient_length``. Axes with nothing left to explain are omitted.
+    Survey scores run from 0 to ``score_range``, and ``gradient_length`` is that extent without the
+    part that is due to chance. Axes with nothing left to explain are omitted.
+
+    Every survey and taxon has rows. Taxa in fewer than ``min_surveys``, and surveys of only such
+    taxa, are ``passive``: they do not shape the axes, but lie at the mean of their surveys or taxa.
+    The score is null only for what no chain of shared plants ties to the rest.
     """
-    matrix = presence_matrix(presences(observations), min_surveys)
+    found = stage(presences(observations).select("survey", "taxon"))
+    matrix = presence_matrix(found, min_surveys)
     axes: list[np.ndarray] = []
     eigenvalues: list[float] = []
     if matrix.n_columns >= 2:
-        n_segments = min(MAX_SEGMENTS, math.isqrt(matrix.rows.count()))
         search = _settle(matrix, _new_search(matrix))
         while search.eigenvalue > _EXHAUSTED:
             axes.append(_rescale(matrix, search.scores, axes, n_segments))
@@ -64,23 +72,54 @@ def detrended_ordination(
             _settle(matrix, search)
 
     scores = stage(_place(matrix, axes))
-    extents = stage(
-        scores.where(F.col("kind") == "survey")
-        .groupBy("axis")
-        .agg(F.min("score").alias("origin"), F.max("score").alias("end"))
-    )
-    return scores.join(extents, "axis").select(
+    extents = stage(_extents(matrix, scores))
+    return _with_passive(scores, found, len(axes)).join(extents, "axis").select(
         "kind",
         "name",
         "axis",
         (F.col("score") - F.col("origin")).alias("score"),
         F.get(F.lit(eigenvalues).cast("array<double>"), F.col("axis") - 1).alias("eigenvalue"),
-        (F.col("end") - F.col("origin")).alias("gradient_length"),
+        "gradient_length",
+        (F.col("end") - F.col("origin")).alias("score_range"),
+        "passive",
+    )
+
+
+def _extents(matrix: PresenceMatrix, scores: DataFrame) -> DataFrame:
+    """Each axis's ``origin``, ``end`` and ``gradient_length``.
+
+    The outermost surveys lie too far out, the more so the more surveys there are: a mean of *n*
+    taxa errs by 1 / sqrt(n). The length is therefore measured between outer quantiles, after each
+    survey has been drawn in by that error.
+    """
+    errors = matrix.rows.selectExpr("survey AS name", "1 / sqrt(size(columns)) AS error")
+    low = F.percentile_approx(F.col("score") + F.col("error"), _OUTER_SHARE)
+    high = F.percentile_approx(F.col("score") - F.col("error"), 1 - _OUTER_SHARE)
+    length = F.greatest((high - low) / (1 - 2 * _OUTER_SHARE), F.lit(0.0))
+    surveys = scores.where(F.col("kind") == "survey").join(errors, "name")
+    return surveys.groupBy("axis").agg(
+        F.min("score").alias("origin"), F.max("score").alias("end"), length.alias("gradient_length")
     )
 
 
+def _with_passive(scores: DataFrame, found: DataFrame, n_axes: int) -> DataFrame:
+    """Add the items without a score, working outwards from those that have one."""
+    item = ["kind", "name"]
+    links = found.selectExpr("'taxon' kind", "taxon name", "'survey' by_kind", "survey by_name")
+    links = links.union(links.select("by_kind", "by_name", *item))
+    placed, latest = scores.withColumn("passive", F.lit(False)), scores
+    while not latest.isEmpty():
+        links = stage(links.join(latest.where("axis = 1"), item, "left_anti"))
+        known = latest.toDF("by_kind", "by_name", "axis", "score")
+        means = links.join(known, ["by_kind", "by_name"]).groupBy(*item, "axis")
+        latest = stage(means.agg(F.avg("score").alias("score")))
+        placed = placed.union(latest.withColumn("passive", F.lit(True)))
+    apart = links.select(item).distinct()
+    return placed.union(apart.selectExpr("*", f"explode(sequence(1, {n_axes}))", "NULL", "true"))
+
+
 def _new_search(matrix: PresenceMatrix) -> AxisSearch:
-    matrix.check_model_size(_TRIALS_PER_PASS)
+    matrix.check_model_size(_TRIALS_PER_PASS, COPIES_KEPT)
     return AxisSearch(matrix.column_totals(), _TRIALS_PER_PASS, _TOLERANCE)
 
 

@@ -1,6 +1,5 @@
 """Suggesting the plants that a survey most likely missed, from what grows together elsewhere."""
 
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -8,30 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
-from vegloom.ecology.associations import joint_counts
-from vegloom.ecology.matrix import Block, PresenceMatrix, presence_matrix
+from vegloom.ecology.matrix import Block, presence_matrix
 from vegloom.models.communities import N_COMMUNITIES, fit_communities, mixtures
 from vegloom.models.holdout import FIRST_TEST_YEAR, is_held_out
 from vegloom.operators.surveys import first_filled, presences
 
-# Largest flora that gets a weight for every two taxa (64 MB). Larger ones use communities.
-MAX_PAIRWISE_TAXA = 4000
 MIN_TEST_TAXA = 5
 
 _SCORES_PER_STEP = 2_000_000
-_INVERTED_DIRECTLY = 32
 
-Scorer = Callable[[Block], np.ndarray]
 
+def suggest_taxa(found: DataFrame, n_suggestions: int = 10) -> DataFrame:
+    """For each survey in distinct ``(survey, taxon)`` rows, the best-scored taxa that it lacks.
 
-def suggest_taxa(
-    found: DataFrame, n_suggestions: int = 10, max_pairwise_taxa: int = MAX_PAIRWISE_TAXA
-) -> DataFrame:
-    """For each survey in distinct ``(survey, taxon)`` rows, the best-scored taxa that it lacks."""
+    A survey is read as a mixture of plant communities, and ``score`` is the chance that one more
+    record from that mixture would be the taxon.
+    """
     matrix = presence_matrix(found)
-    learn = _pairwise_scorer if matrix.n_columns <= max_pairwise_taxa else _community_scorer
     n_best = min(n_suggestions, matrix.n_columns)
-    best = partial(_best_absent, score=learn(matrix), n_best=n_best, n_columns=matrix.n_columns)
+    best = partial(_best_absent, communities=fit_communities(matrix, N_COMMUNITIES), n_best=n_best)
     index = F.col("index")
     return (
         matrix.per_survey(best)
@@ -66,48 +60,11 @@ def overlooked_taxa(observations: DataFrame, first_test_year: int = FIRST_TEST_Y
     return suggestions.join(hidden.toDF("survey", "hidden_taxon"), "survey", "left")
 
 
-def invert_gram(gram: np.ndarray) -> np.ndarray:
-    """The inverse of a symmetric positive definite matrix.
-
-    ``numpy.linalg.inv`` on a large matrix deadlocks in OpenBLAS 0.3.30 once the process has forked,
-    as PySpark does to start the JVM. Matrix products and small inverses are safe.
-    """
-    root = _inverse_root(gram)
-    return root.T @ root
-
-
-def _inverse_root(gram: np.ndarray) -> np.ndarray:
-    """The inverse of the Cholesky factor, put together from those of two halves."""
-    if len(gram) <= _INVERTED_DIRECTLY:
-        return np.linalg.inv(np.linalg.cholesky(gram))
-    half = len(gram) // 2
-    top = _inverse_root(gram[:half, :half])
-    link = gram[half:, :half] @ top.T
-    bottom = _inverse_root(gram[half:, half:] - link @ link.T)
-    return np.block([[top, np.zeros_like(link.T)], [-bottom @ link @ top, bottom]])
-
-
-def _pairwise_scorer(matrix: PresenceMatrix) -> Scorer:
-    """Ridge regression of every taxon on all others, solved from X'X at once (Steck, 2019)."""
-    totals = matrix.column_totals()
-    a, b, n_both = (column.to_numpy() for column in joint_counts(matrix).toArrow().columns)
-    gram = np.diag(totals + np.sqrt(totals.sum()) / 2)
-    gram[a, b] = gram[b, a] = n_both
-    precision = invert_gram(gram)
-    weights = (-precision / np.diag(precision)).astype(np.float32)
-    return lambda block: block.dense(np.arange(len(weights))) @ weights
-
-
-def _community_scorer(matrix: PresenceMatrix) -> Scorer:
-    communities = fit_communities(matrix, N_COMMUNITIES)
-    return lambda block: mixtures(block, communities) @ communities.T
-
-
-def _best_absent(block: Block, score: Scorer, n_best: int, n_columns: int) -> np.ndarray:
+def _best_absent(block: Block, communities: np.ndarray, n_best: int) -> np.ndarray:
     """Per survey: the best scores in descending order, followed by their columns."""
     results = []
-    for part in block.split(max(1, _SCORES_PER_STEP // n_columns)):
-        scores = score(part)
+    for part in block.split(max(1, _SCORES_PER_STEP // len(communities))):
+        scores = mixtures(part, communities) @ communities.T
         scores[part.rows, part.columns] = -np.inf
         columns = np.argpartition(-scores, n_best - 1, axis=1)[:, :n_best]
         order = np.argsort(-np.take_along_axis(scores, columns, axis=1), axis=1)

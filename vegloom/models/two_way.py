@@ -17,7 +17,7 @@ from vegloom.ecology.matrix import Block, presence_matrix
 from vegloom.functions.abundance import weight_tenths
 from vegloom.models.division import Hierarchy, divide_surveys
 from vegloom.operators.grid import ReportTables
-from vegloom.operators.records import CELL_KEY, survey_cells
+from vegloom.operators.records import CELL_KEY, default_stratum, survey_cells, taxon_records
 
 # Cover codes, in tenths, from which a taxon counts once more, so that abundance matters too.
 CUT_LEVELS = (0, 20, 30, 40)
@@ -25,6 +25,9 @@ CUT_LEVELS = (0, 20, 30, 40)
 # A taxon prefers the side of a division on which it is at least this many times as frequent.
 PREFERENCE_RATIO = 2
 
+# The group of surveys without taxa, and of rows without a survey. It comes last.
+UNCLASSIFIED = "unclassified"
+
 _INDICATOR_SCHEMA = pa.schema(
     {"node": pa.int64(), "n_surveys": pa.int64(), "eigenvalue": pa.float64()}
     | {"threshold": pa.int32(), "column": pa.int64(), "sign": pa.int32()}
@@ -45,11 +48,15 @@ class TwoWayTable:
     cells: DataFrame
 
     def entries(self) -> DataFrame:
-        """Every cell at its new place, with the groups of its survey and its taxon."""
+        """Every cell at its new place, with the groups of its survey and its taxon.
+
+        An unclassified survey or row has no cell, and is listed once with the other side null.
+        """
+        filled = self.cells.join(self.surveys, "survey").join(self.taxa, ["stratum", "taxon"])
         return (
-            self.cells.join(self.surveys, "survey")
-            .join(self.taxa, ["stratum", "taxon"])
-            .select(*self.surveys.columns, *self.taxa.columns, "value")
+            filled.select(*self.surveys.columns, *self.taxa.columns, "value")
+            .unionByName(self.surveys.where(F.col("survey_group") == UNCLASSIFIED), True)
+            .unionByName(self.taxa.where(F.col("taxon_group") == UNCLASSIFIED), True)
         )
 
     def rearrange(self, report: ReportTables) -> ReportTables:
@@ -99,11 +106,15 @@ def two_way_indicator_table(
         .join(matrix.per_taxon(_taxon_places(tree)).where(F.col("cut") == 0), "taxon")
         .join(roles, "taxon", "left")
     )
+    all_surveys = observations.select(F.col("numero_releve").alias("survey")).dropna().distinct()
+    all_rows = default_stratum(taxon_records(observations)).select("stratum", "taxon").distinct()
+    surveys = all_surveys.join(surveys, "survey", "left")
+    rows = all_rows.join(rows, ["stratum", "taxon"], "left")
     return TwoWayTable(
-        surveys=number_rows(surveys, "survey_pos", [place, "survey"]).select(
+        surveys=number_rows(surveys, "survey_pos", [place.asc_nulls_last(), "survey"]).select(
             "survey_pos", "survey", _path(node).alias("survey_group")
         ),
-        taxa=number_rows(rows, "taxon_pos", ["values", "taxon", "stratum"]).select(
+        taxa=number_rows(rows, "taxon_pos", [F.asc_nulls_last("values"), "taxon", "stratum"]).select(
             "taxon_pos", "stratum", "taxon", _path(node).alias("taxon_group"), "indicator_of"
         ),
         indicators=indicators,
@@ -112,7 +123,7 @@ def two_way_indicator_table(
 
 
 def _path(node: Column) -> Column:
-    return F.overlay(F.bin(node.cast("long")), F.lit("*"), 1)
+    return F.coalesce(F.overlay(F.bin(node.cast("long")), F.lit("*"), 1), F.lit(UNCLASSIFIED))
 
 
 def _survey_places(tree: Hierarchy, block: Block) -> np.ndarray:
