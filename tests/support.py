@@ -117,7 +117,7 @@ def read_sheets(folder: Path) -> list[list[list[str]]]:
 
 def read_sheet(folder: Path) -> list[list[str]]:
     """The lines of the only sheet in a folder."""
-    (sheet,) = folder.glob("part-*")
+    (sheet,) = folder.glob("part-*.csv")
     with sheet.open(encoding="utf-8", newline="") as lines:
         return list(csv.reader(lines, strict=True))
 

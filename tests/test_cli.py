@@ -24,7 +24,7 @@ def test_export_as_workbooks_under_other_conventions(spark, awkward_dir, tmp_pat
     (tmp_path / "brief.json").write_text('{"attributes": ["numero_releve"]}')
     options = ["--workbooks", "--conventions", f"{tmp_path}/brief.json", "--surveys", "no taxa"]
     main(["export", f"{awkward_dir}/observations.parquet", "--out", str(tmp_path), *options])
-    with ZipFile(tmp_path / "sheets" / "page=0.xlsx") as workbook:
+    with ZipFile(tmp_path / "sheets" / "page=0" / "surveys.xlsx") as workbook:
         assert workbook.read("xl/worksheets/sheet1.xml").count(b"<row ") == 2
 
 

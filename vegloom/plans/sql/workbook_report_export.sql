@@ -1,2 +1,2 @@
-SELECT 'page=' || page || '.xlsx' AS file, n_rows
+SELECT 'page=' || page || '/surveys.xlsx' AS file, n_rows
 FROM (${resumable_report_export})

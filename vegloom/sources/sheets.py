@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vegloom.distributed.folders import Folder
 from vegloom.distributed.skew import task_count
 from vegloom.functions.csv_text import (
     after_fields,
@@ -28,7 +29,7 @@ _BAD_SHEETS_NAMED = 5
 
 # On mounted disks Hadoop would put a checksum file beside each sheet, and then refuse to read a
 # sheet that somebody has corrected by hand.
-_NO_CHECKSUM_FILES = {
+NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -62,13 +63,15 @@ def write_report(
     if file_format == "csv":
         labels = F.concat_ws(",", quote_field(F.col("stratum")), quote_field(F.col("label")))
         lines = rows.select(*sheet, F.concat(labels, _fields(",", quote_field)).alias("line"))
-        writer = lines.write.format("text").options(compression="none", **_NO_CHECKSUM_FILES)
+        writer = lines.write.format("text").options(compression="none", **NO_CHECKSUM_FILES)
     elif file_format == "parquet":
         writer = rows.write.format("parquet")
     else:
         raise ValueError(f"Pages are written as csv or parquet, not {file_format!r}")
     replacement = "dynamic" if keep_other_pages else "static"
     writer.save(path, mode="overwrite", partitionBy=sheet, partitionOverwriteMode=replacement)
+    if file_format == "csv":
+        Folder(grid.sparkSession, path).rename_text_parts(lambda name: f"{name}.csv")
 
 
 def write_sheets(grid: DataFrame, path: str) -> DataFrame:
