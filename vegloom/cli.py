@@ -13,9 +13,15 @@ from vegloom.operators.filters import InvalidDateError
 from vegloom.operators.grid import PAGE_WIDTH
 from vegloom.plans.report import export_database_report, export_report
 from vegloom.session import build_session
-from vegloom.sources.database import DatabaseTable
+from vegloom.sources.database import DatabaseTable, UnstableSplitError
 from vegloom.sources.sheets import InvalidSheetError, reimport_sheets, write_sheets
-from vegloom.sources.tables import MissingColumnsError, load_table, read_observations, write_table
+from vegloom.sources.tables import (
+    AmbiguousOrderError,
+    MissingColumnsError,
+    load_table,
+    read_observations,
+    write_table,
+)
 from vegloom.sources.workbooks import SPREADSHEET_WIDTH, write_workbooks
 from vegloom.streaming.daily_edits import DailyEdits
 from vegloom.streaming.edit_sessions import EditSessions
@@ -33,13 +39,21 @@ STREAMS = {
     "watchlist": (WatchlistRecords, ["taxon_reference", "survey_locations"]),
 }
 
+_REFUSALS = (
+    AmbiguousOrderError,
+    InvalidDateError,
+    InvalidSheetError,
+    MissingColumnsError,
+    UnstableSplitError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Input that a job refuses ends the process with a one-line message."""
     arguments = _parser().parse_args(argv)
     try:
         arguments.action(arguments)
-    except (InvalidDateError, InvalidSheetError, MissingColumnsError) as refusal:
+    except _REFUSALS as refusal:
         raise SystemExit(f"vegloom: {refusal}") from refusal
 
 
@@ -143,6 +157,9 @@ def _parser() -> ArgumentParser:
         "--properties", type=_json_file, default={}, help="JSON file of user, password and so on"
     )
     database.add_argument("--split-column", default=DatabaseTable.split_column)
+    database.add_argument(
+        "--split-never-changes", action="store_true", help="no edit alters the split column"
+    )
     database.add_argument("--connections", type=int, default=DatabaseTable.connections)
     _add_report_options(database)
 

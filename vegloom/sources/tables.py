@@ -3,8 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vegloom.distributed.ordering import number_rows
+from vegloom.distributed.staging import stage
+from vegloom.functions.values import any_of
 from vegloom.schema import REQUIRED_COLUMNS, SOURCE_COLUMNS
 
 
@@ -16,6 +19,19 @@ class MissingColumnsError(ValueError):
         self.missing = tuple(missing)
 
 
+class AmbiguousOrderError(ValueError):
+    """Columns that should order a source leave ties or nulls, so its report could vary."""
+
+
+def order_faults(table: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """One row: how many rows tie with another on the columns, and how many have a null in them."""
+    has_null = any_of(F.isnull(name) for name in order_by)
+    places = table.groupBy(*order_by).agg(F.count("*").alias("_rows"))
+    faults = {"n_tied": F.col("_rows") > 1, "n_null": has_null}
+    totals = {name: F.sum(F.when(fault, F.col("_rows"))) for name, fault in faults.items()}
+    return places.agg(*(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()))
+
+
 def require_columns(table: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Return the table, or name all the columns that it lacks. Reads no data."""
     present = set(table.columns)
@@ -30,13 +46,19 @@ def as_observations(
     """Check a table and keep ``src_seq``, the source columns and any further ``attributes``.
 
     The order of a report's columns and the winner among repeated records depend on ``src_seq``.
-    For a source without one, pass columns that order its rows without ties as ``order_by``.
+    For a source without one, pass columns that order its rows as ``order_by``. They are refused
+    with an ``AmbiguousOrderError`` if they leave a tie or hold a null.
     """
     require_columns(table, [*REQUIRED_COLUMNS, *(order_by or ["src_seq"])])
     present = set(table.columns)
     known = [name for name in dict.fromkeys([*SOURCE_COLUMNS, *attributes]) if name in present]
     if order_by:
-        needed = table.select(*dict.fromkeys([*order_by, *known]))
+        needed = stage(table.select(*dict.fromkeys([*order_by, *known])))
+        n_tied, n_null = order_faults(needed, order_by).first()
+        if n_tied or n_null:
+            raise AmbiguousOrderError(
+                f"Cannot order by {', '.join(order_by)}: {n_tied} rows tie and {n_null} have a null"
+            )
         numbered = number_rows(needed, "_position", order_by)
         return numbered.select(numbered["_position"].alias("src_seq"), *known)
     return table.select("src_seq", *known)
