@@ -9,7 +9,7 @@ from vegloom.changes import history, staleness
 from vegloom.changes.log import split_by_arrival
 from vegloom.changes.matrix import StoredMatrix
 from vegloom.changes.upsert import ObservationStore
-from vegloom.distributed.staging import scratch_path
+from vegloom.distributed.staging import scratch_path, scratch_scope, stage
 from vegloom.plans.report import export_report
 from vegloom.sources.tables import load_observations, load_table, write_table
 
@@ -49,7 +49,8 @@ def historical_report_export(
     folder = folder or scratch_path(spark, "historical-report")
     moment = datetime.datetime(2025, 2, 1, tzinfo=datetime.UTC)
     then = history.replay_changes(load_observations(spark, sf_dir), _changes(spark, sf_dir), moment)
-    return export_report(then, folder)
+    with scratch_scope(spark):
+        return export_report(stage(then), folder)
 
 
 def stale_reports(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,20 +3,21 @@
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vegloom.distributed.skew import spread
 from vegloom.distributed.staging import stage
 from vegloom.ecology.matrix import Block, PresenceMatrix, presence_matrix
-from vegloom.operators.surveys import plant_lists, presences
+from vegloom.operators.surveys import presences
 
 # Surveys whose counts a task adds up before it passes them on.
 _SURVEYS_PER_PRODUCT = 250_000
+_CANDIDATES_PER_PASS = 1_000_000
+_CANDIDATES_PER_STEP = 2048
 
 
 def joint_counts(matrix: PresenceMatrix) -> DataFrame:
@@ -25,8 +26,8 @@ def joint_counts(matrix: PresenceMatrix) -> DataFrame:
     This is the sparse product X'X. Each task multiplies its own rows, so only per-task sums are
     shuffled, and the pairs within a survey never become rows.
     """
-    partial = matrix.rows.select("columns").mapInArrow(_multiply, "a int, b int, n_both bigint")
-    return partial.groupBy("a", "b").agg(F.sum("n_both").alias("n_both"))
+    products = matrix.rows.select("columns").mapInArrow(_multiply, "a int, b int, n_both bigint")
+    return products.groupBy("a", "b").agg(F.sum("n_both").alias("n_both"))
 
 
 def taxon_cooccurrence(observations: DataFrame, min_surveys: int = 5) -> DataFrame:
@@ -55,28 +56,68 @@ def frequent_taxon_sets(
 ) -> DataFrame:
     """The sets of two to ``max_size`` taxa that are contained in enough surveys.
 
-    Each survey is mined as a sequence of one itemset. Unlike FP-growth, PrefixSpan stops at a given
-    length, so a long list that was copied many times does not yield all its subsets.
+    Sets grow by one taxon per level (Agrawal and Srikant, 1994). Every task counts all candidates
+    in its own surveys, so the work is as even for a plant that grows everywhere as for a rare one.
     """
-    lists = stage(plant_lists(observations).select(F.array("taxa").alias("sequence")))
-    n_surveys = lists.count()
+    found = stage(presences(observations).select("survey", "taxon"))
+    n_surveys = found.select("survey").distinct().count()
     needed = max(min_surveys, math.ceil(Fraction(str(min_share)) * n_surveys))
-    # Half a survey of slack keeps the miner's own conversion back to a count exact.
-    support = (needed - 0.5) / max(n_surveys, needed)
-    miner = PrefixSpan(minSupport=support, maxPatternLength=max_size)
-    taxa = F.col("sequence")[0]
+    matrix = presence_matrix(found, needed)
+    pairs = stage(joint_counts(matrix).where(F.col("n_both") >= needed))
+    frequent = level = pairs.selectExpr("array(a, b) AS columns", "n_both AS n_surveys")
+    for size in range(3, max_size + 1):
+        level = _count_sets(matrix, _candidates(level, pairs, size), size, needed)
+        frequent = frequent.union(level)
     return (
-        miner.findFrequentSequentialPatterns(spread(lists))
-        .where((F.size(taxa) >= 2) & (F.col("freq") >= needed))
+        frequent.withColumn("column", F.explode("columns"))
+        .join(matrix.taxa.select("column", "taxon"), "column")
+        .groupBy("columns", "n_surveys")
+        .agg(F.array_join(F.sort_array(F.collect_list("taxon")), "|").alias("taxa"))
         .select(
-            F.array_join(F.sort_array(taxa), "|").alias("taxa"),
-            F.size(taxa).alias("set_size"),
-            F.col("freq").alias("n_surveys"),
-            (F.col("freq") / n_surveys).alias("support"),
+            "taxa",
+            F.size("columns").alias("set_size"),
+            "n_surveys",
+            (F.col("n_surveys") / n_surveys).alias("support"),
         )
     )
 
 
+def _candidates(smaller: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """The unions of two frequent sets that differ in their last taxa, if those are frequent too."""
+    ends = smaller.select(F.slice("columns", 1, size - 2), F.element_at("columns", -1))
+    return (
+        ends.toDF("shared", "a")
+        .join(ends.toDF("shared", "b"), "shared")
+        .where("a < b")
+        .join(pairs, ["a", "b"], "left_semi")
+        .select(F.concat("shared", F.array("a", "b")).alias("columns"))
+    )
+
+
+def _count_sets(matrix: PresenceMatrix, candidates: DataFrame, size: int, needed: int) -> DataFrame:
+    """The candidates that enough surveys contain, with one pass for each bounded share of them."""
+    candidates = stage(candidates)
+    n_passes = math.ceil(candidates.count() / _CANDIDATES_PER_PASS)
+    frequent = candidates.selectExpr("columns", "0L AS n_surveys").limit(0)
+    for turn in range(n_passes):
+        share = candidates.where(F.pmod(F.hash("columns"), F.lit(n_passes)) == turn).toArrow()
+        sets = Block.of(share["columns"]).columns.reshape(-1, size)
+        count = partial(_containing, sets=sets, n_columns=matrix.n_columns)
+        counts = matrix.total(count, [len(sets)]).astype(np.int64)
+        counted = share.append_column("n_surveys", [counts]).filter(counts >= needed)
+        frequent = frequent.union(stage(candidates.sparkSession.createDataFrame(counted)))
+    return frequent
+
+
+def _containing(block: Block, sets: np.ndarray, n_columns: int) -> np.ndarray:
+    """How many of a block's surveys contain each set, from a bit per survey and taxon."""
+    bits = np.zeros((n_columns, len(block) // 64 + 1), np.uint64)
+    np.bitwise_or.at(bits, (block.columns, block.rows // 64), 1 << block.rows.astype(np.uint64) % 64)
+    steps = np.array_split(sets, len(sets) // _CANDIDATES_PER_STEP + 1)
+    shared = (np.bitwise_and.reduce(bits[step], axis=1) for step in steps)
+    return np.concatenate([np.bitwise_count(surveys).sum(axis=1) for surveys in shared])
+
+
 def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending: list[pa.Array] = []
     for batch in batches:

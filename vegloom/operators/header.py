@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.conventions import STANDARD
-from vegloom.distributed.skew import with_group_totals
 from vegloom.distributed.staging import stage
 from vegloom.functions.values import is_floating, literal_array
 from vegloom.schema import ATTRIBUTES
@@ -60,9 +59,9 @@ def attribute_variants(
 
 def split_variants(variants: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The variants that are their survey's only one, and those that have to be compared."""
-    sizes = {"n_variants": (F.sum, F.lit(1))}
-    counted = with_group_totals(variants, [*by, "survey"], "first_seq", sizes)
-    return counted.where("n_variants = 1"), counted.where("n_variants > 1")
+    key = [*by, "survey"]
+    mixed = stage(variants.groupBy(key).count().where("count > 1").select(key))
+    return variants.join(mixed, key, "left_anti"), variants.join(mixed, key, "left_semi")
 
 
 def unpivot_variants(variants: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """All saved export requests in one job."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,7 @@ def export_requested_reports(
     with scratch_scope(observations.sparkSession):
         kept = per_request(stage(requested_rows(observations.drop("unique_id_sinp"), requests)))
         tables = report_tables(kept, valid_requests(requests).select("request_id"), conventions)
+        tables = replace(tables, cells=stage(tables.cells))
         write_report(assemble_report(tables, page_width), sheets_path(folder))
         return write_table(_manifest(requests, kept, tables), folder, "manifest")
 

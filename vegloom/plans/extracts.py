@@ -36,14 +36,16 @@ def export_extract_reports(files: DataFrame, folder: str) -> DataFrame:
 
     A report has rows only for the attributes in its file's header, and line order stands in for
     the source's order. Refused files are listed with their missing columns in ``<folder>/refused``.
+    The rows of all reports are also stored as the table ``<folder>/rows``.
     """
-    headers = stage(extract_headers(files))
-    refused = headers.where(~F.col("accepted")).select("file_id", "missing_required")
-    write_table(refused, folder, "refused")
-
-    lines = stage(parse_extracts(files).drop("line", "unique_id_sinp"))
-    observations = lines.where(F.col("status") == "ok").withColumnRenamed("line_no", "src_seq")
-    tables = report_tables(observations, headers.where("accepted").select("file_id", "attributes"))
-    grid = stage(assemble_report(tables, page_width=None).drop("page"))
+    with scratch_scope(files.sparkSession):
+        headers = stage(extract_headers(files))
+        refused = headers.where(~F.col("accepted")).select("file_id", "missing_required")
+        write_table(refused, folder, "refused")
+
+        lines = stage(parse_extracts(files).drop("line", "unique_id_sinp"))
+        usable = lines.where(F.col("status") == "ok").withColumnRenamed("line_no", "src_seq")
+        tables = report_tables(usable, headers.where("accepted").select("file_id", "attributes"))
+        grid = write_table(assemble_report(tables, page_width=None).drop("page"), folder, "rows")
     write_report(grid, sheets_path(folder))
     return grid.select("file_id", "row_pos", "stratum", "label", joined_cells(), "n_surveys")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vegloom.distributed.staging import scratch_path
+from vegloom.distributed.staging import scratch_path, scratch_scope, stage
 from vegloom.plans.report import export_report
 from vegloom.sources.tables import load_observations, load_table
 from vegloom.taxonomy import checklist, matching
@@ -18,7 +18,8 @@ def corrected_name_report_export(
 ) -> DataFrame:
     """Export the report with misspellings and synonyms merged into one row per accepted name."""
     folder = folder or scratch_path(spark, "corrected-report")
-    return export_report(matching.correct_names(*_inputs(spark, sf_dir)), folder)
+    with scratch_scope(spark):
+        return export_report(stage(matching.correct_names(*_inputs(spark, sf_dir))), folder)
 
 
 def accepted_name_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
