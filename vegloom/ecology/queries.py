@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vegloom.distributed.staging import scratch_path
-from vegloom.ecology import associations, diversity, dynamics, effort, habitats, sketches
+from vegloom.ecology import (
+    associations,
+    diversity,
+    dynamics,
+    effort,
+    habitats,
+    site_effects,
+    sketches,
+)
 from vegloom.sources.tables import load_observations, load_table, write_table
 
 
@@ -18,6 +26,11 @@ def survey_indicator_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     return diversity.survey_indicator_values(load_observations(spark, sf_dir), checklist)
 
 
+def site_attribute_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measure how much of the variation in plant composition each site attribute explains."""
+    return site_effects.site_attribute_effects(load_observations(spark, sf_dir))
+
+
 def synoptic_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Condense the matrix to each taxon's constancy per habitat."""
     return habitats.synoptic_table(*_with_labels(spark, sf_dir))

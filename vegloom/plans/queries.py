@@ -8,6 +8,7 @@ from vegloom.plans.batch import export_requested_reports
 from vegloom.plans.extracts import export_extract_reports, ingest_extracts
 from vegloom.plans.long_tables import publish_long_tables
 from vegloom.plans.numeric_matrix import export_numeric_matrix
+from vegloom.plans.release import release_occurrences
 from vegloom.plans.report import export_report
 from vegloom.plans.resumable import ResumableExport, export_pages
 from vegloom.sources import extracts
@@ -93,3 +94,15 @@ def extract_report_export(spark: SparkSession, sf_dir: str, folder: str | None =
     folder = folder or scratch_path(spark, "extract-reports")
     files = load_table(spark, sf_dir, "extract_files")
     return export_extract_reports(files, folder)
+
+
+def public_occurrence_release(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Publish all plant records, coarsening every place that would give away a protected plant."""
+    return release_occurrences(
+        load_observations(spark, sf_dir),
+        load_table(spark, sf_dir, "taxon_reference"),
+        load_table(spark, sf_dir, "survey_locations"),
+        folder or scratch_path(spark, "release"),
+    )

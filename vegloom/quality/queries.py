@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vegloom.distributed.staging import scratch_path
-from vegloom.quality import attributes, cells, survey_numbers, validation
+from vegloom.quality import attributes, cells, ordering, survey_numbers, validation
 from vegloom.sources.tables import load_observations, load_table
 
 
@@ -59,3 +59,9 @@ def duplicate_surveys(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reused_number_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split survey numbers into the field visits that the report would merge."""
     return survey_numbers.reused_number_visits(load_observations(spark, sf_dir))
+
+
+def source_order_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell which of four row orders make the export repeatable, and what the others leave open."""
+    candidates = [["src_seq"], ["unique_id_sinp"], ["date_min"], ["date_min", "unique_id_sinp"]]
+    return ordering.check_source_orders(load_observations(spark, sf_dir), candidates)

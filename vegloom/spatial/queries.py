@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vegloom.sources.tables import load_observations, load_table
-from vegloom.spatial import neighbours, populations, squares
+from vegloom.spatial import neighbours, populations, ranges, squares
 
 
 def taxon_grid_atlas(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,5 +35,10 @@ def protected_populations(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def taxon_range_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measure each plant's extent of occurrence and area of occupancy."""
+    return ranges.taxon_range_sizes(load_observations(spark, sf_dir), _locations(spark, sf_dir))
+
+
 def _locations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_table(spark, sf_dir, "survey_locations")
