@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.distributed.skew import task_count
-from vegloom.distributed.staging import stage, stage_and_measure
+from vegloom.distributed.staging import stage_and_measure
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -25,9 +25,12 @@ def row_key(*others: Column) -> Column:
 
 
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``key`` is not in the column ``key`` of ``unwanted``."""
-    keys = stage(unwanted.select("key").distinct())
-    return docs.join(keys, key == keys["key"], "left_anti")
+    """The documents whose ``key`` is not in the column ``key`` of ``unwanted``.
+
+    If those keys measure small they are broadcast, and the texts stay where they are.
+    """
+    keys, is_small = stage_and_measure(unwanted.select("key").distinct())
+    return docs.join(F.broadcast(keys) if is_small else keys, key == keys["key"], "left_anti")
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, salt_by: str) -> DataFrame:
