@@ -33,6 +33,7 @@ SENTENCE_OPENERS = """
 
 # A number, a character of a script without spaces, a word, or the sign of a unit.
 _TOKEN = r"\pN+(?:[.,]\pN+)*|[\p{Han}\p{Hiragana}\p{Katakana}]|[\pL\pM]+|[\p{Sc}%°]"
+_PUNCTUATION = ".,;:!?\"'()[]*#&|"
 _SINGULARS = {form: unit for unit in UNIT_WORDS for form in (unit, f"{unit}s")} | IRREGULAR_PLURALS
 
 
@@ -53,7 +54,7 @@ def read_templates(texts: pa.Array) -> Templates:
     """Tokenize texts, ignoring punctuation and spacing. Each distinct word is analysed once."""
     words = split_words(texts)
     coded = words.values.dictionary_encode()
-    tokens = split_words(pc.replace_substring_regex(coded.dictionary, f"({_TOKEN})|.", r"\1 "))
+    tokens = split_words(_spaced_tokens(coded.dictionary))
     values, kinds = _classify(tokens.values)
 
     per_entry, entry = tokens.total(), coded.indices.to_numpy()
@@ -63,6 +64,14 @@ def read_templates(texts: pa.Array) -> Templates:
     return Templates(values[token], kinds[token], np.repeat(words.owner, per_word))
 
 
+def _spaced_tokens(words: pa.Array) -> pa.Array:
+    """Each word's tokens with spaces between them. Most words need only their ends trimmed."""
+    words = pc.ascii_trim(words, _PUNCTUATION)
+    is_mixed = pc.match_substring_regex(words, "[^A-Za-zÀ-ÖØ-öø-ɏЀ-џ]")
+    spaced = pc.replace_substring_regex(words.filter(is_mixed), f"({_TOKEN})|.", r"\1 ")
+    return pc.replace_with_mask(words, is_mixed, spaced)
+
+
 def _classify(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lower, initial = pc.utf8_lower(tokens), pc.utf8_slice_codeunits(tokens, 0, 1)
     unit = pc.take(list(_SINGULARS.values()), pc.index_in(lower, pa.array(list(_SINGULARS))))
