@@ -59,7 +59,10 @@ def test_the_bands_all_but_never_miss_a_pair_at_the_threshold():
         assert (1 - (minhash.min_percent / 100) ** minhash.band_rows) ** minhash.bands <= 1e-6
 
 
-def test_groups_equal_those_of_all_pairs_when_a_family_fills_many_tiles(spark, as_if_large):
+def test_groups_equal_those_of_all_pairs_when_a_family_fills_many_tiles(
+    spark, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("vegloom.llm.near_duplicates._SAMPLE_ONE_IN", 3)
     rng, words = random.Random(1), [f"w{number}" for number in range(102)]
     family = [_edited(prose(1, 100), rng.randint(1, 7), rng) for _ in range(150)]
     drifting = itertools.accumulate([prose(2, 100), *[4] * 5], lambda t, n: _edited(t, n, rng))

@@ -24,6 +24,11 @@ from vegloom.llm.stars import star_components
 
 # In a block a document weighs its shingles and this much more, which bounds the pairs as well.
 _DOCUMENT_LOAD = 500
+# The shingles of this much text stay in the processor's cache while every hash function runs.
+_SKETCH_BATCH_BYTES = MEGABYTE // 4
+
+# How crowded buckets are spotted. Any that is not holds far less than one task's share.
+_SAMPLE_ONE_IN, _MIN_SAMPLED, _CROWDED_PER_TASK = 100, 4, 10
 
 
 def near_duplicate_groups(
@@ -36,32 +41,37 @@ def near_duplicate_groups(
     Rows that share an id are one document with the links of all their texts. A row without an id
     has no component and is kept. ``block_shingles`` bounds a task's memory, not the result.
     """
-    sketch = per_text(partial(map, minhash.sketch), SKETCH, MEGABYTE // 2)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = stage(
-        texts.select("doc_id", row_key(), sketch.alias("sketch")).select("doc_id", "key", "sketch.*")
-    )
+    sketch = per_text(partial(map, minhash.sketch), SKETCH, _SKETCH_BATCH_BYTES).alias("sketch")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
+    signed = stage(texts.select("doc_id", "content", sketch).select("doc_id", "content", "sketch.*"))
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-    copies = stage(_exact_copies(linkable))
-    originals = linkable.join(copies, "key", "left_anti")
+    originals = stage(
+        linkable.groupBy("set_hash", "n_shingles", "signature", "buckets").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min_by("content", "doc_id").alias("content"),
+            F.count("*").alias("n_rows"),
+        )
+    )
     members = stage(_bucket_members(originals, block_shingles))
     candidates = stage(
-        linkable.join(stage(members.select("doc_id").distinct()), "doc_id", "left_semi")
-        .select("key", "signature")
-        .distinct()
-        .join(texts.withColumn("key", row_key()), "key")
-        .drop("key")
+        originals.select("doc_id", "content", "signature")
+        .join(_family_guesses(members), "doc_id")
+        .join(texts, ["doc_id", "content"])
         .distinct()
     )
 
     def confirmed(tiles: DataFrame) -> DataFrame:
         # The partition count is fixed because tiles are small in bytes but not in work.
-        filled = tiles.join(candidates, "doc_id").repartition(task_count(docs.sparkSession), "tile")
-        return filled.groupBy("tile").applyInArrow(lambda tile: minhash.link(tile), "a long, b long")
-
-    families = star_components(confirmed(_family_tiles(members)))
+        return (
+            tiles.join(candidates.select("doc_id", "signature", "text"), "doc_id")
+            .repartition(task_count(docs.sparkSession), "tile")
+            .groupBy("tile")
+            .applyInArrow(lambda tile: minhash.link(tile), "a long, b long")
+        )
+
+    families = star_components(confirmed(_family_tiles(candidates)))
     late_links = confirmed(_remaining_tiles(members, families))
-    roots = star_components(late_links.union(families).union(copies.select("a", "b")))
+    roots = star_components(late_links.union(families).union(_exact_copies(linkable, originals)))
     component_id = F.coalesce("root", "doc_id")
     return signed.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id",
@@ -81,38 +91,62 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return kept.withColumn("place", place).where("place = 1").select("doc.*")
 
 
-def _exact_copies(signed: DataFrame) -> DataFrame:
-    """``(key, a, b)``: each document ``a`` whose set an earlier document ``b`` has too."""
-    sets = signed.select("key", "doc_id", "set_hash", F.xxhash64("signature").alias("minima"))
-    firsts = with_group_totals(
-        sets, ["set_hash", "minima"], "doc_id", {"b": (F.min, F.col("doc_id"))}
-    )
-    return firsts.where("doc_id != b").select("key", F.col("doc_id").alias("a"), "b")
+def _exact_copies(signed: DataFrame, originals: DataFrame) -> DataFrame:
+    """Edges from the documents that have the same set to the first of them."""
+    same_set = F.struct("set_hash", F.xxhash64("signature").alias("minima")).alias("set")
+    copied = originals.where("n_rows > 1").select(same_set, F.col("doc_id").alias("first"), "n_rows")
+    copies = join_groups(signed.select(same_set, "doc_id"), copied, "set", "doc_id")
+    return copies.select("doc_id", "first")
 
 
 def _bucket_members(signed: DataFrame, block_shingles: int) -> DataFrame:
-    """``(doc_id, load, bucket, n_rows, first)`` for buckets of several documents; load in blocks."""
+    """``(doc_id, load, bucket, n_rows, first)`` for all buckets of several documents.
+
+    One shuffle brings each bucket together. The most crowded are spotted beforehand in a sample
+    and salted; their ``n_rows`` and ``first``, which only guide the guess at a family, are the
+    sample's. A document's ``load`` is the share of a block that it fills.
+    """
+    tasks, scattered = task_count(signed.sparkSession), F.xxhash64("doc_id")
     entries = signed.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("first"))
+    crowded = (
+        entries.where(scattered % _SAMPLE_ONE_IN == 0)
+        .groupBy("bucket")
+        .agg(F.count("*").alias("n_sampled"), F.min("doc_id").alias("first"))
+        .where(F.col("n_sampled") >= _MIN_SAMPLED)
+        .orderBy(F.desc("n_sampled"), "bucket")
+        .limit(_CROWDED_PER_TASK * tasks)
+    )
+    salt = F.when(F.isnotnull("n_sampled"), F.pmod(scattered, F.lit(tasks)))
+    bucket = Window.partitionBy("bucket", "salt")
+    n_rows = F.coalesce(F.col("n_sampled") * _SAMPLE_ONE_IN, F.count("*").over(bucket))
+    return (
+        entries.join(F.broadcast(crowded), "bucket", "left")
+        .withColumn("salt", salt)
+        .select(
+            "doc_id",
+            ((F.col("n_shingles") + _DOCUMENT_LOAD) / block_shingles).alias("load"),
+            "bucket",
+            n_rows.alias("n_rows"),
+            F.coalesce("first", F.min("doc_id").over(bucket)).alias("first"),
+        )
         .where("n_rows > 1")
     )
-    load = (F.col("n_shingles") + _DOCUMENT_LOAD) / block_shingles
-    return join_groups(entries, shared, "bucket", "doc_id").withColumn("load", load)
 
 
-def _family_tiles(members: DataFrame) -> DataFrame:
-    """``(tile, doc_id, label)``: each document in one block of each of two guesses at its family.
-
-    A family is named after the first document of all its buckets, or of its largest. The two are
-    cut into blocks independently, so the pieces of a large family overlap and merge.
-    """
-    guesses = members.groupBy("doc_id").agg(
+def _family_guesses(members: DataFrame) -> DataFrame:
+    """Two names for a document's family: the first member of all its buckets, and of its largest."""
+    return members.groupBy("doc_id").agg(
         F.array(F.min("first"), F.max_by("first", "n_rows")).alias("guesses"),
         F.max("load").alias("load"),
     )
-    placed = stage(guesses.select("doc_id", "load", F.posexplode("guesses").alias("turn", "family")))
+
+
+def _family_tiles(candidates: DataFrame) -> DataFrame:
+    """``(tile, doc_id, label)``: each document in one block of each of its guessed families.
+
+    The two are cut into blocks independently, so the pieces of a large family overlap and merge.
+    """
+    placed = candidates.select("doc_id", "load", F.posexplode("guesses").alias("turn", "family"))
     sized = with_group_totals(placed, ["family"], "doc_id", {"blocks": (F.sum, F.col("load") / 2)})
     tile = F.struct("family", _block(F.ceil("blocks"), "turn").alias("block"))
     return sized.select(tile.alias("tile"), "doc_id", F.col("doc_id").alias("label")).distinct()

@@ -46,4 +46,4 @@ def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points to a root has no other link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
     degrees = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
-    return degrees.where("points = 1 AND degree > 1").isEmpty()
+    return degrees.where("points = 1 AND degree > 1").count() == 0
