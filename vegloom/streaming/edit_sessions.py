@@ -98,8 +98,9 @@ class EditSessions(StreamJob):
         return marked.withColumn("session", F.count_if("opens").over(in_order))
 
     def _count_surveys(self, by_slot: DataFrame, version: int) -> DataFrame:
+        surveys = self._surveys.lookup(by_slot.select(_SLOT), before=version + 1)
         return (
-            by_slot.join(self._surveys.lookup(by_slot.select(_SLOT), before=version + 1), _SLOT)
+            by_slot.join(surveys, _SLOT, "left")
             .groupBy(*_SESSION, "ended_at", "n_changes", "n_deletes")
             .agg(F.count_distinct("survey").alias("n_surveys"))
         )
