@@ -95,7 +95,7 @@ def test_slopes_equal_the_change_in_quality():
 
 
 def test_lines_are_labelled_from_document_labels_alone(spark):
-    texts = [f"{prose(-n, 9)}\n{_junk(n)}" if n % 4 == 0 else prose(n) for n in range(200)]
+    texts = [prose(n, 30 + n) if n % 4 else _junk(n) for n in range(200)]
     labels = [*((n, int(n % 4 > 0)) for n in range(200)), (1, 1), (2, None), (None, 0), (-1, 1)]
     docs = documents(spark, [*numbered(texts), *ODD_ROWS])
     model = fit_quality_model(docs, frame(spark, _LABELS, labels), max_documents=150)
