@@ -19,7 +19,7 @@ from vegloom.distributed.skew import task_count, with_group_totals
 from vegloom.distributed.staging import stage
 from vegloom.llm.batches import MEGABYTE, per_text
 from vegloom.llm.minhash import SKETCH, MinHash
-from vegloom.llm.rows import join_groups, row_key, without
+from vegloom.llm.rows import join_groups, row_key, stage_compactly, stage_for_join, without
 from vegloom.llm.stars import star_components
 
 # In a block a document weighs its shingles and this much more, which bounds the pairs as well.
@@ -52,10 +52,11 @@ def near_duplicate_groups(
             F.count("*").alias("n_rows"),
         )
     )
-    members = stage(_bucket_members(originals, block_shingles))
+    members = stage_compactly(_bucket_members(originals, block_shingles))
+    guesses = stage_for_join(_family_guesses(members))
     candidates = stage(
         originals.select("doc_id", "content", "signature")
-        .join(_family_guesses(members), "doc_id")
+        .join(guesses, "doc_id", "left_semi")
         .join(texts, ["doc_id", "content"])
         .distinct()
     )
@@ -63,17 +64,17 @@ def near_duplicate_groups(
     def confirmed(tiles: DataFrame) -> DataFrame:
         # The partition count is fixed because tiles are small in bytes but not in work.
         return (
-            tiles.join(candidates.select("doc_id", "signature", "text"), "doc_id")
+            candidates.join(stage_for_join(tiles), "doc_id")
             .repartition(task_count(docs.sparkSession), "tile")
             .groupBy("tile")
             .applyInArrow(lambda tile: minhash.link(tile), "a long, b long")
         )
 
-    families = star_components(confirmed(_family_tiles(candidates)))
+    families = star_components(confirmed(_family_tiles(guesses)))
     late_links = confirmed(_remaining_tiles(members, families))
     roots = star_components(late_links.union(families).union(_exact_copies(linkable, originals)))
     component_id = F.coalesce("root", "doc_id")
-    return signed.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    return signed.join(stage_for_join(roots.toDF("doc_id", "root")), "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
@@ -141,12 +142,13 @@ def _family_guesses(members: DataFrame) -> DataFrame:
     )
 
 
-def _family_tiles(candidates: DataFrame) -> DataFrame:
+def _family_tiles(guesses: DataFrame) -> DataFrame:
     """``(tile, doc_id, label)``: each document in one block of each of its guessed families.
 
     The two are cut into blocks independently, so the pieces of a large family overlap and merge.
     """
-    placed = candidates.select("doc_id", "load", F.posexplode("guesses").alias("turn", "family"))
+    family = F.posexplode("guesses").alias("turn", "family")
+    placed = stage_compactly(guesses.select("doc_id", "load", family))
     sized = with_group_totals(placed, ["family"], "doc_id", {"blocks": (F.sum, F.col("load") / 2)})
     tile = F.struct("family", _block(F.ceil("blocks"), "turn").alias("block"))
     return sized.select(tile.alias("tile"), "doc_id", F.col("doc_id").alias("label")).distinct()
@@ -170,7 +172,7 @@ def _remaining_tiles(members: DataFrame, families: DataFrame) -> DataFrame:
         .where("largest.count < n_rows")
         .select("bucket", "n_rows", F.col("largest.label").alias("home"))
     )
-    gathered = stage(
+    gathered = stage_compactly(
         join_groups(labelled, mixed, "bucket", "doc_id").drop("bucket", "n_rows").distinct()
     )
     is_inside = F.col("label") == F.col("home")

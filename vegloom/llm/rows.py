@@ -24,13 +24,22 @@ def row_key(*others: Column) -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("content"), *others).alias("key")
 
 
-def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``key`` is not in the column ``key`` of ``unwanted``.
+def stage_for_join(frame: DataFrame) -> DataFrame:
+    """Store one side of a join. It is broadcast if it measures small, and otherwise shuffled."""
+    stored, is_small = stage_and_measure(frame)
+    return F.broadcast(stored) if is_small else stored
 
-    If those keys measure small they are broadcast, and the texts stay where they are.
-    """
-    keys, is_small = stage_and_measure(unwanted.select("key").distinct())
-    return docs.join(F.broadcast(keys) if is_small else keys, key == keys["key"], "left_anti")
+
+def stage_compactly(frame: DataFrame) -> DataFrame:
+    """Store a table. If it measures small it is read as one partition, and needs no shuffles."""
+    stored, is_small = stage_and_measure(frame)
+    return stored.coalesce(1) if is_small else stored
+
+
+def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``key`` is not in the column ``key`` of ``unwanted``."""
+    keys = stage_for_join(unwanted.select("key").distinct())
+    return docs.join(keys, key == keys["key"], "left_anti")
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, salt_by: str) -> DataFrame:

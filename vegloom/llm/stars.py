@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.distributed.skew import with_group_totals
-from vegloom.distributed.staging import stage
+from vegloom.llm.rows import stage_compactly
 
 
 def star_components(edges: DataFrame) -> DataFrame:
@@ -12,12 +12,12 @@ def star_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves have no row. Both steps need only each node's least neighbour, which is found
     and joined back salted, so the neighbours of a hub never meet in one task. The number of rounds
-    grows with the logarithm of the longest chain, and each is stored before the next.
+    grows with the logarithm of the longest chain, and each step is stored before the next.
     """
     downward = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    links = stage(downward.where("node != root").distinct())
+    links = stage_compactly(downward.where("node != root"))
     while not _are_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = stage_compactly(_small_star(stage_compactly(_large_star(links))))
     return links
 
 
