@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.ordering import number_rows
 from vegloom.distributed.staging import stage
-from vegloom.llm.rows import WORD, join_groups, row_key, whole_text
+from vegloom.llm.rows import WORD, join_groups, row_key, stage_compactly, whole_text
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
@@ -81,7 +81,7 @@ def _source_targets(
 ) -> DataFrame:
     """``(source, n_rows, source_size, target)``, raising the words per weight until all are shared."""
     weight = F.greatest(F.nanvl(F.max("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
-    sources = stage(
+    sources = stage_compactly(
         sized.select("source", "size")
         .unionByName(weights.select("source", "weight"), allowMissingColumns=True)
         .groupBy("source")
@@ -119,7 +119,7 @@ def _reduce_tree(undecided: DataFrame, leaves: int, fan_in: int, seed: int) -> D
             {"turn": F.xxhash64(hashed), "draw": F.shiftrightunsigned(hashed, 11) / 2**53}
         )
         nodes = drawn.groupBy("key.source", "node")
-        paired = stage(nodes.applyInArrow(pair_off, undecided.schema))
+        paired = stage_compactly(nodes.applyInArrow(pair_off, undecided.schema))
         if leaves <= fan_in ** len(levels):
             settled = reduce(DataFrame.unionByName, levels, paired)
             return settled.where(2 * F.col("expected") >= F.col("words")).select("key")

@@ -24,7 +24,7 @@ from vegloom.llm.pieces import (
     split_words,
     utf8_bytes,
 )
-from vegloom.llm.rows import join_groups, row_key, without
+from vegloom.llm.rows import join_groups, row_key, stage_compactly, without
 
 REPEAT_WINDOW = 5
 # The prior weighs at least, and at most, as much as this many documents.
@@ -97,7 +97,7 @@ def host_verdicts(measured: DataFrame, rules: QualityRules = QualityRules()) ->
     above the typical host's. So a corpus that is poor throughout keeps its good documents. The null
     host stands for unrelated documents and is never rejected.
     """
-    hosts = stage(
+    hosts = stage_compactly(
         measured.groupBy("host").agg(
             F.count("*").alias("n_rows"), F.count_if("rule_failed").alias("n_failed")
         )
