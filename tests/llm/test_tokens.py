@@ -23,7 +23,7 @@ from vegloom.llm.token_files import read_token_files, text_encoder, write_token_
 
 TOKENIZER = vocabulary_path("byte_bpe_50k.json")
 VOCABULARY = ranked_vocabulary(vocabulary_path("byte_bpe_50k.tiktoken"))
-_ATOMS = [*" \n\t\r\x85\xa0 \x1c.,!'s1é漢😀\x00", "  ", "the", "'ll", "<|endoftext|>"]
+_ATOMS = [*" \n\t\r\x85\xa0 \x1c.,!#$'s1éíĀЖΣ漢😀\x00", "  ", "the", "'ll", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(_ATOMS)).map("".join), min_size=1)
 
 
@@ -50,10 +50,10 @@ def test_a_memo_computes_a_chunk_once_until_it_is_full():
     asked = []
 
     def shout(chunks):
-        asked.extend(chunks.to_pylist())
-        return pa.array([chunk.upper() for chunk in chunks.to_pylist()], pa.string())
+        asked.extend(chunks)
+        return pa.array([chunk.upper() for chunk in chunks], pa.string())
 
-    memo = ChunkMemo(shout, max_bytes=100)
+    memo = ChunkMemo(shout, max_bytes=500)
     for batch in (["a", "b", "a"], ["b", "c" * 100], ["a"]):
         assert memo(pa.array(batch, pa.large_string())).to_pylist() == [c.upper() for c in batch]
     assert asked == ["a", "b", "c" * 100, "a"]

@@ -2,7 +2,8 @@
 
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,11 @@ from vegloom.llm.pieces import Pieces, byte_mask, utf8_bytes
 # How byte-level vocabularies split a text into pre-tokens, which no token crosses.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Batches are large because the memo is searched once for each.
-BATCH_BYTES = 6 * MEGABYTE
+BATCH_BYTES = 2 * MEGABYTE
 
 _LETTER = byte_mask(string.ascii_letters.encode())
-_STOP = byte_mask(b".,;:!?")
+_STOP = byte_mask(b".,;:!?)#$%&*")
+_BYTES_PER_ENTRY = 140
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -31,8 +32,9 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def split_chunks(texts: pa.Array) -> Pieces:
     """Cut at the commonest places where ``PRE_TOKEN`` cuts too, whatever lies on either side.
 
-    These are before a space or line feed that follows a visible character, and before a stop that
-    follows a letter. A chunk is thus one or more whole pre-tokens, and mostly one.
+    These are before a space or line feed that follows a visible character, between such a line feed
+    and a letter, and before punctuation that follows a letter. A chunk is thus one or more whole
+    pre-tokens, and mostly one.
     """
     data, offsets = utf8_bytes(texts)
     visible = (data > 0x20) & (data < 0x7F)
@@ -42,6 +44,8 @@ def split_chunks(texts: pa.Array) -> Pieces:
     is_cut[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
     before_stop = np.flatnonzero(_STOP[data[1:]])
     is_cut[before_stop + 1] = _LETTER[data[before_stop]]
+    line_feeds = np.flatnonzero(is_cut[:-2] & (data[:-1] == 0x0A))
+    is_cut[line_feeds + 1] = _LETTER[data[line_feeds + 1]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -52,20 +56,25 @@ def split_chunks(texts: pa.Array) -> Pieces:
 class ChunkMemo:
     """Applies a function to each distinct chunk once. When full, it forgets all and starts anew."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 24 * MEGABYTE):
+    def __init__(self, compute: Callable[[Sequence[str]], pa.Array], max_bytes: int = 160 * MEGABYTE):
         self._compute = compute
         self._max_bytes = max_bytes
         self._forget()
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._results = self._compute(self._known)
+        self._places: dict[str, int] = {}
+        self._results = self._compute([])
+        self._bytes = 0
 
     def __call__(self, chunks: pa.Array) -> pa.Array:
-        if self._known.nbytes > self._max_bytes:
+        if self._bytes > self._max_bytes:
             self._forget()
-        n_known = len(self._known)
-        coded = pa.concat_arrays([self._known, chunks]).dictionary_encode()
-        self._known = coded.dictionary
-        self._results = pa.concat_arrays([self._results, self._compute(self._known[n_known:])])
-        return self._results.take(coded.indices[n_known:])
+        coded = chunks.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
+        fresh = distinct[places < 0]
+        places[places < 0] = len(self._results) + np.arange(len(fresh))
+        self._places.update(zip(fresh, count(len(self._results))))
+        self._results = pa.concat_arrays([self._results, self._compute(fresh)])
+        self._bytes += sum(map(len, fresh)) + _BYTES_PER_ENTRY * len(fresh)
+        return self._results.take(places).take(coded.indices)

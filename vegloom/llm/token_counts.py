@@ -7,7 +7,7 @@ a pre-token's count at the node where it ends. Nothing is shuffled.
 
 import base64
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import regex
@@ -50,9 +50,8 @@ def count_tokens(
     def work(batches: Iterator[pa.Array]) -> Iterator[Columns]:
         trie, split = PrefixTrie(endings.value, max_trie_nodes), regex.compile(PRE_TOKEN).findall
 
-        def count(chunks: pa.Array) -> pa.Array:
-            strings = chunks.to_numpy(zero_copy_only=False)
-            counts = (sum(map(trie.insert, map(str.encode, split(chunk)))) for chunk in strings)
+        def count(chunks: Sequence[str]) -> pa.Array:
+            counts = (sum(map(trie.insert, map(str.encode, split(chunk)))) for chunk in chunks)
             return pa.array(counts, pa.int64())
 
         memo = ChunkMemo(count)

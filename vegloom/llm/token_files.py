@@ -7,7 +7,9 @@ tells where each shard begins in the stream of all tokens.
 """
 
 import math
-from collections.abc import Callable, Iterator
+import re
+from codecs import charmap_decode
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -27,9 +29,9 @@ from vegloom.llm.rows import whole_text
 MAX_SHARDS = 2**20
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
-_IDS = pa.list_(pa.int32())
 _ORC_OPTIONS = {
     "compression": "zstd",
+    "orc.compression.zstd.level": "1",
     "orc.write.format": "0.12",
     "orc.create.index": "true",
     "orc.row.index.stride": "1000",
@@ -38,6 +40,12 @@ _ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 
+# Such a chunk is one pre-token, and can go straight to the tokenizer's model.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+")
+# Byte-level vocabularies spell the bytes that do not print as the code points from 256 on.
+_UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_VISIBLE = "".join(chr(256 + _UNPRINTED.index(b) if b in _UNPRINTED else b) for b in range(256))
+
 
 def write_token_files(
     docs: DataFrame,
@@ -127,13 +135,21 @@ def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray,
     """
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    merge = tokenizer.model.tokenize
+
+    def text_ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def chunk_ids(chunk: str) -> list[int]:
+        if not _PLAIN_WORD.fullmatch(chunk):
+            return text_ids(chunk)
+        return [token.id for token in merge(charmap_decode(chunk.encode(), "strict", _VISIBLE)[0])]
 
-    def tokenize(strings: pa.Array) -> pa.Array:
-        texts = strings.to_numpy(zero_copy_only=False)
-        return pa.array((tokenizer.encode(text, add_special_tokens=False).ids for text in texts), _IDS)
+    def id_lists(ids_of: Callable[[str], list[int]], strings: Sequence[str]) -> pa.Array:
+        return pa.array(map(ids_of, strings), pa.list_(pa.int32()), size=len(strings))
 
     def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = Pieces.of(tokenize(texts))
+        ids = Pieces.of(id_lists(text_ids, texts.to_pylist()))
         return ids.values.to_numpy(), ids.total()
 
     def encode_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +157,7 @@ def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray,
         ids = memo(chunks.values)
         return ids.flatten().to_numpy(), chunks.total(ids.value_lengths().to_numpy())
 
-    memo = ChunkMemo(tokenize)
+    memo = ChunkMemo(partial(id_lists, chunk_ids))
     return encode_chunks if _respects_chunks(tokenizer) else encode_whole
 
 
@@ -155,5 +171,6 @@ def _respects_chunks(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(_PLAIN_WORD.fullmatch(f"{token.content}a") for token in added)
         and len(added_chunks.values) == len(added)
     )
