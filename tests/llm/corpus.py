@@ -32,7 +32,7 @@ ODD_ROWS = [
     (-2, "", None),
     (-3, " \t\r\n\x0b\x0c", "web"),
     (-4, "one", ""),
-    (-5, "﻿é\x00 😀   漢字 İß\r\n\n\x1c<|endoftext|>  it's ", "web"),
+    (-5, "\ufeffé\x00 😀\u00a0\u2003 漢字 İß\r\n\n\x1c<|endoftext|>  it's ", "web"),
     (-6, prose(-6000, 30_000), "books"),
     (-7, "z" * 60_000, "books"),
     (-8, prose(8000), None),

@@ -24,7 +24,9 @@ def _digits(match):
 
 
 def _passes_luhn(digits):
-    return sum(sum(divmod(d * (1 + place % 2), 10)) for place, d in enumerate(digits[::-1])) % 10 == 0
+    return sum(
+        sum(divmod(d * (1 + place % 2), 10)) for place, d in enumerate(digits[::-1])
+    ) % 10 == 0
 
 
 SECRETS = {
@@ -38,11 +40,17 @@ SECRETS = {
 PERSONAL = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match[0].split("."))) <= 255),
-    "card": ("[0-9]([ -]?[0-9])+", lambda m: 14 <= len(_digits(m)) <= 19 and _passes_luhn(_digits(m))),
+    "card": (
+        "[0-9]([ -]?[0-9])+", lambda m: 14 <= len(_digits(m)) <= 19 and _passes_luhn(_digits(m))
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(_digits(match)) <= 15),
 }
-_SECRET_ATOMS = [*" \n=:'\"é😀", "token", "Api_Key", "toKen", "ſecret=", "abc", "0a1b2c3d4e5f", ACCESS_ID]
-_PERSONAL_ATOMS = [*" .-@+_(1é😀", "a@b.c", "25", "0255.", "1.2.3", "4111 1111 1111 1111", "+1 (555) 010"]
+_SECRET_ATOMS = [
+    *" \n=:'\"é😀", "token", "Api_Key", "toKen", "ſecret=", "abc", "0a1b2c3d4e5f", ACCESS_ID
+]
+_PERSONAL_ATOMS = [
+    *" .-@+_(1é😀", "a@b.c", "25", "0255.", "1.2.3", "4111 1111 1111 1111", "+1 (555) 010"
+]
 
 
 def _by_plain_patterns(text, kinds):
@@ -114,18 +122,22 @@ def test_disclosure_is_the_pointwise_mutual_information(spark):
     found = {row.term: row for row in term_disclosures(docs).collect()}
     assert found["zorblatt"].bits == pytest.approx(math.log2(100 / 5))
     assert found["please"].bits == pytest.approx(math.log2(5 * 100 / (5 * 96)))
-    assert {term for term, row in found.items() if row.too_much} == {"zorblatt", "zor*", "martingale"}
+    assert {term for term, row in found.items() if row.too_much} == {
+        "zorblatt", "zor*", "martingale"
+    }
 
 
 @pytest.mark.parametrize("everywhere", [False, True])
 def test_revealing_terms_are_generalised_or_removed(spark, as_if_large, everywhere):
     letters, copies, others = _correspondence()
-    texts = [*letters, *copies, *others, "﻿😀 ZORBLATT﻿ left"]
+    texts = [*letters, *copies, *others, "\ufeff😀 ZORBLATT\ufeff left"]
     expected = [
-        *(text.replace(f"Zorblatt Martingale, {ADDRESS}", "[REMOVED] Mar*, [EMAIL]") for text in letters),
+        *(text.replace(
+            f"Zorblatt Martingale, {ADDRESS}", "[REMOVED] Mar*, [EMAIL]"
+        ) for text in letters),
         *[f"{prose(5)} [PHONE]"] * 4,
         *others,
-        "﻿😀 [REMOVED]﻿ left" if everywhere else texts[-1],
+        "\ufeff😀 [REMOVED]\ufeff left" if everywhere else texts[-1],
     ]
     result = sanitise(documents(spark, numbered(texts)), everywhere=everywhere)
     assert bag(result.select("doc_id", "text")) == bag(enumerate(expected))

@@ -1,4 +1,4 @@
-"""Quality rules against plain counting, and the line model against enumeration and held-out labels."""
+"""Quality rules against plain counting, and the line model against enumeration and labels."""
 
 import itertools
 import zlib
@@ -23,7 +23,9 @@ def _counted(text):
     words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
     runs = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     times = Counter(runs)
-    repeated = len({at + step for at, run in enumerate(runs) if times[run] > 1 for step in range(5)})
+    repeated = len(
+        {at + step for at, run in enumerate(runs) if times[run] > 1 for step in range(5)}
+    )
     symbols, copies = sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), len("".join(words)), symbols, copies, repeated, failed
@@ -83,7 +85,9 @@ def test_marginals_equal_a_sum_over_all_labellings():
     chains = LineChains(features, lengths, n_lines)
     marginals = chains.marginals(model)
     np.testing.assert_allclose(marginals.good, expected, atol=1e-12)
-    assert chains.quality(marginals)[0] == pytest.approx(np.average(expected[:3], None, lengths[:3]))
+    assert chains.quality(marginals)[0] == pytest.approx(
+        np.average(expected[:3], None, lengths[:3])
+    )
 
 
 def test_slopes_equal_the_change_in_quality():

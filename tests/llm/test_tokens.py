@@ -23,7 +23,7 @@ from vegloom.llm.token_files import read_token_files, text_encoder, write_token_
 
 TOKENIZER = vocabulary_path("byte_bpe_50k.json")
 VOCABULARY = ranked_vocabulary(vocabulary_path("byte_bpe_50k.tiktoken"))
-_ATOMS = [*" \n\t\r\x85\xa0 \x1c.,!#$'s1éíĀЖΣ漢😀\x00", "  ", "the", "'ll", "<|endoftext|>"]
+_ATOMS = [*" \n\t\r\x85\xa0\u2003\x1c.,!#$'s1éíĀЖΣ漢😀\x00", "  ", "the", "'ll", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(_ATOMS)).map("".join), min_size=1)
 
 

@@ -1,4 +1,4 @@
-"""Cutting texts where no byte-level token can cross, so that each distinct chunk is tokenized once."""
+"""Cutting texts where no byte-level token can cross, to tokenize each distinct chunk once."""
 
 import os
 import string
@@ -56,7 +56,9 @@ def split_chunks(texts: pa.Array) -> Pieces:
 class ChunkMemo:
     """Applies a function to each distinct chunk once. When full, it forgets all and starts anew."""
 
-    def __init__(self, compute: Callable[[Sequence[str]], pa.Array], max_bytes: int = 160 * MEGABYTE):
+    def __init__(
+        self, compute: Callable[[Sequence[str]], pa.Array], max_bytes: int = 160 * MEGABYTE
+    ):
         self._compute = compute
         self._max_bytes = max_bytes
         self._forget()

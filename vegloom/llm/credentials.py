@@ -101,7 +101,7 @@ def scan_secrets(
 
     Spans are ``(start, end, kind, replacement)``, by start and then in the order of the detectors.
     Parts link if they do not overlap and at most ``reach`` code points lie between them. A null
-    text is an empty one. Rows are scanned by their own text, even if their ids are null or repeated.
+    text is an empty one. Rows are scanned by their own text, even under null or repeated ids.
     """
     parts = stage(
         rows_from_texts(

@@ -205,7 +205,9 @@ def _judge(aligned: DataFrame, rules: LeakRules) -> DataFrame:
     names_stay_apart = distinct(is_name, "old") == distinct(is_name, "new")
     occurrences = aligned.groupBy("key", "item", "occurrence", "n_tokens").agg(
         distinct(F.lit(True), "position").alias("n_matched"),
-        _longest_run(F.collect_set(F.when(F.col("verbatim"), F.col("position")))).alias("n_verbatim"),
+        _longest_run(F.collect_set(F.when(F.col("verbatim"), F.col("position")))).alias(
+            "n_verbatim"
+        ),
         distinct(F.col("old") != F.col("new"), "position").alias("n_changed_slots"),
         (one_value_each & names_stay_apart).alias("consistent"),
     )

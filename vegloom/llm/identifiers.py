@@ -66,7 +66,7 @@ IDENTIFIERS = (
 
 
 def find_identifiers(text: Column, identifiers: Sequence[Identifier] = IDENTIFIERS) -> Column:
-    """``(start, rank, end, kind, entity)`` of each, by start and then ``rank`` in the given list."""
+    """``(start, rank, end, kind, entity)`` of each, by start and then ``rank`` in the list."""
 
     def of_kind(rank: int, identifier: Identifier) -> Column:
         has_clue = F.exists(F.lit(list(identifier.clues)), lambda clue: text.contains(clue))

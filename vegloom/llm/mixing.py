@@ -79,7 +79,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 def _source_targets(
     sized: DataFrame, weights: DataFrame, budget_share: float, max_copies: int
 ) -> DataFrame:
-    """``(source, n_rows, source_size, target)``, raising the words per weight until all are shared."""
+    """``(source, n_rows, source_size, target)``, raising targets until all words are shared."""
     weight = F.greatest(F.nanvl(F.max("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
     sources = stage_compactly(
         sized.select("source", "size")
@@ -105,7 +105,9 @@ def _source_targets(
         ).first()
         raised = (budget_share * total - capped_words) / free_weight if free_weight else level
         if raised <= level:
-            return sources.withColumn("target", F.least(F.col("weight") * level, cap)).drop("weight")
+            return sources.withColumn("target", F.least(F.col("weight") * level, cap)).drop(
+                "weight"
+            )
         level = raised
 
 

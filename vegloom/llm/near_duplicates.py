@@ -43,7 +43,9 @@ def near_duplicate_groups(
     """
     sketch = per_text(partial(map, minhash.sketch), SKETCH, _SKETCH_BATCH_BYTES).alias("sketch")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
-    signed = stage(texts.select("doc_id", "content", sketch).select("doc_id", "content", "sketch.*"))
+    signed = stage(
+        texts.select("doc_id", "content", sketch).select("doc_id", "content", "sketch.*")
+    )
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     originals = stage(
         linkable.groupBy("set_hash", "n_shingles", "signature", "buckets").agg(
@@ -95,7 +97,9 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def _exact_copies(signed: DataFrame, originals: DataFrame) -> DataFrame:
     """Edges from the documents that have the same set to the first of them."""
     same_set = F.struct("set_hash", F.xxhash64("signature").alias("minima")).alias("set")
-    copied = originals.where("n_rows > 1").select(same_set, F.col("doc_id").alias("first"), "n_rows")
+    copied = originals.where("n_rows > 1").select(
+        same_set, F.col("doc_id").alias("first"), "n_rows"
+    )
     copies = join_groups(signed.select(same_set, "doc_id"), copied, "set", "doc_id")
     return copies.select("doc_id", "first")
 
@@ -135,7 +139,7 @@ def _bucket_members(signed: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _family_guesses(members: DataFrame) -> DataFrame:
-    """Two names for a document's family: the first member of all its buckets, and of its largest."""
+    """Two names for a document's family: the first id in all its buckets, and in its largest."""
     return members.groupBy("doc_id").agg(
         F.array(F.min("first"), F.max_by("first", "n_rows")).alias("guesses"),
         F.max("load").alias("load"),

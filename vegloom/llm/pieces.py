@@ -95,7 +95,9 @@ def windows(hashes: np.ndarray, owner: np.ndarray, width: int) -> tuple[np.ndarr
 def repeated_words(hashes: np.ndarray, owner: np.ndarray, width: int) -> np.ndarray:
     """Whether each word lies in a run of ``width`` words that its text holds more than once."""
     starts, runs = windows(hashes, owner, width)
-    _, run, counts = np.unique(combine(owner[starts], runs), return_inverse=True, return_counts=True)
+    _, run, counts = np.unique(
+        combine(owner[starts], runs), return_inverse=True, return_counts=True
+    )
     covered = np.zeros(len(hashes), bool)
     covered[starts[counts[run] > 1, None] + np.arange(width)] = True
     return covered

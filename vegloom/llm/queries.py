@@ -35,7 +35,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document which benchmark items it holds, as they are or with new parameters."""
+    """Tell for every document which benchmark items it holds, verbatim or with new parameters."""
     return flag_contaminated(_documents(spark, data_dir), load_table(spark, data_dir, "benchmark"))
 
 

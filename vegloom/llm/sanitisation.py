@@ -48,7 +48,7 @@ def sanitise(
 ) -> DataFrame:
     """``(doc_id, spans, text)`` for every row: what was found, and the sanitised text.
 
-    Spans are ``(start, end, kind, replacement)``, by start and then in the order of the identifiers.
+    Spans are ``(start, end, kind, replacement)``, by start and then by kind of identifier.
     Those of terms have the kind ``generalised`` or ``removed``. Documents without an identifier
     stay as they are, unless terms are to go ``everywhere``. A null text is an empty one. Every row
     counts as a document, even if its id is null or it repeats another.
@@ -81,7 +81,9 @@ def term_disclosures(
     so that the table is not itself a list of them.
     """
     mentions = stage(
-        docs.select(F.monotonically_increasing_id().alias("row"), whole_text().alias("text")).select(
+        docs.select(
+            F.monotonically_increasing_id().alias("row"), whole_text().alias("text")
+        ).select(
             "row", F.inline(_mentions(F.col("text"), identifiers, limits.reach))
         )
     )
@@ -182,7 +184,9 @@ def _words(text: Column) -> Column:
 
 
 def _words_and_stems(text: Column) -> Column:
-    return let(_words(text), lambda words: F.concat(words, F.array_distinct(F.transform(words, _stem))))
+    return let(
+        _words(text), lambda words: F.concat(words, F.array_distinct(F.transform(words, _stem)))
+    )
 
 
 def _stem(word: Column) -> Column:

@@ -54,17 +54,21 @@ def assign_shards(
         F.posexplode(owners).alias("slot", "shard")
     )
     doc_id = F.col("doc_id")
-    hashed = F.when(doc_id.isNull(), F.xxhash64("text")).otherwise(F.xxhash64(doc_id.cast("string")))
+    hashed = F.when(doc_id.isNull(), F.xxhash64("text")).otherwise(
+        F.xxhash64(doc_id.cast("string"))
+    )
     slotted = docs.drop("shard").withColumn("slot", F.pmod(hashed, F.lit(table_size)).cast("int"))
     return slotted.join(F.broadcast(table), slotted["slot"] == table["slot"]).drop(table["slot"])
 
 
 def in_shard_order(placed: DataFrame) -> DataFrame:
-    """Bring each shard's rows together. Tasks get even ranges of slots, so a shard may span many."""
-    return placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot", "doc_id")
+    """Bring each shard's rows together. Tasks get even ranges of slots, not whole shards."""
+    return placed.repartitionByRange("shard", "slot").sortWithinPartitions(
+        "shard", "slot", "doc_id"
+    )
 
 
 def write_shards(placed: DataFrame, folder: str) -> DataFrame:
-    """Write placed documents to ``shard=<n>`` in a new folder, and return them as read from there."""
+    """Write placed documents to ``shard=<n>`` in a new folder, and read them back."""
     in_shard_order(placed).write.partitionBy("shard").parquet(folder)
     return placed.sparkSession.read.schema(placed.schema).parquet(folder)

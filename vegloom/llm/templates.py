@@ -1,4 +1,4 @@
-"""Texts as templates: tokens in lower case, with typed placeholders for numbers, units and names."""
+"""Texts as templates: lower-case tokens, with typed placeholders for numbers, units and names."""
 
 from dataclasses import dataclass
 

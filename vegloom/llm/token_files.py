@@ -55,7 +55,7 @@ def write_token_files(
     shard_text_bytes: int = 256 * MEGABYTE,
     stripe_bytes: int = 16 * MEGABYTE,
 ) -> None:
-    """Encode every text, append ``end_id`` to it, and store the ids in a folder that holds none yet.
+    """Encode every text, append ``end_id`` to it, and store the ids in a new folder.
 
     ``tokenizer_path`` is a JSON file of the tokenizers library, which only the calling process
     reads. A null or empty text is stored as the end id alone. Null ids come first. Rows that share
