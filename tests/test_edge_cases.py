@@ -56,7 +56,9 @@ case(
 )
 case(
     "stratum_cover_check",
-    [record("A", None, strate_herbacee_recouvrement=150), record("A", "a", "2"), record("A", "b", "5")],
+    [record("A", None, strate_herbacee_recouvrement=150), record("A", "a", "2"), record(
+        "A", "b", "5"
+    )],
     [("A", HERB, 2, 100 * (1 - 0.85 * 0.125), 150)],
 )
 case(
@@ -104,12 +106,16 @@ case(
     "survey_indicator_values",
     [record("A", "a", "3"), *plants(A="bc")],
     [("A", 3, 2, 3, 5, None)],
-    taxon_reference=[{"taxon_name": "a", "light": 2}, {"taxon_name": "b", "light": 6, "moisture": 5}],
+    taxon_reference=[
+        {"taxon_name": "a", "light": 2}, {"taxon_name": "b", "light": 6, "moisture": 5}
+    ],
 )
 case(
     "synoptic_table",
     plants(A="abc", B="bc", C="bc", D="c", E="c"),
-    [("fen", "a", 1, 5, 0.2, "I", 3), ("fen", "b", 3, 5, 0.6, "III", 2), ("fen", "c", 5, 5, 1, "V", 1)],
+    [("fen", "a", 1, 5, 0.2, "I", 3), ("fen", "b", 3, 5, 0.6, "III", 2), (
+        "fen", "c", 5, 5, 1, "V", 1
+    )],
     habitat_labels=habitats(fen="ABCDE"),
 )
 case(
@@ -224,7 +230,9 @@ case(
     plants(A="acdf"),
     [(1, "A", "c", 3, 2, 2), (3, "A", "d", None, 1, None), (4, "A", "f", None, 1, None)],
     taxon_reference=[
-        {"taxon_name": name, "synonym_of": newer} for name, newer in zip("abcdef", (2, 3, None, 5, 4, 9))
+        {"taxon_name": name, "synonym_of": newer} for name, newer in zip(
+            "abcdef", (2, 3, None, 5, 4, 9)
+        )
     ],
 )
 case(
@@ -252,7 +260,7 @@ case(
     [],
     [(1, False, "type_releve,indice_abondance_dominance", "numero_releve,pente", 1)],
     extract_files=[
-        {"content": "﻿unique_id_sinp,pente,numero_releve,TYPE_RELEVE,,lb_nom,strate_vegetation\r\n"}
+        {"content": "\ufeffunique_id_sinp,pente,numero_releve,TYPE_RELEVE,,lb_nom,strate_vegetation\r\n"}
     ],
 )
 

@@ -67,6 +67,8 @@ class Folder:
             if not system.rename(as_path(path), as_path(f"{parent}/{new_name(name)}")):
                 raise OSError(f"Could not rename {path}")
 
-        parts = self.spark.read.text(self.path, recursiveFileLookup=True, pathGlobFilter="part-*.txt")
+        parts = self.spark.read.text(
+            self.path, recursiveFileLookup=True, pathGlobFilter="part-*.txt"
+        )
         with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
             list(pool.map(rename, map(unquote, parts.inputFiles())))

@@ -112,7 +112,9 @@ def _count_sets(matrix: PresenceMatrix, candidates: DataFrame, size: int, needed
 def _containing(block: Block, sets: np.ndarray, n_columns: int) -> np.ndarray:
     """How many of a block's surveys contain each set, from a bit per survey and taxon."""
     bits = np.zeros((n_columns, len(block) // 64 + 1), np.uint64)
-    np.bitwise_or.at(bits, (block.columns, block.rows // 64), 1 << block.rows.astype(np.uint64) % 64)
+    np.bitwise_or.at(
+        bits, (block.columns, block.rows // 64), 1 << block.rows.astype(np.uint64) % 64
+    )
     steps = np.array_split(sets, len(sets) // _CANDIDATES_PER_STEP + 1)
     shared = (np.bitwise_and.reduce(bits[step], axis=1) for step in steps)
     return np.concatenate([np.bitwise_count(surveys).sum(axis=1) for surveys in shared])

@@ -53,7 +53,9 @@ def site_attribute_effects(observations: DataFrame) -> DataFrame:
 
     n, is_line = F.col("n_surveys"), F.col("attribute").isin(*MEASURES)
     of_mean = F.col("overall") / n
-    fitted = F.when(is_line, F.col("by_line") / F.col("spread_x")).otherwise(F.col("by_level") - of_mean)
+    fitted = F.when(is_line, F.col("by_line") / F.col("spread_x")).otherwise(
+        F.col("by_level") - of_mean
+    )
     n_parameters = F.when(is_line, 2).otherwise(F.col("n_values"))
     is_defined = F.col("varies") & (F.col("n_values") >= 2) & (n > n_parameters)
     explained = fitted / (n - of_mean)

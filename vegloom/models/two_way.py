@@ -114,7 +114,9 @@ def two_way_indicator_table(
         surveys=number_rows(surveys, "survey_pos", [place.asc_nulls_last(), "survey"]).select(
             "survey_pos", "survey", _path(node).alias("survey_group")
         ),
-        taxa=number_rows(rows, "taxon_pos", [F.asc_nulls_last("values"), "taxon", "stratum"]).select(
+        taxa=number_rows(
+            rows, "taxon_pos", [F.asc_nulls_last("values"), "taxon", "stratum"]
+        ).select(
             "taxon_pos", "stratum", "taxon", _path(node).alias("taxon_group"), "indicator_of"
         ),
         indicators=indicators,

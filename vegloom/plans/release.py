@@ -19,7 +19,9 @@ def release_occurrences(
     permanent plot, has a protected plant under any of its names. Only the survey table holds
     places, so a blurred one is nowhere given more exactly. A rerun replaces both tables.
     """
-    dated = observations.withColumnsRenamed({"unique_id_sinp": "record_id", "date_min": "observed_on"})
+    dated = observations.withColumnsRenamed(
+        {"unique_id_sinp": "record_id", "date_min": "observed_on"}
+    )
     extras = ["record_id", "observed_on"]
     rows = cell_values(cell_records(dated, extras)).select(*CELL_KEY, "src_seq", "value", *extras)
     with scratch_scope(observations.sparkSession):
@@ -64,5 +66,7 @@ def _places(cells: DataFrame, sensitive: DataFrame, locations: DataFrame) -> Dat
         .join(sensitive.withColumn("blurred", F.lit(True)), "survey", "left")
         .fillna({"blurred": False})
         .join(latest, "survey", "left")
-        .withColumns({name: F.when(blurred, new).otherwise(F.col(name)) for name, new in coarse.items()})
+        .withColumns(
+            {name: F.when(blurred, new).otherwise(F.col(name)) for name, new in coarse.items()}
+        )
     )

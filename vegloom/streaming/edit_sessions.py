@@ -31,10 +31,14 @@ class EditSessions(StreamJob):
         self._gap = gap_minutes * 60_000_000
         slot = "slot bigint, editor_id bigint"
         self._edits = KeyedTable(
-            self.folder / "edits", f"change_id bigint, {slot}, survey string, {_SPAN}", ["change_id"]
+            self.folder / "edits", f"change_id bigint, {slot}, survey string, {_SPAN}", [
+                "change_id"
+            ]
         )
         self._surveys = KeyedTable(
-            self.folder / "surveys", f"{slot}, survey string", [*_SLOT, "survey"], looked_up_by=_SLOT
+            self.folder / "surveys", f"{slot}, survey string", [
+                *_SLOT, "survey"
+            ], looked_up_by=_SLOT
         )
         self._slots = KeyedTable(self.folder / "slots", f"{slot}, started_at timestamp", _SLOT)
         self._sessions = KeyedTable(
