@@ -6,7 +6,8 @@ at about the same offset make one occurrence of an item, whose slots are then ch
 with new parameters puts the same new value wherever the item has the same old one.
 
 A Bloom filter of the benchmark's windows keeps nearly all windows of the corpus out of the join.
-Its size is capped, and a benchmark that overfills it only lets more windows through.
+Its size is capped, and a benchmark that overfills it only lets more windows through. Stock phrases,
+such as "which of the following is", do not pair all the documents and items that hold them.
 """
 
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from vegloom.llm.templates import LITERAL, NAME, read_templates
 FILTER_WORDS_RANGE = (2**17, 2**22)
 # A window of placeholders with fewer words than this would match any table or list of names.
 MIN_LITERALS = 2
+# A window that both sides hold more often than this is a stock phrase. No leak depends on it.
+STOCK_PHRASE_COUNT = 16
 
 _PROBE_SHIFTS = (0, 32)
 _WINDOWS = "hash long, position long, n_tokens long, tokens array<long>, kinds array<byte>"
@@ -55,7 +58,8 @@ def find_occurrences(
 
     The result has ``doc_id``, ``item_id``, ``coverage``, ``n_verbatim``, ``n_changed_slots``,
     ``consistent``, ``leak`` and the document's ``key``. Items and documents that are null or
-    shorter than a window match nothing. Repeated items and repeated rows count once.
+    shorter than a window match nothing. Repeated items and repeated rows count once. A document
+    and an item that share only stock phrases, too few for a leak, are not listed.
     """
     item = F.struct("item_id", F.xxhash64("text").alias("content")).alias("item")
     wanted = stage(
@@ -74,8 +78,7 @@ def find_occurrences(
         _WINDOWS,
         4 * MEGABYTE,
     ).select("key", "hash", F.col("position").alias("at"), F.col("tokens").alias("found"))
-    matches = found.join(wanted.hint("shuffle_hash"), "hash")
-    return _judge(_align(matches, rules.max_drift), rules)
+    return _judge(_align(_match(stage(found), wanted, rules), rules.max_drift), rules)
 
 
 def flag_contaminated(
@@ -162,6 +165,36 @@ def _bloom_filter(wanted: DataFrame) -> np.ndarray:
     return bloom
 
 
+def _match(found: DataFrame, wanted: DataFrame, rules: LeakRules) -> DataFrame:
+    """The equal windows of every document and item that might make a leak.
+
+    Fillers are looked up only for the pairs that another window has already brought together.
+    """
+    fillers = stage(_fillers(found, wanted, rules))
+    seeds = wanted.join(fillers, ["item", "hash"], "left_anti")
+    seeded = found.join(seeds.hint("shuffle_hash"), "hash")
+    pairs = seeded.select("key", "item").distinct()
+    return seeded.unionByName(pairs.join(fillers, "item").join(found, ["key", "hash"]))
+
+
+def _fillers(found: DataFrame, wanted: DataFrame, rules: LeakRules) -> DataFrame:
+    """The stock phrases of each item in which all of them together are too few for a leak."""
+
+    def frequent(side: DataFrame) -> DataFrame:
+        return side.groupBy("hash").count().where(F.col("count") > STOCK_PHRASE_COUNT).drop("count")
+
+    stock = wanted.join(frequent(found).join(frequent(wanted), "hash"), "hash", "left_semi")
+    covered = F.explode(F.sequence("position", F.col("position") + (rules.window - 1)))
+    positions = F.collect_set("position")
+    harmless = (
+        stock.select("item", "n_tokens", covered.alias("position"))
+        .groupBy("item", "n_tokens")
+        .agg(F.size(positions).alias("n_matched"), _longest_run(positions).alias("n_verbatim"))
+        .where(~_is_leak(rules, consistent=F.lit(True)))
+    )
+    return stock.join(harmless, "item", "left_semi")
+
+
 def _align(matches: DataFrame, max_drift: int) -> DataFrame:
     """Number the occurrences of each item in each document, and pair their tokens one to a row."""
     by_offset = Window.partitionBy("key", "item").orderBy("offset")
@@ -196,6 +229,17 @@ def _longest_run(positions: Column) -> Column:
     return F.aggregate(F.sort_array(positions), nothing, extend)["longest"]
 
 
+def _is_leak(rules: LeakRules, consistent: Column) -> Column:
+    """Whether ``n_matched`` and ``n_verbatim`` of an item's ``n_tokens`` are enough."""
+    is_copy = F.col("n_verbatim") >= F.least("n_tokens", F.lit(rules.min_verbatim))
+    is_variant = (
+        consistent
+        & (F.col("n_matched") / F.col("n_tokens") >= rules.min_coverage)
+        & (F.col("n_matched") >= F.least("n_tokens", F.lit(rules.min_matched)))
+    )
+    return is_copy | is_variant
+
+
 def _judge(aligned: DataFrame, rules: LeakRules) -> DataFrame:
     def distinct(where: Column, *columns: str) -> Column:
         return F.size(F.collect_set(F.when(where, F.struct(*columns))))
@@ -211,20 +255,13 @@ def _judge(aligned: DataFrame, rules: LeakRules) -> DataFrame:
         distinct(F.col("old") != F.col("new"), "position").alias("n_changed_slots"),
         (one_value_each & names_stay_apart).alias("consistent"),
     )
-    coverage = F.col("n_matched") / F.col("n_tokens")
-    is_copy = F.col("n_verbatim") >= F.least("n_tokens", F.lit(rules.min_verbatim))
-    is_variant = (
-        F.col("consistent")
-        & (coverage >= rules.min_coverage)
-        & (F.col("n_matched") >= F.least("n_tokens", F.lit(rules.min_matched)))
-    )
     return occurrences.select(
         "key.doc_id",
         "item.item_id",
-        coverage.alias("coverage"),
+        (F.col("n_matched") / F.col("n_tokens")).alias("coverage"),
         "n_verbatim",
         "n_changed_slots",
         "consistent",
-        (is_copy | is_variant).alias("leak"),
+        _is_leak(rules, F.col("consistent")).alias("leak"),
         "key",
     )
