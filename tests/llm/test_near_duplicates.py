@@ -3,12 +3,13 @@
 import itertools
 import random
 import string
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, numbered, prose, words_of
 from tests.support import frame
-from vegloom.llm import queries
+from vegloom.llm import near_duplicates, queries
 from vegloom.llm.minhash import MinHash
 from vegloom.llm.near_duplicates import near_duplicate_groups
 from vegloom.llm.stars import star_components
@@ -76,6 +77,25 @@ def test_groups_equal_those_of_all_pairs_when_a_family_fills_many_tiles(
     assert bag(found) == _by_all_pairs(rows, 2)
 
 
+def test_pages_that_share_only_boilerplate_are_not_compared_and_no_link_is_lost(
+    spark, as_if_large, monkeypatch
+):
+    family_tiles, remaining = near_duplicates._family_tiles, near_duplicates._remaining_tiles
+    # Without the guess at families, every link has to survive the thinning of its crowd.
+    monkeypatch.setattr(near_duplicates, "_family_tiles", lambda g: family_tiles(g).limit(0))
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", watched := Mock(wraps=remaining))
+    monkeypatch.setattr(near_duplicates, "_FEW_BLOCKS", 0)
+    pages = [f"{prose(0, 74)} {prose(seed, 30)}" for seed in range(1, 121)]
+    just_linked, just_apart = " ".join(pages[0].split()[:84]), " ".join(pages[1].split()[:83])
+    rows = numbered([*pages, just_linked, just_apart, f"{pages[2]} more"])
+
+    found = bag(near_duplicate_groups(documents(spark, rows), block_shingles=4_000))
+    assert found == _by_all_pairs(rows, 5)
+    assert {(row[0], row[2]) for row in found if not row[3]} == {(120, 0), (122, 2)}
+    compared = {row.doc_id for row in remaining(*watched.call_args.args).collect()}
+    assert compared <= {0, 2, 120, 121, 122}
+
+
 def test_groups_of_the_supplied_documents_equal_those_of_all_pairs(spark, medium_dir):
     table = pq.read_table(f"{medium_dir}/documents.parquet", columns=["doc_id", "text"])
     rows = list(zip(*table.to_pydict().values()))

@@ -11,6 +11,7 @@ from vegloom.llm.batches import Columns, as_lists
 from vegloom.llm.pieces import combine, split_words, utf8_bytes, windows
 
 SKETCH = "n_shingles long, set_hash long, signature binary, buckets array<long>"
+SHINGLES = "shingle long, n_shingles long"
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,13 @@ class MinHash:
         runs = np.split(shingles, np.searchsorted(owner[starts], np.arange(1, len(texts))))
         return [_distinct(run) for run in runs]
 
+    def list_shingles(self, texts: pa.Array) -> tuple[np.ndarray, Columns]:
+        """Rows of ``SHINGLES``, one for each member of each set, and the index of its text."""
+        sets = self.shingle_sets(texts)
+        sizes = np.array([len(shingles) for shingles in sets], np.int64)
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        return owner, {"shingle": np.concatenate(sets).view(np.int64), "n_shingles": sizes[owner]}
+
     def sketch(self, texts: pa.Array) -> Columns:
         """The columns of ``SKETCH``. The signature keeps one byte of each minimum."""
         sets = self.shingle_sets(texts)

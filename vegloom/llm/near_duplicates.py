@@ -4,7 +4,9 @@
 2. Documents that agree on a band share a bucket. Only those that share one are read again.
 3. Each of those is compared within two tiles of its likely family, which connects most of a family
    in linear time, however large it is.
-4. Where a bucket still holds several components, those outside its largest are compared with all
+4. Where a bucket still holds a crowd of unlinked documents, as shared boilerplate makes it do,
+   those with too many shingles of their own to reach the threshold leave it.
+5. Where a bucket still holds several components, those outside its largest are compared with all
    its members, tile by tile. So no pair that shares a bucket is left undecided.
 
 Pairs are never rows of a table: a tile takes a bounded number of texts and returns fewer edges.
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.skew import task_count, with_group_totals
 from vegloom.distributed.staging import stage
-from vegloom.llm.batches import MEGABYTE, per_text
-from vegloom.llm.minhash import SKETCH, MinHash
+from vegloom.llm.batches import MEGABYTE, per_text, rows_from_texts
+from vegloom.llm.minhash import SHINGLES, SKETCH, MinHash
 from vegloom.llm.rows import join_groups, row_key, stage_compactly, stage_for_join, without
 from vegloom.llm.stars import star_components
 
@@ -29,6 +31,8 @@ _SKETCH_BATCH_BYTES = MEGABYTE // 4
 
 # How crowded buckets are spotted. Any that is not holds far less than one task's share.
 _SAMPLE_ONE_IN, _MIN_SAMPLED, _CROWDED_PER_TASK = 100, 4, 10
+# Up to this many blocks of unlinked documents, comparing them costs less than counting shingles.
+_FEW_BLOCKS = 4
 
 
 def near_duplicate_groups(
@@ -73,7 +77,8 @@ def near_duplicate_groups(
         )
 
     families = star_components(confirmed(_family_tiles(guesses)))
-    late_links = confirmed(_remaining_tiles(members, families))
+    undecided = _thin_crowds(_undecided(members, families), candidates, minhash)
+    late_links = confirmed(_remaining_tiles(undecided))
     roots = star_components(late_links.union(families).union(_exact_copies(linkable, originals)))
     component_id = F.coalesce("root", "doc_id")
     return signed.join(stage_for_join(roots.toDF("doc_id", "root")), "doc_id", "left").select(
@@ -158,12 +163,11 @@ def _family_tiles(guesses: DataFrame) -> DataFrame:
     return sized.select(tile.alias("tile"), "doc_id", F.col("doc_id").alias("label")).distinct()
 
 
-def _remaining_tiles(members: DataFrame, families: DataFrame) -> DataFrame:
-    """``(tile, doc_id, label)``, such that bucket mates of different components share a tile.
+def _undecided(members: DataFrame, families: DataFrame) -> DataFrame:
+    """``(doc_id, load, label, home)`` for the members of buckets that hold several components.
 
     Buckets with the same largest component, their ``home``, are handled as one, so that a document
-    travels once and not once per band. Outsiders fill the first blocks and insiders the rest. There
-    is a tile for every two blocks, unless both hold insiders.
+    travels once and not once per band.
     """
     labelled = members.join(families.toDF("doc_id", "root"), "doc_id", "left").select(
         "bucket", "doc_id", "load", F.coalesce("root", "doc_id").alias("label")
@@ -176,20 +180,63 @@ def _remaining_tiles(members: DataFrame, families: DataFrame) -> DataFrame:
         .where("largest.count < n_rows")
         .select("bucket", "n_rows", F.col("largest.label").alias("home"))
     )
-    gathered = stage_compactly(
+    return stage_compactly(
         join_groups(labelled, mixed, "bucket", "doc_id").drop("bucket", "n_rows").distinct()
     )
+
+
+def _thin_crowds(undecided: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Take the documents that can gain no link out of the homes with many outsiders.
+
+    A link needs at least ``min_percent`` of a text's shingles to occur in another component. That
+    is counted on the full sets, in linear time, so no link is lost.
+    """
+    outside = F.sum(F.when(F.col("label") != F.col("home"), F.col("load"))).alias("blocks")
+    crowds = stage_for_join(
+        undecided.groupBy("home").agg(outside).where(F.col("blocks") > _FEW_BLOCKS).select("home")
+    )
+    if crowds.isEmpty():
+        return undecided
+    in_crowds = undecided.join(crowds, "home", "left_semi")
+    labelled = texts.join(stage_for_join(in_crowds.select("doc_id", "label").distinct()), "doc_id")
+    owner = F.struct("doc_id", "content", "label").alias("owner")
+    shingles = rows_from_texts(labelled, owner, minhash.list_shingles, SHINGLES)
+    shared = (
+        shingles.groupBy("shingle")
+        .agg(
+            F.count("*").alias("n_rows"),
+            (F.min("owner.label") < F.max("owner.label")).alias("is_shared"),
+        )
+        .where("is_shared")
+    )
+    linkable = stage_for_join(
+        join_groups(shingles, shared, "shingle", "owner")
+        .groupBy("owner", "n_shingles")
+        .count()
+        .where(100 * F.col("count") >= minhash.min_percent * F.col("n_shingles"))
+        .select("owner.doc_id")
+    )
+    elsewhere = undecided.join(crowds, "home", "left_anti")
+    return stage_compactly(elsewhere.unionByName(in_crowds.join(linkable, "doc_id", "left_semi")))
+
+
+def _remaining_tiles(undecided: DataFrame) -> DataFrame:
+    """``(tile, doc_id, label)``, such that documents of one home but two components share a tile.
+
+    Outsiders fill the first blocks and insiders the rest, of which there is at least one. There is
+    a tile for every two blocks, unless both hold insiders.
+    """
     is_inside = F.col("label") == F.col("home")
     loads = {
         "outside": (F.sum, F.when(~is_inside, F.col("load"))),
         "inside": (F.sum, F.when(is_inside, F.col("load"))),
     }
-    outside, inside = F.ceil("outside"), F.ceil("inside")
+    outside, inside = F.ceil("outside"), F.coalesce(F.ceil("inside"), F.lit(1))
     block = F.when(is_inside, outside + _block(inside)).otherwise(_block(outside))
     partners = F.when(is_inside, outside).otherwise(outside + inside)
     tile = F.struct("home", F.sort_array(F.array("block", "partner")).alias("blocks"))
     return (
-        with_group_totals(gathered, ["home"], "doc_id", loads)
+        with_group_totals(undecided, ["home"], "doc_id", loads, having=outside > 0)
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .where("partner != block")
