@@ -50,6 +50,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, COLUMNS, rows).withColumns({name: F.lit("mine") for name in CLASHING})
 
 
+def one_row_repeated(spark: SparkSession) -> DataFrame:
+    """4,000 documents in 16 partitions. Three in four are one and the same row."""
+    rows = spark.range(4000, numPartitions=16)
+    return rows.selectExpr("if(id % 4 = 0, id, 7) AS doc_id", "'same' AS text")
+
+
 def numbered(texts: Iterable[str], source: str = "web") -> list[tuple]:
     """Rows for some texts, with ids from 0."""
     return [(doc_id, text, source) for doc_id, text in enumerate(texts)]

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyarrow import orc
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_ROWS, bag, documents, numbered, prose
+from tests.llm.corpus import ODD_ROWS, bag, documents, numbered, one_row_repeated, prose
 from tests.support import plan_of
 from vegloom.llm import queries
 from vegloom.llm.chunks import PRE_TOKEN, ChunkMemo, split_chunks, vocabulary_path
@@ -111,6 +111,14 @@ def test_token_files_give_back_every_text_in_id_order(spark, tmp_path):
     assert [row.start for row in stored] == [0, *ends][:-1]
 
 
+def test_a_much_repeated_row_is_spread_over_the_token_files(spark, tmp_path):
+    write_token_files(one_row_repeated(spark), str(tmp_path), TOKENIZER)
+    assert max(orc.ORCFile(path).nrows for path in (tmp_path / "tokens").glob("*.orc")) < 1600
+    stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == sorted([*range(0, 4000, 4), *[7] * 3000])
+    assert [row.start for row in stored] == list(range(0, 8000, 2))
+
+
 def test_token_files_have_stripes_run_lengths_and_bloom_filters(spark, tmp_path):
     docs = spark.range(40_000).selectExpr("id AS doc_id", "md5(string(id)) AS text")
     write_token_files(docs, str(tmp_path), TOKENIZER, stripe_bytes=2**16)
@@ -118,8 +126,8 @@ def test_token_files_have_stripes_run_lengths_and_bloom_filters(spark, tmp_path)
     assert orc.ORCFile(path).nstripes > 1
     assert orc.ORCFile(path).row_index_stride == 1000
 
-    java, settings = spark.sparkContext._jvm.org.apache, spark.sparkContext._jsc.hadoopConfiguration()
-    options = java.orc.OrcFile.readerOptions(settings)
+    java = spark.sparkContext._jvm.org.apache
+    options = java.orc.OrcFile.readerOptions(spark.sparkContext._jsc.hadoopConfiguration())
     reader = java.orc.OrcFile.createReader(java.hadoop.fs.Path(path), options)
     footer = reader.rows().readStripeFooter(reader.getStripes().get(0)).toString()
     assert "BLOOM_FILTER_UTF8" in footer and "ROW_INDEX" in footer and "DIRECT_V2" in footer

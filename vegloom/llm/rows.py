@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vegloom.distributed.ordering import SortKeys
 from vegloom.distributed.skew import task_count
 from vegloom.distributed.staging import stage_and_measure
 
@@ -36,6 +37,16 @@ def stage_compactly(frame: DataFrame) -> DataFrame:
     return stored.coalesce(1) if is_small else stored
 
 
+def in_ranges(rows: DataFrame, order: SortKeys, tasks: int | None = None) -> DataFrame:
+    """Sort rows into even ranges. Rows that tie are parted by the input partition they came from.
+
+    A hot key thus spans as many tasks as it fills, and a retried task sends each row the same way.
+    """
+    count = [] if tasks is None else [tasks]
+    ranges = rows.repartitionByRange(*count, *order, F.spark_partition_id())
+    return ranges.sortWithinPartitions(*order)
+
+
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``key`` is not in the column ``key`` of ``unwanted``."""
     keys = stage_for_join(unwanted.select("key").distinct())

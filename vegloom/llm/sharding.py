@@ -14,6 +14,8 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vegloom.llm.rows import in_ranges
+
 # The table depends on the parameters alone. This bounds what is built and broadcast.
 MAX_TABLE_SIZE = 2**21
 
@@ -63,9 +65,7 @@ def assign_shards(
 
 def in_shard_order(placed: DataFrame) -> DataFrame:
     """Bring each shard's rows together. Tasks get even ranges of slots, not whole shards."""
-    return placed.repartitionByRange("shard", "slot").sortWithinPartitions(
-        "shard", "slot", "doc_id"
-    )
+    return in_ranges(placed, ["shard", "slot", "doc_id"])
 
 
 def write_shards(placed: DataFrame, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from vegloom.llm.batches import MEGABYTE, as_lists, bounded_slices
 from vegloom.llm.chunks import BATCH_BYTES, ChunkMemo, split_chunks
 from vegloom.llm.pieces import Pieces
-from vegloom.llm.rows import whole_text
+from vegloom.llm.rows import in_ranges, whole_text
 
 # Shards grow rather than exceed this number, which bounds the manifest that readers broadcast.
 MAX_SHARDS = 2**20
@@ -66,10 +66,8 @@ def write_token_files(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(math.ceil(size / shard_text_bytes), spark.sparkContext.defaultParallelism)
-    order = ["doc_id", F.xxhash64("text")]
     (
-        texts.repartitionByRange(min(shards, MAX_SHARDS), *order)
-        .sortWithinPartitions(*order)
+        in_ranges(texts, ["doc_id", F.xxhash64("text")], min(shards, MAX_SHARDS))
         .withColumn("shard", F.spark_partition_id())
         .mapInArrow(partial(_encode_shard, definition, end_id), _TOKENS)
         .write.options(**_ORC_OPTIONS)
