@@ -5,6 +5,9 @@ Null, empty and very short texts go in the first stage and repeated rows in the
 an id or a source pass through, and an empty table gives an empty result.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vegloom.distributed.staging import scratch_path, scratch_scope
@@ -13,6 +16,7 @@ from vegloom.llm.mixing import apply_mix, cycled_weights, plan_mix
 from vegloom.llm.near_duplicates import drop_near_duplicates
 from vegloom.llm.quality_rules import drop_low_quality
 from vegloom.llm.sharding import assign_shards, in_shard_order
+from vegloom.session import build_session
 from vegloom.sources.tables import load_table
 
 
@@ -59,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             step(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages and keep the result, which would otherwise end with the application."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the shard=<n> folders")
+    arguments = parser.parse_args(argv)
+    run(build_session(), arguments.tables).write.partitionBy("shard").parquet(arguments.out)
+
+
+if __name__ == "__main__":
+    main()

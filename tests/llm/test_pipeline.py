@@ -1,13 +1,15 @@
-"""The stages together, and every job on empty tables."""
+"""The stages together, the command line, and every job on empty tables."""
 
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 from tests.support import frame
 from vegloom.llm import queries
+from vegloom.llm.__main__ import main
 
 QUESTION = prose(700, 30)
 
@@ -45,7 +47,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, monk
 
     stages = [(name, watched(step)) for name, step in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
-    result = corpus_pipeline.run(spark, folder)
+    corpus_pipeline.main(["--tables", folder, "--out", f"{folder}/out"])
+    result = spark.read.parquet(f"{folder}/out")
 
     raw, filtered, distinct, unleaked, mixed = seen
     assert raw - filtered == Counter([100, -1, -2, -3, -4, -5, -7, None])
@@ -57,6 +60,23 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, monk
     assert {row.shard for row in result.collect()} <= set(range(64))
 
 
+@pytest.mark.parametrize("name", ["secret_spans", "document_shards"])
+def test_the_command_line_stores_a_result_and_never_replaces_one(spark, tmp_path, name):
+    folder = _write_tables(spark, tmp_path, ODD_ROWS, [])
+    command = [name, "--tables", folder, "--out", f"{folder}/out"]
+    main(command)
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(command)
+    stored = spark.read.parquet(f"{folder}/out")
+    assert bag(stored.select("doc_id")) == bag(row[:1] for row in ODD_ROWS)
+
+
+def test_the_command_line_says_what_each_job_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert "share 80% of their word pairs" in " ".join(capsys.readouterr().out.split())
+
+
 @pytest.mark.parametrize(
     "job",
     [
