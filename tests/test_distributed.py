@@ -1,6 +1,7 @@
 """The building blocks that keep hot keys out of single tasks."""
 
 import random
+import threading
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
@@ -14,7 +15,7 @@ from tests.support import frame, rows_of
 from vegloom.distributed.components import connected_components
 from vegloom.distributed.ordering import number_rows, running_totals
 from vegloom.distributed.skew import tiled_join, with_group_totals
-from vegloom.distributed.staging import scratch_path, scratch_scope, stage
+from vegloom.distributed.staging import scratch_path, scratch_scope, side_by_side, stage
 
 
 @pytest.fixture(params=["small", "large"])
@@ -103,6 +104,28 @@ def test_staged_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert (lasting.exists(), passing.exists()) == (True, False)
 
 
+def test_steps_side_by_side_overlap_and_keep_the_callers_scope_and_properties(spark):
+    context, both_started = spark.sparkContext, threading.Barrier(2, timeout=30)
+
+    def step():
+        both_started.wait()
+        return Path(scratch_path(spark, "step")).parent, context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "caller")
+    with scratch_scope(spark):
+        scope = Path(scratch_path(spark, "caller")).parent
+        results = side_by_side(spark, step, step)
+    context.setLocalProperty("owner", None)
+    assert results == [(scope, "caller")] * 2
+
+
+def test_a_failed_step_is_raised_only_after_the_others_have_ended(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(stage(spark.range(3)).count()))
+    assert counts == [3]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,11 +7,13 @@ where adaptive execution splits hot keys.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from vegloom.distributed.folders import Folder
@@ -79,3 +81,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _scope.reset(token)
         system, path = own.resolve()
         system.delete(path, True)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, run at once so that one uses the cores another leaves idle.
+
+    Each keeps the caller's job group and scratch scope. All have ended before an error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        started = [pool.submit(copy_context().run, step) for step in inheriting]
+    return [step.result() for step in started]

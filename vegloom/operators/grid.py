@@ -7,14 +7,14 @@ shuffle, and blank rows and fields are made where the page is.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vegloom.conventions import STANDARD, Conventions
 from vegloom.distributed.skew import task_count
-from vegloom.distributed.staging import stage
+from vegloom.distributed.staging import side_by_side, stage
 from vegloom.functions.values import literal_array
 from vegloom.operators.axes import survey_axis, taxon_axis
 from vegloom.operators.header import attribute_variants, present_attributes, survey_header
@@ -35,14 +35,15 @@ class ReportTables:
     """One or more reports in long form, with a header row for each of the ``attributes``.
 
     For several reports, ``reports`` has the key of each, and every table starts with that key. A
-    column ``attributes`` in it gives each report its own header rows.
+    column ``attributes`` in it gives each report its own header rows. Where only the header
+    block or only the matrix was asked for, the tables of the other are ``None``.
     """
 
     attributes: Sequence[str]
     surveys: DataFrame
-    header: DataFrame
-    taxa: DataFrame
-    cells: DataFrame
+    header: DataFrame | None = None
+    taxa: DataFrame | None = None
+    cells: DataFrame | None = None
     reports: DataFrame | None = None
 
     @property
@@ -58,19 +59,43 @@ def report_tables(
 
     Each table scans only the columns that it needs, so pass stored rather than computed rows.
     """
+    top, matrix = side_by_side(
+        observations.sparkSession,
+        lambda: header_tables(observations, reports, conventions),
+        lambda: _taxa_and_cells(observations, _report_key(reports), conventions),
+    )
+    return replace(top, **matrix)
+
+
+def header_tables(
+    observations: DataFrame, reports: DataFrame | None = None, conventions: Conventions = STANDARD
+) -> ReportTables:
+    """Only the tables that ``header_block`` needs. No plant record is read."""
     by = _report_key(reports)
     attributes = present_attributes(observations, conventions.attributes)
     variants = stage(attribute_variants(observations, attributes, by))
     # Variants show the surveys in the same order as the rows do, and there are far fewer of them.
     as_rows = variants.withColumnsRenamed({"survey": "numero_releve", "first_seq": "src_seq"})
-    return ReportTables(
-        attributes=attributes,
-        surveys=survey_axis(as_rows, by).drop("first_seq", "n_rows"),
-        header=survey_header(variants, attributes, by, conventions.separator),
-        taxa=taxon_axis(observations, by, conventions).drop("stratum_pos"),
-        cells=survey_cells(observations, by, conventions).select(*by, *CELL_KEY, "value"),
-        reports=reports,
+    surveys, header = side_by_side(
+        observations.sparkSession,
+        lambda: _survey_positions(as_rows, by),
+        lambda: survey_header(variants, attributes, by, conventions.separator),
+    )
+    return ReportTables(attributes, surveys, header, reports=reports)
+
+
+def matrix_tables(
+    observations: DataFrame, reports: DataFrame | None = None, conventions: Conventions = STANDARD
+) -> ReportTables:
+    """Only the tables that ``taxon_matrix`` needs. The survey attributes are not read."""
+    by = _report_key(reports)
+    surveys, matrix = side_by_side(
+        observations.sparkSession,
+        lambda: _survey_positions(observations, by),
+        lambda: _taxa_and_cells(observations, by, conventions),
     )
+    attributes = present_attributes(observations, conventions.attributes)
+    return ReportTables(attributes, surveys, reports=reports, **matrix)
 
 
 def header_block(tables: ReportTables, page_width: int | None = PAGE_WIDTH) -> DataFrame:
@@ -109,6 +134,19 @@ def _report_key(reports: DataFrame | None) -> list[str]:
     return [] if reports is None else [name for name in reports.columns if name != "attributes"]
 
 
+def _survey_positions(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return survey_axis(rows, by).drop("first_seq", "n_rows")
+
+
+def _taxa_and_cells(
+    observations: DataFrame, by: Sequence[str], conventions: Conventions
+) -> dict[str, DataFrame]:
+    return {
+        "taxa": taxon_axis(observations, by, conventions).drop("stratum_pos"),
+        "cells": survey_cells(observations, by, conventions).select(*by, *CELL_KEY, "value"),
+    }
+
+
 def _each_report(tables: ReportTables) -> DataFrame:
     if tables.reports is None:
         return tables.surveys.sparkSession.range(0, 1, numPartitions=1)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vegloom.distributed.staging import stage
 from vegloom.operators import axes, filters, grid, header, records, requests
 from vegloom.operators.dense import complete_cells
 from vegloom.sources.sheets import joined_cells
@@ -87,13 +88,13 @@ def order_strata(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def taxon_axis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the taxa of each layer in the report's row order, with their number of surveys."""
-    observations = load_observations(spark, sf_dir)
-    counts = (
-        records.default_stratum(records.taxon_records(observations))
+    counts = stage(
+        taxon_records(spark, sf_dir)
         .groupBy("stratum", "taxon")
         .agg(F.count_distinct("survey").alias("n_surveys"))
     )
-    return axes.taxon_axis(observations).join(counts, ["stratum", "taxon"])
+    ordered = axes.order_taxa(axes.order_strata(axes.taxa_by_stratum(counts)))
+    return ordered.join(counts, ["stratum", "taxon"])
 
 
 def survey_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,12 +112,12 @@ def dense_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def header_block(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lay out the attribute rows of every report page, surveys across."""
-    return _as_text(grid.header_block(grid.report_tables(load_observations(spark, sf_dir))))
+    return _as_text(grid.header_block(grid.header_tables(load_observations(spark, sf_dir))))
 
 
 def taxon_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lay out the matrix rows of every report page, surveys across."""
-    return _as_text(grid.taxon_matrix(grid.report_tables(load_observations(spark, sf_dir))))
+    return _as_text(grid.taxon_matrix(grid.matrix_tables(load_observations(spark, sf_dir))))
 
 
 def survey_report(spark: SparkSession, sf_dir: str) -> DataFrame:

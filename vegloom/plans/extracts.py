@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vegloom.distributed.staging import scratch_scope, stage
+from vegloom.distributed.staging import scratch_scope, side_by_side, stage
 from vegloom.operators.grid import assemble_report, report_tables
 from vegloom.plans.report import sheets_path
 from vegloom.schema import SOURCE_COLUMNS
@@ -21,9 +21,12 @@ def ingest_extracts(files: DataFrame, folder: str) -> DataFrame:
     is_ok = F.col("status") == "ok"
     with scratch_scope(files.sparkSession):
         lines = stage(parse_extracts(files).withColumn("line", F.when(~is_ok, F.col("line"))))
-        usable = write_table(lines.where(is_ok).drop("line", "status"), folder, "observations")
         unusable = lines.where(~is_ok).select("file_id", "line_no", "line", "status")
-        quarantine = write_table(unusable, folder, "quarantine")
+        usable, quarantine = side_by_side(
+            files.sparkSession,
+            lambda: write_table(lines.where(is_ok).drop("line", "status"), folder, "observations"),
+            lambda: write_table(unusable, folder, "quarantine"),
+        )
     return (
         usable.withColumn("status", F.lit("ok"))
         .unionByName(quarantine, allowMissingColumns=True)

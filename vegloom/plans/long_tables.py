@@ -1,11 +1,12 @@
 """The report as four long tables, which have no width limit and can be queried."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vegloom.conventions import STANDARD, Conventions
-from vegloom.distributed.staging import scratch_scope
+from vegloom.distributed.staging import scratch_scope, side_by_side
 from vegloom.operators.grid import ReportTables, report_tables
 from vegloom.schema import ATTRIBUTES
 from vegloom.sources.tables import as_observations, write_table
@@ -26,8 +27,9 @@ def publish_long_tables(
     checked = as_observations(observations, attributes=conventions.attributes)
     with scratch_scope(observations.sparkSession):
         tables = report_tables(checked, conventions=conventions)
-        written = {name: write_table(getattr(tables, name), folder, name) for name in LONG_TABLES}
-    return ReportTables(tables.attributes, **written)
+        writes = (partial(write_table, getattr(tables, name), folder, name) for name in LONG_TABLES)
+        written = side_by_side(observations.sparkSession, *writes)
+    return ReportTables(tables.attributes, **dict(zip(LONG_TABLES, written)))
 
 
 def load_long_tables(
