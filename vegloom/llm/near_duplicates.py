@@ -192,11 +192,10 @@ def _thin_crowds(undecided: DataFrame, texts: DataFrame, minhash: MinHash) -> Da
     is counted on the full sets, in linear time, so no link is lost.
     """
     outside = F.sum(F.when(F.col("label") != F.col("home"), F.col("load"))).alias("blocks")
-    crowds = stage_for_join(
-        undecided.groupBy("home").agg(outside).where(F.col("blocks") > _FEW_BLOCKS).select("home")
-    )
-    if crowds.isEmpty():
+    crowded = undecided.groupBy("home").agg(outside).where(F.col("blocks") > _FEW_BLOCKS)
+    if crowded.isEmpty():
         return undecided
+    crowds = stage_for_join(crowded.select("home"))
     in_crowds = undecided.join(crowds, "home", "left_semi")
     labelled = texts.join(stage_for_join(in_crowds.select("doc_id", "label").distinct()), "doc_id")
     owner = F.struct("doc_id", "content", "label").alias("owner")
