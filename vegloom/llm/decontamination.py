@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vegloom.distributed.staging import stage
 from vegloom.llm.batches import MEGABYTE, Columns, as_lists, rows_from_texts
 from vegloom.llm.pieces import windows
-from vegloom.llm.rows import row_key, without
+from vegloom.llm.rows import join_many, row_key, without
 from vegloom.llm.templates import LITERAL, NAME, read_templates
 
 # The filter has a 64-bit word per window, but no fewer and no more than these: 1 to 32 MiB.
@@ -78,7 +78,8 @@ def find_occurrences(
         _WINDOWS,
         4 * MEGABYTE,
     ).select("key", "hash", F.col("position").alias("at"), F.col("tokens").alias("found"))
-    return _judge(_align(_match(stage(found), wanted, rules), rules.max_drift), rules)
+    matches = _match(stage(found.distinct()), wanted, rules)
+    return _judge(_align(matches, rules.max_drift), rules)
 
 
 def flag_contaminated(
@@ -169,12 +170,14 @@ def _match(found: DataFrame, wanted: DataFrame, rules: LeakRules) -> DataFrame:
     """The equal windows of every document and item that might make a leak.
 
     Fillers are looked up only for the pairs that another window has already brought together.
+    Neither a window nor an item brings the documents that hold it into one task.
     """
     fillers = stage(_fillers(found, wanted, rules))
     seeds = wanted.join(fillers, ["item", "hash"], "left_anti")
-    seeded = found.join(seeds.hint("shuffle_hash"), "hash")
-    pairs = seeded.select("key", "item").distinct()
-    return seeded.unionByName(pairs.join(fillers, "item").join(found, ["key", "hash"]))
+    seeded = join_many(found, seeds, "hash", ("key", "item"))
+    pairs = stage(seeded.select("key", "item").distinct())
+    filled = join_many(pairs, fillers, "item", ("key", "hash")).join(found, ["key", "hash"])
+    return seeded.unionByName(filled)
 
 
 def _fillers(found: DataFrame, wanted: DataFrame, rules: LeakRules) -> DataFrame:

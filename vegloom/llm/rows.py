@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.distributed.ordering import SortKeys
-from vegloom.distributed.skew import task_count
+from vegloom.distributed.skew import task_count, tiled_join
 from vegloom.distributed.staging import stage_and_measure
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# A many-to-many join gives one task about this many rows of a crowded key from each side.
+TILE_ROWS = 100_000
 
 
 def whole_text() -> Column:
@@ -53,6 +55,18 @@ def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     return docs.join(keys, key == keys["key"], "left_anti")
 
 
+def join_many(rows: DataFrame, others: DataFrame, key: str, salt_by: tuple[str, str]) -> DataFrame:
+    """Inner-join each row to all ``others`` with its key, however many rows share that key.
+
+    ``others`` is broadcast if it measures small. If not, a crowded key is cut into tiles by the
+    column of each side in ``salt_by``.
+    """
+    others, is_small = stage_and_measure(others)
+    if is_small:
+        return rows.join(F.broadcast(others), key)
+    return tiled_join(rows, others, [key], salt_by, TILE_ROWS)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, salt_by: str) -> DataFrame:
     """Inner-join each row to the one row of its group. A null key is a group like any other.
 
