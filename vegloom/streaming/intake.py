@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
 from vegloom.schema import EXTRACT_FILES
-from vegloom.sources.batches import AppendTable, KeyedTable
+from vegloom.sources.batches import ArchiveTable, KeyedTable
 from vegloom.sources.extracts import file_lines, header_names, missing_required
 from vegloom.streaming.job import Flow, StreamJob
 
@@ -21,7 +21,7 @@ class ExtractIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._archive = AppendTable(self.folder / "archive", EXTRACT_FILES.toDDL())
+        self._archive = ArchiveTable(self.folder / "archive", EXTRACT_FILES.toDDL())
         self._originals = KeyedTable(
             self.folder / "originals", "digest string, original_id bigint", ["digest"]
         )
