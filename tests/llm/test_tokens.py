@@ -18,7 +18,13 @@ from tests.llm.corpus import ODD_ROWS, bag, documents, numbered, one_row_repeate
 from tests.support import plan_of
 from vegloom.llm import queries
 from vegloom.llm.chunks import PRE_TOKEN, ChunkMemo, split_chunks, vocabulary_path
-from vegloom.llm.token_counts import PrefixTrie, count_tokens, piece_endings, ranked_vocabulary
+from vegloom.llm.token_counts import (
+    MAX_DEPTH,
+    PrefixTrie,
+    count_tokens,
+    piece_endings,
+    ranked_vocabulary,
+)
 from vegloom.llm.token_files import read_token_files, text_encoder, write_token_files
 
 TOKENIZER = vocabulary_path("byte_bpe_50k.json")
@@ -65,6 +71,14 @@ def test_the_trie_shares_prefixes_and_prefers_likely_then_short_splits():
     assert len(trie) == 4
 
 
+def test_a_very_long_pre_token_is_counted_whole_but_does_not_fill_the_trie():
+    trie = PrefixTrie(piece_endings(VOCABULARY), 10**6)
+    word = (b"internationalisation" + b"-" * 70 + b"gattaca") * 40
+    for length in (MAX_DEPTH - 1, MAX_DEPTH, MAX_DEPTH + 1, len(word)):
+        assert trie.insert(word[:length]) == _likeliest_length(word[:length])
+    assert len(trie) == MAX_DEPTH
+
+
 def test_counts_equal_a_separate_search_of_every_pre_token(spark):
     rows = [*ODD_ROWS, *numbered(prose(seed) for seed in range(40))]
     expected = [

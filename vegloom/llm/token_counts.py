@@ -7,6 +7,7 @@ a pre-token's count at the node where it ends. Nothing is shuffled.
 
 import base64
 import math
+from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ from vegloom.llm.chunks import BATCH_BYTES, PRE_TOKEN, ChunkMemo, split_chunks
 _COST_UNITS = 10**6
 _COUNT_RANGE = 2**32
 _NO_PIECE = 0
+# Longer prefixes are hardly ever shared, so they are scored without being stored.
+MAX_DEPTH = 256
 
 
 def ranked_vocabulary(path: str) -> dict[bytes, float]:
@@ -77,6 +80,7 @@ class PrefixTrie:
 
     def __init__(self, endings: Mapping[bytes, int], max_nodes: int):
         self._endings = endings
+        self._longest_piece = max(map(len, endings))
         self._max_nodes = max_nodes
         self._children: dict[int, int] = {}
         self._scores = [0]
@@ -89,21 +93,24 @@ class PrefixTrie:
         if len(self._children) >= self._max_nodes:
             self._children, self._scores = {}, [0]
         children, scores = self._children, self._scores
-        node, forward = 0, [0]
-        for byte in word:
+        node, forward = 0, deque([0], self._longest_piece)
+        for end, byte in enumerate(word[:MAX_DEPTH], start=1):
             node = children.setdefault(node << 8 | byte, len(scores))
             if node == len(scores):
-                scores.append(self._extend(word, forward))
+                scores.append(self._extend(word, end, forward))
             forward.append(scores[node])
-        return scores[node] % _COUNT_RANGE
-
-    def _extend(self, word: bytes, forward: list[int]) -> int:
-        """The best score of the next prefix: that of a shorter one, and the piece between them."""
-        end, best = len(forward), math.inf
-        for start in range(end - 1, -1, -1):
+        for end in range(MAX_DEPTH + 1, len(word) + 1):
+            forward.append(self._extend(word, end, forward))
+        return forward[-1] % _COUNT_RANGE
+
+    def _extend(self, word: bytes, end: int, forward: deque[int]) -> int:
+        """The best score of a prefix, from those of the prefixes just before it and one piece."""
+        start, best = end, math.inf
+        for before in reversed(forward):
+            start -= 1
             piece = self._endings.get(word[start:end])
             if piece is None:
                 break
-            if piece != _NO_PIECE and forward[start] + piece < best:
-                best = forward[start] + piece
+            if piece != _NO_PIECE and before + piece < best:
+                best = before + piece
         return best
