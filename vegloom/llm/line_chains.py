@@ -6,6 +6,7 @@ of the previous line's and of the next line's, three biases, and that coupling.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -33,18 +34,14 @@ class LineChains:
         self._first = np.cumsum(n_lines) - n_lines
         self._last = self._first + n_lines - 1
         self._shares = lengths / np.repeat(np.maximum(self._per_document(lengths), 1), n_lines)
-        before, after = np.roll(features, 1, axis=0), np.roll(features, -1, axis=0)
-        before[self._first], after[self._last] = features[self._first], features[self._last]
-        biases = np.zeros((len(features), 3), features.dtype)
-        biases[:, 0] = biases[self._first, 1] = biases[self._last, 2] = 1
-        self._inputs = np.hstack([features, before - features, after - features, biases])
+        self._features = features
         # All documents advance together, one line per step, until the longest has ended.
         self._longest_first = np.argsort(-n_lines, kind="stable")
         self._still_going = len(n_lines) - np.cumsum(np.bincount(n_lines))[1:-1]
 
     def marginals(self, model: np.ndarray, nudge: float = 0.0) -> Marginals:
         """Forward-backward in log-odds. ``nudge`` favours good labels by each line's length."""
-        own, coupling = self._inputs @ model[:-1] + nudge * self._shares, model[-1]
+        own, coupling = self._line_scores(model) + nudge * self._shares, model[-1]
         forward = self._sweep(own, coupling, self._first, 1)
         backward = self._sweep(own, coupling, self._last, -1)
         following = np.roll(backward, -1)
@@ -96,6 +93,31 @@ class LineChains:
                 return model
             model, quality, loss = model + size * step, new_quality, new_loss
 
+    def _line_scores(self, model: np.ndarray) -> np.ndarray:
+        """``_inputs`` times their weights, without building that table, which only a fit needs."""
+        weights, (bias, if_first, if_last, _) = np.split(model, [-4])
+        own, by_previous, by_next = weights.reshape(3, -1) @ self._features.T
+        scores = own + self._to_previous(by_previous) + self._to_next(by_next) + bias
+        scores[self._first] += if_first
+        scores[self._last] += if_last
+        return scores
+
+    @cached_property
+    def _inputs(self) -> np.ndarray:
+        """Each line's features, how its neighbours differ from it, and its three biases."""
+        features = self._features
+        biases = np.zeros((len(features), 3), features.dtype)
+        biases[:, 0] = biases[self._first, 1] = biases[self._last, 2] = 1
+        return np.hstack([features, self._to_previous(features), self._to_next(features), biases])
+
+    def _to_previous(self, per_line: np.ndarray) -> np.ndarray:
+        change = np.roll(per_line, 1, axis=0) - per_line
+        change[self._first] = 0
+        return change
+
+    def _to_next(self, per_line: np.ndarray) -> np.ndarray:
+        return -np.roll(self._to_previous(per_line), -1, axis=0)
+
     def _sweep(self, own: np.ndarray, coupling: float, ends: np.ndarray, step: int) -> np.ndarray:
         """The log-odds of each line given itself and the lines between it and one end."""
         odds, lines = own.copy(), ends[self._longest_first]

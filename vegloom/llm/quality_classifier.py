@@ -129,7 +129,7 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         seen_before(lines.hashes(), lines.owner),
         ends_sentence.to_numpy(zero_copy_only=False),
     ]
-    return np.column_stack(features).astype(np.float32), words.total(lengths), lines.total()
+    return np.stack(features, axis=1, dtype=np.float32), words.total(lengths), lines.total()
 
 
 def _kind_shares(lines: pa.Array) -> np.ndarray:
