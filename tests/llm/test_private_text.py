@@ -144,6 +144,13 @@ def test_revealing_terms_are_generalised_or_removed(spark, as_if_large, everywhe
     assert not re.search("Python|Arrow(?!Converter)|Pandas", plan_of(result))
 
 
+def test_the_job_lists_a_revealing_term_in_a_document_without_an_identifier(spark, tmp_path):
+    rows = numbered(["ZORBLATT left", *sum(_correspondence(), [])])
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.personal_data_spans(spark, str(tmp_path))
+    assert found.where("doc_id = 0").first().spans == "removed:0:8"
+
+
 def test_very_long_runs_and_very_many_spans_take_no_long_time(spark):
     harmless = ["a" * 300_000 + "@", "1" * 300_000, "1 " * 100_000, "+1" + "(" * 300_000]
     texts = [*harmless, "a@b" + ".c" * 100_000, "é a@b.c " * 20_000]

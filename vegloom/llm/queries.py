@@ -108,7 +108,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal identifiers, and the terms that give them away, in every document."""
     direct = [identifier.kind for identifier in IDENTIFIERS]
-    return _span_report(sanitise(load_table(spark, data_dir, "documents")), direct)
+    docs = load_table(spark, data_dir, "documents")
+    return _span_report(sanitise(docs, everywhere=True), direct)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
