@@ -151,6 +151,15 @@ def test_the_job_lists_a_revealing_term_in_a_document_without_an_identifier(spar
     assert found.where("doc_id = 0").first().spans == "removed:0:8"
 
 
+def test_a_name_is_removed_however_far_it_stands_from_the_address(spark):
+    signature = "please ask at the market " * 5
+    letters = [f"Zorblatt {prose(n, 100)} {signature}{ADDRESS}" for n in range(5)]
+    others = [f"{prose(n, 100)} {signature}" for n in range(5, 100)]
+    expected = [f"[REMOVED] {prose(n, 100)} {signature}[EMAIL]" for n in range(5)]
+    result = sanitise(documents(spark, numbered([*letters, *others])), everywhere=True)
+    assert bag(result.select("doc_id", "text")) == bag(enumerate([*expected, *others]))
+
+
 def test_very_long_runs_and_very_many_spans_take_no_long_time(spark):
     harmless = ["a" * 300_000 + "@", "1" * 300_000, "1 " * 100_000, "+1" + "(" * 300_000]
     texts = [*harmless, "a@b" + ".c" * 100_000, "é a@b.c " * 20_000]

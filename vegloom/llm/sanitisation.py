@@ -17,27 +17,29 @@ from pyspark.sql import functions as F
 from vegloom.distributed.staging import stage
 from vegloom.llm.identifiers import IDENTIFIERS, Identifier, find_identifiers
 from vegloom.llm.rows import join_groups, row_key, whole_text
-from vegloom.llm.spans import excerpt, find_all, indexable, let, replace_spans
+from vegloom.llm.spans import find_all, let, replace_spans
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 STEM_LETTERS = 3
 GENERALISED, REMOVED = "generalised", "removed"
 
+# Bits by which a bound is widened, so that rounding cannot rule out a term at the threshold.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class DisclosureLimits:
     """When a term gives an entity away.
 
     It must disclose at least ``max_share`` of the entity's bits, and at least ``min_bits``, which
-    no everyday word can. The two co-occur where at most ``reach`` code points lie between the
-    entity and the term's far end. They must do so in ``min_contexts`` different surroundings, so
-    that copies of one passage prove nothing.
+    no everyday word can. The two co-occur in a document that holds both, however far apart. They
+    must do so in ``min_contexts`` documents that differ in their words, so that copies of one text
+    prove nothing.
     """
 
     max_share: float = 0.9
     min_bits: float = 3.0
     min_contexts: int = 3
-    reach: int = 80
 
 
 def sanitise(
@@ -57,7 +59,9 @@ def sanitise(
     text, found = F.col("text"), find_identifiers(F.col("text"), identifiers)
     exposed = texts if everywhere else texts.where(F.size(found) > 0)
     terms = exposed.select("key", F.explode(_words(text)).alias("term"))
-    verdicts = _term_verdicts(term_disclosures(docs, limits, identifiers))
+    holders = _holders(docs, identifiers)
+    mentions = _mentions(holders, merge_alike=True)
+    verdicts = _term_verdicts(_disclosures(docs, holders, mentions, limits, prune=True))
     edits = stage(
         join_groups(terms, verdicts, "term", "key")
         .groupBy("key")
@@ -80,40 +84,105 @@ def term_disclosures(
     Terms are words in lower case, and their stems such as ``mar*``. Entities are given as hashes,
     so that the table is not itself a list of them.
     """
-    mentions = stage(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"), whole_text().alias("text")
-        ).select(
-            "row", F.inline(_mentions(F.col("text"), identifiers, limits.reach))
+    holders = _holders(docs, identifiers)
+    mentions = _mentions(holders, merge_alike=False)
+    return _disclosures(docs, holders, mentions, limits, prune=False)
+
+
+def _holders(docs: DataFrame, identifiers: Sequence[Identifier]) -> DataFrame:
+    """``(row, key, entities, context, terms, inner)`` for the documents with an identifier.
+
+    ``context`` is a hash of the document's terms. Those that stand only inside its identifiers are
+    in ``inner``, and all others in ``terms``.
+    """
+    text, found, terms = F.col("text"), F.col("found"), F.col("terms")
+    if_any = F.filter(F.array(find_identifiers(text, identifiers)), lambda spans: F.size(spans) > 0)
+    gaps = F.transform(found, lambda span: span.withField("replacement", F.lit(" ")))
+    return stage(
+        docs.select(row_key(), whole_text().alias("text"))
+        .withColumn("found", F.explode(if_any))
+        .withColumn("terms", _words_and_stems(text))
+        .withColumn("outside", _words_and_stems(replace_spans(text, gaps)))
+        .select(
+            F.monotonically_increasing_id().alias("row"),
+            "key",
+            F.array_distinct(
+                F.transform(found, lambda span: F.xxhash64(span["kind"], span["entity"]))
+            ).alias("entities"),
+            F.xxhash64(terms).alias("context"),
+            F.array_intersect(terms, "outside").alias("terms"),
+            F.array_except(terms, "outside").alias("inner"),
         )
     )
-    entities = (
-        mentions.groupBy("entity")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("row").alias("n_entity"))
-        .where(F.col("n_entity") >= limits.min_contexts)
-    )
-    pairs = stage(
-        join_groups(mentions, entities, "entity", "row")
-        .withColumn("term", F.explode(_words_and_stems(F.col("context"))))
-        .groupBy("entity", "n_entity", "term")
-        .agg(
-            F.count_distinct("row").alias("n_both"),
-            F.count_distinct(F.xxhash64("context")).alias("n_contexts"),
-        )
-        .where(F.least("n_both", "n_contexts") >= limits.min_contexts)
+
+
+def _mentions(holders: DataFrame, merge_alike: bool) -> DataFrame:
+    """``(row, key, entity, n_entity)`` for each entity of each document.
+
+    Entities in exactly the same documents lead to the same verdicts. With ``merge_alike`` one
+    stands for them all, so the terms of a long list of addresses are not paired with every one.
+    """
+    mentions = holders.select("row", "key", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(
+        F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64("row")).alias("rows")
     )
+    if merge_alike:
+        entities = entities.groupBy("n_rows", "rows").agg(F.min("entity").alias("entity"))
+    counted = join_groups(mentions, entities.drop("rows"), "entity", "row")
+    return counted.withColumnRenamed("n_rows", "n_entity")
+
+
+def _disclosures(
+    docs: DataFrame, holders: DataFrame, mentions: DataFrame, limits: DisclosureLimits, prune: bool
+) -> DataFrame:
+    """The rows of ``term_disclosures``, with every count taken over whole documents.
+
+    A term discloses no more bits than it holds itself. With ``prune``, those that hold too few are
+    left out before pairs are counted, which loses no pair that discloses too much.
+    """
+    n_docs = docs.count()
+
+    def information(count: Column) -> Column:
+        return F.log2(n_docs / count)
+
+    def could_disclose(n_entity: Column) -> Column:
+        needed = F.greatest(limits.max_share * information(n_entity), F.lit(limits.min_bits))
+        return information(F.col("n_term")) + _ROUNDING >= needed if prune else F.lit(True)
+
+    held = holders.select(
+        "row",
+        "context",
+        F.size("terms").alias("n_outside"),
+        F.concat("terms", "inner").alias("terms"),
+    ).select("row", "context", "n_outside", F.posexplode("terms").alias("place", "term"))
     frequencies = (
         docs.select(F.explode(_words_and_stems(whole_text())).alias("term"))
+        .withColumn("is_held", F.lit(False))
+        .unionByName(held.select("term", F.lit(True).alias("is_held")))
         .groupBy("term")
-        .agg(F.count("*").alias("n_term"))
-        .join(pairs.groupBy("term").agg(F.count("*").alias("n_rows")), "term")
+        .agg(F.count_if(~F.col("is_held")).alias("n_term"), F.count_if("is_held").alias("n_rows"))
+        .where("n_rows > 0")
+    )
+    commonest = mentions.agg(F.max("n_entity")).first()[0] or 1
+    pairs = (
+        join_groups(held, frequencies, "term", "row")
+        .where(could_disclose(F.lit(commonest)))
+        .join(mentions, "row")
+        .where(could_disclose(F.col("n_entity")))
+        .groupBy("entity", "n_entity", "term", "n_term")
+        .agg(
+            F.count("*").alias("n_both"),
+            F.count_distinct("context").alias("n_contexts"),
+            F.bool_or(F.col("place") < F.col("n_outside")).alias("is_outside"),
+        )
+        .where("is_outside")
     )
-    entity_bits = F.log2(docs.count() / F.col("n_entity"))
-    bits = entity_bits + F.log2(F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0)))
+    entity_bits = information(F.col("n_entity"))
+    bits = entity_bits + F.log2(F.col("n_both") / F.col("n_term"))
     share = F.coalesce(F.try_divide(bits, entity_bits), F.lit(0.0))
     too_much = (share >= limits.max_share) & (bits >= limits.min_bits)
     return (
-        join_groups(pairs, frequencies, "term", "entity")
+        pairs.where(F.col("n_contexts") >= limits.min_contexts)
         .withColumns({"bits": bits, "share": share, "too_much": too_much})
         .select("entity", "term", "n_term", "bits", "share", "too_much")
     )
@@ -138,25 +207,6 @@ def _term_verdicts(disclosures: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(text: Column, identifiers: Sequence[Identifier], reach: int) -> Column:
-    """``(entity, context)`` for each identifier: the whole words within reach on either side."""
-    margin = reach + 1
-
-    def mention(padded: Column, span: Column) -> Column:
-        before = excerpt(padded, span["start"], span["start"] + margin)
-        after = excerpt(padded, span["end"] + margin, span["end"] + 2 * margin)
-        context = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{TERM}|{TERM}\z", "")
-        entity = F.xxhash64(span["kind"], span["entity"])
-        return F.struct(entity.alias("entity"), F.trim(context).alias("context"))
-
-    def around(found: Column) -> Column:
-        padding = F.lit(" " * margin)
-        padded = F.when(F.size(found) > 0, indexable(F.concat(padding, text, padding)))
-        return let(padded, lambda wide: F.transform(found, lambda span: mention(wide, span)))
-
-    return let(find_identifiers(text, identifiers), around)
-
-
 def _all_spans(text: Column, found: Column, verdicts: Column) -> Column:
     def ranked(place: Column, rank: Column, kind: Column, replacement: Column) -> Column:
         start, end = place["start"].alias("start"), place["end"].alias("end")
