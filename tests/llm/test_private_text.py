@@ -160,6 +160,32 @@ def test_a_name_is_removed_however_far_it_stands_from_the_address(spark):
     assert bag(result.select("doc_id", "text")) == bag(enumerate([*expected, *others]))
 
 
+def test_a_name_beside_a_rare_address_goes_only_from_the_documents_with_it(spark, as_if_large):
+    cases = {
+        "ask Zorblatt Martingale at once@example.com": "ask [REMOVED] Mar* at [EMAIL]",
+        "ask Quixby at twice@example.com": "ask [REMOVED] at [EMAIL]",
+        "please ask at twice@example.com": "please ask at [EMAIL]",
+        "ask Vexley at 192.0.2.7": "ask [REMOVED] at [IP]",
+        "ask Vexley at the market": "ask Vexley at the market",
+    }
+    others = ["please ask at the market"] * 5000
+    result = sanitise(documents(spark, numbered([*cases, *others])), everywhere=True)
+    assert bag(result.select("doc_id", "text")) == bag(enumerate([*cases.values(), *others]))
+
+
+def test_the_disclosure_of_a_rare_address_is_smoothed(spark):
+    docs = documents(spark, numbered([f"ask Zorblatt {ADDRESS}", *["ask"] * 99]))
+    found = {row.term: row.bits for row in term_disclosures(docs).collect()}
+    unique = math.log2(100.25 / 1.25)
+    assert found == pytest.approx({"zorblatt": unique, "zor*": unique, "ask": 0, "ask*": 0})
+
+
+def test_every_name_goes_from_a_long_list_of_addresses(spark):
+    listing = "".join(f"name{n} box{n}@example.com\n" for n in range(10_000))
+    result = sanitise(documents(spark, numbered([listing, *["ask"] * 99])))
+    assert result.where("doc_id = 0").first().text == "[REMOVED] [EMAIL]\n" * 10_000
+
+
 def test_very_long_runs_and_very_many_spans_take_no_long_time(spark):
     harmless = ["a" * 300_000 + "@", "1" * 300_000, "1 " * 100_000, "+1" + "(" * 300_000]
     texts = [*harmless, "a@b" + ".c" * 100_000, "é a@b.c " * 20_000]

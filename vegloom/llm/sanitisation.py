@@ -25,6 +25,8 @@ GENERALISED, REMOVED = "generalised", "removed"
 
 # Bits by which a bound is widened, so that rounding cannot rule out a term at the threshold.
 _ROUNDING = 1e-9
+# Spark searches a map entry by entry, so a document's verdicts are kept in this many buckets.
+_BUCKETS = 256
 
 
 @dataclass(frozen=True)
@@ -35,11 +37,16 @@ class DisclosureLimits:
     no everyday word can. The two co-occur in a document that holds both, however far apart. They
     must do so in ``min_contexts`` documents that differ in their words, so that copies of one text
     prove nothing.
+
+    An entity in fewer than ``min_contexts`` documents is rare, and is scored with all their terms.
+    The estimate is smoothed, as if each term stood in ``smoothing`` further documents picked at
+    random. It cannot tell a name from any other word that occurs nowhere else.
     """
 
     max_share: float = 0.9
     min_bits: float = 3.0
     min_contexts: int = 3
+    smoothing: float = 0.25
 
 
 def sanitise(
@@ -52,8 +59,9 @@ def sanitise(
 
     Spans are ``(start, end, kind, replacement)``, by start and then by kind of identifier.
     Those of terms have the kind ``generalised`` or ``removed``. Documents without an identifier
-    stay as they are, unless terms are to go ``everywhere``. A null text is an empty one. Every row
-    counts as a document, even if its id is null or it repeats another.
+    stay as they are, unless terms are to go ``everywhere``. Either way, a term that gives away only
+    a rare entity is changed only in the documents with that entity. A null text is an empty one.
+    Every row counts as a document, even if its id is null or it repeats another.
     """
     texts = docs.select("doc_id", row_key(), whole_text().alias("text"))
     text, found = F.col("text"), find_identifiers(F.col("text"), identifiers)
@@ -61,12 +69,16 @@ def sanitise(
     terms = exposed.select("key", F.explode(_words(text)).alias("term"))
     holders = _holders(docs, identifiers)
     mentions = _mentions(holders, merge_alike=True)
-    verdicts = _term_verdicts(_disclosures(docs, holders, mentions, limits, prune=True))
-    edits = stage(
-        join_groups(terms, verdicts, "term", "key")
-        .groupBy("key")
-        .agg(F.map_from_entries(F.collect_set(F.struct("term", "verdict"))).alias("verdicts"))
+    verdicts = _verdicts(_disclosures(docs, holders, mentions, limits, prune=True))
+    supported = (
+        verdicts.where(~F.col("is_rare"))
+        .groupBy("term")
+        .agg(F.max("n_term").alias("n_rows"), F.max("verdict").alias("verdict"))
     )
+    widely = join_groups(terms, supported, "term", "key")
+    locally = verdicts.where("is_rare").join(mentions, "entity")
+    columns = ("key", "term", "verdict")
+    edits = stage(_by_document(widely.select(*columns).union(locally.select(*columns))))
     return (
         texts.join(edits, "key", "left")
         .select("doc_id", "text", _all_spans(text, found, F.col("verdicts")).alias("spans"))
@@ -79,8 +91,9 @@ def term_disclosures(
     limits: DisclosureLimits = DisclosureLimits(),
     identifiers: Sequence[Identifier] = IDENTIFIERS,
 ) -> DataFrame:
-    """``(entity, term, n_term, bits, share, too_much)`` for the pairs that have enough contexts.
+    """``(entity, term, n_term, bits, share, too_much, is_rare)`` for entities and their terms.
 
+    All pairs of a rare entity are listed, and of the other pairs those with enough contexts.
     Terms are words in lower case, and their stems such as ``mar*``. Entities are given as hashes,
     so that the table is not itself a list of them.
     """
@@ -178,18 +191,21 @@ def _disclosures(
         .where("is_outside")
     )
     entity_bits = information(F.col("n_entity"))
-    bits = entity_bits + F.log2(F.col("n_both") / F.col("n_term"))
+    is_rare = F.col("n_entity") < limits.min_contexts
+    added = F.when(is_rare, limits.smoothing).otherwise(0.0)
+    chance = (F.col("n_both") + added * F.col("n_entity") / n_docs) / (F.col("n_term") + added)
+    bits = entity_bits + F.log2(chance)
     share = F.coalesce(F.try_divide(bits, entity_bits), F.lit(0.0))
     too_much = (share >= limits.max_share) & (bits >= limits.min_bits)
     return (
-        pairs.where(F.col("n_contexts") >= limits.min_contexts)
-        .withColumns({"bits": bits, "share": share, "too_much": too_much})
-        .select("entity", "term", "n_term", "bits", "share", "too_much")
+        pairs.where(is_rare | (F.col("n_contexts") >= limits.min_contexts))
+        .withColumns({"bits": bits, "share": share, "too_much": too_much, "is_rare": is_rare})
+        .select("entity", "term", "n_term", "bits", "share", "too_much", "is_rare")
     )
 
 
-def _term_verdicts(disclosures: DataFrame) -> DataFrame:
-    """``(term, n_rows, verdict)``: a word is removed if its stem gives the same entity away."""
+def _verdicts(disclosures: DataFrame) -> DataFrame:
+    """Risky pairs with a ``verdict``: a word is removed if its stem gives the same entity away."""
     risky = stage(disclosures.where("too_much"))
     is_stem = F.col("term").endswith("*")
     stems = risky.where(is_stem).select(
@@ -199,14 +215,38 @@ def _term_verdicts(disclosures: DataFrame) -> DataFrame:
         risky.where(~is_stem)
         .withColumn("stem", _stem(F.col("term")))
         .join(stems, ["entity", "stem"], "left")
-        .groupBy("term")
-        .agg(
-            F.max("n_term").alias("n_rows"),
-            F.coalesce(F.max("verdict"), F.lit(GENERALISED)).alias("verdict"),
-        )
+        .fillna(GENERALISED, "verdict")
     )
 
 
+def _by_document(edits: DataFrame) -> DataFrame:
+    """``(key, verdicts)``: a map from each bucket to its words of either verdict."""
+    words = (
+        F.collect_set(F.when(F.col("verdict") == verdict, F.col("term"))).alias(verdict)
+        for verdict in (GENERALISED, REMOVED)
+    )
+    return (
+        edits.groupBy("key", _bucket(F.col("term")).alias("bucket"))
+        .agg(F.struct(*words).alias("words"))
+        .groupBy("key")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "words"))).alias("verdicts"))
+    )
+
+
+def _verdict_on(term: Column, verdicts: Column) -> Column:
+    """The stricter of a document's verdicts on a term, or null."""
+
+    def among(words: Column) -> Column:
+        milder = F.when(F.array_contains(words[GENERALISED], term), GENERALISED)
+        return F.when(F.array_contains(words[REMOVED], term), REMOVED).otherwise(milder)
+
+    return let(F.try_element_at(verdicts, _bucket(term)), among)
+
+
+def _bucket(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(_BUCKETS))
+
+
 def _all_spans(text: Column, found: Column, verdicts: Column) -> Column:
     def ranked(place: Column, rank: Column, kind: Column, replacement: Column) -> Column:
         start, end = place["start"].alias("start"), place["end"].alias("end")
@@ -220,9 +260,11 @@ def _all_spans(text: Column, found: Column, verdicts: Column) -> Column:
         return ranked(span, rank, span["kind"], blank(span["kind"]))
 
     def of_term(word: Column) -> Column:
-        kind = F.try_element_at(verdicts, F.lower(word["value"]))
-        replacement = F.when(kind == GENERALISED, _stem(word["value"])).otherwise(blank(kind))
-        return F.when(kind.isNotNull(), ranked(word, F.lit(2**31 - 1), kind, replacement))
+        def judged(kind: Column) -> Column:
+            replacement = F.when(kind == GENERALISED, _stem(word["value"])).otherwise(blank(kind))
+            return F.when(kind.isNotNull(), ranked(word, F.lit(2**31 - 1), kind, replacement))
+
+        return let(let(F.lower(word["value"]), lambda term: _verdict_on(term, verdicts)), judged)
 
     terms = F.array_compact(F.transform(find_all(text, TERM), of_term))
     added = F.when(verdicts.isNotNull(), terms).otherwise(F.array())
