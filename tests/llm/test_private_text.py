@@ -109,6 +109,17 @@ def test_weak_parts_count_only_beside_a_complementary_one(spark, as_if_large):
     assert bag(scan_secrets(documents(spark, rows)).select("doc_id", "text")) == bag(expected)
 
 
+def test_a_long_part_between_two_others_does_not_keep_them_apart(spark):
+    # A made-up credentials file.
+    profile = "[default]\nid = {}\naws_session_{}\n{}aws_secret_access_key = {}"
+    token, remark = f"token = {OPAQUE * 20}", "# a remark\n" * 20
+    texts = [profile.format(ACCESS_ID, token, gap, OPAQUE) for gap in ("", remark)]
+    assert bag(scan_secrets(documents(spark, numbered(texts))).select("doc_id", "text")) == [
+        (0, profile.format("[ACCESS]", "[ASSIGN]", "", "[OPAQUE]")),
+        (1, profile.format("[ACCESS]", "[ASSIGN]", remark, OPAQUE)),
+    ]
+
+
 def _correspondence():
     """Five letters with one address. Of the words beside it, only two occur nowhere else."""
     letters = [f"{prose(n)} please ask Zorblatt Martingale, {ADDRESS}" for n in range(5)]

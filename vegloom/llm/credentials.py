@@ -100,15 +100,16 @@ def scan_secrets(
     """``(doc_id, spans, text)`` for every row: what was found, and the text without it.
 
     Spans are ``(start, end, kind, replacement)``, by start and then in the order of the detectors.
-    Parts link if they do not overlap and at most ``reach`` code points lie between them. A null
-    text is an empty one. Rows are scanned by their own text, even under null or repeated ids.
+    Parts link if they do not overlap and at most ``reach`` code points lie between them, not
+    counting those of other parts. A null text is an empty one. Rows are scanned by their own text,
+    even under null or repeated ids.
     """
     parts = stage(
         rows_from_texts(
             docs,
             row_key(),
             lambda texts: _find_parts(texts, detectors),
-            "scope int, start int, detector int, end int",
+            "scope int, start int, detector int, end int, place int",
             4 * MEGABYTE,
         ).distinct()
     )
@@ -139,17 +140,19 @@ def _linked(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
     The join is on zones of the text, so a part meets only its few neighbours however many parts
     its scope has.
     """
-
-    def zones(margin: int) -> Column:
-        first, last = F.col("start") - margin, F.col("end") + margin
-        return F.explode(F.sequence(F.floor(first / (reach + 1)), F.floor(last / (reach + 1))))
-
-    part = weak.withColumn("zone", zones(reach)).alias("part")
-    other = parts.withColumn("zone", zones(0)).alias("other")
+    zone = F.floor(F.col("place") / (reach + 1))
+    part = weak.withColumn("zone", F.explode(F.sequence(zone - 1, zone + 1))).alias("part")
+    other = (
+        parts.groupBy("key", "scope", "place", "is_secret")
+        .agg(F.min("end").alias("first_end"), F.max("start").alias("last_start"))
+        .withColumn("zone", zone)
+        .alias("other")
+    )
     same = [F.col(f"part.{name}") == F.col(f"other.{name}") for name in ("key", "scope", "zone")]
     complements = F.col("part.is_secret") != F.col("other.is_secret")
-    gap = F.greatest("part.start", "other.start") - F.least("part.end", "other.end")
-    return part.join(other, [*same, complements, gap.between(0, reach)], "left_semi").drop("zone")
+    apart = (F.col("first_end") <= F.col("start")) | (F.col("last_start") >= F.col("end"))
+    near = F.abs(F.col("part.place") - F.col("other.place")) <= reach
+    return part.join(other, [*same, complements, apart, near], "left_semi").drop("zone")
 
 
 def _find_parts(texts: pa.Array, detectors: Sequence[Detector]) -> tuple[np.ndarray, Columns]:
@@ -157,10 +160,21 @@ def _find_parts(texts: pa.Array, detectors: Sequence[Detector]) -> tuple[np.ndar
     rows = [
         (row, *part)
         for row in np.flatnonzero(present.any(axis=1))
-        for part in _parts_of(texts[row].as_py(), compress(enumerate(detectors), present[row]))
+        for part in _placed_parts(texts[row].as_py(), compress(enumerate(detectors), present[row]))
     ]
-    owner, *columns = np.array(rows, np.int32).reshape(-1, 5).T
-    return owner, dict(zip(("scope", "start", "detector", "end"), columns))
+    owner, *columns = np.array(rows, np.int32).reshape(-1, 6).T
+    return owner, dict(zip(("scope", "start", "detector", "end", "place"), columns))
+
+
+def _placed_parts(
+    text: str, detectors: Iterator[tuple[int, Detector]]
+) -> Iterator[tuple[int, ...]]:
+    """Each part with its ``place``: how many code points before it belong to no part."""
+    place = reached = 0
+    for scope, start, detector, end in sorted(_parts_of(text, detectors)):
+        place += max(start - reached, 0)
+        reached = max(reached, end)
+        yield scope, start, detector, end, place
 
 
 def _parts_of(text: str, detectors: Iterator[tuple[int, Detector]]) -> Iterator[tuple[int, ...]]:
