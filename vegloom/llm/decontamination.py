@@ -38,10 +38,10 @@ _WINDOWS = "hash long, position long, n_tokens long, tokens array<long>, kinds a
 class LeakRules:
     """When an occurrence of an item counts as a leak. Lengths are in tokens.
 
-    Either ``min_verbatim`` of its tokens in a row stand unchanged, or its template covers
-    ``min_coverage`` of the item and ``min_matched`` tokens with consistent slots. An item shorter
-    than such a length must be matched whole. Insertions and deletions of up to ``max_drift`` do not
-    end an occurrence.
+    Either ``min_verbatim`` of its tokens in a row stand unchanged, or its slots are consistent and
+    its template matches: ``min_run`` tokens in a row, or ``min_coverage`` of the item and
+    ``min_matched`` tokens. An item shorter than such a length must be matched whole. Insertions and
+    deletions of up to ``max_drift`` do not end an occurrence.
     """
 
     window: int = 5
@@ -49,6 +49,7 @@ class LeakRules:
     min_matched: int = 10
     min_coverage: float = 0.6
     max_drift: int = 4
+    min_run: int = 13
 
 
 def find_occurrences(
@@ -192,7 +193,8 @@ def _fillers(found: DataFrame, wanted: DataFrame, rules: LeakRules) -> DataFrame
     harmless = (
         stock.select("item", "n_tokens", covered.alias("position"))
         .groupBy("item", "n_tokens")
-        .agg(F.size(positions).alias("n_matched"), _longest_run(positions).alias("n_verbatim"))
+        .agg(F.size(positions).alias("n_matched"), _longest_run(positions).alias("n_run"))
+        .withColumn("n_verbatim", F.col("n_run"))
         .where(~_is_leak(rules, consistent=F.lit(True)))
     )
     return stock.join(harmless, "item", "left_semi")
@@ -233,14 +235,14 @@ def _longest_run(positions: Column) -> Column:
 
 
 def _is_leak(rules: LeakRules, consistent: Column) -> Column:
-    """Whether ``n_matched`` and ``n_verbatim`` of an item's ``n_tokens`` are enough."""
-    is_copy = F.col("n_verbatim") >= F.least("n_tokens", F.lit(rules.min_verbatim))
-    is_variant = (
-        consistent
-        & (F.col("n_matched") / F.col("n_tokens") >= rules.min_coverage)
-        & (F.col("n_matched") >= F.least("n_tokens", F.lit(rules.min_matched)))
-    )
-    return is_copy | is_variant
+    """Whether ``n_matched``, ``n_run`` and ``n_verbatim`` of an item's ``n_tokens`` are enough."""
+
+    def reaches(count: str, length: int) -> Column:
+        return F.col(count) >= F.least("n_tokens", F.lit(length))
+
+    is_covered = F.col("n_matched") / F.col("n_tokens") >= rules.min_coverage
+    fits = reaches("n_run", rules.min_run) | (is_covered & reaches("n_matched", rules.min_matched))
+    return reaches("n_verbatim", rules.min_verbatim) | (consistent & fits)
 
 
 def _judge(aligned: DataFrame, rules: LeakRules) -> DataFrame:
@@ -252,6 +254,7 @@ def _judge(aligned: DataFrame, rules: LeakRules) -> DataFrame:
     names_stay_apart = distinct(is_name, "old") == distinct(is_name, "new")
     occurrences = aligned.groupBy("key", "item", "occurrence", "n_tokens").agg(
         distinct(F.lit(True), "position").alias("n_matched"),
+        _longest_run(F.collect_set("position")).alias("n_run"),
         _longest_run(F.collect_set(F.when(F.col("verbatim"), F.col("position")))).alias(
             "n_verbatim"
         ),
