@@ -3,21 +3,23 @@
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vegloom.distributed.staging import stage
+from vegloom.distributed.ordering import number_rows
+from vegloom.distributed.skew import spread
+from vegloom.distributed.staging import stage, stage_and_measure
 from vegloom.ecology.matrix import Block, PresenceMatrix, presence_matrix
 from vegloom.operators.surveys import presences
 
 # Surveys whose counts a task adds up before it passes them on.
 _SURVEYS_PER_PRODUCT = 250_000
-_CANDIDATES_PER_PASS = 1_000_000
-_CANDIDATES_PER_STEP = 2048
+# A taxon's bitmap for one block of surveys has this many words of 64 bits.
+_WORDS_PER_BLOCK = 16
 
 
 def joint_counts(matrix: PresenceMatrix) -> DataFrame:
@@ -56,8 +58,8 @@ def frequent_taxon_sets(
 ) -> DataFrame:
     """The sets of two to ``max_size`` taxa that are contained in enough surveys.
 
-    Sets grow by one taxon per level (Agrawal and Srikant, 1994). Every task counts all candidates
-    in its own surveys, so the work is as even for a plant that grows everywhere as for a rare one.
+    Sets grow by one taxon per level (Agrawal and Srikant, 1994). Candidates are counted on bitmaps
+    of the surveys, so the work is as even for a plant that grows everywhere as for a rare one.
     """
     found = stage(presences(observations).select("survey", "taxon"))
     n_surveys = found.select("survey").distinct().count()
@@ -65,8 +67,9 @@ def frequent_taxon_sets(
     matrix = presence_matrix(found, needed)
     pairs = stage(joint_counts(matrix).where(F.col("n_both") >= needed))
     frequent = level = pairs.selectExpr("array(a, b) AS columns", "n_both AS n_surveys")
+    bitmaps = _survey_bitmaps(matrix)
     for size in range(3, max_size + 1):
-        level = _count_sets(matrix, _candidates(level, pairs, size), size, needed)
+        level = _count_sets(bitmaps, _candidates(level, pairs, size), size, needed)
         frequent = frequent.union(level)
     return (
         frequent.withColumn("column", F.explode("columns"))
@@ -94,30 +97,34 @@ def _candidates(smaller: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _count_sets(matrix: PresenceMatrix, candidates: DataFrame, size: int, needed: int) -> DataFrame:
-    """The candidates that enough surveys contain, with one pass for each bounded share of them."""
-    candidates = stage(candidates)
-    n_passes = math.ceil(candidates.count() / _CANDIDATES_PER_PASS)
-    frequent = candidates.selectExpr("columns", "0L AS n_surveys").limit(0)
-    for turn in range(n_passes):
-        share = candidates.where(F.pmod(F.hash("columns"), F.lit(n_passes)) == turn).toArrow()
-        sets = Block.of(share["columns"]).columns.reshape(-1, size)
-        count = partial(_containing, sets=sets, n_columns=matrix.n_columns)
-        counts = matrix.total(count, [len(sets)]).astype(np.int64)
-        counted = share.append_column("n_surveys", [counts]).filter(counts >= needed)
-        frequent = frequent.union(stage(candidates.sparkSession.createDataFrame(counted)))
-    return frequent
-
-
-def _containing(block: Block, sets: np.ndarray, n_columns: int) -> np.ndarray:
-    """How many of a block's surveys contain each set, from a bit per survey and taxon."""
-    bits = np.zeros((n_columns, len(block) // 64 + 1), np.uint64)
-    np.bitwise_or.at(
-        bits, (block.columns, block.rows // 64), 1 << block.rows.astype(np.uint64) % 64
+def _survey_bitmaps(matrix: PresenceMatrix) -> DataFrame:
+    """``(block, column, bits)``, with a bit per survey. It is broadcast if it measures small."""
+    entries = number_rows(matrix.rows, "place", ["row_id"], start=0).selectExpr(
+        f"place DIV {64 * _WORDS_PER_BLOCK} AS block",
+        f"(place DIV 64) % {_WORDS_PER_BLOCK} AS word",
+        "shiftleft(1L, int(place % 64)) AS bit",
+        "explode(columns) AS column",
     )
-    steps = np.array_split(sets, len(sets) // _CANDIDATES_PER_STEP + 1)
-    shared = (np.bitwise_and.reduce(bits[step], axis=1) for step in steps)
-    return np.concatenate([np.bitwise_count(surveys).sum(axis=1) for surveys in shared])
+    words = (F.expr(f"bit_or(if(word = {word}, bit, 0L))") for word in range(_WORDS_PER_BLOCK))
+    bitmaps, is_small = stage_and_measure(
+        entries.groupBy("block", "column").agg(F.array(*words).alias("bits"))
+    )
+    return F.broadcast(bitmaps) if is_small else bitmaps
+
+
+def _count_sets(bitmaps: DataFrame, candidates: DataFrame, size: int, needed: int) -> DataFrame:
+    """The candidates that enough surveys contain, from the bits that all their taxa share."""
+    sets = spread(stage(candidates))
+    for place in range(size):
+        member = bitmaps.withColumnRenamed("bits", f"bits_{place}")
+        key = ["block", "column"] if place else ["column"]
+        sets = sets.withColumn("column", F.col("columns")[place]).join(member, key)
+    shared = (
+        reduce(lambda a, b: a.bitwiseAND(b), (F.col(f"bits_{n}")[word] for n in range(size)))
+        for word in range(_WORDS_PER_BLOCK)
+    )
+    counts = sets.groupBy("columns").agg(F.sum(sum(map(F.bit_count, shared))).alias("n_surveys"))
+    return stage(counts.where(F.col("n_surveys") >= needed))
 
 
 def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
