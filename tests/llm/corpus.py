@@ -4,6 +4,9 @@ import random
 import re
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,3 +67,10 @@ def numbered(texts: Iterable[str], source: str = "web") -> list[tuple]:
 def bag(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     """Rows as tuples in a fixed order, for comparing with repeats."""
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
+
+
+def run_sql_on(data_dir: str, name: str, sql: str) -> pa.Table:
+    """Run a statement in DuckDB over one table of a folder."""
+    with duckdb.connect() as connection:
+        connection.register(name, ds.dataset(f"{data_dir}/{name}.parquet"))
+        return pa.table(connection.sql(sql))

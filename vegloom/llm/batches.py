@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vegloom.llm.arrays import bounded_runs
 from vegloom.llm.rows import whole_text
 
 MEGABYTE = 2**20
@@ -61,10 +62,7 @@ def rows_from_texts(
 
 def bounded_slices(texts: pa.Array, batch_bytes: int) -> Iterator[slice]:
     """Runs of rows whose texts take about that many bytes. No text is ever cut."""
-    lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
-    batch_of = (np.cumsum(lengths) - lengths) // batch_bytes
-    starts = np.flatnonzero(np.diff(batch_of, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    return bounded_runs(pc.binary_length(texts).to_numpy(), batch_bytes)
 
 
 def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:

@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs over a folder with ``documents``, ``benchmark`` and ``labels``."""
+"""Ready-made jobs on the tables ``documents``, ``embeddings``, ``benchmark`` and ``labels``."""
 
 import zlib
 from collections.abc import Iterator, Sequence
@@ -17,10 +17,13 @@ from vegloom.llm.identifiers import IDENTIFIERS
 from vegloom.llm.minhash import MinHash
 from vegloom.llm.mixing import cycled_weights, plan_mix
 from vegloom.llm.near_duplicates import near_duplicate_groups
+from vegloom.llm.negatives import mine_hard_negatives
+from vegloom.llm.neighbours import nearest_neighbours
 from vegloom.llm.quality_classifier import fit_quality_model
 from vegloom.llm.quality_rules import judge_documents
 from vegloom.llm.sanitisation import sanitise
 from vegloom.llm.sharding import assign_shards, write_shards
+from vegloom.llm.spelling import group_spellings, letter_runs
 from vegloom.llm.token_counts import count_tokens, ranked_vocabulary
 from vegloom.llm.token_files import read_token_files, write_token_files
 from vegloom.sources.tables import load_table
@@ -112,6 +115,23 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(sanitise(docs, everywhere=True), direct)
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point every word of the corpus to a much more frequent spelling one edit away, if any."""
+    return group_spellings(letter_runs(_documents(spark, data_dir)))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine five positives, and ten hard negatives for each, for every hundredth embedding."""
+    embeddings = load_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 embeddings with the largest inner product for every twentieth one."""
+    embeddings = load_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load_table(spark, data_dir, "documents"))
 

@@ -55,7 +55,13 @@ def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     return docs.join(keys, key == keys["key"], "left_anti")
 
 
-def join_many(rows: DataFrame, others: DataFrame, key: str, salt_by: tuple[str, str]) -> DataFrame:
+def join_many(
+    rows: DataFrame,
+    others: DataFrame,
+    key: str,
+    salt_by: tuple[str, str],
+    tile_rows: int | None = None,
+) -> DataFrame:
     """Inner-join each row to all ``others`` with its key, however many rows share that key.
 
     ``others`` is broadcast if it measures small. If not, a crowded key is cut into tiles by the
@@ -64,7 +70,7 @@ def join_many(rows: DataFrame, others: DataFrame, key: str, salt_by: tuple[str,
     others, is_small = stage_and_measure(others)
     if is_small:
         return rows.join(F.broadcast(others), key)
-    return tiled_join(rows, others, [key], salt_by, TILE_ROWS)
+    return tiled_join(rows, others, [key], salt_by, tile_rows or TILE_ROWS)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, salt_by: str) -> DataFrame:
