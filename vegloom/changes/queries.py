@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vegloom.changes import history, staleness
+from vegloom.changes.header import EditedHeader
 from vegloom.changes.log import split_by_arrival
 from vegloom.changes.matrix import StoredMatrix
 from vegloom.changes.upsert import ObservationStore
@@ -34,6 +35,15 @@ def incremental_cell_refresh(
     return matrix.refresh(_changes(spark, sf_dir))
 
 
+def incremental_header_refresh(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Store the attribute block, bring it up to date, and list the values that changed."""
+    header = EditedHeader(spark, folder or scratch_path(spark, "header"))
+    header.load(load_observations(spark, sf_dir))
+    return header.refresh(_changes(spark, sf_dir))
+
+
 def observation_history(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write the table of all versions of all observations, and return it."""
     folder = folder or scratch_path(spark, "versions")

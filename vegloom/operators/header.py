@@ -31,6 +31,17 @@ def select_attributes(
     return observations.select(*by, "src_seq", *present_attributes(observations, attributes))
 
 
+def attribute_texts(observations: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> Column:
+    """A row's attributes as an array of texts, in which NaN is null."""
+    floats = {field.name for field in observations.schema if is_floating(field.dataType)}
+
+    def text(name: str) -> Column:
+        written = F.col(f"`{name}`").cast("string")
+        return F.when(~F.isnan(f"`{name}`"), written) if name in floats else written
+
+    return F.array(*map(text, attributes))
+
+
 def attribute_variants(
     observations: DataFrame, attributes: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -109,15 +120,21 @@ def survey_summary(
     """The site table: a row per survey and a text column per attribute, '' without a value."""
     names = present_attributes(observations, list(dict.fromkeys(["numero_releve", *attributes])))
     agreed, mixed = split_variants(stage(attribute_variants(observations, names)))
+    joined = as_site_table(_join_values(mixed, separator), names)
+    return joined.union(_as_columns(agreed, names))
+
+
+def as_site_table(header: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """An attribute block in long form as a row per survey, with '' where it has no value."""
     entries = F.map_from_entries(F.collect_list(F.struct("attribute_pos", "value")))
-    joined = (
-        _join_values(mixed, separator)
-        .groupBy("survey")
-        .agg(entries.alias("entries"))
-        .selectExpr(f"transform(sequence(1L, {len(names)}), at -> entries[at]) AS texts")
-    )
+    texts = f"transform(sequence(1L, {len(attributes)}), at -> entries[at]) AS texts"
+    gathered = header.groupBy("survey").agg(entries.alias("entries"))
+    return _as_columns(gathered.selectExpr(texts), attributes)
+
+
+def _as_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     columns = (f"coalesce(texts[{index}], '') AS `{name}`" for index, name in enumerate(names))
-    return joined.union(agreed.select("texts")).selectExpr(*columns)
+    return rows.selectExpr(*columns)
 
 
 def _join_values(variants: DataFrame, separator: str, by: Sequence[str] = ()) -> DataFrame:

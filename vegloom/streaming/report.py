@@ -1,24 +1,15 @@
 """The two parts of the report, kept current from streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from vegloom.changes.header import EditedHeader, StoredHeader
 from vegloom.changes.matrix import StoredMatrix
-from vegloom.conventions import STANDARD
 from vegloom.distributed.staging import stage
-from vegloom.operators.header import (
-    attribute_name,
-    attribute_variants,
-    select_attributes,
-    unpivot_variants,
-)
+from vegloom.operators.header import select_attributes
 from vegloom.operators.records import RECORD_NAMES
-from vegloom.schema import ATTRIBUTES, OBSERVATION_CHANGES, OBSERVATIONS
-from vegloom.sources.batches import KeyedTable
+from vegloom.schema import OBSERVATION_CHANGES, OBSERVATIONS
 from vegloom.streaming.job import Flow, StreamJob
 
-_ENTRY = ["survey", "attribute_pos"]
-
 
 class CellStream(StreamJob):
     """The vegetation matrix under a stream of source edits. No edit is ever too late."""
@@ -44,48 +35,36 @@ class CellStream(StreamJob):
 class HeaderStream(StreamJob):
     """The attribute block under a stream of observations, with all attributes of every survey.
 
-    Beside its text, an entry stores each distinct value with its lowest ``src_seq``. A batch
-    rewrites an entry only if it brings a new value, or shows a known one earlier in the source.
+    A batch looks up only the values that it shows. If none is new, or shown earlier in the source
+    than before, it reads and rewrites no text.
     """
 
     schema = OBSERVATIONS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._header = KeyedTable(
-            self.folder / "header",
-            "survey string, attribute_pos bigint, attribute string, value string, "
-            "seen array<struct<first_seq bigint, value string>>",
-            _ENTRY,
-        )
+        self.header = StoredHeader(spark, folder)
+
+    def flows(self, stream: DataFrame) -> dict[str, Flow]:
+        return {"header": Flow(select_attributes(stream), self.header.add)}
+
+    def result(self) -> DataFrame:
+        return self.header.read()
+
+
+class SummaryStream(StreamJob):
+    """The site table under a stream of source edits. A value goes with the last row that has it."""
+
+    schema = OBSERVATION_CHANGES
+
+    def __init__(self, spark: SparkSession, folder: str, initial: DataFrame):
+        super().__init__(spark, folder)
+        self._edited = EditedHeader(spark, folder)
+        self._edited.load(initial)
 
     def flows(self, stream: DataFrame) -> dict[str, Flow]:
-        return {"header": Flow(select_attributes(stream), self._merge)}
+        edits = select_attributes(stream, by=["change_id", "op", "changed_at"])
+        return {"summary": Flow(edits, self._edited.refresh)}
 
     def result(self) -> DataFrame:
-        return self._header.read().drop("seen")
-
-    def _merge(self, batch: DataFrame, version: int) -> None:
-        variants = stage(attribute_variants(batch, ATTRIBUTES).drop("n_rows"), self.spark)
-        positions = f"explode(sequence(1L, {len(ATTRIBUTES)})) AS attribute_pos"
-        touched = variants.select("survey").distinct().selectExpr("survey", positions)
-        known = (
-            self._header.lookup(touched, before=version)
-            .select(*_ENTRY, F.inline("seen"))
-            .withColumn("old_seq", F.col("first_seq"))
-        )
-        # Null is tracked like a value and skipped in the text, so every attribute gets an entry.
-        entries = (
-            unpivot_variants(variants)
-            .unionByName(known, allowMissingColumns=True)
-            .groupBy(*_ENTRY, "value")
-            .agg(F.min("first_seq").alias("first_seq"), F.min("old_seq").alias("old_seq"))
-            .groupBy(_ENTRY)
-            .agg(
-                F.expr("sort_array(collect_list(struct(first_seq, value))) AS seen"),
-                F.expr("every(first_seq <=> old_seq) AS unchanged"),
-            )
-            .where("NOT unchanged")
-        )
-        text = F.array_join("seen.value", STANDARD.separator).alias("value")
-        self._header.commit(entries.select("*", attribute_name(ATTRIBUTES), text), version)
+        return self._edited.header.summary()
