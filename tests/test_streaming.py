@@ -13,7 +13,7 @@ from vegloom.streaming.daily_edits import DailyEdits
 from vegloom.streaming.edit_sessions import EditSessions
 from vegloom.streaming.intake import ExtractIntake
 from vegloom.streaming.job import Flow
-from vegloom.streaming.report import CellStream, HeaderStream
+from vegloom.streaming.report import CellStream, HeaderStream, SummaryStream
 from vegloom.streaming.watchlist import WatchlistRecords
 
 _DAY, _WEEK = 24 * 60, 7 * 24 * 60
@@ -75,7 +75,18 @@ def test_a_late_row_reorders_a_header_entry(feed):
     assert (values["observateurs"], values["pente"]) == ("y;x;", "")
 
 
-def test_intake_archives_each_usable_file_once(feed):
+def test_the_site_table_follows_edits_whenever_they_arrive(spark, feed):
+    rows = [record(survey, None, observateurs=name) for survey, name in ("Ax", "Ay", "Ax", "Bz")]
+    batches = [
+        [change(1, "D", 50, change_id=1), change(4, "U", 50, {**rows[3], "numero_releve": "A"})],
+        [change(1, "U", -_WEEK, rows[0], change_id=3), change(9, "I", 0, record("C", None))],
+    ]
+    job = feed(SummaryStream, "observation_changes", batches, table(spark, "observations", rows))
+    sites = job.result().select("numero_releve", "observateurs")
+    assert rows_of(sites) == [("A", "y;x;z"), ("C", "")]
+
+
+def test_intake_archives_each_usable_file_once(spark, feed, tmp_path):
     usable = ",".join(REQUIRED_COLUMNS) + "\r\na\r\n\r\nb"
 
     def sent(file_id, minute, content):
@@ -94,7 +105,10 @@ def test_intake_archives_each_usable_file_once(feed):
         (5, "resent", 2, 0),
         (6, "stored", 6, 2),
     ]
-    assert rows_of(job.archive().select("file_id", "content")) == [(4, usable), (6, usable + "\n")]
+    job.compact_archive(f"{tmp_path}/compact")
+    plain, compact = (spark.read.parquet(f"{tmp_path}/{at}") for at in ("job/archive", "compact"))
+    for archive in (job.archive(), plain, compact):
+        assert rows_of(archive.select("file_id", "content")) == [(4, usable), (6, usable + "\n")]
 
 
 def test_daily_counts_stay_exact_under_redeliveries(feed):

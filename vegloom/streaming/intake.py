@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
 from vegloom.schema import EXTRACT_FILES
-from vegloom.sources.batches import ArchiveTable, KeyedTable
+from vegloom.sources.batches import AppendTable, KeyedTable
 from vegloom.sources.extracts import file_lines, header_names, missing_required
 from vegloom.streaming.job import Flow, StreamJob
 
@@ -14,14 +14,15 @@ class ExtractIntake(StreamJob):
     """Archives each usable file once, and keeps a ledger of ``stored``, ``refused`` and ``resent``.
 
     Files must come in order of ``received_at``, then ``file_id``. A resent file is recognised by
-    the SHA-256 digest of its content, however long ago the original came.
+    the SHA-256 digest of its content, however long ago the original came. The archive is plain
+    Parquet in ``<folder>/archive``, partitioned by batch.
     """
 
     schema = EXTRACT_FILES
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._archive = ArchiveTable(self.folder / "archive", EXTRACT_FILES.toDDL())
+        self._archive = AppendTable(self.folder / "archive", EXTRACT_FILES.toDDL())
         self._originals = KeyedTable(
             self.folder / "originals", "digest string, original_id bigint", ["digest"]
         )
@@ -47,6 +48,10 @@ class ExtractIntake(StreamJob):
         """The stored files."""
         return self._archive.read()
 
+    def compact_archive(self, path: str) -> None:
+        """Write the files stored so far to a new table of few large files, in order of arrival."""
+        self.archive().orderBy("received_at", "file_id").write.parquet(path)
+
     def result(self) -> DataFrame:
         return self._ledger.read()
 
