@@ -1,6 +1,8 @@
 """The survey, observer and date filters."""
 
 import datetime
+import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +16,9 @@ from vegloom.operators.filters import (
     filter_observations,
     filter_surveys,
     has_valid_dates,
+    literal_runs,
 )
-from vegloom.operators.requests import per_request, requested_rows
+from vegloom.operators.requests import per_request, request_token_audit, requested_rows
 from vegloom.sources.tables import load_observations, load_table
 
 BAD_DATES = ["2024-13-40", "2023-02-29", "2024-5-2", "20240502", "2024-W18-4", "0000-01-01", "x"]
@@ -25,6 +28,11 @@ def _kept(rows) -> list[int]:
     return sorted(row.src_seq for row in rows.collect())
 
 
+def _pushed(rows) -> str:
+    (line,) = (line for line in plan_of(rows).splitlines() if line.startswith("PushedFilters"))
+    return line
+
+
 @pytest.mark.parametrize(
     ("surveys", "observers", "dates", "kept"),
     [
@@ -93,7 +101,7 @@ def test_token_order_and_repeats_do_not_matter():
 
 def test_filters_reach_the_scan(spark, awkward_dir):
     kept = filter_observations(load_observations(spark, awkward_dir), "VOR", "Quer", "2019-06-15")
-    (pushed,) = (line for line in plan_of(kept).splitlines() if line.startswith("PushedFilters"))
+    pushed = _pushed(kept)
     assert "StringContains(numero_releve,VOR)" in pushed
     assert "StringContains(observateurs,Quer)" in pushed
     assert "EqualTo(date_min,2019-06-15)" in pushed
@@ -107,3 +115,52 @@ def test_requests_give_the_same_tags_in_one_scan_or_many(spark, awkward_dir):
         for size in (100, 3)
     )
     assert rows_of(at_once) == rows_of(in_chunks) != []
+
+
+@pytest.mark.parametrize(
+    ("token", "runs"),
+    [("KEL_20%R4", ["KEL", "20", "R4"]), (r"a\_b\\c\d", [r"a_b\cd"]), ("a\\", ["a%"]), ("_%", [])],
+)
+def test_literal_runs_are_the_text_between_wildcards(token, runs):
+    assert literal_runs(token) == runs
+
+
+def test_the_text_around_wildcards_reaches_the_scan(spark, awkward_dir):
+    observations = load_observations(spark, awkward_dir)
+    pushed = _pushed(filter_observations(observations, "VOR-,KEL_20", "Droz%mard"))
+    kel, year, vor = (f"StringContains(numero_releve,{run})" for run in ("KEL", "20", "VOR-"))
+    assert f"Or(And({kel},{year}),{vor})" in pushed
+    assert "StringContains(observateurs,Droz), StringContains(observateurs,mard)" in pushed
+
+
+def test_every_short_token_keeps_what_a_regular_expression_does(spark):
+    def words(alphabet, most):
+        return ["".join(word) for n in range(1, most + 1) for word in product(alphabet, repeat=n)]
+
+    def fits(token, text):
+        parts = re.findall(r"\\?.", f"%{token}%")
+        pattern = "".join({"%": ".*", "_": "."}.get(part, re.escape(part[-1])) for part in parts)
+        return bool(re.fullmatch(pattern, text))
+
+    tokens, texts = words("ab_%\\", 3), ["", *words("ab_%\\", 4)]
+    kept = F.array(*(ExportFilter.parse([token]).condition() for token in tokens))
+    tried = frame(spark, "numero_releve string", zip(texts)).select("numero_releve", kept)
+    assert dict(tried.collect()) == {text: [fits(t, text) for t in tokens] for text in texts}
+
+
+def test_saved_requests_ask_the_scan_for_what_any_of_them_may_keep(spark, awkward_dir):
+    saved = table(spark, "export_requests", [{"surveys": "V_R"}, {"dates": "2019-06-15"}])
+    pushed = _pushed(requested_rows(load_observations(spark, awkward_dir), saved))
+    assert "StringContains(numero_releve,V)" in pushed and "EqualTo(date_min,2019-06-15)" in pushed
+
+
+def test_the_audit_shows_dead_tokens_and_unintended_wildcards(spark):
+    numbers = ["K_20", "K_20", "K-20", "20-K", None]
+    observations = table(spark, "observations", [record(number, "Poa") for number in numbers])
+    saved = [{"surveys": "K_20, K_20,k", "dates": "never"}, {"observers": "Ann", "surveys": " ,"}]
+    audit = request_token_audit(observations, table(spark, "export_requests", saved), per_scan=2)
+    assert rows_of(audit) == [
+        (1, "surveys", "K_20", 3, 2, 1, 4),
+        (1, "surveys", "k", 0, 0, 0, 0),
+        (2, "observers", "Ann", 0, 0, 0, 0),
+    ]

@@ -2,6 +2,7 @@
 
 A filter is a comma-separated text or a list of tokens. A row is kept when it matches a token of
 every filter that has tokens. Filters become plain predicates, which Spark pushes to the source.
+Sources know no wildcards, so of a token with those they are asked for the text around them.
 """
 
 import datetime
@@ -61,16 +62,27 @@ class ExportFilter:
         is any run of characters, ``_`` is one character, and a backslash makes the next character
         literal. Dates must equal ``date_min``. Null never matches.
         """
-        texts = {"numero_releve": self.surveys, "observateurs": self.observers}
+        patterns = (
+            any_of(matches_token(F.col(column), token) for token in tokens)
+            for column, tokens in self._texts().items()
+            if any(literal_runs(token) != [token] for token in tokens)
+        )
+        return all_of([self.source_condition(), *patterns])
+
+    def source_condition(self) -> Column:
+        """A predicate that Parquet and databases can apply, and that every kept row meets."""
         parts = [
-            any_of(F.like(column, F.lit(_like_pattern(token))) for token in tokens)
-            for column, tokens in texts.items()
+            any_of(may_match_token(F.col(column), token) for token in tokens)
+            for column, tokens in self._texts().items()
             if tokens
         ]
         if self.dates:
             parts.append(F.col("date_min").isin([_date_literal(day) for day in self.dates]))
         return all_of(parts)
 
+    def _texts(self) -> dict[str, tuple[str, ...]]:
+        return {"numero_releve": self.surveys, "observateurs": self.observers}
+
 
 def filter_observations(
     observations: DataFrame, surveys: Tokens = None, observers: Tokens = None, dates: Tokens = None
@@ -94,14 +106,35 @@ def filter_dates(observations: DataFrame, dates: Tokens) -> DataFrame:
     return filter_observations(observations, dates=dates)
 
 
-def has_valid_dates(dates: Column) -> Column:
-    """For a column of date filters: true where ``ExportFilter.parse`` accepts the text."""
+def matches_token(text: Column, token: str) -> Column:
+    """Whether a token, with its wildcards and escapes, fits anywhere in a text."""
+    return F.like(text, F.lit(_like_pattern(token)))
+
+
+def may_match_token(text: Column, token: str) -> Column:
+    """Whether a text holds all the ``literal_runs`` of a token, in any order."""
+    runs = literal_runs(token)
+    return all_of(map(text.contains, runs)) if runs else text.isNotNull()
+
 
-    def is_accepted(piece: Column) -> Column:
-        token = F.regexp_replace(piece, _OUTER_SPACE, "")
-        return (token == "") | parse_strictly(token, DateType()).isNotNull()
+def literal_runs(token: str) -> list[str]:
+    """The stretches of plain text between a token's wildcards, without their escapes."""
+    runs = re.findall(r"(?s)(?:\\.|[^%_\\])+", f"%{token}%")
+    return [re.sub(r"(?s)\\(.)", r"\1", run) for run in runs]
 
-    return dates.isNull() | F.forall(F.split(dates, ","), is_accepted)
+
+def token_list(typed: Column) -> Column:
+    """For a column of filters: the distinct tokens that ``ExportFilter.parse`` finds in each."""
+    pieces = F.split(typed, ",")
+    tokens = F.transform(pieces, lambda piece: F.regexp_replace(piece, _OUTER_SPACE, ""))
+    return F.array_distinct(F.array_remove(tokens, ""))
+
+
+def has_valid_dates(dates: Column) -> Column:
+    """For a column of date filters: true where ``ExportFilter.parse`` accepts the text."""
+    return dates.isNull() | F.forall(
+        token_list(dates), lambda token: parse_strictly(token, DateType()).isNotNull()
+    )
 
 
 def _tokens(given: Tokens) -> tuple[str, ...]:

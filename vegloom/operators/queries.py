@@ -42,6 +42,13 @@ def request_survey_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return requests.request_survey_matches(load_observations(spark, sf_dir), saved)
 
 
+def request_token_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the tokens of saved requests that match nothing, or more than was typed."""
+    return requests.request_token_audit(
+        load_observations(spark, sf_dir), load_table(spark, sf_dir, "export_requests")
+    )
+
+
 def select_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Project every observation's survey attributes in report order."""
     return header.select_attributes(load_observations(spark, sf_dir))

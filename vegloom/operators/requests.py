@@ -8,13 +8,20 @@ from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.distributed.ordering import number_rows
 from vegloom.distributed.staging import stage
-from vegloom.functions.values import literal_array
-from vegloom.operators.filters import FILTERED_SOURCE_COLUMNS, ExportFilter, has_valid_dates
+from vegloom.functions.values import any_of, literal_array
+from vegloom.operators.filters import (
+    FILTERED_SOURCE_COLUMNS,
+    ExportFilter,
+    has_valid_dates,
+    matches_token,
+    may_match_token,
+    token_list,
+)
 
 FILTER_COLUMNS = ("surveys", "observers", "dates")
 
@@ -32,13 +39,12 @@ def requested_rows(
 ) -> DataFrame:
     """The rows that some valid request keeps, with the list of those ``request_ids``.
 
-    A row is repeated only if its requests are evaluated in different scans.
+    A row is repeated only if its requests are evaluated in different scans. Each scan asks the
+    source only for the rows that one of its requests may keep.
     """
-    # Filtering on the list afterwards would make Spark evaluate all the predicates twice.
-    scans = (
-        rows.withColumn("request_ids", F.explode(F.filter(F.array(ids), lambda x: F.size(x) > 0)))
-        for ids in _matchers(requests, per_scan)
-    )
+    pending = valid_requests(requests).select("request_id", *FILTER_COLUMNS).toLocalIterator()
+    parsed = ((request_id, ExportFilter.parse(*filters)) for request_id, *filters in pending)
+    scans = (_tagged(rows, chunk) for chunk in _chunks(parsed, per_scan))
     nothing = rows.withColumn("request_ids", literal_array([], "bigint")).limit(0)
     return reduce(DataFrame.union, scans, nothing)
 
@@ -70,12 +76,63 @@ def request_survey_matches(observations: DataFrame, requests: DataFrame) -> Data
     )
 
 
-def _matchers(requests: DataFrame, per_scan: int) -> Iterator[Column]:
-    """For each chunk of requests, an expression that lists the ids of those keeping a row."""
-    pending = valid_requests(requests).select("request_id", *FILTER_COLUMNS).toLocalIterator()
-    while chunk := list(islice(pending, per_scan)):
-        matches = (
-            F.when(ExportFilter.parse(*filters).condition(), request_id)
-            for request_id, *filters in chunk
+def request_token_audit(
+    observations: DataFrame, requests: DataFrame, per_scan: int = REQUESTS_PER_SCAN
+) -> DataFrame:
+    """What each survey or observer ``token`` of each request matches by itself.
+
+    It matches ``n_rows`` rows with ``n_texts`` different texts; none points to a typing error. Of
+    those rows, ``n_by_wildcard`` do not hold the token as typed, as when a ``_`` was meant as such.
+    ``n_fetched`` is how many rows a database has to hand over to find them.
+    """
+    columns = dict(zip(FILTER_COLUMNS[:2], FILTERED_SOURCE_COLUMNS))
+    typed = requests.unpivot("request_id", list(columns), "filter", "typed")
+    tokens = typed.withColumn("token", F.explode(token_list(F.col("typed"))))
+    texts = stage(
+        observations.select(*(F.col(column).alias(name) for name, column in columns.items()))
+        .unpivot([], list(columns), "filter", "text")
+        .groupBy("filter", "text")
+        .count()
+    )
+    text, key = F.col("text"), ["filter", "token"]
+
+    def hits(chunk: list) -> DataFrame:
+        tried = (
+            F.when(
+                (F.col("filter") == name) & may_match_token(text, token),
+                F.struct(F.lit(token).alias("token"), matches_token(text, token).alias("matches")),
+            )
+            for name, token in chunk
         )
-        yield F.array_compact(F.array(*matches)).cast("array<bigint>")
+        return texts.select("*", F.inline(F.array_compact(F.array(*tried))))
+
+    scans = map(hits, _chunks(tokens.select(key).distinct().toLocalIterator(), per_scan))
+    nothing = texts.selectExpr("*", "'' AS token", "false AS matches").limit(0)
+    matched = F.when(F.col("matches"), F.col("count"))
+    figures = {
+        "n_rows": F.sum(matched),
+        "n_texts": F.count(matched),
+        "n_by_wildcard": F.sum(F.when(~text.contains(F.col("token")), matched)),
+        "n_fetched": F.sum("count"),
+    }
+    counted = (
+        reduce(DataFrame.union, scans, nothing)
+        .groupBy(key)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    audited = tokens.join(counted, key, "left").fillna(0, list(figures))
+    return audited.select("request_id", *key, *figures)
+
+
+def _chunks(items: Iterator, size: int) -> Iterator[list]:
+    while chunk := list(islice(items, size)):
+        yield chunk
+
+
+def _tagged(rows: DataFrame, requests: list[tuple[int, ExportFilter]]) -> DataFrame:
+    matches = (F.when(selection.condition(), request_id) for request_id, selection in requests)
+    ids = F.array_compact(F.array(*matches)).cast("array<bigint>")
+    # Filtering on the list afterwards would make Spark evaluate all the predicates twice.
+    if_any = F.filter(F.array(ids), lambda found: F.size(found) > 0)
+    wanted = rows.where(any_of(selection.source_condition() for _, selection in requests))
+    return wanted.withColumn("request_ids", F.explode(if_any))
