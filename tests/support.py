@@ -109,6 +109,12 @@ def change(seq: int, op: str, minute: float, row: Mapping | None = None, **other
     return {**(row or {}), "src_seq": seq, "op": op, **made, **others}
 
 
+def published(folder: Path) -> Path:
+    """The edition in force in an output folder, found without the library."""
+    notice = max((folder / "_published").glob("[0-9]*"))
+    return folder / notice.name.partition("-")[2]
+
+
 def read_sheets(folder: Path) -> list[list[list[str]]]:
     """The lines of each page's sheet, as Python's own CSV reader sees them."""
     pages = sorted(folder.glob("page=*"), key=lambda page: int(page.name.removeprefix("page=")))

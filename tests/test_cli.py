@@ -6,25 +6,41 @@ from zipfile import ZipFile
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, change, read_sheets
+from tests.support import arrow_table, change, published, read_sheets
 from tests.worked_example import SHEET, example
 from vegloom.catalogue import ready_made_jobs
 from vegloom.cli import STREAMS, main
+from vegloom.sources.publishing import publishing
 
 
 def test_export_and_reimport(spark, tmp_path):
     example(spark).write.parquet(f"{tmp_path}/source")
     main(["export", f"{tmp_path}/source", "--out", f"{tmp_path}/report"])
-    assert read_sheets(tmp_path / "report" / "sheets") == [SHEET]
-    main(["reimport", f"{tmp_path}/report/sheets", "--out", str(tmp_path)])
+    assert read_sheets(published(tmp_path / "report") / "sheets") == [SHEET]
+    main(["reimport", f"{tmp_path}/report", "--out", str(tmp_path)])
     assert pq.read_table(tmp_path / "records").num_rows == 10
 
 
+def test_an_earlier_edition_is_listed_and_can_be_restored(spark, tmp_path, capsys):
+    def answer(*command):
+        main([*command, "--out", str(tmp_path)])
+        return capsys.readouterr().out.split()
+
+    with pytest.raises(SystemExit, match="Nothing has been published"):
+        answer("current")
+    with publishing(spark, str(tmp_path)) as second, publishing(spark, str(tmp_path)) as first:
+        for edition in (first, second):
+            Path(edition).mkdir()
+    assert (answer("current"), answer("unused")) == ([second], [first])
+    answer("restore", first)
+    assert (answer("current"), answer("unused")) == ([first], [second])
+
+
 def test_export_as_workbooks_under_other_conventions(spark, awkward_dir, tmp_path):
     (tmp_path / "brief.json").write_text('{"attributes": ["numero_releve"]}')
     options = ["--workbooks", "--conventions", f"{tmp_path}/brief.json", "--surveys", "no taxa"]
     main(["export", f"{awkward_dir}/observations.parquet", "--out", str(tmp_path), *options])
-    with ZipFile(tmp_path / "sheets" / "page=0" / "surveys.xlsx") as workbook:
+    with ZipFile(published(tmp_path) / "sheets" / "page=0" / "surveys.xlsx") as workbook:
         assert workbook.read("xl/worksheets/sheet1.xml").count(b"<row ") == 2
 
 

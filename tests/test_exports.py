@@ -2,7 +2,16 @@
 
 import pyarrow.parquet as pq
 
-from tests.support import ABUNDANCE, NO_LAYER, read_sheet, read_sheets, record, rows_of, table
+from tests.support import (
+    ABUNDANCE,
+    NO_LAYER,
+    published,
+    read_sheet,
+    read_sheets,
+    record,
+    rows_of,
+    table,
+)
 from tests.worked_example import SHEET, example
 from vegloom.operators.grid import GRID_COLUMNS, widen
 from vegloom.plans.batch import export_requested_reports
@@ -33,14 +42,15 @@ def test_each_request_gets_the_report_of_a_single_export(spark, tmp_path):
     export_requested_reports(example(spark), saved, str(tmp_path))
     export_report(example(spark), str(tmp_path / "single"), observers="Martin")
 
-    sheets = {n: read_sheets(tmp_path / "sheets" / f"request_id={n}") for n in (1, 2, 3, 4)}
+    edition = published(tmp_path)
+    sheets = {n: read_sheets(edition / "sheets" / f"request_id={n}") for n in (1, 2, 3, 4)}
     assert sheets == {
         1: [SHEET],
-        2: read_sheets(tmp_path / "single" / "sheets"),
+        2: read_sheets(published(tmp_path / "single") / "sheets"),
         3: [],
         4: [[line[:2] for line in SHEET[:6]]],
     }
-    assert _stored(tmp_path / "manifest", "request_id", "status", "n_rows") == [
+    assert _stored(edition / "manifest", "request_id", "status", "n_rows") == [
         (1, "written", 16),
         (2, "written", 7),
         (3, "bad_date", None),
@@ -80,8 +90,9 @@ def test_a_finished_export_is_not_written_again(spark, tmp_path):
 def test_ingest_quarantines_raw_lines_and_adds_no_second_copy(spark, tmp_path):
     for _ in range(2):
         ingest_extracts(table(spark, "extract_files", _FILES), str(tmp_path))
-    assert _stored(tmp_path / "observations", "numero_releve", "pente") == [("A, 1", 4.0)]
-    assert _stored(tmp_path / "quarantine", "file_id", "line_no", "line", "status") == [
+    edition = published(tmp_path)
+    assert _stored(edition / "observations", "numero_releve", "pente") == [("A, 1", 4.0)]
+    assert _stored(edition / "quarantine", "file_id", "line_no", "line", "status") == [
         (1, 4, _LINES[2], "malformed"),
         (1, 5, _LINES[3], "bad_value"),
         (2, 2, "Poa", "missing_columns"),
@@ -97,19 +108,21 @@ def test_each_accepted_extract_gets_a_sheet_and_the_others_are_recorded(spark, t
         ["", "", ""],
         [NO_LAYER, "Poa", "2"],
     ]
-    assert {path.name: read_sheet(path) for path in (tmp_path / "sheets").glob("file_id=*")} == {
+    edition = published(tmp_path)
+    assert {path.name: read_sheet(path) for path in (edition / "sheets").glob("file_id=*")} == {
         "file_id=1": sheet,
         "file_id=3": [line[:2] for line in sheet[:4]],
     }
     missing = [name for name in REQUIRED_COLUMNS if name != "lb_nom"]
-    assert _stored(tmp_path / "refused", "file_id", "missing_required") == [(2, missing)]
+    assert _stored(edition / "refused", "file_id", "missing_required") == [(2, missing)]
 
 
 def test_the_numeric_matrix_comes_with_both_index_lists(spark, tmp_path):
     export_numeric_matrix(example(spark), str(tmp_path))
-    assert _stored(tmp_path / "rows", "row_index", "survey") == [(0, "R1"), (1, "R10"), (2, "R2")]
-    assert _stored(tmp_path / "columns", "col_index", "taxon")[2] == (2, "Quercus robur")
-    assert (2, 2, 4.0) in _stored(tmp_path / "entries", "row_index", "col_index", "weight")
+    edition = published(tmp_path)
+    assert _stored(edition / "rows", "row_index", "survey") == [(0, "R1"), (1, "R10"), (2, "R2")]
+    assert _stored(edition / "columns", "col_index", "taxon")[2] == (2, "Quercus robur")
+    assert (2, 2, 4.0) in _stored(edition / "entries", "row_index", "col_index", "weight")
 
 
 def test_validation_puts_every_row_in_exactly_one_table(spark, tmp_path):

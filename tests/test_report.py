@@ -11,6 +11,7 @@ from tests.support import (
     NO_LAYER,
     TREE,
     plan_of,
+    published,
     read_sheets,
     record,
     rows_of,
@@ -40,7 +41,7 @@ from vegloom.statements import statement
 
 def test_the_worked_example(spark, tmp_path):
     returned = export_report(example(spark), str(tmp_path))
-    assert read_sheets(tmp_path / "sheets") == [SHEET]
+    assert read_sheets(published(tmp_path) / "sheets") == [SHEET]
     assert rows_of(returned) == [
         (0, position, stratum, label, "|".join(fields))
         for position, (stratum, label, *fields) in enumerate(SHEET, start=1)
@@ -50,7 +51,7 @@ def test_the_worked_example(spark, tmp_path):
 @pytest.mark.parametrize("width", [1, 2, 5])
 def test_pages_repeat_the_rows_and_share_out_the_surveys(spark, tmp_path, width):
     export_report(example(spark), str(tmp_path), page_width=width)
-    assert read_sheets(tmp_path / "sheets") == [
+    assert read_sheets(published(tmp_path) / "sheets") == [
         [line[:2] + line[first : first + width] for line in SHEET] for first in range(2, 7, width)
     ]
 
@@ -71,7 +72,7 @@ def test_the_wide_report_of_awkward_tables_shows_what_the_sheets_show(spark, awk
 
 def test_dropped_rows_play_no_part(spark, tmp_path):
     export_report(example(spark), str(tmp_path), observers="Martin")
-    (sheet,) = read_sheets(tmp_path / "sheets")
+    (sheet,) = read_sheets(published(tmp_path) / "sheets")
     assert sheet[1] == ["", "observateurs", "Martin", "Martinez"]
     assert sheet[6] == [TREE, "Quercus robur", "2", ""]
     assert len(sheet) == 10
@@ -81,7 +82,7 @@ def test_a_rerun_that_keeps_nothing_leaves_only_the_labels(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not part of the report")
     export_report(example(spark), str(tmp_path), page_width=2)
     export_report(example(spark), str(tmp_path), surveys="absent")
-    assert read_sheets(tmp_path / "sheets") == [[line[:2] for line in SHEET[:6]]]
+    assert read_sheets(published(tmp_path) / "sheets") == [[line[:2] for line in SHEET[:6]]]
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -133,7 +134,7 @@ def test_the_report_is_whole_although_every_reading_task_fails_once(spark, tmp_p
 
     source = example(spark).coalesce(2)
     export_report(source.mapInArrow(fail_once, source.schema), str(tmp_path))
-    assert read_sheets(tmp_path / "sheets") == [SHEET]
+    assert read_sheets(published(tmp_path) / "sheets") == [SHEET]
 
 
 def test_a_source_without_src_seq_is_ordered_by_given_columns(spark, tmp_path):
@@ -162,7 +163,7 @@ def test_a_taxon_named_like_a_header_row_stays_in_the_matrix(spark, tmp_path):
     rows = [record("", "type_releve", "3", ""), record("", "", "4", "")]
     observations = table(spark, "observations", rows).select("src_seq", *REQUIRED_COLUMNS)
     export_report(observations, str(tmp_path))
-    (sheet,) = read_sheets(tmp_path / "sheets")
+    (sheet,) = read_sheets(published(tmp_path) / "sheets")
     assert sheet[2:] == [["", "", ""], ["", "", "4"], ["", "type_releve", "3"]]
 
 
@@ -192,7 +193,7 @@ def test_a_database_with_other_labels_and_attributes(spark, tmp_path):
     ]
     observations = table(spark, "observations", rows).withColumn("soil pH", F.col("src_seq") + 4)
     export_report(observations, str(tmp_path), conventions=conventions)
-    (sheet,) = read_sheets(tmp_path / "sheets")
+    (sheet,) = read_sheets(published(tmp_path) / "sheets")
     assert sheet[:3] == [["", "numero_releve", "R"], ["", "soil pH", "5 / 6 / 7"], ["", "", ""]]
     assert sheet[3:] == [["open", "Poa", "3"], ["open", "Zea", "1"], ["canopy", "Acer", "2.1"]]
 

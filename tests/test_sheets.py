@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import frame, read_sheets, rows_of
+from tests.support import frame, published, read_sheets, rows_of
 from tests.worked_example import SHEET, example
 from vegloom.functions.csv_text import is_well_formed, quote_field, split_fields, split_records
 from vegloom.operators.records import survey_cells
@@ -46,7 +46,7 @@ def test_awkward_text_survives_export_and_reimport(spark, awkward_dir, tmp_path)
     assert rows_of(reimport_sheets(spark, str(tmp_path)).drop("protocols")) == expected
     assert expected == sorted(
         (survey, stratum, taxon, value)
-        for sheet in read_sheets(tmp_path / "sheets")
+        for sheet in read_sheets(published(tmp_path) / "sheets")
         for stratum, taxon, *values in sheet[24:]
         for survey, value in zip(sheet[0][2:], values, strict=True)
         if value

@@ -14,6 +14,7 @@ from vegloom.operators.grid import PAGE_WIDTH
 from vegloom.plans.report import export_database_report, export_report
 from vegloom.session import build_session
 from vegloom.sources.database import DatabaseTable, UnstableSplitError
+from vegloom.sources.publishing import NotPublishedError, Publication
 from vegloom.sources.sheets import InvalidSheetError, reimport_sheets, write_sheets
 from vegloom.sources.tables import (
     AmbiguousOrderError,
@@ -26,13 +27,14 @@ from vegloom.sources.workbooks import SPREADSHEET_WIDTH, write_workbooks
 from vegloom.streaming.daily_edits import DailyEdits
 from vegloom.streaming.edit_sessions import EditSessions
 from vegloom.streaming.intake import ExtractIntake
-from vegloom.streaming.report import CellStream, HeaderStream
+from vegloom.streaming.report import CellStream, HeaderStream, SummaryStream
 from vegloom.streaming.watchlist import WatchlistRecords
 
 # Each streaming job, with the static tables that it starts from.
 STREAMS = {
     "cells": (CellStream, ["observations"]),
     "headers": (HeaderStream, []),
+    "summary": (SummaryStream, ["observations"]),
     "intake": (ExtractIntake, []),
     "daily-edits": (DailyEdits, []),
     "edit-sessions": (EditSessions, []),
@@ -44,6 +46,7 @@ _REFUSALS = (
     InvalidDateError,
     InvalidSheetError,
     MissingColumnsError,
+    NotPublishedError,
     UnstableSplitError,
 )
 
@@ -65,6 +68,7 @@ def _export(arguments: Namespace) -> None:
         build_session(), arguments.format, arguments.order_by, attributes, path=arguments.source
     )
     export_report(observations, arguments.out, **options)
+    _current(arguments)
 
 
 def _export_database(arguments: Namespace) -> None:
@@ -72,6 +76,23 @@ def _export_database(arguments: Namespace) -> None:
     source = DatabaseTable(**{f.name: getattr(arguments, f.name) for f in fields(DatabaseTable)})
     options = _report_options(arguments) | {"order_by": arguments.order_by}
     export_database_report(build_session(), source, arguments.out, **options)
+    _current(arguments)
+
+
+def _current(arguments: Namespace) -> None:
+    """Show the path of the edition that is in force in an output folder."""
+    print(Publication(build_session(), arguments.out).current())
+
+
+def _unused(arguments: Namespace) -> None:
+    """Show the earlier editions and unfinished drafts in an output folder."""
+    for path in Publication(build_session(), arguments.out).unused_paths():
+        print(path)
+
+
+def _restore(arguments: Namespace) -> None:
+    """Put an earlier edition of an output folder back in force."""
+    Publication(build_session(), arguments.out).restore(Path(arguments.edition).name)
 
 
 def _reimport(arguments: Namespace) -> None:
@@ -160,9 +181,16 @@ def _parser() -> ArgumentParser:
     database.add_argument(
         "--split-never-changes", action="store_true", help="no edit alters the split column"
     )
+    database.add_argument(
+        "--lock", action="store_true", help="make writers wait, so all connections see one instant"
+    )
     database.add_argument("--connections", type=int, default=DatabaseTable.connections)
     _add_report_options(database)
 
+    command("current", _current)
+    command("unused", _unused)
+    command("restore", _restore).add_argument("edition", help="its name or path")
+
     command("reimport", _reimport).add_argument("sheets", help="folder of CSV sheets")
 
     run = command("run", _run)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.conventions import STANDARD, Conventions
-from vegloom.distributed.staging import scratch_scope, stage
+from vegloom.distributed.staging import stage
 from vegloom.operators.filters import has_valid_dates
 from vegloom.operators.grid import PAGE_WIDTH, ReportTables, assemble_report, report_tables
 from vegloom.operators.requests import per_request, requested_rows, valid_requests
-from vegloom.plans.report import sheets_path
-from vegloom.sources.sheets import write_report
+from vegloom.sources.publishing import publishing
+from vegloom.sources.sheets import sheets_path, write_report
 from vegloom.sources.tables import as_observations, write_table
 
 
@@ -23,18 +23,18 @@ def export_requested_reports(
     page_width: int = PAGE_WIDTH,
     conventions: Conventions = STANDARD,
 ) -> DataFrame:
-    """Write each valid request's report to ``sheets/request_id=<id>``, and return the manifest.
+    """Publish each valid request's report as ``sheets/request_id=<id>``, and return the manifest.
 
     The source is read once and all reports are built together, keyed by request. A request with an
-    invalid date gets the status ``bad_date`` in ``<folder>/manifest`` and stops no other.
+    invalid date gets the status ``bad_date`` in the table ``manifest`` and stops no other.
     """
     observations = as_observations(observations, attributes=conventions.attributes)
-    with scratch_scope(observations.sparkSession):
+    with publishing(observations.sparkSession, folder) as edition:
         kept = per_request(stage(requested_rows(observations.drop("unique_id_sinp"), requests)))
         tables = report_tables(kept, valid_requests(requests).select("request_id"), conventions)
         tables = replace(tables, cells=stage(tables.cells))
-        write_report(assemble_report(tables, page_width), sheets_path(folder))
-        return write_table(_manifest(requests, kept, tables), folder, "manifest")
+        write_report(assemble_report(tables, page_width), sheets_path(edition))
+        return write_table(_manifest(requests, kept, tables), edition, "manifest")
 
 
 def _manifest(requests: DataFrame, kept: DataFrame, tables: ReportTables) -> DataFrame:

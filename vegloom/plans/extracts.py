@@ -3,29 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vegloom.distributed.staging import scratch_scope, side_by_side, stage
+from vegloom.distributed.staging import side_by_side, stage
 from vegloom.operators.grid import assemble_report, report_tables
-from vegloom.plans.report import sheets_path
 from vegloom.schema import SOURCE_COLUMNS
 from vegloom.sources.extracts import extract_headers, parse_extracts
-from vegloom.sources.sheets import joined_cells, write_report
+from vegloom.sources.publishing import publishing
+from vegloom.sources.sheets import joined_cells, sheets_path, write_report
 from vegloom.sources.tables import write_table
 
 
 def ingest_extracts(files: DataFrame, folder: str) -> DataFrame:
-    """Load extracts into ``<folder>/observations`` and return the outcome of every line.
+    """Publish extracts as the table ``observations`` and return the outcome of every line.
 
-    Lines that cannot be used go to ``<folder>/quarantine`` with their raw text and the reason. A
-    rerun replaces both tables.
+    Lines that cannot be used go to ``quarantine`` with their raw text and the reason. A
+    rerun replaces both tables in one step.
     """
     is_ok = F.col("status") == "ok"
-    with scratch_scope(files.sparkSession):
+    with publishing(files.sparkSession, folder) as edition:
         lines = stage(parse_extracts(files).withColumn("line", F.when(~is_ok, F.col("line"))))
         unusable = lines.where(~is_ok).select("file_id", "line_no", "line", "status")
         usable, quarantine = side_by_side(
             files.sparkSession,
-            lambda: write_table(lines.where(is_ok).drop("line", "status"), folder, "observations"),
-            lambda: write_table(unusable, folder, "quarantine"),
+            lambda: write_table(lines.where(is_ok).drop("line", "status"), edition, "observations"),
+            lambda: write_table(unusable, edition, "quarantine"),
         )
     return (
         usable.withColumn("status", F.lit("ok"))
@@ -35,20 +35,20 @@ def ingest_extracts(files: DataFrame, folder: str) -> DataFrame:
 
 
 def export_extract_reports(files: DataFrame, folder: str) -> DataFrame:
-    """Write one unpaged report per accepted file to ``sheets/file_id=<id>``, and return the rows.
+    """Publish an unpaged report per accepted file as ``sheets/file_id=<id>``; return the rows.
 
     A report has rows only for the attributes in its file's header, and line order stands in for
-    the source's order. Refused files are listed with their missing columns in ``<folder>/refused``.
-    The rows of all reports are also stored as the table ``<folder>/rows``.
+    the source's order. Refused files are listed with their missing columns in ``refused``.
+    The rows of all reports are also stored as the table ``rows``.
     """
-    with scratch_scope(files.sparkSession):
+    with publishing(files.sparkSession, folder) as edition:
         headers = stage(extract_headers(files))
         refused = headers.where(~F.col("accepted")).select("file_id", "missing_required")
-        write_table(refused, folder, "refused")
+        write_table(refused, edition, "refused")
 
         lines = stage(parse_extracts(files).drop("line", "unique_id_sinp"))
         usable = lines.where(F.col("status") == "ok").withColumnRenamed("line_no", "src_seq")
         tables = report_tables(usable, headers.where("accepted").select("file_id", "attributes"))
-        grid = write_table(assemble_report(tables, page_width=None).drop("page"), folder, "rows")
-    write_report(grid, sheets_path(folder))
+        grid = write_table(assemble_report(tables, page_width=None).drop("page"), edition, "rows")
+        write_report(grid, sheets_path(edition))
     return grid.select("file_id", "row_pos", "stratum", "label", joined_cells(), "n_surveys")

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from vegloom.conventions import STANDARD, Conventions
-from vegloom.distributed.staging import scratch_scope, side_by_side
+from vegloom.distributed.staging import side_by_side
 from vegloom.operators.grid import ReportTables, report_tables
 from vegloom.schema import ATTRIBUTES
+from vegloom.sources.publishing import Publication, publishing
 from vegloom.sources.tables import as_observations, write_table
 
 # The published tables and their columns.
@@ -23,11 +24,13 @@ LONG_TABLES = {
 def publish_long_tables(
     observations: DataFrame, folder: str, conventions: Conventions = STANDARD
 ) -> ReportTables:
-    """Write the four tables to a folder, replacing earlier ones, and return them as stored."""
+    """Publish the four tables together, in place of earlier ones, and return them as stored."""
     checked = as_observations(observations, attributes=conventions.attributes)
-    with scratch_scope(observations.sparkSession):
+    with publishing(observations.sparkSession, folder) as edition:
         tables = report_tables(checked, conventions=conventions)
-        writes = (partial(write_table, getattr(tables, name), folder, name) for name in LONG_TABLES)
+        writes = (
+            partial(write_table, getattr(tables, name), edition, name) for name in LONG_TABLES
+        )
         written = side_by_side(observations.sparkSession, *writes)
     return ReportTables(tables.attributes, **dict(zip(LONG_TABLES, written)))
 
@@ -36,8 +39,9 @@ def load_long_tables(
     spark: SparkSession, folder: str, attributes: Sequence[str] = ATTRIBUTES
 ) -> ReportTables:
     """Open published tables whose source had the given attributes."""
+    edition = Publication(spark, folder).current()
     stored = {
-        name: spark.read.schema(columns).parquet(f"{folder}/{name}")
+        name: spark.read.schema(columns).parquet(f"{edition}/{name}")
         for name, columns in LONG_TABLES.items()
     }
     return ReportTables(attributes, **stored)

@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.distributed.ordering import number_rows
-from vegloom.distributed.staging import scratch_scope, stage
+from vegloom.distributed.staging import stage
 from vegloom.operators.surveys import taxon_weights
+from vegloom.sources.publishing import publishing
 from vegloom.sources.tables import write_table
 
 ENTRY_COLUMNS = ("row_index", "col_index", "weight", "hellinger")
 
 
 def export_numeric_matrix(observations: DataFrame, folder: str) -> DataFrame:
-    """Write the survey-by-taxon matrix with layers merged, and return its entries with names.
+    """Publish the survey-by-taxon matrix with layers merged, and return its entries with names.
 
     ``entries`` holds the weights and their Hellinger transform by index. ``rows`` and ``columns``
     map the indices, which run from 0 in code-point order, to surveys and taxa.
     """
-    with scratch_scope(observations.sparkSession):
+    with publishing(observations.sparkSession, folder) as edition:
         weights = stage(taxon_weights(observations))
         totals = weights.groupBy("survey").agg(F.sum("tenths").alias("total"))
         surveys = number_rows(totals, "row_index", ["survey"], start=0)
@@ -28,8 +29,8 @@ def export_numeric_matrix(observations: DataFrame, folder: str) -> DataFrame:
             .withColumn("weight", F.col("tenths") / 10)
             .withColumn("hellinger", F.sqrt(F.col("tenths") / F.col("total")))
         )
-        entries = write_table(indexed.select(*ENTRY_COLUMNS), folder, "entries")
-        rows = write_table(surveys.select("row_index", "survey"), folder, "rows")
-        columns = write_table(taxa.select("col_index", "taxon"), folder, "columns")
+        entries = write_table(indexed.select(*ENTRY_COLUMNS), edition, "entries")
+        rows = write_table(surveys.select("row_index", "survey"), edition, "rows")
+        columns = write_table(taxa.select("col_index", "taxon"), edition, "columns")
     named = entries.join(rows, "row_index").join(columns, "col_index")
     return named.select("survey", "taxon", *ENTRY_COLUMNS)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vegloom.distributed.staging import scratch_path
 from vegloom.operators.grid import report_entries
 from vegloom.plans.batch import export_requested_reports
+from vegloom.plans.consolidation import release_consolidated_source
 from vegloom.plans.extracts import export_extract_reports, ingest_extracts
 from vegloom.plans.long_tables import publish_long_tables
 from vegloom.plans.numeric_matrix import export_numeric_matrix
@@ -106,3 +107,15 @@ def public_occurrence_release(
         load_table(spark, sf_dir, "survey_locations"),
         folder or scratch_path(spark, "release"),
     )
+
+
+def consolidated_source_release(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Merge edits and extracts into one source, and publish it with its report, all or nothing."""
+    return release_consolidated_source(
+        load_observations(spark, sf_dir),
+        load_table(spark, sf_dir, "observation_changes"),
+        load_table(spark, sf_dir, "extract_files"),
+        folder or scratch_path(spark, "consolidated"),
+    )

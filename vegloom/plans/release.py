@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vegloom.distributed.staging import scratch_scope, stage
+from vegloom.distributed.staging import stage
 from vegloom.operators.records import CELL_KEY, cell_records, cell_values, first_observation
 from vegloom.operators.surveys import SQUARE_SIZE_M, survey_plots
+from vegloom.sources.publishing import publishing
 from vegloom.sources.tables import write_table
 from vegloom.taxonomy.checklist import follow_links, name_entries
 
@@ -13,23 +14,23 @@ from vegloom.taxonomy.checklist import follow_links, name_entries
 def release_occurrences(
     observations: DataFrame, checklist: DataFrame, locations: DataFrame, folder: str
 ) -> DataFrame:
-    """Write ``<folder>/records`` and ``<folder>/surveys``, and return the two joined.
+    """Publish the tables ``records`` and ``surveys``, and return the two joined.
 
     A survey is ``blurred`` to the centre of its 10 km square if it, or another visit to its
     permanent plot, has a protected plant under any of its names. Only the survey table holds
-    places, so a blurred one is nowhere given more exactly. A rerun replaces both tables.
+    places, so a blurred one is nowhere given more exactly. A rerun replaces both tables in one
+    step. Hand out only the edition in force: an earlier one may show a place that is now blurred.
     """
     dated = observations.withColumnsRenamed(
         {"unique_id_sinp": "record_id", "date_min": "observed_on"}
     )
     extras = ["record_id", "observed_on"]
     rows = cell_values(cell_records(dated, extras)).select(*CELL_KEY, "src_seq", "value", *extras)
-    with scratch_scope(observations.sparkSession):
+    with publishing(observations.sparkSession, folder) as edition:
         cells = stage(first_observation(rows).drop("src_seq"))
         sensitive = _sensitive_surveys(cells, protected_names(checklist), locations)
-        # New places go first: beside the places of an earlier release, new records could leak.
-        surveys = write_table(_places(cells, sensitive, locations), folder, "surveys")
-        records = write_table(cells, folder, "records")
+        surveys = write_table(_places(cells, sensitive, locations), edition, "surveys")
+        records = write_table(cells, edition, "records")
     return records.join(surveys, "survey")
 
 

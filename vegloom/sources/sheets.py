@@ -20,6 +20,7 @@ from vegloom.functions.csv_text import (
     split_records,
     unquote_field,
 )
+from vegloom.sources.publishing import Publication
 
 ROW_COLUMNS = ("row_pos", "stratum", "label", "n_surveys", "entries")
 CELL_SEPARATOR = "|"
@@ -39,6 +40,11 @@ class InvalidSheetError(ValueError):
     """A file is not a report sheet."""
 
 
+def sheets_path(edition: str) -> str:
+    """Where the jobs put the report's pages within an edition."""
+    return f"{edition}/sheets"
+
+
 def sheet_key(grid: DataFrame) -> list[str]:
     """The columns that tell a grid's sheets apart, such as a report key and ``page``."""
     return [name for name in grid.columns if name not in ROW_COLUMNS]
@@ -54,10 +60,10 @@ def in_sheet_order(grid: DataFrame) -> DataFrame:
 def write_report(
     grid: DataFrame, path: str, file_format: str = "csv", keep_other_pages: bool = False
 ) -> None:
-    """Write each page of a grid as one file, rows in order, replacing the report at ``path``.
+    """Write each page of a grid as one file, rows in order, to a ``path`` that is not yet there.
 
-    Every column of the ``sheet_key`` becomes a folder level. With ``keep_other_pages`` only the
-    pages in the grid are replaced.
+    Every column of the ``sheet_key`` becomes a folder level. With ``keep_other_pages`` the path may
+    hold an unfinished report, in which the pages of the grid are replaced.
     """
     sheet, rows = sheet_key(grid), in_sheet_order(grid)
     if file_format == "csv":
@@ -68,8 +74,8 @@ def write_report(
         writer = rows.write.format("parquet")
     else:
         raise ValueError(f"Pages are written as csv or parquet, not {file_format!r}")
-    replacement = "dynamic" if keep_other_pages else "static"
-    writer.save(path, mode="overwrite", partitionBy=sheet, partitionOverwriteMode=replacement)
+    mode = "overwrite" if keep_other_pages else "errorifexists"
+    writer.save(path, mode=mode, partitionBy=sheet, partitionOverwriteMode="dynamic")
     if file_format == "csv":
         Folder(grid.sparkSession, path).rename_text_parts(lambda name: f"{name}.csv")
 
@@ -87,31 +93,49 @@ def joined_cells() -> Column:
 
 def read_report(spark: SparkSession, path: str, sheet: Sequence[str] = ("page",)) -> DataFrame:
     """Read CSV sheets back as ``(*sheet, row_pos, stratum, label, cells)``."""
-    schema = ", ".join(["value string", *(f"{name} bigint" for name in sheet)])
-    files = spark.read.schema(schema).text(path, wholetext=True)
-    line, rest = F.col("line"), F.col("rest")
+    rest = F.col("rest")
     cells = F.when(rest.contains('"'), F.array_join(split_fields(rest), CELL_SEPARATOR)).otherwise(
         F.replace(rest, F.lit(","), F.lit(CELL_SEPARATOR))
     )
     return (
-        files.select(*sheet, F.posexplode(split_records(F.col("value"))).alias("index", "line"))
-        .withColumn("rest", after_fields(line, 2))
-        .select(
-            *sheet,
-            (F.col("index") + 1).cast("long").alias("row_pos"),
-            leading_field(line, 0).alias("stratum"),
-            leading_field(line, 1).alias("label"),
-            cells.alias("cells"),
-        )
+        _lines(spark, path, sheet)
+        .withColumn("rest", after_fields(F.col("line"), 2))
+        .select(*sheet, "row_pos", "stratum", "label", cells.alias("cells"))
+    )
+
+
+def read_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV sheets back as ``(page, row_pos, stratum, label, slot, value)``, slots from 1.
+
+    Blank fields are left out, except among the survey numbers in the first row. A row with no other
+    has a null slot.
+    """
+    numbered = F.transform(
+        raw_fields(F.col("line")),
+        lambda field, index: F.struct((index - 1).alias("slot"), field.alias("field")),
+    )
+
+    def counts(entry: Column) -> Column:
+        return (entry["slot"] > 0) & ((F.col("row_pos") == 1) | ~entry["field"].isin("", '""'))
+
+    row = ["page", "row_pos", "stratum", "label"]
+    return (
+        _lines(spark, path, ["page"])
+        .withColumn("line", F.expr("if(row_pos = 1, line, trim(TRAILING ',' FROM line))"))
+        .select(*row, F.inline_outer(F.filter(numbered, counts)))
+        .select(*row, "slot", unquote_field(F.col("field")).alias("value"))
     )
 
 
 def reimport_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Turn archived sheets of any widths back into ``(survey, stratum, taxon, value, protocols)``.
 
-    A sheet names its own surveys, so each is unfolded where it is read, without a shuffle. Raises
-    ``InvalidSheetError`` if one lacks the blank line or the row of survey numbers above it.
+    ``path`` holds sheets at any depth, or is an export's folder, of which only the edition in force
+    is read. A sheet names its own surveys, so each is unfolded where it is, without a shuffle.
+    Raises ``InvalidSheetError`` if one lacks the blank line or the row of survey numbers above it.
     """
+    if (publication := Publication(spark, path)).history():
+        path = sheets_path(publication.current())
     records, blank_at = F.col("records"), F.col("blank_at")
 
     def attribute_row(label: str) -> Column:
@@ -146,6 +170,20 @@ def reimport_sheets(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _lines(spark: SparkSession, path: str, sheet: Sequence[str]) -> DataFrame:
+    schema = ", ".join(["value string", *(f"{name} bigint" for name in sheet)])
+    files, line = spark.read.schema(schema).text(path, wholetext=True), F.col("line")
+    return files.select(
+        *sheet, F.posexplode(split_records(F.col("value"))).alias("index", "line")
+    ).select(
+        *sheet,
+        (F.col("index") + 1).cast("long").alias("row_pos"),
+        leading_field(line, 0).alias("stratum"),
+        leading_field(line, 1).alias("label"),
+        line,
+    )
+
+
 def _fields(separator: str, render: Callable[[Column], Column]) -> Column:
     """All of a row's survey fields, each preceded by the separator, built from the filled ones."""
 
