@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vegloom.sources.tables import load_observations, load_table
-from vegloom.spatial import neighbours, populations, ranges, squares
+from vegloom.spatial import gaps, neighbours, populations, priorities, ranges, squares
 
 
 def taxon_grid_atlas(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,5 +40,19 @@ def taxon_range_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ranges.taxon_range_sizes(load_observations(spark, sf_dir), _locations(spark, sf_dir))
 
 
+def conservation_priority_squares(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Choose, in order of priority, 1 km squares that hold every protected plant three times."""
+    return priorities.priority_squares(
+        load_observations(spark, sf_dir),
+        load_table(spark, sf_dir, "taxon_reference"),
+        _locations(spark, sf_dir),
+    )
+
+
+def survey_gap_map(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Map how far each 1 km square of the surveyed region lies from its nearest recent survey."""
+    return gaps.survey_gap_map(load_observations(spark, sf_dir), _locations(spark, sf_dir))
+
+
 def _locations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_table(spark, sf_dir, "survey_locations")

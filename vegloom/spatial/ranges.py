@@ -4,10 +4,10 @@ from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vegloom.distributed.skew import task_count
+from vegloom.distributed.staging import stage
 from vegloom.operators.surveys import plant_lists, survey_points
 
 OCCUPANCY_SQUARE_M = 2_000
@@ -18,30 +18,51 @@ Point = Sequence[int]
 def taxon_range_sizes(observations: DataFrame, locations: DataFrame) -> DataFrame:
     """Each taxon's extent of occurrence (its convex hull) and area of occupancy (its 2 km squares).
 
-    A taxon's squares are dealt out over all tasks. Each reduces its share of the points to their
-    hull, so only corners meet in one place, however common the plant is.
+    Only the northernmost and southernmost point at each easting can be a corner, which leaves a
+    taxon at most two for each metre of the map's width. Of those, one goes if points to its west
+    and to its east reach as far. Hulls are taken of the rest, first by column of squares, so a row
+    holds no more points than a square is metres wide, however common the plant is.
     """
-    hulls = F.arrow_udf(_hulls, "array<array<bigint>>")
-    salts = F.lit(task_count(observations.sparkSession))
-    square = F.struct("square_x", "square_y")
-    shares = (
+    points = stage(
         plant_lists(observations)
         .join(survey_points(locations, OCCUPANCY_SQUARE_M), "survey")
-        .withColumn("taxon", F.explode("taxa"))
-        .groupBy("taxon", F.pmod(F.xxhash64(square), salts))
-        .agg(
-            F.collect_set(F.array("x", "y")).alias("points"),
-            F.size(F.collect_set(square)).alias("n_squares"),
-        )
-        .withColumns({"n_points": F.size("points"), "corners": hulls("points")})
+        .select(F.explode("taxa").alias("taxon"), "square_x", "square_y", "x", "y")
+        .distinct()
     )
-    ranges = shares.groupBy("taxon").agg(
-        F.sum("n_points").alias("n_points"),
-        F.flatten(F.collect_list("corners")).alias("corners"),
-        (F.sum("n_squares") * (OCCUPANCY_SQUARE_M**2 // 10**6)).alias("occupancy_km2"),
+    squares = points.groupBy("taxon", "square_x", "square_y").count()
+    occupied = squares.groupBy("taxon").agg(
+        F.sum("count").alias("n_points"),
+        (F.count("*") * (OCCUPANCY_SQUARE_M**2 // 10**6)).alias("occupancy_km2"),
+    )
+    extents = (
+        outer_points(points)
+        .withColumn("corners", F.arrow_udf(_hulls, "array<array<bigint>>")("points"))
+        .groupBy("taxon")
+        .agg(F.flatten(F.collect_list("corners")).alias("corners"))
+        .withColumn("extent_km2", F.arrow_udf(_hull_areas, "double")("corners") / 10**6)
+    )
+    ranges = occupied.join(extents, "taxon")
+    return ranges.select("taxon", "n_points", "extent_km2", "occupancy_km2")
+
+
+def outer_points(points: DataFrame) -> DataFrame:
+    """The ``points`` that may be corners of a ``taxon``'s hull, by edge and column of squares."""
+    sides = (
+        Window.partitionBy("taxon", "sign").orderBy(way).rowsBetween(Window.unboundedPreceding, -1)
+        for way in (F.asc("x"), F.desc("x"))
+    )
+    west, east = (F.max("reach").over(side) for side in sides)
+    # The southern edge is the northern one of the mirrored points.
+    return (
+        points.groupBy("taxon", "square_x", "x")
+        .agg(F.expr("map(1, max(y), -1, -min(y)) AS ends"))
+        .select("taxon", "square_x", "x", F.explode("ends").alias("sign", "reach"))
+        .withColumns({"west": west, "east": east})
+        .where("(reach <= west AND reach <= east) IS NOT TRUE")
+        .groupBy("taxon", "sign", "square_x")
+        .agg(F.expr("collect_list(array(x, sign * reach)) AS points"))
+        .select("taxon", "points")
     )
-    extent = F.arrow_udf(_hull_areas, "double")("corners") / 10**6
-    return ranges.select("taxon", "n_points", extent.alias("extent_km2"), "occupancy_km2")
 
 
 def _hulls(point_sets: pa.Array) -> pa.Array:
