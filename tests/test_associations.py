@@ -26,6 +26,7 @@ def test_sets_are_counted_exactly_and_never_fetched(spark, medium_dir, as_if_lar
     needed = max(5, math.ceil(len(set().union(*surveys.values())) / 100))
     expected = sorted(_frequent([], sorted(surveys.items()), needed))
 
+    monkeypatch.setattr("vegloom.ecology.associations._BLOCKS_PER_STRIPE", 1)
     with monkeypatch.context() as patch:
         patch.setattr(type(observations), "toArrow", None)
         found = frequent_taxon_sets(observations)

@@ -3,16 +3,15 @@
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vegloom.distributed.ordering import number_rows
-from vegloom.distributed.skew import spread
-from vegloom.distributed.staging import stage, stage_and_measure
+from vegloom.distributed.skew import task_count, tiled_join
+from vegloom.distributed.staging import stage
 from vegloom.ecology.matrix import Block, PresenceMatrix, presence_matrix
 from vegloom.operators.surveys import presences
 
@@ -20,6 +19,10 @@ from vegloom.operators.surveys import presences
 _SURVEYS_PER_PRODUCT = 250_000
 # A taxon's bitmap for one block of surveys has this many words of 64 bits.
 _WORDS_PER_BLOCK = 16
+# A task counts at most about this many candidates, on the bitmaps of a stripe of this many blocks.
+_CANDIDATES_PER_TASK, _BLOCKS_PER_STRIPE = 1_000_000, 256
+# The words of the candidates' bitmaps that stay in the processor's cache.
+_WORDS_AT_ONCE = 2**16
 
 
 def joint_counts(matrix: PresenceMatrix) -> DataFrame:
@@ -67,9 +70,11 @@ def frequent_taxon_sets(
     matrix = presence_matrix(found, needed)
     pairs = stage(joint_counts(matrix).where(F.col("n_both") >= needed))
     frequent = level = pairs.selectExpr("array(a, b) AS columns", "n_both AS n_surveys")
+    n_stripes = max(math.ceil(n_surveys / (64 * _WORDS_PER_BLOCK * _BLOCKS_PER_STRIPE)), 1)
     bitmaps = _survey_bitmaps(matrix)
     for size in range(3, max_size + 1):
-        level = _count_sets(bitmaps, _candidates(level, pairs, size), size, needed)
+        counts = _count_sets(bitmaps, stage(_candidates(level, pairs, size)), n_stripes)
+        level = stage(counts.where(F.col("n_surveys") >= needed))
         frequent = frequent.union(level)
     return (
         frequent.withColumn("column", F.explode("columns"))
@@ -89,8 +94,7 @@ def _candidates(smaller: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """The unions of two frequent sets that differ in their last taxa, if those are frequent too."""
     ends = smaller.select(F.slice("columns", 1, size - 2), F.element_at("columns", -1))
     return (
-        ends.toDF("shared", "a")
-        .join(ends.toDF("shared", "b"), "shared")
+        tiled_join(ends.toDF("shared", "a"), ends.toDF("shared", "b"), ["shared"], ("a", "b"))
         .where("a < b")
         .join(pairs, ["a", "b"], "left_semi")
         .select(F.concat("shared", F.array("a", "b")).alias("columns"))
@@ -98,7 +102,7 @@ def _candidates(smaller: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
 
 
 def _survey_bitmaps(matrix: PresenceMatrix) -> DataFrame:
-    """``(block, column, bits)``, with a bit per survey. It is broadcast if it measures small."""
+    """``(block, column, bits)``, with a bit per survey."""
     entries = number_rows(matrix.rows, "place", ["row_id"], start=0).selectExpr(
         f"place DIV {64 * _WORDS_PER_BLOCK} AS block",
         f"(place DIV 64) % {_WORDS_PER_BLOCK} AS word",
@@ -106,25 +110,48 @@ def _survey_bitmaps(matrix: PresenceMatrix) -> DataFrame:
         "explode(columns) AS column",
     )
     words = (F.expr(f"bit_or(if(word = {word}, bit, 0L))") for word in range(_WORDS_PER_BLOCK))
-    bitmaps, is_small = stage_and_measure(
-        entries.groupBy("block", "column").agg(F.array(*words).alias("bits"))
-    )
-    return F.broadcast(bitmaps) if is_small else bitmaps
-
-
-def _count_sets(bitmaps: DataFrame, candidates: DataFrame, size: int, needed: int) -> DataFrame:
-    """The candidates that enough surveys contain, from the bits that all their taxa share."""
-    sets = spread(stage(candidates))
-    for place in range(size):
-        member = bitmaps.withColumnRenamed("bits", f"bits_{place}")
-        key = ["block", "column"] if place else ["column"]
-        sets = sets.withColumn("column", F.col("columns")[place]).join(member, key)
-    shared = (
-        reduce(lambda a, b: a.bitwiseAND(b), (F.col(f"bits_{n}")[word] for n in range(size)))
-        for word in range(_WORDS_PER_BLOCK)
+    return stage(entries.groupBy("block", "column").agg(F.array(*words).alias("bits")))
+
+
+def _count_sets(bitmaps: DataFrame, candidates: DataFrame, n_stripes: int) -> DataFrame:
+    """How many surveys contain each candidate, from the bits that all its taxa share.
+
+    A task gets the bitmaps of one stripe of the surveys and one chunk of the candidates, and
+    returns only counts. No row holds both a candidate and a bitmap.
+    """
+    spark, tile = bitmaps.sparkSession, ["stripe", "chunk"]
+    n_chunks = max(
+        math.ceil(candidates.count() / _CANDIDATES_PER_TASK),
+        math.ceil(spark.sparkContext.defaultParallelism / n_stripes),
     )
-    counts = sets.groupBy("columns").agg(F.sum(sum(map(F.bit_count, shared))).alias("n_surveys"))
-    return stage(counts.where(F.col("n_surveys") >= needed))
+
+    def tiles(rows: DataFrame, stripe: str, chunk: str) -> GroupedData:
+        placed = rows.selectExpr("*", f"{stripe} AS stripe", f"{chunk} AS chunk")
+        # The partition count is fixed because tiles are small in bytes but not in work.
+        return placed.repartition(task_count(spark), *tile).groupBy(tile)
+
+    stripes = tiles(bitmaps, f"block % {n_stripes}", f"explode(sequence(0L, {n_chunks - 1}))")
+    own_chunk = f"pmod(xxhash64(columns), {n_chunks})"
+    chunks = tiles(candidates, f"explode(sequence(0L, {n_stripes - 1}))", own_chunk)
+    counts = stripes.cogroup(chunks).applyInArrow(_count_tile, "columns array<int>, n bigint")
+    return counts.groupBy("columns").agg(F.sum("n").alias("n_surveys"))
+
+
+def _count_tile(bitmaps: pa.Table, candidates: pa.Table) -> pa.Table:
+    sets, counts = candidates["columns"].combine_chunks(), np.zeros(len(candidates), np.int64)
+    if len(bitmaps) and len(sets):
+        members = sets.flatten().to_numpy().reshape(len(sets), -1)
+        column = bitmaps["column"].to_numpy()
+        blocks, block = np.unique_inverse(bitmaps["block"].to_numpy())
+        height = max(members.max(), column.max()) + 1
+        words = np.zeros((height, len(blocks), _WORDS_PER_BLOCK), np.uint64)
+        bits = bitmaps["bits"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        words[column, block] = bits.reshape(-1, _WORDS_PER_BLOCK)
+        step = max(_WORDS_AT_ONCE // words[0].size, 1)
+        for start in range(0, len(sets), step):
+            shared = np.bitwise_and.reduce(words[members[start : start + step].T])
+            counts[start : start + step] = np.bitwise_count(shared).sum(axis=(1, 2))
+    return pa.table({"columns": sets, "n": counts}).filter(counts > 0)
 
 
 def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
