@@ -4,14 +4,16 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_ROWS, bag, documents, numbered, prose
+from tests.llm.corpus import ODD_ROWS, bag, documents, numbered
 from tests.support import plan_of
-from vegloom.llm import queries
-from vegloom.llm.credentials import scan_secrets
+from vegloom.llm import queries, sanitisation
+from vegloom.llm.credentials import DETECTORS, SCOPE_BREAK, SECRET, scan_secrets
 from vegloom.llm.sanitisation import sanitise, term_disclosures
 
 ACCESS_ID = "AKIA" + "MADEUP0123456789"
@@ -109,6 +111,38 @@ def test_weak_parts_count_only_beside_a_complementary_one(spark, as_if_large):
     assert bag(scan_secrets(documents(spark, rows)).select("doc_id", "text")) == bag(expected)
 
 
+def _linked_by_trying_all_pairs(text, reach):
+    parts, strong = [], set()
+    for detector in DETECTORS:
+        for match in re.finditer(detector.pattern, text, re.ASCII):
+            places = range(*match.span(0 if detector.strong else 1))
+            if detector.accepts(match[1]) and (detector.strong or not strong.issuperset(places)):
+                parts.append((places, detector))
+                strong.update(places if detector.strong else ())
+    in_parts = {place for places, _ in parts for place in places}
+    breaks = {match.start() for match in SCOPE_BREAK.finditer(text)}
+
+    def are_linked(own, other):
+        gap = range(min(own.stop, other.stop), max(own.start, other.start))
+        return gap.start <= gap.stop and len(set(gap) - in_parts) <= reach and not breaks & set(gap)
+
+    for own, detector in parts:
+        partners = (other for other, d in parts if (d.role == SECRET) != (detector.role == SECRET))
+        if detector.strong or any(are_linked(own, other) for other in partners):
+            yield own.start, own.stop, detector.kind
+
+
+def test_linking_equals_trying_all_pairs_of_parts(spark):
+    rng = random.Random(0)
+    atoms = [ACCESS_ID, OPAQUE, "user=ann", "pin=4321", "host=db.example.com", "token=abcdefg"]
+    atoms += ["pg://ann:h!x@localhost", f"uid={OPAQUE}", "\n\n", *["😀 a remark", "x" * 17] * 6]
+    texts = [" ".join(rng.choices(atoms, k=14)) for _ in range(400)]
+    found = scan_secrets(documents(spark, numbered(texts)), reach=30)
+    assert bag(found.select("doc_id", F.inline("spans")).drop("replacement")) == bag(
+        (n, *span) for n, text in enumerate(texts) for span in _linked_by_trying_all_pairs(text, 30)
+    )
+
+
 def test_a_long_part_between_two_others_does_not_keep_them_apart(spark):
     # A made-up credentials file.
     profile = "[default]\nid = {}\naws_session_{}\n{}aws_secret_access_key = {}"
@@ -120,24 +154,84 @@ def test_a_long_part_between_two_others_does_not_keep_them_apart(spark):
     ]
 
 
+_PLAIN = "please ask at the market"
+
+
+def _others(count):
+    """Distinct texts of everyday words, each with a number of its own."""
+    return [f"{_PLAIN} {n}" for n in range(count)]
+
+
 def _correspondence():
     """Five letters with one address. Of the words beside it, only two occur nowhere else."""
-    letters = [f"{prose(n)} please ask Zorblatt Martingale, {ADDRESS}" for n in range(5)]
-    copies = [f"{prose(5)} +1 (555) 010-0199"] * 4
-    others = [f"{prose(n)} please ask at the market" for n in range(6, 97)]
-    return letters, copies, others
+    letters = [f"{'please ' * n}ask Zorblatt Martingale, {ADDRESS}" for n in range(1, 6)]
+    return letters, ["ask at +1 (555) 010-0199"] * 4, _others(94)
+
+
+def _assert_sanitised(spark, cases, others):
+    texts, expected = zip(*cases, *zip(others, others))
+    result = sanitise(documents(spark, numbered(texts)))
+    assert bag(result.select("doc_id", "text")) == bag(enumerate(expected))
 
 
-def test_disclosure_is_the_pointwise_mutual_information(spark):
+def _term_spans_by_plain_counting(texts):
+    """For each distinct text, ``(start, end, kind)`` of its terms. Entities are addresses."""
+
+    def stem(word):
+        return f"{word[:3]}*"
+
+    address, texts = PERSONAL["email"][0], set(texts)
+    entities = {text: {match[0] for match in re.finditer(address, text)} for text in texts}
+    words = {text: re.findall(r"\w+", re.sub(address, " ", text).lower()) for text in texts}
+    terms = {text: {*words[text], *map(stem, words[text])} for text in texts}
+    n = Counter(found for text in texts for found in (*entities[text], *terms[text]))
+    n_both = Counter(pair for text in texts for pair in product(entities[text], terms[text]))
+    gives_away, telling = defaultdict(set), set()
+    for (entity, term), count in n_both.items():
+        prior = n[entity] / len(texts)
+        bits = math.log2((count + 0.25 * prior) / (n[term] + 0.25) / prior)
+        if bits >= max(3, -0.9 * math.log2(prior)):
+            gives_away[term].add(entity)
+            telling |= {term} if 2 * count > n[term] > 1 else set()
+
+    def spans(text):
+        risky = telling | {term for term in terms[text] if gives_away[term] & entities[text]}
+        found = (word for word in re.finditer(r"\w+", text.lower()) if word[0] in risky)
+        return [(*w.span(), "removed" if stem(w[0]) in risky else "generalised") for w in found]
+
+    return {text: spans(text) for text in texts}
+
+
+def test_disclosure_is_the_smoothed_pointwise_mutual_information(spark):
     docs = documents(spark, numbered(sum(_correspondence(), [])))
     found = {row.term: row for row in term_disclosures(docs).collect()}
-    assert found["zorblatt"].bits == pytest.approx(math.log2(100 / 5))
-    assert found["please"].bits == pytest.approx(math.log2(5 * 100 / (5 * 96)))
+    assert found["zorblatt"].bits == pytest.approx(math.log2(100.25 / 5.25))
+    assert found["please"].bits == pytest.approx(math.log2(100.25 / 99.25))
+    assert found["ask"].bits == pytest.approx(0)
     assert {term for term, row in found.items() if row.too_much} == {
         "zorblatt", "zor*", "martingale"
     }
 
 
+def test_all_spans_equal_those_of_plain_counting(spark, as_if_large):
+    rng = random.Random(0)
+    names = ["".join(rng.choices("bcdfghklmn", k=5)).title() for _ in range(2500)]
+
+    def page():
+        people = [int(rng.paretovariate(0.25)) % 400 for _ in range(rng.choice([0, 0, 1, 1, 2, 9]))]
+        parts = [_PLAIN, *rng.sample(names, 2), *(names[n] for n in people if rng.random() < 0.7)]
+        parts += [f"{names[n].lower()}@example.com" for n in people if rng.random() < 0.6]
+        return ", ".join(rng.sample(parts, len(parts)))
+
+    texts = [page() for _ in range(2500)]
+    texts += [*rng.choices(texts, k=300), *[texts[3]] * 300, *_others(20_000)]
+    expected = _term_spans_by_plain_counting(texts)
+    result = sanitise(documents(spark, numbered(texts))).select("doc_id", F.inline("spans"))
+    found = bag(result.where("kind != 'email'").drop("replacement"))
+    assert found == bag((n, *span) for n, text in enumerate(texts) for span in expected[text])
+    assert len({(kind, "@" in texts[n]) for n, *_, kind in found}) == 4
+
+
 @pytest.mark.parametrize("everywhere", [False, True])
 def test_revealing_terms_are_generalised_or_removed(spark, as_if_large, everywhere):
     letters, copies, others = _correspondence()
@@ -146,7 +240,7 @@ def test_revealing_terms_are_generalised_or_removed(spark, as_if_large, everywhe
         *(text.replace(
             f"Zorblatt Martingale, {ADDRESS}", "[REMOVED] Mar*, [EMAIL]"
         ) for text in letters),
-        *[f"{prose(5)} [PHONE]"] * 4,
+        *["ask at [PHONE]"] * 4,
         *others,
         "\ufeff😀 [REMOVED]\ufeff left" if everywhere else texts[-1],
     ]
@@ -162,16 +256,23 @@ def test_the_job_lists_a_revealing_term_in_a_document_without_an_identifier(spar
     assert found.where("doc_id = 0").first().spans == "removed:0:8"
 
 
-def test_a_name_is_removed_however_far_it_stands_from_the_address(spark):
-    signature = "please ask at the market " * 5
-    letters = [f"Zorblatt {prose(n, 100)} {signature}{ADDRESS}" for n in range(5)]
-    others = [f"{prose(n, 100)} {signature}" for n in range(5, 100)]
-    expected = [f"[REMOVED] {prose(n, 100)} {signature}[EMAIL]" for n in range(5)]
-    result = sanitise(documents(spark, numbered([*letters, *others])), everywhere=True)
-    assert bag(result.select("doc_id", "text")) == bag(enumerate([*expected, *others]))
+def test_a_name_goes_however_often_and_however_far_from_its_address_it_stands(spark):
+    cases = [
+        (f"ask {name} at {copies}@example.com", "ask [REMOVED] at [EMAIL]")
+        for name, copies in {"Unwin": 1, "Twyford": 2, "Trill": 3, "Dexley": 10, "Hob": 900}.items()
+        for _ in range(copies)
+    ]
+    cases += [
+        ("ask Quixby at thrice@example.com", "ask [REMOVED] at [EMAIL]"),
+        ("Quixby, thrice@example.com", "[REMOVED], [EMAIL]"),
+        ("please ask at thrice@example.com", "please ask at [EMAIL]"),
+    ]
+    bodies = [f"{_PLAIN}. " * n for n in range(30, 35)]
+    cases += [(f"Zorblatt {body}{ADDRESS}", f"[REMOVED] {body}[EMAIL]") for body in bodies]
+    _assert_sanitised(spark, cases, _others(1000))
 
 
-def test_a_name_beside_a_rare_address_goes_only_from_the_documents_with_it(spark, as_if_large):
+def test_a_name_that_stands_elsewhere_as_often_goes_only_from_beside_the_address(spark):
     cases = {
         "ask Zorblatt Martingale at once@example.com": "ask [REMOVED] Mar* at [EMAIL]",
         "ask Quixby at twice@example.com": "ask [REMOVED] at [EMAIL]",
@@ -179,22 +280,24 @@ def test_a_name_beside_a_rare_address_goes_only_from_the_documents_with_it(spark
         "ask Vexley at 192.0.2.7": "ask [REMOVED] at [IP]",
         "ask Vexley at the market": "ask Vexley at the market",
     }
-    others = ["please ask at the market"] * 5000
-    result = sanitise(documents(spark, numbered([*cases, *others])), everywhere=True)
-    assert bag(result.select("doc_id", "text")) == bag(enumerate([*cases.values(), *others]))
+    _assert_sanitised(spark, cases.items(), _others(5000))
+
 
+def test_every_name_goes_from_a_directory_without_pairing_it_with_every_address(spark, monkeypatch):
+    def counted(*sides, pair=sanitisation._meetings):
+        meetings = pair(*sides)
+        assert meetings.count() <= 2 * len(entries)
+        return meetings
 
-def test_the_disclosure_of_a_rare_address_is_smoothed(spark):
-    docs = documents(spark, numbered([f"ask Zorblatt {ADDRESS}", *["ask"] * 99]))
-    found = {row.term: row.bits for row in term_disclosures(docs).collect()}
-    unique = math.log2(100.25 / 1.25)
-    assert found == pytest.approx({"zorblatt": unique, "zor*": unique, "ask": 0, "ask*": 0})
+    monkeypatch.setattr(sanitisation, "_meetings", counted)
+    entries = [f"name{n} box{n}@example.com\n" for n in range(10_000)]
+    cases = [(entry, "nam* [EMAIL]\n") for entry in entries]
+    _assert_sanitised(spark, [("".join(entries), "nam* [EMAIL]\n" * 10_000), *cases], _others(99))
 
 
 def test_every_name_goes_from_a_long_list_of_addresses(spark):
     listing = "".join(f"name{n} box{n}@example.com\n" for n in range(10_000))
-    result = sanitise(documents(spark, numbered([listing, *["ask"] * 99])))
-    assert result.where("doc_id = 0").first().text == "[REMOVED] [EMAIL]\n" * 10_000
+    _assert_sanitised(spark, [(listing, "[REMOVED] [EMAIL]\n" * 10_000)], _others(99))
 
 
 def test_very_long_runs_and_very_many_spans_take_no_long_time(spark):

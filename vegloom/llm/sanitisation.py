@@ -1,9 +1,10 @@
 """Removing personal data, and the terms that would give it away (Sánchez and Batet, 2016).
 
 Blanking an address is of little use if the name beside it occurs nowhere else. An entity found in
-a share *p* of the documents holds -log2 *p* bits, and a term discloses as many of them as its
+a share *p* of the texts holds -log2 *p* bits, and a term discloses as many of them as its
 pointwise mutual information with the entity. Both are counted over the whole corpus. A term that
 discloses too much is generalised to its first letters, or removed if even those disclose too much.
+Counts are of distinct texts, so copies change no verdict, and of terms outside the identifiers.
 
 Only DataFrame functions are used: no Python runs on the executors.
 """
@@ -14,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vegloom.distributed.skew import tiled_join, with_group_totals
 from vegloom.distributed.staging import stage
 from vegloom.llm.identifiers import IDENTIFIERS, Identifier, find_identifiers
-from vegloom.llm.rows import join_groups, row_key, whole_text
+from vegloom.llm.rows import join_groups, join_many, row_key, stage_for_join, whole_text
 from vegloom.llm.spans import find_all, let, replace_spans
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -25,7 +27,7 @@ GENERALISED, REMOVED = "generalised", "removed"
 
 # Bits by which a bound is widened, so that rounding cannot rule out a term at the threshold.
 _ROUNDING = 1e-9
-# Spark searches a map entry by entry, so a document's verdicts are kept in this many buckets.
+# Spark searches a map entry by entry, so a document's risky terms are kept in this many buckets.
 _BUCKETS = 256
 
 
@@ -34,18 +36,13 @@ class DisclosureLimits:
     """When a term gives an entity away.
 
     It must disclose at least ``max_share`` of the entity's bits, and at least ``min_bits``, which
-    no everyday word can. The two co-occur in a document that holds both, however far apart. They
-    must do so in ``min_contexts`` documents that differ in their words, so that copies of one text
-    prove nothing.
-
-    An entity in fewer than ``min_contexts`` documents is rare, and is scored with all their terms.
-    The estimate is smoothed, as if each term stood in ``smoothing`` further documents picked at
-    random. It cannot tell a name from any other word that occurs nowhere else.
+    no everyday word can. The two co-occur in a text that holds both, however far apart. Every pair
+    is scored by one estimate, which is smoothed as if each term stood in ``smoothing`` further
+    texts picked at random. It cannot tell a name from any other word that occurs nowhere else.
     """
 
     max_share: float = 0.9
     min_bits: float = 3.0
-    min_contexts: int = 3
     smoothing: float = 0.25
 
 
@@ -53,35 +50,35 @@ def sanitise(
     docs: DataFrame,
     limits: DisclosureLimits = DisclosureLimits(),
     identifiers: Sequence[Identifier] = IDENTIFIERS,
-    everywhere: bool = False,
+    everywhere: bool = True,
 ) -> DataFrame:
     """``(doc_id, spans, text)`` for every row: what was found, and the sanitised text.
 
-    Spans are ``(start, end, kind, replacement)``, by start and then by kind of identifier.
-    Those of terms have the kind ``generalised`` or ``removed``. Documents without an identifier
-    stay as they are, unless terms are to go ``everywhere``. Either way, a term that gives away only
-    a rare entity is changed only in the documents with that entity. A null text is an empty one.
-    Every row counts as a document, even if its id is null or it repeats another.
+    Spans are ``(start, end, kind, replacement)``. Those of terms have the kind ``generalised`` or
+    ``removed``. A term that gives an entity away is changed in the documents with that entity. If
+    most of the term's texts are among those, it is changed in the others too; without
+    ``everywhere``, only in those that hold some identifier.
+
+    Spans that tie in their start go by kind of identifier, terms last. A null text is an empty one,
+    and a very long one is read whole. Rows with null ids and repeated rows are all returned. Other
+    columns play no part, whatever their names, and an empty table gives an empty result.
     """
     texts = docs.select("doc_id", row_key(), whole_text().alias("text"))
     text, found = F.col("text"), find_identifiers(F.col("text"), identifiers)
     exposed = texts if everywhere else texts.where(F.size(found) > 0)
-    terms = exposed.select("key", F.explode(_words(text)).alias("term"))
-    holders = _holders(docs, identifiers)
-    mentions = _mentions(holders, merge_alike=True)
-    verdicts = _verdicts(_disclosures(docs, holders, mentions, limits, prune=True))
-    supported = (
-        verdicts.where(~F.col("is_rare"))
-        .groupBy("term")
-        .agg(F.max("n_term").alias("n_rows"), F.max("verdict").alias("verdict"))
-    )
-    widely = join_groups(terms, supported, "term", "key")
-    locally = verdicts.where("is_rare").join(mentions, "entity")
-    columns = ("key", "term", "verdict")
-    edits = stage(_by_document(widely.select(*columns).union(locally.select(*columns))))
+    counts = _Cooccurrence(docs, limits, identifiers)
+    beside, telling = counts.risky_terms()
+
+    def among_telling(terms: DataFrame) -> DataFrame:
+        return join_groups(terms, telling, "term", "key").select("key", "term")
+
+    widely = among_telling(exposed.select("key", F.explode(_words(text)).alias("term")))
+    locally = join_many(counts.keys, beside, "content", ("key", "term"))
+    risky = stage(widely.union(locally.select("key", "term")))
+    stems = among_telling(risky.withColumn("term", _stem(F.col("term"))))
     return (
-        texts.join(edits, "key", "left")
-        .select("doc_id", "text", _all_spans(text, found, F.col("verdicts")).alias("spans"))
+        texts.join(stage(_by_document(risky.union(stems))), "key", "left")
+        .select("doc_id", "text", _all_spans(text, found, F.col("risky")).alias("spans"))
         .select("doc_id", "spans", replace_spans(text, F.col("spans")).alias("text"))
     )
 
@@ -91,163 +88,198 @@ def term_disclosures(
     limits: DisclosureLimits = DisclosureLimits(),
     identifiers: Sequence[Identifier] = IDENTIFIERS,
 ) -> DataFrame:
-    """``(entity, term, n_term, bits, share, too_much, is_rare)`` for entities and their terms.
+    """``(entity, term, n_term, bits, share, too_much)`` for every entity and term that co-occur.
 
-    All pairs of a rare entity are listed, and of the other pairs those with enough contexts.
     Terms are words in lower case, and their stems such as ``mar*``. Entities are given as hashes,
     so that the table is not itself a list of them.
     """
-    holders = _holders(docs, identifiers)
-    mentions = _mentions(holders, merge_alike=False)
-    return _disclosures(docs, holders, mentions, limits, prune=False)
+    return _Cooccurrence(docs, limits, identifiers).all_pairs()
+
+
+class _Cooccurrence:
+    """The entities and terms of a corpus's distinct texts, each of which has a ``content`` hash."""
+
+    def __init__(
+        self, docs: DataFrame, limits: DisclosureLimits, identifiers: Sequence[Identifier]
+    ):
+        content = F.unhex(F.md5(whole_text())).alias("content")
+        texts = docs.select(row_key(), content, whole_text().alias("text"))
+        copies = stage(texts.groupBy("content").count())
+        copied = stage_for_join(copies.where("count > 1").select("content"))
+        originals = texts.join(copied, "content").dropDuplicates(["content"]).select("text")
+        self._texts = texts.join(copied, "content", "left_anti").select("text").union(originals)
+        self._n_texts, self._limits = copies.count(), limits
+        holders = _holders(texts, identifiers)
+        self.keys = holders.select("key", "content").distinct()
+        self._holders = stage(holders.drop("key").dropDuplicates(["content"]))
+
+    def all_pairs(self) -> DataFrame:
+        """The rows of ``term_disclosures``."""
+        terms, mentions = self._terms(self._holders), self._mentions(merge_alike=False)
+        scores = self._scores(F.col("count"), F.col("n_entity"))
+        return (
+            tiled_join(stage(terms), mentions, ["content"], ("term", "entity"))
+            .groupBy("entity", "n_entity", "term", "n_term")
+            .count()
+            .withColumns(scores)
+            .select("entity", "term", "n_term", *scores)
+        )
+
+    def risky_terms(self) -> tuple[DataFrame, DataFrame]:
+        """The terms that give an entity away: by ``content`` beside it, and those that mostly are.
+
+        Whether one meeting is enough depends only on how common a text's entities are, so that is
+        settled without forming pairs.
+        """
+        mentions = self._mentions(merge_alike=True)
+        profiles = mentions.groupBy("content").agg(
+            F.collect_set("n_entity").alias("counts"), F.expr("count_if(n_entity > 1) AS load")
+        )
+        terms = stage(
+            self._terms(self._holders.join(profiles, "content"), "counts", "load")
+            .where(self._could_disclose(F.array_max("counts")))
+            .withColumn("at_once", F.exists("counts", lambda n: self._is_too_much(F.lit(1), n)))
+            .drop("counts")
+        )
+        recurring = mentions.where("n_entity > 1")
+        meetings = _meetings(terms.where("n_term > 1 AND load > 0"), recurring).where(
+            self._could_disclose(F.col("n_entity"))
+        )
+        skipped = recurring.selectExpr("content AS busiest", "entity", "1 AS there")
+        pairs = stage(
+            meetings.groupBy("entity", "n_entity", "term", "n_term", "busiest")
+            .count()
+            .join(skipped, ["busiest", "entity"], "left")
+            .withColumn("n_both", F.expr("count + coalesce(there, 0)"))
+            .where(self._is_too_much(F.col("n_both"), F.col("n_entity")))
+        )
+        mostly = 2 * F.col("n_both") > F.col("n_term")
+        beside = (
+            meetings.join(pairs.where(~mostly), ["entity", "term"], "left_semi")
+            .select("content", "term")
+            .union(pairs.where("there = 1").select("busiest", "term"))
+            .union(terms.where("at_once").select("content", "term"))
+        )
+        telling = pairs.where(mostly).selectExpr("term", "n_term AS n_rows")
+        return beside.distinct(), stage(telling.distinct())
+
+    def _mentions(self, merge_alike: bool) -> DataFrame:
+        """``(content, entity, n_entity)`` for each entity of each text.
+
+        Entities in exactly the same texts lead to the same verdicts. With ``merge_alike`` one
+        stands for them all.
+        """
+        mentions = self._holders.select("content", F.explode("entities").alias("entity"))
+        entities = mentions.groupBy("entity").agg(
+            F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64("content")).alias("texts")
+        )
+        if merge_alike:
+            entities = entities.groupBy("n_rows", "texts").agg(F.min("entity").alias("entity"))
+        counted = join_groups(mentions, entities.drop("texts"), "entity", "content")
+        return stage(counted.withColumnRenamed("n_rows", "n_entity"))
+
+    def _terms(self, holders: DataFrame, *carried: str) -> DataFrame:
+        """``(content, term, n_term)`` for the terms of the texts with an identifier."""
+
+        def tally(rows: DataFrame, terms: Column | str, in_corpus: int, held: int) -> DataFrame:
+            marks = F.lit(in_corpus).alias("n_term"), F.lit(held).alias("n_rows")
+            return rows.select(F.explode(terms).alias("term"), *marks)
+
+        frequencies = (
+            tally(self._texts, _words_and_stems(F.col("text")), 1, 0)
+            .union(tally(self._holders, "inner", -1, 0))
+            .union(tally(self._holders, "terms", 0, 1))
+            .groupBy("term")
+            .agg(F.sum("n_term").alias("n_term"), F.sum("n_rows").alias("n_rows"))
+            .where("n_rows > 0")
+        )
+        terms = holders.select("content", *carried, F.explode("terms").alias("term"))
+        return join_groups(terms, frequencies, "term", "content").drop("n_rows")
+
+    def _information(self, count: Column) -> Column:
+        return F.log2(self._n_texts / count)
+
+    def _scores(self, n_both: Column, n_entity: Column) -> dict[str, Column]:
+        limits, entity_bits = self._limits, self._information(n_entity)
+        by_chance = limits.smoothing * n_entity / self._n_texts
+        bits = entity_bits + F.log2((n_both + by_chance) / (F.col("n_term") + limits.smoothing))
+        share = F.coalesce(F.try_divide(bits, entity_bits), F.lit(0.0))
+        too_much = (share >= limits.max_share) & (bits >= limits.min_bits)
+        return {"bits": bits, "share": share, "too_much": too_much}
+
+    def _is_too_much(self, n_both: Column, n_entity: Column) -> Column:
+        return self._scores(n_both, n_entity)["too_much"]
 
+    def _could_disclose(self, n_entity: Column) -> Column:
+        """A term discloses no more bits than it holds itself."""
+        share = self._limits.max_share * self._information(n_entity)
+        needed = F.greatest(share, F.lit(self._limits.min_bits))
+        return self._information(F.col("n_term")) + _ROUNDING >= needed
 
-def _holders(docs: DataFrame, identifiers: Sequence[Identifier]) -> DataFrame:
-    """``(row, key, entities, context, terms, inner)`` for the documents with an identifier.
 
-    ``context`` is a hash of the document's terms. Those that stand only inside its identifiers are
-    in ``inner``, and all others in ``terms``.
+def _holders(texts: DataFrame, identifiers: Sequence[Identifier]) -> DataFrame:
+    """``(key, content, entities, terms, inner)`` for the documents with an identifier.
+
+    The terms that stand only inside its identifiers are in ``inner``, and all others in ``terms``.
     """
     text, found, terms = F.col("text"), F.col("found"), F.col("terms")
     if_any = F.filter(F.array(find_identifiers(text, identifiers)), lambda spans: F.size(spans) > 0)
     gaps = F.transform(found, lambda span: span.withField("replacement", F.lit(" ")))
     return stage(
-        docs.select(row_key(), whole_text().alias("text"))
-        .withColumn("found", F.explode(if_any))
+        texts.withColumn("found", F.explode(if_any))
         .withColumn("terms", _words_and_stems(text))
         .withColumn("outside", _words_and_stems(replace_spans(text, gaps)))
         .select(
-            F.monotonically_increasing_id().alias("row"),
             "key",
+            "content",
             F.array_distinct(
                 F.transform(found, lambda span: F.xxhash64(span["kind"], span["entity"]))
             ).alias("entities"),
-            F.xxhash64(terms).alias("context"),
             F.array_intersect(terms, "outside").alias("terms"),
             F.array_except(terms, "outside").alias("inner"),
         )
     )
 
 
-def _mentions(holders: DataFrame, merge_alike: bool) -> DataFrame:
-    """``(row, key, entity, n_entity)`` for each entity of each document.
+def _meetings(terms: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each term with the entities of all its texts but the ``busiest``, which has the most.
 
-    Entities in exactly the same documents lead to the same verdicts. With ``merge_alike`` one
-    stands for them all, so the terms of a long list of addresses are not paired with every one.
+    A pair that meets twice is still found, and is looked up in that text afterwards. So the terms
+    of a directory are not paired with all its addresses. Other long lists are cut into tiles.
     """
-    mentions = holders.select("row", "key", F.explode("entities").alias("entity"))
-    entities = mentions.groupBy("entity").agg(
-        F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64("row")).alias("rows")
+    top = {"top": (F.max, F.struct("load", "content"))}
+    others = stage(
+        with_group_totals(terms, ["term"], "content", top)
+        .selectExpr("content", "term", "n_term", "top.content AS busiest")
+        .where("content != busiest")
     )
-    if merge_alike:
-        entities = entities.groupBy("n_rows", "rows").agg(F.min("entity").alias("entity"))
-    counted = join_groups(mentions, entities.drop("rows"), "entity", "row")
-    return counted.withColumnRenamed("n_rows", "n_entity")
-
+    return tiled_join(others, mentions, ["content"], ("term", "entity"))
 
-def _disclosures(
-    docs: DataFrame, holders: DataFrame, mentions: DataFrame, limits: DisclosureLimits, prune: bool
-) -> DataFrame:
-    """The rows of ``term_disclosures``, with every count taken over whole documents.
 
-    A term discloses no more bits than it holds itself. With ``prune``, those that hold too few are
-    left out before pairs are counted, which loses no pair that discloses too much.
-    """
-    n_docs = docs.count()
-
-    def information(count: Column) -> Column:
-        return F.log2(n_docs / count)
-
-    def could_disclose(n_entity: Column) -> Column:
-        needed = F.greatest(limits.max_share * information(n_entity), F.lit(limits.min_bits))
-        return information(F.col("n_term")) + _ROUNDING >= needed if prune else F.lit(True)
-
-    held = holders.select(
-        "row",
-        "context",
-        F.size("terms").alias("n_outside"),
-        F.concat("terms", "inner").alias("terms"),
-    ).select("row", "context", "n_outside", F.posexplode("terms").alias("place", "term"))
-    frequencies = (
-        docs.select(F.explode(_words_and_stems(whole_text())).alias("term"))
-        .withColumn("is_held", F.lit(False))
-        .unionByName(held.select("term", F.lit(True).alias("is_held")))
-        .groupBy("term")
-        .agg(F.count_if(~F.col("is_held")).alias("n_term"), F.count_if("is_held").alias("n_rows"))
-        .where("n_rows > 0")
-    )
-    commonest = mentions.agg(F.max("n_entity")).first()[0] or 1
-    pairs = (
-        join_groups(held, frequencies, "term", "row")
-        .where(could_disclose(F.lit(commonest)))
-        .join(mentions, "row")
-        .where(could_disclose(F.col("n_entity")))
-        .groupBy("entity", "n_entity", "term", "n_term")
-        .agg(
-            F.count("*").alias("n_both"),
-            F.count_distinct("context").alias("n_contexts"),
-            F.bool_or(F.col("place") < F.col("n_outside")).alias("is_outside"),
-        )
-        .where("is_outside")
-    )
-    entity_bits = information(F.col("n_entity"))
-    is_rare = F.col("n_entity") < limits.min_contexts
-    added = F.when(is_rare, limits.smoothing).otherwise(0.0)
-    chance = (F.col("n_both") + added * F.col("n_entity") / n_docs) / (F.col("n_term") + added)
-    bits = entity_bits + F.log2(chance)
-    share = F.coalesce(F.try_divide(bits, entity_bits), F.lit(0.0))
-    too_much = (share >= limits.max_share) & (bits >= limits.min_bits)
-    return (
-        pairs.where(is_rare | (F.col("n_contexts") >= limits.min_contexts))
-        .withColumns({"bits": bits, "share": share, "too_much": too_much, "is_rare": is_rare})
-        .select("entity", "term", "n_term", "bits", "share", "too_much", "is_rare")
-    )
-
-
-def _verdicts(disclosures: DataFrame) -> DataFrame:
-    """Risky pairs with a ``verdict``: a word is removed if its stem gives the same entity away."""
-    risky = stage(disclosures.where("too_much"))
-    is_stem = F.col("term").endswith("*")
-    stems = risky.where(is_stem).select(
-        "entity", F.col("term").alias("stem"), F.lit(REMOVED).alias("verdict")
-    )
-    return (
-        risky.where(~is_stem)
-        .withColumn("stem", _stem(F.col("term")))
-        .join(stems, ["entity", "stem"], "left")
-        .fillna(GENERALISED, "verdict")
-    )
-
-
-def _by_document(edits: DataFrame) -> DataFrame:
-    """``(key, verdicts)``: a map from each bucket to its words of either verdict."""
-    words = (
-        F.collect_set(F.when(F.col("verdict") == verdict, F.col("term"))).alias(verdict)
-        for verdict in (GENERALISED, REMOVED)
-    )
+def _by_document(terms: DataFrame) -> DataFrame:
+    """``(key, risky)``: a map from each bucket to the document's terms in it."""
     return (
-        edits.groupBy("key", _bucket(F.col("term")).alias("bucket"))
-        .agg(F.struct(*words).alias("words"))
+        terms.groupBy("key", _bucket(F.col("term")).alias("bucket"))
+        .agg(F.collect_set("term").alias("terms"))
         .groupBy("key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "words"))).alias("verdicts"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "terms"))).alias("risky"))
     )
 
 
-def _verdict_on(term: Column, verdicts: Column) -> Column:
-    """The stricter of a document's verdicts on a term, or null."""
+def _verdict_on(word: Column, risky: Column) -> Column:
+    """A risky word is removed if its stem is risky too, and otherwise generalised."""
 
-    def among(words: Column) -> Column:
-        milder = F.when(F.array_contains(words[GENERALISED], term), GENERALISED)
-        return F.when(F.array_contains(words[REMOVED], term), REMOVED).otherwise(milder)
+    def is_risky(term: Column) -> Column:
+        return F.array_contains(F.try_element_at(risky, _bucket(term)), term)
 
-    return let(F.try_element_at(verdicts, _bucket(term)), among)
+    return F.when(is_risky(word), F.when(is_risky(_stem(word)), REMOVED).otherwise(GENERALISED))
 
 
 def _bucket(term: Column) -> Column:
     return F.pmod(F.hash(term), F.lit(_BUCKETS))
 
 
-def _all_spans(text: Column, found: Column, verdicts: Column) -> Column:
+def _all_spans(text: Column, found: Column, risky: Column) -> Column:
     def ranked(place: Column, rank: Column, kind: Column, replacement: Column) -> Column:
         start, end = place["start"].alias("start"), place["end"].alias("end")
         span = F.struct(start, end, kind.alias("kind"), replacement.alias("replacement"))
@@ -264,10 +296,10 @@ def _all_spans(text: Column, found: Column, verdicts: Column) -> Column:
             replacement = F.when(kind == GENERALISED, _stem(word["value"])).otherwise(blank(kind))
             return F.when(kind.isNotNull(), ranked(word, F.lit(2**31 - 1), kind, replacement))
 
-        return let(let(F.lower(word["value"]), lambda term: _verdict_on(term, verdicts)), judged)
+        return let(let(F.lower(word["value"]), lambda term: _verdict_on(term, risky)), judged)
 
     terms = F.array_compact(F.transform(find_all(text, TERM), of_term))
-    added = F.when(verdicts.isNotNull(), terms).otherwise(F.array())
+    added = F.when(risky.isNotNull(), terms).otherwise(F.array())
     return F.sort_array(F.concat(F.transform(found, of_identifier), added))["span"]
 
 
