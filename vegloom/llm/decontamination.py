@@ -2,14 +2,16 @@
 
 Both sides are turned into templates and cut into windows, which are joined on their hashes. Every
 window is also hashed as it stands, so that a copy is found whatever its capitals suggest. Matches
-at about the same offset make one occurrence of an item, whose slots are then checked: a question
-with new parameters puts the same new value wherever the item has the same old one.
+at about the same offset make one occurrence of an item. Its tokens are aligned one to one, and then
+its slots are checked: a question with new parameters puts the same new value wherever the item has
+the same old one.
 
 A Bloom filter of the benchmark's windows keeps nearly all windows of the corpus out of the join.
 Its size is capped, and a benchmark that overfills it only lets more windows through. Stock phrases,
 such as "which of the following is", do not pair all the documents and items that hold them.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
+from vegloom.llm.arrays import expand, is_first
 from vegloom.llm.batches import MEGABYTE, Columns, as_lists, rows_from_texts
-from vegloom.llm.pieces import windows
+from vegloom.llm.pieces import split_lines, windows
 from vegloom.llm.rows import join_many, row_key, without
-from vegloom.llm.templates import LITERAL, NAME, read_templates
+from vegloom.llm.templates import LITERAL, NAME, Templates, read_templates
 
 # The filter has a 64-bit word per window, but no fewer and no more than these: 1 to 32 MiB.
 FILTER_WORDS_RANGE = (2**17, 2**22)
@@ -29,6 +32,8 @@ FILTER_WORDS_RANGE = (2**17, 2**22)
 MIN_LITERALS = 2
 # A window that both sides hold more often than this is a stock phrase. No leak depends on it.
 STOCK_PHRASE_COUNT = 16
+# An item of fewer tokens than this could stand in any sentence, so it must fill its lines.
+MIN_INLINE_TOKENS = 3
 
 _PROBE_SHIFTS = (0, 32)
 _WINDOWS = "hash long, position long, n_tokens long, tokens array<long>, kinds array<byte>"
@@ -41,7 +46,8 @@ class LeakRules:
     Either ``min_verbatim`` of its tokens in a row stand unchanged, or its slots are consistent and
     its template matches: ``min_run`` tokens in a row, or ``min_coverage`` of the item and
     ``min_matched`` tokens. An item shorter than such a length must be matched whole. Insertions and
-    deletions of up to ``max_drift`` do not end an occurrence.
+    deletions of up to ``max_drift`` do not end an occurrence. An item shorter than a ``window`` is
+    found only unchanged, and one of just one or two tokens only as a line of its own.
     """
 
     window: int = 5
@@ -59,7 +65,7 @@ def find_occurrences(
 
     The result has ``doc_id``, ``item_id``, ``coverage``, ``n_verbatim``, ``n_changed_slots``,
     ``consistent``, ``leak`` and the document's ``key``. Items and documents that are null or
-    shorter than a window match nothing. Repeated items and repeated rows count once. A document
+    have no token match nothing. Repeated items and repeated rows count once. A document
     and an item that share only stock phrases, too few for a leak, are not listed.
     """
     item = F.struct("item_id", F.xxhash64("text").alias("content")).alias("item")
@@ -67,15 +73,17 @@ def find_occurrences(
         rows_from_texts(
             benchmark.select("item_id", "text").distinct(),
             item,
-            lambda texts: _template_windows(texts, rules.window),
+            lambda texts: _template_windows(texts, rules.window, range(1, rules.window)),
             _WINDOWS,
         )
     )
+    short = wanted.where(F.col("n_tokens") < rules.window).select("n_tokens").distinct()
+    short_widths = [width for (width,) in short.collect()]
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
     found = rows_from_texts(
         docs,
         row_key(),
-        lambda texts: _template_windows(texts, rules.window, bloom.value),
+        lambda texts: _template_windows(texts, rules.window, short_widths, bloom.value),
         _WINDOWS,
         4 * MEGABYTE,
     ).select("key", "hash", F.col("position").alias("at"), F.col("tokens").alias("found"))
@@ -88,7 +96,12 @@ def flag_contaminated(
 ) -> DataFrame:
     """``(doc_id, contaminated, n_items, item_ids, coverage, n_changed_slots)`` for every row.
 
-    The last two are the highest among the row's leaks, or 0. Null and repeated ids do not matter.
+    The last two are the highest among the row's leaks, or 0. Of alignments that tie, a consistent
+    one counts, and then the one with the fewest changes.
+
+    Null and empty texts are clean, and very long ones are searched whole. Rows with null ids and
+    repeated rows are all returned. Other columns play no part, whatever their names. An empty
+    table gives an empty result, and an empty benchmark flags nothing.
     """
     leaks = (
         find_occurrences(docs, benchmark, rules)
@@ -123,35 +136,59 @@ def drop_contaminated(
 
 
 def _template_windows(
-    texts: pa.Array, width: int, bloom: np.ndarray | None = None
+    texts: pa.Array, width: int, short_widths: Sequence[int], bloom: np.ndarray | None = None
 ) -> tuple[np.ndarray, Columns]:
-    """Rows of ``_WINDOWS`` for the windows as written and as templates, if the filter has them."""
-    tokens = read_templates(texts)
-    starts, as_written = windows(tokens.values, tokens.owner, width)
-    _, canonical = windows(tokens.canonical(), tokens.owner, width)
-    literals_before = np.concatenate([[0], np.cumsum(tokens.kinds == LITERAL)])
-    literals = literals_before[starts + width] - literals_before[starts]
-    has_slots = (literals >= MIN_LITERALS) & (literals < width)
-    starts = np.concatenate([starts, starts[has_slots]])
-    hashes = np.concatenate([as_written, canonical[has_slots]])
-    if bloom is not None:
-        for shift in _PROBE_SHIFTS:
-            probe = hashes >> shift
-            is_set = (bloom[(probe >> 6) & (len(bloom) - 1)] >> (probe & 63)) & 1 == 1
-            starts, hashes = starts[is_set], hashes[is_set]
-
-    owner = tokens.owner[starts]
-    bounds = np.searchsorted(tokens.owner, np.arange(len(texts) + 1))
-    covered, widths = (starts[:, None] + np.arange(width)).ravel(), np.full(len(starts), width)
-    return owner, {
+    """Rows of ``_WINDOWS``: those of documents that pass the filter, or without one those of items.
+
+    An item has a window of one of the short widths only if that is its whole length.
+    """
+    lines = split_lines(texts)
+    tokens = read_templates(lines.values)
+    owner = lines.owner[tokens.owner]
+    bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+    n_tokens, kept = np.diff(bounds), []
+    for size, starts, hashes in _hashed_windows(tokens, owner, width, short_widths):
+        if bloom is not None:
+            for shift in _PROBE_SHIFTS:
+                probe = hashes >> shift
+                is_set = (bloom[(probe >> 6) & (len(bloom) - 1)] >> (probe & 63)) & 1 == 1
+                starts, hashes = starts[is_set], hashes[is_set]
+        elif size < width:
+            is_whole = n_tokens[owner[starts]] == size
+            starts, hashes = starts[is_whole], hashes[is_whole]
+        kept.append((starts, np.full(len(starts), size), hashes))
+
+    starts, widths, hashes = map(np.concatenate, zip(*kept))
+    _, covered = expand(starts, widths)
+    return owner[starts], {
         "hash": hashes.view(np.int64),
-        "position": starts - bounds[owner],
-        "n_tokens": np.diff(bounds)[owner],
+        "position": starts - bounds[owner[starts]],
+        "n_tokens": n_tokens[owner[starts]],
         "tokens": as_lists(tokens.values[covered].view(np.int64), widths),
         "kinds": as_lists(tokens.kinds[covered], widths),
     }
 
 
+def _hashed_windows(
+    lines: Templates, owner: np.ndarray, width: int, short_widths: Sequence[int]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(width, starts, hashes)`` of the windows as written, as templates, and of short ones."""
+    starts, as_written = windows(lines.values, owner, width)
+    yield width, starts, as_written
+
+    _, canonical = windows(lines.canonical(), owner, width)
+    literals_before = np.concatenate([[0], np.cumsum(lines.kinds == LITERAL)])
+    literals = literals_before[starts + width] - literals_before[starts]
+    has_slots = (literals >= MIN_LITERALS) & (literals < width)
+    yield width, starts[has_slots], canonical[has_slots]
+
+    for short in short_widths:
+        starts, hashes = windows(lines.values, owner, short)
+        opens_line = np.append(is_first(lines.owner), True)
+        counts = (short >= MIN_INLINE_TOKENS) | (opens_line[starts] & opens_line[starts + short])
+        yield short, starts[counts], hashes[counts]
+
+
 def _bloom_filter(wanted: DataFrame) -> np.ndarray:
     fewest, most = FILTER_WORDS_RANGE
     size = min(max(1 << wanted.count().bit_length(), fewest), most)
@@ -201,12 +238,25 @@ def _fillers(found: DataFrame, wanted: DataFrame, rules: LeakRules) -> DataFrame
 
 
 def _align(matches: DataFrame, max_drift: int) -> DataFrame:
-    """Number the occurrences of each item in each document, and pair their tokens one to a row."""
-    by_offset = Window.partitionBy("key", "item").orderBy("offset")
-    is_new = F.col("offset") - F.lag("offset").over(by_offset) > max_drift
+    """Number the occurrences of each item in each document, and pair their tokens one to a row.
+
+    A template that repeats itself also matches when shifted, so an occurrence can have several
+    alignments, each one-to-one and in order. There is a straight one for each offset. One more, the
+    null ``alignment``, follows insertions and deletions: it keeps every token as near as it can to
+    the offset that matches most.
+    """
+    pair, offset = ["key", "item"], F.col("offset")
+    by_offset, place = Window.partitionBy(pair).orderBy(offset), F.col("position") + offset
+    occurrence = Window.partitionBy(*pair, "occurrence")
+    in_order = occurrence.orderBy("position")
+    detour = F.struct(F.abs(offset - F.col("main")), offset)
+    reached = F.max(F.when(F.col("is_nearest"), place)).over(
+        in_order.rangeBetween(Window.unboundedPreceding, -1)
+    )
+    follows = F.col("is_nearest") & (place > F.coalesce(reached, F.lit(-1)))
     return (
         matches.withColumn("offset", F.col("at") - F.col("position"))
-        .withColumn("is_new", is_new)
+        .withColumn("is_new", offset - F.lag(offset).over(by_offset) > max_drift)
         .withColumn("occurrence", F.count_if("is_new").over(by_offset))
         .withColumn("verbatim", F.col("tokens") == F.col("found"))
         .select("*", F.posexplode("kinds").alias("step", "kind"))
@@ -217,6 +267,13 @@ def _align(matches: DataFrame, max_drift: int) -> DataFrame:
                 "new": F.get("found", "step"),
             }
         )
+        .groupBy(*pair, "occurrence", "n_tokens", offset, "position", "kind", "old", "new")
+        .agg(F.bool_or("verbatim").alias("verbatim"))
+        .withColumn("support", F.count("*").over(occurrence.orderBy(offset).rangeBetween(0, 0)))
+        .withColumn("main", F.max_by(offset, F.struct("support", offset)).over(occurrence))
+        .withColumn("is_nearest", detour == F.min(detour).over(in_order.rangeBetween(0, 0)))
+        .withColumn("follows", follows)
+        .withColumn("alignment", F.expr("explode(if(follows, array(offset, NULL), array(offset)))"))
     )
 
 
@@ -252,7 +309,8 @@ def _judge(aligned: DataFrame, rules: LeakRules) -> DataFrame:
     is_slot, is_name = F.col("kind") != LITERAL, F.col("kind") == NAME
     one_value_each = distinct(is_slot, "old", "new") == distinct(is_slot, "old")
     names_stay_apart = distinct(is_name, "old") == distinct(is_name, "new")
-    occurrences = aligned.groupBy("key", "item", "occurrence", "n_tokens").agg(
+    occurrence = ["key", "item", "occurrence"]
+    alignments = aligned.groupBy(*occurrence, "alignment", "n_tokens").agg(
         distinct(F.lit(True), "position").alias("n_matched"),
         _longest_run(F.collect_set("position")).alias("n_run"),
         _longest_run(F.collect_set(F.when(F.col("verbatim"), F.col("position")))).alias(
@@ -261,13 +319,19 @@ def _judge(aligned: DataFrame, rules: LeakRules) -> DataFrame:
         distinct(F.col("old") != F.col("new"), "position").alias("n_changed_slots"),
         (one_value_each & names_stay_apart).alias("consistent"),
     )
-    return occurrences.select(
-        "key.doc_id",
-        "item.item_id",
-        (F.col("n_matched") / F.col("n_tokens")).alias("coverage"),
-        "n_verbatim",
-        "n_changed_slots",
-        "consistent",
-        _is_leak(rules, F.col("consistent")).alias("leak"),
-        "key",
+    merits = [*map(F.desc, ("leak", "n_matched", "consistent")), "n_changed_slots", "alignment"]
+    return (
+        alignments.withColumn("leak", _is_leak(rules, F.col("consistent")))
+        .withColumn("choice", F.row_number().over(Window.partitionBy(occurrence).orderBy(merits)))
+        .where("choice = 1")
+        .select(
+            "key.doc_id",
+            "item.item_id",
+            (F.col("n_matched") / F.col("n_tokens")).alias("coverage"),
+            "n_verbatim",
+            "n_changed_slots",
+            "consistent",
+            "leak",
+            "key",
+        )
     )
