@@ -45,11 +45,13 @@ def _preferences(shard: int, size: int) -> Iterator[int]:
 def assign_shards(
     docs: DataFrame, shards: Iterable[int] = range(64), table_size: int = 65537
 ) -> DataFrame:
-    """Add each document's ``slot`` and ``shard``, replacing any columns of those names.
+    """Add each document's ``shard`` to all its columns.
 
-    Placement is a hash of the id and one look-up in the broadcast table, with no shuffle. It does
-    not depend on the source or on other rows. Rows that share an id share a shard, and rows without
-    one are spread by their texts.
+    Placement is a hash of the id and one look-up in the broadcast table, with no shuffle and no
+    ties. It does not depend on the source or on other rows. Repeated rows, like all that share an
+    id, share a shard. Rows with a null id are spread by their whole texts, be they null, empty or
+    very long. A column that is already named ``shard`` is kept as ``input_shard``, with that prefix
+    as often as it takes to make a free name. An empty table gives an empty result.
     """
     owners = F.from_json(F.lit(json.dumps(lookup_table(shards, table_size))), "array<int>")
     table = docs.sparkSession.range(1, numPartitions=1).select(
@@ -59,13 +61,16 @@ def assign_shards(
     hashed = F.when(doc_id.isNull(), F.xxhash64("text")).otherwise(
         F.xxhash64(doc_id.cast("string"))
     )
-    slotted = docs.drop("shard").withColumn("slot", F.pmod(hashed, F.lit(table_size)).cast("int"))
-    return slotted.join(F.broadcast(table), slotted["slot"] == table["slot"]).drop(table["slot"])
+    taken = {name.lower() for name in docs.columns}
+    names = ("input_" * times + "shard" for times in itertools.count(1))
+    kept = docs.withColumnRenamed("shard", next(name for name in names if name not in taken))
+    slot = F.pmod(hashed, F.lit(table_size)).cast("int")
+    return kept.join(F.broadcast(table), slot == table["slot"]).drop(table["slot"])
 
 
 def in_shard_order(placed: DataFrame) -> DataFrame:
-    """Bring each shard's rows together. Tasks get even ranges of slots, not whole shards."""
-    return in_ranges(placed, ["shard", "slot", "doc_id"])
+    """Bring each shard's rows together, shuffled by id. Tasks get even ranges, not whole shards."""
+    return in_ranges(placed, ["shard", F.xxhash64("doc_id")])
 
 
 def write_shards(placed: DataFrame, folder: str) -> DataFrame:
