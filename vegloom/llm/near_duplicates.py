@@ -44,6 +44,9 @@ def near_duplicate_groups(
     with fewer words than a shingle is one shingle; a null or wordless one is linked with nothing.
     Rows that share an id are one document with the links of all their texts. A row without an id
     has no component and is kept. ``block_shingles`` bounds a task's memory, not the result.
+    A similarity that ties with the threshold links, and very long texts are compared whole.
+    Repeated rows are all returned. Other columns play no part, whatever their names, and an empty
+    table gives an empty result.
     """
     sketch = per_text(partial(map, minhash.sketch), SKETCH, _SKETCH_BATCH_BYTES).alias("sketch")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
@@ -90,13 +93,24 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """One document of each group, with all its columns. Of rows equal in id and text, one stays."""
-    groups = near_duplicate_groups(docs, minhash)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("key"))
-    whole = docs.select("doc_id", row_key().alias("same"), F.struct("*").alias("doc"))
-    place = F.row_number().over(Window.partitionBy("doc_id", "same").orderBy(F.lit(0)))
-    kept = without(whole, F.col("doc_id"), dropped)
-    return kept.withColumn("place", place).where("place = 1").select("doc.*")
+    """One document of each group, with all its columns. Of rows equal in id and text, one stays.
+
+    Only the rows that share their id with another are shuffled to find those repeats.
+    """
+    same_id = F.struct(F.col("doc_id").cast("long").alias("doc_id"))
+    ids = stage(
+        near_duplicate_groups(docs, minhash)
+        .groupBy(same_id.alias("key"), "kept")
+        .count()
+        .where("NOT kept OR count > 1")
+    )
+    single, shared = without(docs, same_id, ids), ids.where("kept").select("key")
+    if shared.isEmpty():
+        return single
+    whole = docs.select(same_id.alias("key"), row_key().alias("same"), F.struct("*").alias("doc"))
+    place = F.row_number().over(Window.partitionBy("same").orderBy(F.lit(0)))
+    repeats = whole.join(stage_for_join(shared), "key", "left_semi").withColumn("place", place)
+    return single.union(repeats.where("place = 1").select("doc.*"))
 
 
 def _exact_copies(signed: DataFrame, originals: DataFrame) -> DataFrame:
