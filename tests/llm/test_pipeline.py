@@ -10,6 +10,7 @@ from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 from tests.support import frame
 from vegloom.llm import queries
 from vegloom.llm.__main__ import main
+from vegloom.session import session_settings
 
 QUESTION = prose(700, 30)
 
@@ -56,10 +57,22 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, monk
     assert distinct - unleaked == Counter([103])
     assert mixed.keys() < unleaked.keys() and mixed[-8] == 3
     assert Counter(row.doc_id for row in result.collect()) == mixed
-    assert bag(result.select("key", "doc").distinct()) == [("mine", "mine")]
+    assert bag(result.select("key", "doc", "slot", "input_shard").distinct()) == [("mine",) * 4]
     assert {row.shard for row in result.collect()} <= set(range(64))
 
 
+def test_the_shingle_setting_makes_the_stage_keep_what_the_word_pair_job_does(spark, tmp_path):
+    words = prose(1, 300).split()
+    edited = " ".join("edit" if place % 30 == 15 else word for place, word in enumerate(words))
+    rows = [(1, prose(1, 300), "web"), (2, edited, "web"), (3, prose(3), "web")]
+    folder, docs = _write_tables(spark, tmp_path, rows, []), documents(spark, rows)
+    assert bag(corpus_pipeline.deduplicate(spark, docs, folder)) == bag(docs)
+    with session_settings(spark, {corpus_pipeline.SHINGLE_SETTING: "2"}):
+        kept = corpus_pipeline.deduplicate(spark, docs, folder).select("doc_id")
+    by_pairs = queries.near_duplicates(spark, folder).where("kept").select("doc_id")
+    assert bag(kept) == bag(by_pairs) == [(1,), (3,)]
+
+
 @pytest.mark.parametrize("name", ["secret_spans", "document_shards"])
 def test_the_command_line_stores_a_result_and_never_replaces_one(spark, tmp_path, name):
     folder = _write_tables(spark, tmp_path, ODD_ROWS, [])

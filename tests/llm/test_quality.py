@@ -57,6 +57,26 @@ def test_a_large_bad_host_is_rejected_and_a_small_unlucky_one_is_not(spark, as_i
     assert dict(kept.groupBy("source").count().collect()) == expected
 
 
+def test_shrunk_rates_and_verdicts_equal_a_plain_beta_posterior(spark):
+    rng = np.random.default_rng(0)
+    sizes = rng.integers(1, 40, 80)
+    failures = rng.binomial(sizes, rng.beta(1, 2, len(sizes)))
+    mean, noise = np.mean(failures / sizes), np.mean(1 / sizes)
+    correlation = (np.var(failures / sizes) / (mean * (1 - mean)) - noise) / (1 - noise)
+    alpha = mean * (1 / correlation - 1) + failures
+    beta = (1 - mean) * (1 / correlation - 1) + sizes - failures
+    rates = alpha / (alpha + beta)
+    deviations = np.sqrt(alpha * beta / (alpha + beta + 1)) / (alpha + beta)
+    rejected = (rates > 0.5) & (rates > mean + 2 * deviations)
+
+    cases = [(host, n >= failures[host]) for host, size in enumerate(sizes) for n in range(size)]
+    rows = [(i, prose(i, 12 if good else 3), str(host)) for i, (host, good) in enumerate(cases)]
+    judged = judge_documents(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.host_failure_rate for row in judged] == pytest.approx([rates[h] for h, _ in cases])
+    assert [row.kept for row in judged] == [good and not rejected[host] for host, good in cases]
+    assert 0 < rejected.sum() < (rates > 0.5).sum()
+
+
 def test_the_prior_is_recovered_from_the_hosts(spark):
     rng = np.random.default_rng(0)
     sizes = rng.integers(1, 60, 5000)

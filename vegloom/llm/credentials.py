@@ -99,10 +99,11 @@ def scan_secrets(
 ) -> DataFrame:
     """``(doc_id, spans, text)`` for every row: what was found, and the text without it.
 
-    Spans are ``(start, end, kind, replacement)``, by start and then in the order of the detectors.
+    Spans are ``(start, end, kind, replacement)``, by start, with ties in the order of detectors.
     Parts link if they do not overlap and at most ``reach`` code points lie between them, not
     counting those of other parts. A null text is an empty one. Rows are scanned by their own text,
-    even under null or repeated ids.
+    even under null or repeated ids, and repeated rows are all returned. A very long text is
+    scanned whole. Other columns play no part, whatever their names. An empty table gives no rows.
     """
     parts = stage(
         rows_from_texts(

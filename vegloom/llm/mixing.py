@@ -42,8 +42,10 @@ def plan_mix(
     ``max_copies`` times the source's size, and the excess goes to the others. Each source ends
     within half a document of its target, as the last undecided one is rounded to the nearer side.
 
-    Draws depend on the seed and the rows alone, not on partitions or retries. Documents without
-    words get no copy. Rows equal in id, text and source are decided together, as one document.
+    Draws depend on the seed and the rows alone, not on partitions or retries. Null and empty
+    texts get no copy, and a very long one is taken whole or not at all. A tie in the last rounding
+    takes the document. Repeated rows, equal in id, text and source, are decided together, also
+    under a null id. Other columns play no part, whatever their names. An empty table gives no rows.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")

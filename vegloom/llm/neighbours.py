@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from vegloom.distributed.skew import task_count
+from vegloom.distributed.skew import spread, task_count
 from vegloom.distributed.staging import stage
 from vegloom.llm.arrays import even_runs, is_first
 from vegloom.llm.batches import as_lists
@@ -124,7 +124,8 @@ class PostingIndex:
             matches = self._spark.createDataFrame([], _MATCHES)
         else:
             ratio = ratio or self.calibrate(queries, k, recall)[0]
-            matches = self._scan(self._routed(queries, partial(_probed_lists, ratio, k)), k)
+            probes = self._routed(spread(queries), partial(_probed_lists, ratio, k))
+            matches = self._scan(probes, k)
         # A vector can be found in several shards.
         once = (
             matches.repartition("query_id")

@@ -36,7 +36,9 @@ class QualityModel:
         """``(doc_id, score, good_lines)``: quality from 0 to 1, and the label of every line.
 
         Only the text is an input, so equal texts score alike whatever their ids. A line weighs as
-        much as its words have characters. A null or wordless text scores 0.
+        much as its words have characters. A null or wordless text scores 0, and a very long one is
+        scored on all its lines. Repeated rows tie, and are all returned. Other columns play no
+        part, whatever their names, and an empty table gives an empty result.
         """
         work = partial(map, partial(_score, np.array(self.parameters)))
         scored = per_text(work, "score double, good_lines array<boolean>")

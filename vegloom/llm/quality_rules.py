@@ -60,7 +60,9 @@ def judge_documents(
     - ``host_failure_rate`` and ``host_rejected``, from ``host_verdicts``;
     - ``kept``: the document breaks no rule and its host is not rejected.
 
-    Every row is judged and counts for its host, even if its id is null or it repeats another.
+    Every row is judged and counts for its host, even if its id is null or it repeats another. A
+    measure that ties with its limit passes, and a very long text is measured whole. Other columns
+    play no part, whatever their names, and an empty table gives an empty result.
     """
     measures = per_text(partial(map, _measure), f"{_MEASURES}, n_lines long")
     n_words = F.col("n_words")

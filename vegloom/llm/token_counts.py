@@ -46,7 +46,8 @@ def count_tokens(
     ``vocabulary`` maps pieces of UTF-8 to log-probabilities. A byte that it lacks counts as one
     unlikely token, and ties go to the shorter split. Null and empty texts have no tokens. Every row
     is counted on its own, whatever its id. A trie that reaches ``max_trie_nodes`` is started anew,
-    which bounds memory and changes no count.
+    which bounds memory and changes no count. Very long texts are counted whole, and repeated rows
+    each time. Other columns play no part, whatever their names. An empty table gives no rows.
     """
     endings = docs.sparkSession.sparkContext.broadcast(piece_endings(vocabulary))
 

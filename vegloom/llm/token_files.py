@@ -60,6 +60,8 @@ def write_token_files(
     ``tokenizer_path`` is a JSON file of the tokenizers library, which only the calling process
     reads. A null or empty text is stored as the end id alone. Null ids come first. Rows that share
     an id are all stored, in an order fixed by their texts, so a retried task writes the same file.
+    Repeated rows are stored each time, and very long texts whole. Other columns play no part,
+    whatever their names, and an empty table gives a folder that reads back as no rows.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
