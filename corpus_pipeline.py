@@ -1,8 +1,7 @@
 """From raw documents to sharded training data: filter, deduplicate, decontaminate, mix, shard.
 
-Each stage works on all that the one before it kept, and passes on every column that it was given.
-Null, empty and very short texts go in the first stage and repeated rows in the second. Rows without
-an id or a source pass through, and an empty table gives an empty result.
+Each stage works on all that the one before it kept, and passes on every column that it was given,
+whatever its name. Each reads very long texts whole, and makes an empty result of an empty table.
 """
 
 from argparse import ArgumentParser
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vegloom.distributed.staging import scratch_path, scratch_scope
 from vegloom.llm.decontamination import drop_contaminated
+from vegloom.llm.minhash import MinHash
 from vegloom.llm.mixing import apply_mix, cycled_weights, plan_mix
 from vegloom.llm.near_duplicates import drop_near_duplicates
 from vegloom.llm.quality_rules import drop_low_quality
@@ -19,29 +19,57 @@ from vegloom.llm.sharding import assign_shards, in_shard_order
 from vegloom.session import build_session
 from vegloom.sources.tables import load_table
 
+SHINGLE_SETTING = "spark.vegloom.shingleWords"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule or come from a source that mostly does."""
+    """Drop the documents that break a quality rule or come from a source that mostly does.
+
+    Null and empty texts go, and a very long one is measured whole. A tie with a limit passes. Null
+    ids and sources, repeated rows and columns of any name stay. An empty table stays empty.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that share 80% of their five-word shingles."""
-    return drop_near_duplicates(docs)
+    """Keep the lowest id of each group of documents that share 80% of their shingles, ties too.
+
+    A shingle has five words, or as many as the setting ``spark.vegloom.shingleWords`` says. Fewer
+    link copies with more edits. Null and empty texts and rows with a null id link with nothing, and
+    very long texts are compared whole. Of repeated rows one stays, with its columns of any name.
+    An empty table stays empty.
+    """
+    words = int(spark.conf.get(SHINGLE_SETTING, str(MinHash.shingle_words)))
+    return drop_near_duplicates(docs, MinHash(shingle_words=words))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
+    """Drop the documents that hold an item of the table ``benchmark``.
+
+    Null and empty texts stay, and a very long one is searched whole. A match that ties with a limit
+    is a leak. Null ids do not matter, and repeated rows go or stay together, with their columns of
+    any name. An empty table stays empty.
+    """
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents, three times at most, so that sources weigh 1, 2 and 3 in turn."""
+    """Drop or repeat documents, three times at most, so that sources weigh 1, 2 and 3 in turn.
+
+    Null and empty texts go, and a very long one is taken whole or not at all. The null source comes
+    last, and a tie in rounding takes the document. Repeated rows are decided together, also under
+    a null id, and keep their columns of any name. An empty table stays empty.
+    """
     return apply_mix(docs, plan_mix(docs, cycled_weights(docs)))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row one of 64 shards, and bring each shard's rows together."""
+    """Give every row one of 64 shards, and bring each shard's rows together.
+
+    Rows that tie in their id, as repeated ones do, share a shard. A row with a null id goes by its
+    text, be that null, empty or very long. An input column named ``shard`` stays as
+    ``input_shard``. An empty table stays empty.
+    """
     return in_shard_order(assign_shards(docs))
 
 
