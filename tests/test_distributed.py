@@ -8,6 +8,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,13 @@ from tests.support import frame, rows_of
 from vegloom.distributed.components import connected_components
 from vegloom.distributed.ordering import number_rows, running_totals
 from vegloom.distributed.skew import tiled_join, with_group_totals
-from vegloom.distributed.staging import scratch_path, scratch_scope, side_by_side, stage
+from vegloom.distributed.staging import (
+    scratch_path,
+    scratch_scope,
+    side_by_side,
+    stage,
+    stage_large_rows,
+)
 
 
 @pytest.fixture(params=["small", "large"])
@@ -130,3 +137,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "stage")
+
+
+def test_large_rows_are_stored_in_short_row_groups(spark):
+    stored = stage_large_rows(spark.range(10, numPartitions=1), rows_at_once=4)
+    layout = pq.read_metadata(urlparse(stored.inputFiles()[0]).path)
+    assert [layout.row_group(n).num_rows for n in range(layout.num_row_groups)] == [4, 4, 2]

@@ -57,16 +57,22 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return _store(frame, Folder(spark, scratch_path(spark, "stage")))
 
 
-def stage_and_measure(frame: DataFrame) -> tuple[DataFrame, bool]:
+def stage_large_rows(frame: DataFrame, rows_at_once: int) -> DataFrame:
+    """Stage a frame whose rows are so large that a task should decode only a few at a time."""
+    return stage_and_measure(frame, rows_at_once)[0]
+
+
+def stage_and_measure(frame: DataFrame, rows_at_once: int | None = None) -> tuple[DataFrame, bool]:
     """Stage a frame, and tell whether it turned out small enough for a single task."""
     spark = frame.sparkSession
     folder = Folder(spark, scratch_path(spark, "stage"))
-    stored = _store(frame, folder)
+    stored = _store(frame, folder, rows_at_once)
     return stored, folder.size() <= int(spark.conf.get(SINGLE_TASK_SETTING, str(SINGLE_TASK_BYTES)))
 
 
-def _store(frame: DataFrame, folder: Folder) -> DataFrame:
-    frame.write.parquet(folder.path)
+def _store(frame: DataFrame, folder: Folder, rows_at_once: int | None = None) -> DataFrame:
+    row_groups = {"parquet.block.row.count.limit": rows_at_once} if rows_at_once else {}
+    frame.write.options(**row_groups).parquet(folder.path)
     return folder.spark.read.schema(frame.schema).parquet(folder.path)
 
 
