@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.distributed.skew import task_count
-from vegloom.distributed.staging import stage
+from vegloom.distributed.staging import stage, stage_large_rows
 from vegloom.llm.arrays import even_runs, expand
 from vegloom.llm.norm_index import NormIndex
 from vegloom.llm.rows import join_groups, join_many
@@ -132,7 +132,8 @@ class _Blocks:
         self._block_rows = max(rules.block_values // self._width, 1)
         self._groups = max(math.ceil(2 * count / self._block_rows), 1)
         grouped = vectors.withColumn("group", F.pmod("label", F.lit(self._groups)))
-        self._rows = stage(self._pack(grouped, "group", ["vec_id", "label", "vector"], "rows"))
+        packed = self._pack(grouped, "group", ["vec_id", "label", "vector"], "rows")
+        self._rows = stage_large_rows(packed, _TILE_BLOCKS)
 
     def fill(self, windows: DataFrame, size: int, same_label: bool) -> DataFrame:
         """The ``size`` best rows that score from ``low`` to ``high`` in each window, with ``rank``.

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vegloom.distributed.skew import spread, task_count
-from vegloom.distributed.staging import stage
+from vegloom.distributed.staging import stage, stage_large_rows
 from vegloom.llm.arrays import even_runs, is_first
 from vegloom.llm.batches import as_lists
 from vegloom.llm.centroids import CentroidGraph
@@ -36,7 +36,8 @@ _MATCHES = "query_id long, vec_id long, score double"
 _ROUTES = "routes array<struct<shard int, lists array<int>>>"
 # A centroid is the mean of at least about this many vectors of the sample.
 _SAMPLED_PER_LIST = 8
-_ROUTED_AT_ONCE = 1024
+# A query may probe thousands of lists, so routes are made and read for this many rows at a time.
+_ROUTED_AT_ONCE = 512
 
 # Gives the pairs of a vector's index and a list, from the graph and a matrix of vectors.
 Chooser = Callable[[CentroidGraph, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -192,7 +193,8 @@ class PostingIndex:
                     shard = lists * shards // len(graph.value.centroids)
                     yield batch[some].append_column("routes", _as_routes(row, shard, lists))
 
-        return stage(rows.mapInArrow(route, f"{rows.schema.toDDL()}, {_ROUTES}"))
+        routed = rows.mapInArrow(route, f"{rows.schema.toDDL()}, {_ROUTES}")
+        return stage_large_rows(routed, _ROUTED_AT_ONCE)
 
     def _scan(self, probes: DataFrame, k: int) -> DataFrame:
         """Each tile's ``k`` best matches for each of its queries."""

@@ -65,9 +65,9 @@ def join_many(
     """Inner-join each row to all ``others`` with its key, however many rows share that key.
 
     ``others`` is broadcast if it measures small. If not, a crowded key is cut into tiles by the
-    column of each side in ``salt_by``.
+    column of each side in ``salt_by``. For very large rows, give fewer ``tile_rows``.
     """
-    others, is_small = stage_and_measure(others)
+    others, is_small = stage_and_measure(others, tile_rows)
     if is_small:
         return rows.join(F.broadcast(others), key)
     return tiled_join(rows, others, [key], salt_by, tile_rows or TILE_ROWS)
