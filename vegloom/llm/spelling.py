@@ -179,7 +179,7 @@ def _file_words(batches: Batches, dictionary: GramDictionary) -> Batches:
 
 
 def _tiles(postings: DataFrame, index: GramIndex) -> DataFrame:
-    """``(gram, is_across, load, members)`` for each block of a gram's words, and each two blocks."""
+    """``(gram, is_across, load, members)`` for each block, and each two, of a gram's words."""
     load = F.sum(F.length("word") + index.longest)
     crowded = postings.groupBy("gram").agg(F.ceil(load / index.block_letters).alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
