@@ -18,7 +18,7 @@ def test_export_and_reimport(spark, tmp_path):
     main(["export", f"{tmp_path}/source", "--out", f"{tmp_path}/report"])
     assert read_sheets(published(tmp_path / "report") / "sheets") == [SHEET]
     main(["reimport", f"{tmp_path}/report", "--out", str(tmp_path)])
-    assert pq.read_table(tmp_path / "records").num_rows == 10
+    assert pq.read_table(published(tmp_path) / "records").num_rows == 10
 
 
 def test_an_earlier_edition_is_listed_and_can_be_restored(spark, tmp_path, capsys):
@@ -52,7 +52,7 @@ def test_a_refusal_ends_with_its_reason(spark, awkward_dir, tmp_path):
 
 def test_a_job_stores_its_own_tables_beside_its_result(spark, awkward_dir, tmp_path):
     main(["run", "observation_validation", "--tables", awkward_dir, "--out", str(tmp_path)])
-    stored = {path.name for path in tmp_path.iterdir()}
+    stored = {path.name for path in published(tmp_path).iterdir()}
     assert stored == {"clean", "quarantine", "observation_validation"}
 
 
@@ -61,7 +61,7 @@ def test_a_stream_works_off_its_inbox(spark, tmp_path):
     changes = arrow_table("observation_changes", [change(1, "U", 0), change(2, "U", 5)])
     pq.write_table(changes, tmp_path / "inbox" / "first.parquet")
     main(["stream", "daily-edits", "--inbox", f"{tmp_path}/inbox", "--out", f"{tmp_path}/out"])
-    assert pq.read_table(tmp_path / "out" / "result")["n_changes"].to_pylist() == [2]
+    assert pq.read_table(published(tmp_path / "out") / "result")["n_changes"].to_pylist() == [2]
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -19,12 +20,19 @@ from tests.support import (
     table,
 )
 from tests.worked_example import SHEET, example
+from vegloom.catalogue import ready_made_jobs
 from vegloom.distributed.folders import Folder
 from vegloom.plans import release
 from vegloom.plans.consolidation import release_consolidated_source, trace_lines
 from vegloom.plans.report import export_report
-from vegloom.sources.publishing import NotPublishedError, Publication
+from vegloom.sources.publishing import (
+    NotPublishedError,
+    Publication,
+    publish_table,
+    publishing_together,
+)
 from vegloom.sources.sheets import reimport_sheets, write_sheets
+from vegloom.sources.tables import write_table
 from vegloom.sources.workbooks import write_workbooks
 
 
@@ -86,6 +94,50 @@ def test_a_failure_while_writing_renaming_or_publishing_leaves_the_report(spark,
     assert rows_of(earlier) == rows
 
 
+def test_a_table_is_never_written_over_a_path_that_exists(spark, tmp_path):
+    (tmp_path / "clean").mkdir()
+    (tmp_path / "clean" / "notes.txt").write_text("somebody else's")
+    files = _files(tmp_path)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_table(spark.range(1), str(tmp_path), "clean")
+    assert _files(tmp_path) == files
+
+
+def test_only_what_goes_to_the_same_folder_joins_a_shared_edition(spark, tmp_path):
+    own, other = tmp_path / "own", tmp_path / "other"
+    with publishing_together(spark, str(own)):
+        for folder, name in ((own, "first"), (other, "apart"), (own, "second")):
+            publish_table(spark.range(1), str(folder), name)
+        assert Publication(spark, str(own)).history() == []
+        assert (published(other) / "apart").exists()
+    assert {path.name for path in published(own).iterdir()} == {"first", "second"}
+    publish_table(spark.range(1), str(own), "later")
+    assert {path.name for path in published(own).iterdir()} == {"later"}
+
+
+@pytest.mark.parametrize(
+    ("job", "module", "last_table"),
+    [
+        ("observation_validation", "quality.validation", "quarantine"),
+        ("habitat_classifier", "models.habitat_classifier", "accuracy"),
+        ("altitude_imputation", "models.altitude_imputation", "error"),
+    ],
+)
+def test_a_job_that_fails_on_its_last_table_leaves_all_the_earlier_ones(
+    spark, awkward_dir, empty_dir, tmp_path, monkeypatch, job, module, last_table
+):
+    def all_but_the_last(rows, folder, name):
+        return _power_cut() if name == last_table else write_table(rows, folder, name)
+
+    run = ready_made_jobs()[job]
+    run(spark, awkward_dir, str(tmp_path))
+    files = _files(tmp_path)
+    monkeypatch.setattr(f"vegloom.{module}.write_table", all_but_the_last)
+    with pytest.raises(OSError, match="power cut"):
+        run(spark, empty_dir, str(tmp_path))
+    assert _files(tmp_path) == files
+
+
 def test_a_reader_keeps_its_edition_and_a_new_one_gets_only_the_next(spark, tmp_path):
     export_report(example(spark), str(tmp_path))
     opened = published(tmp_path)

@@ -12,7 +12,8 @@ from vegloom.changes.matrix import StoredMatrix
 from vegloom.changes.upsert import ObservationStore
 from vegloom.distributed.staging import scratch_path, scratch_scope, stage
 from vegloom.plans.report import export_report
-from vegloom.sources.tables import load_observations, load_table, write_table
+from vegloom.sources.publishing import publish_table
+from vegloom.sources.tables import load_observations, load_table
 
 
 def observation_upsert(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
@@ -49,7 +50,7 @@ def observation_history(spark: SparkSession, sf_dir: str, folder: str | None = N
     folder = folder or scratch_path(spark, "versions")
     observations = load_observations(spark, sf_dir)
     versions = history.observation_history(observations, _changes(spark, sf_dir))
-    return write_table(versions, folder, "history")
+    return publish_table(versions, folder, "history")
 
 
 def historical_report_export(

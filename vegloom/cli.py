@@ -14,7 +14,12 @@ from vegloom.operators.grid import PAGE_WIDTH
 from vegloom.plans.report import export_database_report, export_report
 from vegloom.session import build_session
 from vegloom.sources.database import DatabaseTable, UnstableSplitError
-from vegloom.sources.publishing import NotPublishedError, Publication
+from vegloom.sources.publishing import (
+    NotPublishedError,
+    Publication,
+    publish_table,
+    publishing_together,
+)
 from vegloom.sources.sheets import InvalidSheetError, reimport_sheets, write_sheets
 from vegloom.sources.tables import (
     AmbiguousOrderError,
@@ -97,14 +102,17 @@ def _restore(arguments: Namespace) -> None:
 
 def _reimport(arguments: Namespace) -> None:
     """Turn a folder of report sheets back into a table of plant records."""
-    write_table(reimport_sheets(build_session(), arguments.sheets), arguments.out, "records")
+    publish_table(reimport_sheets(build_session(), arguments.sheets), arguments.out, "records")
+    _current(arguments)
 
 
 def _run(arguments: Namespace) -> None:
-    """Run a ready-made job on a folder of tables and store its result."""
-    job = ready_made_jobs()[arguments.job]
+    """Run a ready-made job on a folder of tables, and publish its result with its own tables."""
+    spark, job = build_session(), ready_made_jobs()[arguments.job]
     options = {"folder": arguments.out} if "folder" in inspect.signature(job).parameters else {}
-    write_table(job(build_session(), arguments.tables, **options), arguments.out, arguments.job)
+    with publishing_together(spark, arguments.out) as edition:
+        write_table(job(spark, arguments.tables, **options), edition, arguments.job)
+    _current(arguments)
 
 
 def _stream(arguments: Namespace) -> None:
@@ -116,7 +124,8 @@ def _stream(arguments: Namespace) -> None:
     tables = (load_table(spark, arguments.tables, name) for name in static)
     job = kind(spark, arguments.out, *tables)
     job.follow(arguments.inbox, every=arguments.every)
-    write_table(job.result(), arguments.out, "result")
+    publish_table(job.result(), arguments.out, "result")
+    _current(arguments)
 
 
 def _list(_: Namespace) -> None:

@@ -12,7 +12,8 @@ from vegloom.ecology import (
     site_effects,
     sketches,
 )
-from vegloom.sources.tables import load_observations, load_table, write_table
+from vegloom.sources.publishing import publish_table
+from vegloom.sources.tables import load_observations, load_table
 
 
 def survey_diversity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def approx_taxon_survey_counts(
     """Store a sketch per taxon and year, and estimate survey counts from the stored sketches."""
     folder = folder or scratch_path(spark, "survey-counts")
     yearly = sketches.yearly_survey_sketches(load_observations(spark, sf_dir))
-    stored = write_table(yearly, folder, "sketches")
+    stored = publish_table(yearly, folder, "sketches")
     return sketches.yearly_survey_counts(stored)
 
 

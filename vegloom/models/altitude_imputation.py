@@ -12,6 +12,7 @@ from vegloom.distributed.staging import stage
 from vegloom.functions.values import weighted_mean
 from vegloom.models.holdout import FIRST_TEST_YEAR, is_held_out
 from vegloom.operators.surveys import ALTITUDE_RANGE_M, plant_lists
+from vegloom.sources.publishing import publishing
 from vegloom.sources.tables import write_table
 
 # Every taxon starts with this many imaginary typical surveys, so rare ones claim little.
@@ -24,7 +25,7 @@ def impute_altitudes(
 ) -> DataFrame:
     """Learn from the older surveys with an altitude and predict one for every survey.
 
-    Writes ``predictions`` and the ``error`` on held-out surveys, beside that of the training mean.
+    Publishes ``predictions`` and the ``error`` on held-out surveys, beside the training mean's.
     """
     surveys = stage(
         plant_lists(observations)
@@ -36,16 +37,19 @@ def impute_altitudes(
         estimates = surveys.withColumn("predicted", F.lit(None).cast("double"))
     else:
         estimates = _deshrink(_mean_optima(surveys, mean, variance), mean)
-    predictions = write_table(
-        estimates.select("survey", "altitude", "held_out", "predicted"), folder, "predictions"
-    )
-    error = predictions.where("held_out").agg(
+    estimates = estimates.select("survey", "altitude", "held_out", "predicted")
+    with publishing(observations.sparkSession, folder) as edition:
+        predictions = write_table(estimates, edition, "predictions")
+        write_table(_held_out_error(predictions, mean), edition, "error")
+    return predictions
+
+
+def _held_out_error(predictions: DataFrame, mean: float | None) -> DataFrame:
+    return predictions.where("held_out").agg(
         F.count("altitude").alias("n_surveys"),
         F.avg(F.abs(F.col("altitude") - F.col("predicted"))).alias("mean_absolute_error"),
         F.avg(F.abs(F.col("altitude") - F.lit(mean))).alias("baseline_error"),
     )
-    write_table(error, folder, "error")
-    return predictions
 
 
 def _mean_optima(surveys: DataFrame, mean: float, variance: float) -> DataFrame:

@@ -13,6 +13,7 @@ from vegloom.distributed.skew import task_count
 from vegloom.distributed.staging import stage
 from vegloom.models.holdout import FIRST_TEST_YEAR, is_held_out
 from vegloom.operators.surveys import plant_lists, survey_habitats, taxon_frequencies
+from vegloom.sources.publishing import publishing
 from vegloom.sources.tables import write_table
 
 SMOOTHING = 0.1
@@ -49,7 +50,7 @@ class HabitatModel:
         return cls(*(spark.read.parquet(f"{folder}/{name}") for name in ("habitats", "taxa")))
 
     def save(self, folder: str) -> "HabitatModel":
-        """Write the model and return it as stored."""
+        """Write the model to a new folder and return it as stored."""
         habitats = write_table(self.habitats, folder, "habitats")
         return HabitatModel(habitats, write_table(self.taxa, folder, "taxa"))
 
@@ -95,7 +96,7 @@ def classify_habitats(
 ) -> DataFrame:
     """Train on the older labelled surveys and propose a habitat for every survey.
 
-    Writes ``model``, ``predictions`` and the ``accuracy`` on labelled held-out surveys.
+    Publishes ``model``, ``predictions`` and the ``accuracy`` on labelled held-out surveys.
     """
     surveys = stage(
         plant_lists(observations)
@@ -103,17 +104,21 @@ def classify_habitats(
         .withColumn("held_out", is_held_out(F.col("date"), first_test_year))
         .select("survey", "habitat", "held_out", "taxa")
     )
-    is_labelled, held_out = F.isnotnull("habitat"), F.col("held_out")
-    model = HabitatModel.fit(surveys.where(is_labelled & ~held_out)).save(f"{folder}/model")
-    predictions = write_table(model.predict(surveys).drop("taxa"), folder, "predictions")
+    training = surveys.where("habitat IS NOT NULL AND NOT held_out")
+    with publishing(observations.sparkSession, folder) as edition:
+        model = HabitatModel.fit(training).save(f"{edition}/model")
+        predictions = write_table(model.predict(surveys).drop("taxa"), edition, "predictions")
+        write_table(_held_out_accuracy(predictions), edition, "accuracy")
+    return predictions
+
+
+def _held_out_accuracy(predictions: DataFrame) -> DataFrame:
     is_right = (F.col("predicted") == F.col("habitat")).cast("int")
-    accuracy = predictions.where(is_labelled & held_out).agg(
+    return predictions.where("habitat IS NOT NULL AND held_out").agg(
         F.count("*").alias("n_surveys"),
         F.avg(is_right).alias("accuracy"),
         F.avg("confidence").alias("mean_confidence"),
     )
-    write_table(accuracy, folder, "accuracy")
-    return predictions
 
 
 def _log(value: Column) -> Column:

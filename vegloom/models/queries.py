@@ -6,7 +6,8 @@ from vegloom.distributed.staging import scratch_path
 from vegloom.models import altitude_response, clusters, communities, ordination, overlooked, two_way
 from vegloom.models.altitude_imputation import impute_altitudes
 from vegloom.models.habitat_classifier import classify_habitats
-from vegloom.sources.tables import load_observations, load_table, write_table
+from vegloom.sources.publishing import publish_table
+from vegloom.sources.tables import load_observations, load_table
 
 
 def correspondence_ordination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def two_way_indicator_table(
     """Rearrange the matrix into a hierarchy of blocks, and store the key of indicator plants."""
     folder = folder or scratch_path(spark, "two-way")
     table = two_way.two_way_indicator_table(load_observations(spark, sf_dir))
-    write_table(table.indicators, folder, "indicators")
+    publish_table(table.indicators, folder, "indicators")
     return table.entries()
 
 

@@ -12,6 +12,7 @@ from vegloom.distributed.folders import Folder
 from vegloom.functions.values import literal_array
 from vegloom.operators.grid import PAGE_WIDTH, assemble_report
 from vegloom.plans.long_tables import load_long_tables, publish_long_tables
+from vegloom.sources.publishing import Publication, publishing_together
 from vegloom.sources.sheets import write_report
 from vegloom.sources.tables import write_table
 
@@ -19,7 +20,7 @@ from vegloom.sources.tables import write_table
 MAX_STEPS = 16
 MIN_PAGES_PER_STEP = 1000
 
-_PREPARED, _COMPLETE = "_PREPARED", "_COMPLETE"
+_COMPLETE = "_COMPLETE"
 _LAYOUT = "attributes array<string>, page_width int, n_pages bigint"
 
 
@@ -35,7 +36,7 @@ class ResumableExport:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = Folder(spark, folder)
-        self._frozen = self._folder / "frozen"
+        self._frozen = (self._folder / "frozen").path
         self._progress = self._folder / "progress"
         self.pages_path = (self._folder / "pages").path
 
@@ -56,22 +57,23 @@ class ResumableExport:
         conventions: Conventions = STANDARD,
     ) -> int:
         """Freeze the report, unless an earlier run has, and return its number of pages."""
-        if not (self._frozen / _PREPARED).exists():
-            tables = publish_long_tables(observations, self._frozen.path, conventions)
+        if Publication(self._spark, self._frozen).history():
+            return self._layout.n_pages
+        with publishing_together(self._spark, self._frozen) as edition:
+            tables = publish_long_tables(observations, self._frozen, conventions)
             n_pages = max(1, math.ceil(tables.surveys.count() / page_width))
             layout = self._spark.range(0, 1, numPartitions=1).select(
                 literal_array(tables.attributes).alias("attributes"),
                 F.lit(page_width).alias("page_width"),
                 F.lit(n_pages).cast("long").alias("n_pages"),
             )
-            write_table(layout, self._frozen.path, "layout")
-            self._frozen.mark(_PREPARED)
-        return self._layout.n_pages
+            write_table(layout, edition, "layout")
+        return n_pages
 
     def write_pages(self, stop_at: int | None = None, pages_per_step: int | None = None) -> None:
         """Write the pages that are still missing, or only those before page ``stop_at``."""
         attributes, page_width, n_pages = self._layout
-        tables = load_long_tables(self._spark, self._frozen.path, attributes)
+        tables = load_long_tables(self._spark, self._frozen, attributes)
         last = n_pages if stop_at is None else min(stop_at, n_pages)
         step = pages_per_step or max(MIN_PAGES_PER_STEP, math.ceil(n_pages / MAX_STEPS))
         for start in range(self.pages_done, last, step):
@@ -108,7 +110,8 @@ class ResumableExport:
 
     @cached_property
     def _layout(self) -> Row:
-        return self._spark.read.schema(_LAYOUT).parquet((self._frozen / "layout").path).first()
+        edition = Publication(self._spark, self._frozen).current()
+        return self._spark.read.schema(_LAYOUT).parquet(f"{edition}/layout").first()
 
 
 def export_pages(observations: DataFrame, folder: str, page_width: int = PAGE_WIDTH) -> DataFrame:

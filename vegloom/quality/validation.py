@@ -9,6 +9,7 @@ from vegloom.distributed.skew import with_group_totals
 from vegloom.functions.values import any_of, ascii_lower, fingerprint, is_blank
 from vegloom.operators.surveys import ALTITUDE_RANGE_M
 from vegloom.schema import SOURCE_COLUMNS
+from vegloom.sources.publishing import publishing
 from vegloom.sources.tables import require_columns, write_table
 
 SLOPE_RANGE_DEGREES = (0, 90)
@@ -43,16 +44,18 @@ def validation_rules(columns: Collection[str] = SOURCE_COLUMNS) -> dict[str, Col
 
 
 def validate_observations(observations: DataFrame, folder: str) -> DataFrame:
-    """Split the rows into ``<folder>/clean`` and ``<folder>/quarantine``, replacing both.
+    """Split the rows into the tables ``clean`` and ``quarantine``, published together.
 
     Quarantined rows carry the ``rules`` that they break. Returns one row per row and broken rule.
     """
     rules = validation_rules(require_columns(observations).columns)
     is_broken = F.coalesce(any_of(rules.values()), F.lit(False))
     broken = F.array_compact(F.array(*(F.when(rule, name) for name, rule in rules.items())))
-    write_table(observations.where(~is_broken), folder, "clean")
     rejected = observations.where(is_broken).withColumn("rules", broken)
-    return write_table(rejected, folder, "quarantine").select(
+    with publishing(observations.sparkSession, folder) as edition:
+        write_table(observations.where(~is_broken), edition, "clean")
+        quarantine = write_table(rejected, edition, "quarantine")
+    return quarantine.select(
         "src_seq", F.explode("rules").alias("rule"), F.col("numero_releve").alias("survey")
     )
 

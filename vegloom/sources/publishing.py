@@ -14,16 +14,21 @@ import datetime
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vegloom.distributed.folders import Folder
 from vegloom.distributed.staging import scratch_scope
+from vegloom.sources.tables import write_table
 
 _EDITION = "edition-"
 _NOTICE = re.compile(rf"(\d+)-({_EDITION}.+)")
 
+# The folder and the draft of the enclosing ``publishing_together``.
+_shared: ContextVar[tuple[str, str] | None] = ContextVar("shared_edition", default=None)
+
 
 class NotPublishedError(LookupError):
     """A folder has no published edition, or not the one that was asked for."""
@@ -87,5 +92,25 @@ class Publication:
 @contextmanager
 def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     """The path of a folder's next edition, for a job whose staged tables end with the block."""
-    with Publication(spark, folder).new_edition() as edition, scratch_scope(spark):
+    shared_folder, shared_draft = _shared.get() or (None, None)
+    is_shared = folder == shared_folder
+    draft = nullcontext(shared_draft) if is_shared else Publication(spark, folder).new_edition()
+    with draft as edition, scratch_scope(spark):
         yield edition
+
+
+@contextmanager
+def publishing_together(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Like ``publishing``, but whatever the block publishes to the folder joins this edition."""
+    with publishing(spark, folder) as edition:
+        token = _shared.set((folder, edition))
+        try:
+            yield edition
+        finally:
+            _shared.reset(token)
+
+
+def publish_table(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """Publish an edition that holds one table, and return that table as stored."""
+    with publishing(table.sparkSession, folder) as edition:
+        return write_table(table, edition, name)

@@ -89,8 +89,8 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a job's output table as ``<folder>/<name>`` and return it as stored.
 
-    A rerun replaces that table and touches nothing else in the folder.
+    A path that exists is refused. Jobs replace their output by publishing a new edition.
     """
     path = f"{folder}/{name}"
-    table.write.mode("overwrite").parquet(path)
+    table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
