@@ -56,6 +56,15 @@ def test_odd_tied_and_repeated_rows_are_mined_as_by_brute_force(spark, as_if_lar
     assert len(mined) > 900
 
 
+def test_an_anchor_among_the_first_of_its_crowd_still_gets_all_its_positives(spark):
+    crowds = [(n, [1.0], 0) for n in range(40)] + [(n, [0.5], 1) for n in range(41, 60)]
+    rules = MiningRules(positives=3, negatives=2, steps=1)
+    mined = mine_hard_negatives(embeddings(spark, crowds), F.col("vec_id") % 20 == 0, rules)
+    positives = [(0, 1), (0, 2), (0, 3), (20, 0), (20, 1), (20, 2)]
+    expected = [(*pair, negative) for pair in positives for negative in (41, 42)]
+    assert bag(mined.select("anchor_id", "positive_id", "negative_id")) == bag(expected)
+
+
 def test_windows_are_closed_and_may_stay_short_or_empty(spark):
     def unit(score):
         return [score / 256]

@@ -6,7 +6,8 @@ out most. The windows that are not full by then go on to a join with a lower thr
 join reaches their bottom. The result is therefore exact.
 
 The rows are packed into blocks once. A task meets one block of rows and one of anchors at a time,
-and returns no more rows for a window than would fill it.
+and returns no more rows for a window than would fill it. A crowd of copies is packed only as far as
+its rows can win a tie, so that its anchors do not each meet all of it.
 """
 
 import math
@@ -24,7 +25,14 @@ from vegloom.distributed.staging import stage, stage_large_rows
 from vegloom.llm.arrays import even_runs, expand
 from vegloom.llm.norm_index import NormIndex
 from vegloom.llm.rows import join_groups, join_many
-from vegloom.llm.vectors import as_matrix, best_of_groups, best_rows, is_finite, length_of
+from vegloom.llm.vectors import (
+    as_matrix,
+    best_of_groups,
+    best_rows,
+    contenders,
+    is_finite,
+    length_of,
+)
 
 _WINDOW = ["anchor_id", "window_id"]
 _HITS = "anchor_id long, window_id long, vec_id long, score long"
@@ -78,7 +86,9 @@ def mine_hard_negatives(
     that scores could overflow 64 bits; lower the resolution then.
     """
     vectors = _whole_vectors(embeddings, is_anchor, rules.resolution)
-    blocks = _Blocks(vectors, rules)
+    # One of the best rows of a label may be the anchor itself.
+    most = max(rules.positives + 1, rules.negatives)
+    blocks = _Blocks(contenders(vectors, ["label", "vector"], most), rules)
     anchors = vectors.where("is_anchor").selectExpr("vec_id AS anchor_id", "label", "vector")
     ceiling = F.ceil(length_of(F.col("vector")) * blocks.longest) + 1
     any_score = {"window_id": F.col("anchor_id"), "low": F.lit(0).cast("long"), "high": ceiling}

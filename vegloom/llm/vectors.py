@@ -7,11 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vegloom.distributed.staging import stage
 from vegloom.llm.arrays import expand, places
 
 # Bounds on a score are widened by this share of the product of the two lengths, which is far more
 # than rounding can add up to.
 ROUNDING = 1e-9
+# A crowd of copies has over one in this many rows, which bounds the crowds that are broadcast.
+_MAX_CROWDS = 2**18
 
 
 def is_finite(vector: Column) -> Column:
@@ -50,3 +53,23 @@ def best_rows(scored: DataFrame, group: Sequence[str], k: int) -> DataFrame:
     """
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "vec_id"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def contenders(rows: DataFrame, same: Sequence[str], k: int) -> DataFrame:
+    """Stored rows, less those that are among nobody's ``k`` best because of their own copies.
+
+    Copies agree in the columns ``same``. They tie in every score, and ties go to the smaller
+    ``vec_id``, so the ``k`` smallest ids of a crowd always beat the rest of it. Only crowds are
+    shuffled, and each task cuts its share of one down before the shares meet.
+    """
+    content, crowded = F.xxhash64(*same), F.col("count") > max(k, rows.count() // _MAX_CROWDS)
+    crowds = stage(rows.groupBy(content.alias("content")).count().where(crowded).select("content"))
+    if crowds.isEmpty():
+        return rows
+    copies, others = (
+        rows.join(F.broadcast(crowds), content == crowds["content"], how)
+        for how in ("left_semi", "left_anti")
+    )
+    seniority = F.row_number().over(Window.partitionBy(*same).orderBy("vec_id"))
+    firsts = copies.dropDuplicates(["vec_id", *same]).withColumn("seniority", seniority)
+    return others.unionByName(stage(firsts.where(F.col("seniority") <= k).drop("seniority")))
