@@ -15,6 +15,7 @@ from tests.support import rows_of
 from vegloom.llm import list_scan, queries
 from vegloom.llm.centroids import CentroidGraph
 from vegloom.llm.neighbours import IndexSettings, PostingIndex, nearest_neighbours
+from vegloom.llm.vectors import contenders
 from vegloom.statements import statement
 
 
@@ -89,12 +90,42 @@ def test_odd_tied_and_repeated_rows_in_tiles_are_exact_at_full_recall(spark, as_
 def test_every_row_is_indexed_and_the_tightest_ratio_still_fills_every_result(spark):
     rows = labelled(_topics(1000))
     table = embeddings(spark, rows)
-    index = PostingIndex(table, IndexSettings(list_rows=4, sample_values=16 * 800))
+    index = PostingIndex.build(table, IndexSettings(list_rows=4, sample_values=16 * 800))
     assert index.postings.where("size(routes) > 0").count() == len(rows)
     found = index.search(table.where("vec_id < 30"), ratio=1)
     assert 0.3 < recall_of(found, ranked_neighbours(rows, lambda vec_id: vec_id < 30)) < 1
 
 
+def test_only_the_first_distinct_ids_of_a_crowd_contend(spark):
+    crowd = [(vec_id, [1.0, 2.0], 0) for vec_id in [*range(10, 200), *[10] * 50]]
+    others = [(300, [1.0, 2.0], 1), *((vec_id, [3.0], 0) for vec_id in (400, 401, 402))]
+    left = contenders(embeddings(spark, crowd + others), ["label", "embedding"], 3)
+    assert sorted(row.vec_id for row in left.collect()) == [10, 11, 12, 300, 400, 401, 402]
+
+
+def test_a_saved_index_is_the_same_and_finds_rows_added_later(spark, tmp_path):
+    # The later half is up to three times as long as any vector that the index was fitted on.
+    rows = labelled(_topics(600) * np.linspace(-1, 3, 600).clip(1)[:, None])
+    built = PostingIndex.build(embeddings(spark, rows[:300]), IndexSettings(list_rows=16))
+    built.save(str(tmp_path))
+    loaded = PostingIndex.load(spark, str(tmp_path))
+    np.testing.assert_equal(vars(loaded.router.graph), vars(built.router.graph))
+    assert loaded.settings == built.settings
+    assert loaded.postings.sort("vec_id").collect() == built.postings.sort("vec_id").collect()
+
+    extended = loaded.extended(embeddings(spark, [*rows[290:], *ODD_VECTORS]))
+    found = extended.search(embeddings(spark, rows[1::20]), recall=1)
+    assert recall_of(found, ranked_neighbours([*rows, *ODD_VECTORS], lambda i: i % 20 == 1)) == 1
+    with pytest.raises(ValueError, match="up to 16 components"):
+        loaded.extended(embeddings(spark, labelled(_topics(1, width=17))))
+
+
+def test_an_empty_index_can_be_saved_and_is_fitted_on_its_first_rows(spark, tmp_path):
+    PostingIndex.build(embeddings(spark, [])).save(str(tmp_path))
+    loaded = PostingIndex.load(spark, str(tmp_path))
+    assert loaded.extended(embeddings(spark, labelled(_topics(5)))).postings.count() == 5
+
+
 def test_the_result_does_not_depend_on_how_the_rows_are_partitioned(spark):
     table = embeddings(spark, labelled(np.random.default_rng(0).normal(size=(600, 16))))
     first, second = (

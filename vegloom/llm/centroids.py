@@ -6,6 +6,7 @@ Points and centroids lie on the unit sphere, and all distances here are squared.
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from vegloom.llm.arrays import even_runs, is_first, places
 
@@ -45,6 +46,17 @@ class CentroidGraph:
         used, sizes = np.unique_counts(nearest)
         return cls(centroids[used], _link(centroids[used]), sizes)
 
+    @classmethod
+    def from_table(cls, lists: pa.Table) -> "CentroidGraph":
+        """The graph that ``to_table`` gave these rows, in any order."""
+        ordered = lists.sort_by("list")
+        return cls(*(np.stack(ordered[name].to_numpy()) for name in ("centroid", "links", "size")))
+
+    def to_table(self) -> pa.Table:
+        """A row for each ``list``, with its ``centroid``, ``links`` and ``size``."""
+        numbered = {"list": np.arange(len(self.sizes)), "size": self.sizes}
+        return pa.table({**numbered, "centroid": list(self.centroids), "links": list(self.links)})
+
     def distances(self, points: np.ndarray, lists: np.ndarray) -> np.ndarray:
         """From each point to the centroid of the list beside it."""
         return _distances(np.vecdot(points, self.centroids[lists]))

@@ -9,18 +9,20 @@ Nearness is the inner product. Vectors are scaled by the longest and given one m
 puts them on the unit sphere, where the largest product is the smallest distance.
 
 Neighbouring lists make a *shard*. A vector or query travels once to each shard that concerns it,
-and a shard with too many of either is cut into tiles.
+and a shard with too many of either is cut into tiles. Of a crowd of copies, only those that can win
+a tie travel at all.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from vegloom.distributed.skew import spread, task_count
@@ -30,7 +32,7 @@ from vegloom.llm.batches import as_lists
 from vegloom.llm.centroids import CentroidGraph
 from vegloom.llm.list_scan import Vectors, scan_lists
 from vegloom.llm.pieces import Pieces
-from vegloom.llm.vectors import as_matrix, best_rows, is_finite, length_of
+from vegloom.llm.vectors import as_matrix, best_rows, contenders, is_finite, length_of
 
 _MATCHES = "query_id long, vec_id long, score double"
 _ROUTES = "routes array<struct<shard int, lists array<int>>>"
@@ -66,6 +68,10 @@ class IndexSettings:
         if min(vars(self).values()) < 1:
             raise ValueError("Every setting of an index must be at least 1")
 
+    def tile_rows(self, width: int) -> int:
+        """How many vectors of that width a task holds from either side."""
+        return max(self.tile_values // width, 1)
+
 
 def nearest_neighbours(
     embeddings: DataFrame,
@@ -85,34 +91,106 @@ def nearest_neighbours(
     Repeated rows and ids count once, with their best score. Other columns play no part, whatever
     their names, and an empty table on either side gives an empty result.
     """
-    return PostingIndex(embeddings, settings).search(queries, k, recall)
+    return PostingIndex.build(embeddings, settings).search(queries, k, recall)
+
+
+class _Router:
+    """The fitted part of an index, which tells rows and queries the way to their lists."""
+
+    def __init__(self, spark: SparkSession, graph: CentroidGraph, longest: float, shards: int):
+        self.graph, self.longest, self.shards = graph, longest, shards
+        self.width = graph.centroids.shape[1] - 1
+        self._shared_graph = spark.sparkContext.broadcast(graph)
+
+    def file(self, rows: DataFrame, settings: IndexSettings) -> DataFrame:
+        """Store the rows as postings of their home lists."""
+        return self.route(rows, partial(_home_lists, self.longest, settings))
+
+    def route(self, rows: DataFrame, choose: Chooser) -> DataFrame:
+        """Store the rows with the ``routes`` to their lists, and tell each one's ``place``."""
+        graph, width, shards = self._shared_graph, self.width, self.shards
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for some in even_runs(len(batch), _ROUTED_AT_ONCE):
+                    row, lists = choose(graph.value, as_matrix(batch["embedding"][some], width))
+                    shard = lists * shards // len(graph.value.centroids)
+                    yield batch[some].append_column("routes", _as_routes(row, shard, lists))
+
+        routed = rows.mapInArrow(route, f"{rows.schema.toDDL()}, {_ROUTES}")
+        # Where a row is stored parts even equal rows, and is the same when a task is retried.
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        return stage_large_rows(routed, _ROUTED_AT_ONCE).withColumn("place", place)
 
 
+@dataclass(frozen=True)
 class PostingIndex:
     """An index of all usable rows, stored on the cluster, that can be searched many times.
 
     ``postings`` has each row's ``vec_id`` and ``embedding``, and its lists by shard as ``routes``.
+    An index without rows has no ``router``.
     """
 
-    def __init__(self, embeddings: DataFrame, settings: IndexSettings = IndexSettings()):
-        rows, self._spark, self._settings = _usable(embeddings), embeddings.sparkSession, settings
-        self._count, self._width, longest = rows.agg(
+    postings: DataFrame
+    router: _Router | None
+    settings: IndexSettings
+
+    @classmethod
+    def build(
+        cls, embeddings: DataFrame, settings: IndexSettings = IndexSettings()
+    ) -> "PostingIndex":
+        """Fit the lists on a sample, and file every row in them."""
+        rows, spark = _usable(embeddings), embeddings.sparkSession
+        count, width, longest = rows.agg(
             F.count("*"), F.max(F.size("embedding")), F.max(length_of(F.col("embedding")))
         ).first()
-        if not self._count:
-            return
-        sample = self._sample(rows, self._count, max(settings.sample_values // self._width, 1))
-        n_lists = min(self._count / settings.list_rows, len(sample.ids) / _SAMPLED_PER_LIST)
-        self.graph = CentroidGraph.fit(
+        if not count:
+            return cls(rows.limit(0), None, settings)
+        sample = _sample(rows, count, max(settings.sample_values // width, 1), width)
+        n_lists = min(count / settings.list_rows, len(sample.ids) / _SAMPLED_PER_LIST)
+        graph = CentroidGraph.fit(
             _lifted(sample.values, longest), min(math.ceil(n_lists), settings.max_lists)
         )
-        self._shared_graph = self._spark.sparkContext.broadcast(self.graph)
-        self._tile_rows = max(settings.tile_values // self._width, 1)
-        self._shards = max(
-            self._spark.sparkContext.defaultParallelism,
-            math.ceil(self._count * settings.max_copies / self._tile_rows),
+        shards = max(
+            spark.sparkContext.defaultParallelism,
+            math.ceil(count * settings.max_copies / settings.tile_rows(width)),
         )
-        self.postings = self._routed(rows, partial(_home_lists, longest, settings))
+        router = _Router(spark, graph, longest, shards)
+        return cls(router.file(rows, settings), router, settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PostingIndex":
+        """Open a saved index. Only its centroids are fetched, at most ``max_lists`` of them."""
+        layout, router = json.loads(spark.read.text(f"{folder}/layout").first().value), None
+        if layout["router"]:
+            graph = CentroidGraph.from_table(spark.read.parquet(f"{folder}/lists").toArrow())
+            router = _Router(spark, graph, **layout["router"])
+        postings = spark.read.parquet(f"{folder}/postings")
+        return cls(postings, router, IndexSettings(**layout["settings"]))
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. Its ``layout`` comes last, so no part alone loads."""
+        spark, router = self.postings.sparkSession, self.router
+        self.postings.write.parquet(f"{folder}/postings")
+        if router:
+            spark.createDataFrame(router.graph.to_table()).write.parquet(f"{folder}/lists")
+        fitted = router and {"longest": router.longest, "shards": router.shards}
+        layout = json.dumps({"settings": asdict(self.settings), "router": fitted})
+        spark.range(0, 1, numPartitions=1).select(F.lit(layout)).write.text(f"{folder}/layout")
+
+    def extended(self, embeddings: DataFrame) -> "PostingIndex":
+        """This index with more rows, which are filed without refitting or moving the others.
+
+        Rows unlike the earlier ones make searches slower, as those still measure their recall.
+        Raises ``ValueError`` for a vector with more components than the index was built for.
+        """
+        if not self.router:
+            return self.build(embeddings, self.settings)
+        rows = _usable(embeddings)
+        if not rows.where(F.size("embedding") > self.router.width).isEmpty():
+            raise ValueError(f"The index holds vectors of up to {self.router.width} components")
+        added = self.router.file(rows, self.settings)
+        return replace(self, postings=self.postings.unionByName(added))
 
     def search(
         self, queries: DataFrame, k: int = 20, recall: float = 0.96, ratio: float | None = None
@@ -121,12 +199,14 @@ class PostingIndex:
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("k must be positive, and recall above 0 and at most 1")
         queries = stage(_usable(queries).distinct())
-        if not self._count or queries.isEmpty():
-            matches = self._spark.createDataFrame([], _MATCHES)
+        if not self.router or queries.isEmpty():
+            matches = queries.sparkSession.createDataFrame([], _MATCHES)
         else:
-            ratio = ratio or self.calibrate(queries, k, recall)[0]
-            probes = self._routed(spread(queries), partial(_probed_lists, ratio, k))
-            matches = self._scan(probes, k)
+            # One of the best may be the query's own row.
+            index = replace(self, postings=contenders(self.postings, ["embedding"], k + 1))
+            ratio = ratio or index._calibrate(queries, k, recall)
+            probes = self.router.route(spread(queries), partial(_probed_lists, ratio, k))
+            matches = index._scan(probes, k)
         # A vector can be found in several shards.
         once = (
             matches.repartition("query_id")
@@ -135,41 +215,28 @@ class PostingIndex:
         )
         return best_rows(once, ["query_id"], k).select("query_id", "rank", "vec_id", "score")
 
-    def calibrate(self, queries: DataFrame, k: int, recall: float) -> tuple[float, float]:
-        """A small distance ratio that reaches a recall on trial queries, and the recall reached."""
-        usable = _usable(queries)
-        trial = self._sample(usable, usable.count(), self._settings.trial_queries)
+    def _calibrate(self, queries: DataFrame, k: int, recall: float) -> float:
+        """A small distance ratio that reaches a recall on trial queries."""
+        graph = self.router.graph
+        trial = _sample(queries, queries.count(), self.settings.trial_queries, self.router.width)
         truth = self._brute_force(trial, k)
         if not len(truth):
-            return 1.0, 1.0
+            return 1.0
         neighbour, lists = _memberships(truth)
         query = np.searchsorted(trial.ids, truth["query_id"].to_numpy())[neighbour]
         firsts, points = np.flatnonzero(is_first(neighbour)), _lifted(trial.values)
-        least = self.graph.least_distances(points)[query]
-        needed = np.minimum.reduceat(self.graph.distances(points[query], lists) / least, firsts)
-        for ratio in (*np.quantile(needed, np.linspace(recall, 1, 9)[1:]), math.inf):
-            is_probed = np.zeros((len(points), len(self.graph.centroids)), bool)
-            is_probed[_probed_lists(ratio, k, self.graph, trial.values)] = True
-            reached = np.logical_or.reduceat(is_probed[query, lists], firsts).mean()
-            if reached >= recall:
-                break
-        return float(ratio), float(reached)
-
-    def _sample(self, rows: DataFrame, count: int, size: int) -> Vectors:
-        """Up to ``size`` rows of distinct ids in ascending order, the same in every run."""
-        share = 2 * size / count
-        while True:
-            drawn = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(2**53)) < share * 2**53)
-            distinct = drawn.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-            sample = distinct.orderBy(F.xxhash64("vec_id")).limit(size).toArrow()
-            # Repeated ids can leave too few in the share.
-            if len(sample) == size or share >= 1:
-                return Vectors.of(sample.sort_by("vec_id"), self._width)
-            share *= 8
+        least = graph.least_distances(points)[query]
+        needed = np.minimum.reduceat(graph.distances(points[query], lists) / least, firsts)
+        for ratio in np.quantile(needed, np.linspace(recall, 1, 9)[1:]):
+            is_probed = np.zeros((len(points), len(graph.centroids)), bool)
+            is_probed[_probed_lists(ratio, k, graph, trial.values)] = True
+            if np.logical_or.reduceat(is_probed[query, lists], firsts).mean() >= recall:
+                return float(ratio)
+        return math.inf
 
     def _brute_force(self, trial: Vectors, k: int) -> pa.Table:
         """The true neighbours of a bounded number of queries, with their ``routes``."""
-        width = self._width
+        width = self.router.width
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -182,44 +249,28 @@ class PostingIndex:
         matches = self.postings.mapInArrow(compare, f"{_MATCHES}, {_ROUTES}")
         return best_rows(matches, ["query_id"], k).toArrow()
 
-    def _routed(self, rows: DataFrame, choose: Chooser) -> DataFrame:
-        """Store the rows with the ``routes`` to their lists."""
-        graph, width, shards = self._shared_graph, self._width, self._shards
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for some in even_runs(len(batch), _ROUTED_AT_ONCE):
-                    row, lists = choose(graph.value, as_matrix(batch["embedding"][some], width))
-                    shard = lists * shards // len(graph.value.centroids)
-                    yield batch[some].append_column("routes", _as_routes(row, shard, lists))
-
-        routed = rows.mapInArrow(route, f"{rows.schema.toDDL()}, {_ROUTES}")
-        return stage_large_rows(routed, _ROUTED_AT_ONCE)
-
     def _scan(self, probes: DataFrame, k: int) -> DataFrame:
         """Each tile's ``k`` best matches for each of its queries."""
-        sides, width = {"row_band": self.postings, "query_band": probes}, self._width
+        sides, width = {"row_band": self.postings, "query_band": probes}, self.router.width
         row_bands, query_bands = (
             side.select(F.explode("routes.shard").alias("shard"))
             .groupBy("shard")
-            .agg(F.ceil(F.count("*") / self._tile_rows).alias(f"n_{band}"))
+            .agg(F.ceil(F.count("*") / self.settings.tile_rows(width)).alias(f"n_{band}"))
             for band, side in sides.items()
         )
         # No more shards have rows than there are lists.
         bands = F.broadcast(stage(row_bands.join(query_bands, "shard")))
-        # Where a row is stored parts even equal rows, and is the same when a task is retried.
-        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
 
         def tiles(own: str, other: str) -> GroupedData:
             return (
                 sides[own]
-                .select("vec_id", "embedding", place.alias("place"), F.inline("routes"))
+                .select("vec_id", "embedding", "place", F.inline("routes"))
                 .join(bands, "shard")
                 .withColumn(own, F.pmod("place", f"n_{own}"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
                 .select("vec_id", "embedding", "lists", "shard", *sides)
                 # The partition count is fixed because tiles are small in bytes but not in work.
-                .repartition(task_count(self._spark), "shard", *sides)
+                .repartition(task_count(probes.sparkSession), "shard", *sides)
                 .groupBy("shard", *sides)
             )
 
@@ -237,6 +288,19 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def _sample(rows: DataFrame, count: int, size: int, width: int) -> Vectors:
+    """Up to ``size`` rows of distinct ids in ascending order, the same in every run."""
+    share = 2 * size / count
+    while True:
+        drawn = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(2**53)) < share * 2**53)
+        distinct = drawn.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+        sample = distinct.orderBy(F.xxhash64("vec_id")).limit(size).toArrow()
+        # Repeated ids can leave too few in the share.
+        if len(sample) == size or share >= 1:
+            return Vectors.of(sample.sort_by("vec_id"), width)
+        share *= 8
+
+
 def _lifted(vectors: np.ndarray, longest: float | None = None) -> np.ndarray:
     """Vectors on the unit sphere: rows scaled by the ``longest``, queries by their own length."""
     lengths = longest or np.linalg.norm(vectors, axis=1, keepdims=True).clip(np.finfo(float).tiny)
