@@ -71,13 +71,23 @@ def header_tables(
     observations: DataFrame, reports: DataFrame | None = None, conventions: Conventions = STANDARD
 ) -> ReportTables:
     """Only the tables that ``header_block`` needs. No plant record is read."""
-    by = _report_key(reports)
     attributes = present_attributes(observations, conventions.attributes)
-    variants = stage(attribute_variants(observations, attributes, by))
+    variants = stage(attribute_variants(observations, attributes, _report_key(reports)))
+    return variant_tables(variants, attributes, reports, conventions)
+
+
+def variant_tables(
+    variants: DataFrame,
+    attributes: Sequence[str],
+    reports: DataFrame | None = None,
+    conventions: Conventions = STANDARD,
+) -> ReportTables:
+    """The ``header_tables`` of rows that are already reduced to stored ``attribute_variants``."""
+    by = _report_key(reports)
     # Variants show the surveys in the same order as the rows do, and there are far fewer of them.
     as_rows = variants.withColumnsRenamed({"survey": "numero_releve", "first_seq": "src_seq"})
     surveys, header = side_by_side(
-        observations.sparkSession,
+        variants.sparkSession,
         lambda: _survey_positions(as_rows, by),
         lambda: survey_header(variants, attributes, by, conventions.separator),
     )

@@ -1,4 +1,8 @@
-"""All saved export requests in one job."""
+"""All saved export requests in one job.
+
+Rows that the same requests keep are reduced together, and only what is left of them is repeated
+for each request. Overlapping requests thus share the work on the wide source rows.
+"""
 
 from dataclasses import replace
 from functools import reduce
@@ -7,14 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.conventions import STANDARD, Conventions
-from vegloom.distributed.staging import stage
+from vegloom.distributed.staging import side_by_side, stage
+from vegloom.operators.axes import order_strata, order_taxa, taxa_by_stratum
 from vegloom.operators.filters import has_valid_dates
-from vegloom.operators.grid import PAGE_WIDTH, ReportTables, assemble_report, report_tables
+from vegloom.operators.grid import PAGE_WIDTH, ReportTables, assemble_report, variant_tables
+from vegloom.operators.header import attribute_variants, present_attributes
+from vegloom.operators.records import CELL_KEY, cell_records, cell_values, first_observation
 from vegloom.operators.requests import per_request, requested_rows, valid_requests
 from vegloom.sources.publishing import publishing
 from vegloom.sources.sheets import sheets_path, write_report
 from vegloom.sources.tables import as_observations, write_table
 
+_REQUEST, _REQUESTS = ["request_id"], ["request_ids"]
+
 
 def export_requested_reports(
     observations: DataFrame,
@@ -30,28 +39,55 @@ def export_requested_reports(
     """
     observations = as_observations(observations, attributes=conventions.attributes)
     with publishing(observations.sparkSession, folder) as edition:
-        kept = per_request(stage(requested_rows(observations.drop("unique_id_sinp"), requests)))
-        tables = report_tables(kept, valid_requests(requests).select("request_id"), conventions)
-        tables = replace(tables, cells=stage(tables.cells))
+        kept = stage(requested_rows(observations.drop("unique_id_sinp"), requests))
+        reports = valid_requests(requests).select("request_id")
+        pairs = per_request(stage(_pair_counts(kept, conventions)))
+        top, strata, cells = side_by_side(
+            observations.sparkSession,
+            lambda: _headers(kept, reports, conventions),
+            lambda: _strata(pairs, conventions),
+            lambda: stage(_cells(kept, conventions)),
+        )
+        tables = replace(top, taxa=order_taxa(strata, _REQUEST).drop("stratum_pos"), cells=cells)
         write_report(assemble_report(tables, page_width), sheets_path(edition))
-        return write_table(_manifest(requests, kept, tables), edition, "manifest")
+        return write_table(_manifest(requests, pairs, tables), edition, "manifest")
+
+
+def _pair_counts(kept: DataFrame, conventions: Conventions) -> DataFrame:
+    """The ``n_rows`` of each stratum and taxon, null included, that the same requests keep."""
+    stratum = F.coalesce("strate_vegetation", F.lit(conventions.default_stratum)).alias("stratum")
+    pairs = kept.groupBy(*_REQUESTS, stratum, F.col("lb_nom").alias("taxon"))
+    return pairs.agg(F.count("*").alias("n_rows"))
+
+
+def _headers(kept: DataFrame, reports: DataFrame, conventions: Conventions) -> ReportTables:
+    attributes = present_attributes(kept, conventions.attributes)
+    variants = per_request(stage(attribute_variants(kept, attributes, _REQUESTS)))
+    return variant_tables(variants, attributes, reports, conventions)
+
+
+def _strata(pairs: DataFrame, conventions: Conventions) -> DataFrame:
+    strata = taxa_by_stratum(pairs.dropna(subset="taxon"), _REQUEST)
+    return order_strata(strata, conventions.stratum_order, _REQUEST)
+
+
+def _cells(kept: DataFrame, conventions: Conventions) -> DataFrame:
+    records = per_request(cell_values(cell_records(kept, _REQUESTS, conventions), conventions))
+    return first_observation(records, _REQUEST).select(*_REQUEST, *CELL_KEY, "value")
 
 
-def _manifest(requests: DataFrame, kept: DataFrame, tables: ReportTables) -> DataFrame:
-    counted = {
-        "n_rows": kept,
-        "n_surveys": tables.surveys,
-        "n_pairs": tables.taxa,
-        "n_cells": tables.cells,
-    }
+def _manifest(requests: DataFrame, pairs: DataFrame, tables: ReportTables) -> DataFrame:
+    counted = {"n_surveys": tables.surveys, "n_pairs": tables.taxa, "n_cells": tables.cells}
     verdicts = requests.select("request_id", has_valid_dates(F.col("dates")).alias("valid"))
-    marks = (table.select("request_id", F.lit(1).alias(name)) for name, table in counted.items())
+    marks = [table.select("request_id", F.lit(1).alias(name)) for name, table in counted.items()]
+    marks.append(pairs.select("request_id", "n_rows"))
+    totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("n_rows", *counted)}
     is_valid = F.bool_or("valid")
     return (
         reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), marks, verdicts)
         .groupBy("request_id")
         .agg(
             F.when(is_valid, "written").otherwise("bad_date").alias("status"),
-            *(F.when(is_valid, F.count(name)).alias(name) for name in counted),
+            *(F.when(is_valid, total).alias(name) for name, total in totals.items()),
         )
     )
