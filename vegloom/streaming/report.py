@@ -1,10 +1,12 @@
-"""The two parts of the report, kept current from streams."""
+"""The report and its two parts, kept current from streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vegloom.changes.header import EditedHeader, StoredHeader
 from vegloom.changes.matrix import StoredMatrix
+from vegloom.changes.report import StoredReport
 from vegloom.distributed.staging import stage
+from vegloom.operators.grid import report_entries
 from vegloom.operators.header import select_attributes
 from vegloom.operators.records import RECORD_NAMES
 from vegloom.schema import OBSERVATION_CHANGES, OBSERVATIONS
@@ -68,3 +70,20 @@ class SummaryStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self._edited.header.summary()
+
+
+class ReportStream(StreamJob):
+    """The whole report under a stream of source edits. It can be exported while the stream runs."""
+
+    schema = OBSERVATION_CHANGES
+
+    def __init__(self, spark: SparkSession, folder: str, initial: DataFrame):
+        super().__init__(spark, folder)
+        self.report = StoredReport(spark, folder)
+        self.report.load(initial)
+
+    def flows(self, stream: DataFrame) -> dict[str, Flow]:
+        return {"report": Flow(stream, self.report.refresh)}
+
+    def result(self) -> DataFrame:
+        return report_entries(self.report.tables())
