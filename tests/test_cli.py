@@ -6,7 +6,7 @@ from zipfile import ZipFile
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, change, published, read_sheets
+from tests.support import HERB, arrow_table, change, published, read_sheets, record, write_tables
 from tests.worked_example import SHEET, example
 from vegloom.catalogue import ready_made_jobs
 from vegloom.cli import STREAMS, main
@@ -64,6 +64,35 @@ def test_a_stream_works_off_its_inbox(spark, tmp_path):
     assert pq.read_table(published(tmp_path / "out") / "result")["n_changes"].to_pylist() == [2]
 
 
+def test_a_revision_from_a_truncated_source_needs_permission(spark, tmp_path):
+    def revise(source, *options):
+        main(["revise", f"{tmp_path}/{source}", "--out", f"{tmp_path}/out", *options])
+
+    example(spark).write.parquet(f"{tmp_path}/whole")
+    example(spark).where("numero_releve = 'R10'").write.parquet(f"{tmp_path}/part")
+    revise("whole")
+    with pytest.raises(SystemExit, match="header would lose"):
+        revise("part")
+    revise("part", "--max-loss", "1")
+    changes = pq.read_table(published(tmp_path / "out") / "changes")
+    assert set(changes["kind"].to_pylist()) == {"removed"}
+
+
+def test_a_streamed_report_is_exported_at_any_version(spark, tmp_path):
+    def last_line(*options):
+        main(["export-live", f"{tmp_path}/live", "--out", f"{tmp_path}/out", *options])
+        return read_sheets(published(tmp_path / "out") / "sheets")[0][-1]
+
+    tables = write_tables(tmp_path, {"observations": [record("A", "Poa", "1")]})
+    (tmp_path / "inbox").mkdir()
+    changes = arrow_table("observation_changes", [change(1, "U", 0, record("A", "Zea", "2"))])
+    pq.write_table(changes, tmp_path / "inbox" / "first.parquet")
+    folders = ["--tables", tables, "--inbox", f"{tmp_path}/inbox", "--out", f"{tmp_path}/live"]
+    main(["stream", "report", *folders])
+    assert last_line() == [HERB, "Zea", "2"]
+    assert last_line("--version", "0") == [HERB, "Poa", "1"]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

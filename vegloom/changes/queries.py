@@ -9,9 +9,11 @@ from vegloom.changes import history, staleness
 from vegloom.changes.header import EditedHeader
 from vegloom.changes.log import split_by_arrival
 from vegloom.changes.matrix import StoredMatrix
+from vegloom.changes.report import StoredReport
 from vegloom.changes.upsert import ObservationStore
 from vegloom.distributed.staging import scratch_path, scratch_scope, stage
 from vegloom.plans.report import export_report
+from vegloom.plans.revisions import publish_revision
 from vegloom.sources.publishing import publish_table
 from vegloom.sources.tables import load_observations, load_table
 
@@ -45,6 +47,30 @@ def incremental_header_refresh(
     return header.refresh(_changes(spark, sf_dir))
 
 
+def incremental_report_export(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Store the whole report, bring it up to date, and export its sheets from the store alone."""
+    folder = folder or scratch_path(spark, "stored-report")
+    report = StoredReport(spark, folder)
+    report.load(load_observations(spark, sf_dir))
+    report.refresh(_changes(spark, sf_dir))
+    return report.export(folder)
+
+
+def report_revision_publish(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Publish the report before and after the changes, and list the fields that differ."""
+    revisions = f"{folder}/revisions" if folder else scratch_path(spark, "revisions")
+    observations = load_observations(spark, sf_dir)
+    # The change log accounts for every loss, so none is a reason to refuse.
+    publish_revision(observations, revisions, max_loss=1)
+    with scratch_scope(spark):
+        edited = stage(history.replay_changes(observations, _changes(spark, sf_dir)))
+        return publish_revision(edited, revisions, max_loss=1)
+
+
 def observation_history(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write the table of all versions of all observations, and return it."""
     folder = folder or scratch_path(spark, "versions")

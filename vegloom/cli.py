@@ -7,11 +7,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from vegloom.catalogue import ready_made_jobs
+from vegloom.changes.report import StoredReport, UnknownVersionError
 from vegloom.conventions import Conventions
 from vegloom.operators.filters import InvalidDateError
 from vegloom.operators.grid import PAGE_WIDTH
-from vegloom.plans.report import export_database_report, export_report
+from vegloom.plans.report import Sink, export_database_report, export_report
+from vegloom.plans.revisions import MAX_LOSS, ExcessiveLossError, publish_revision
 from vegloom.session import build_session
 from vegloom.sources.database import DatabaseTable, UnstableSplitError
 from vegloom.sources.publishing import (
@@ -32,7 +36,7 @@ from vegloom.sources.workbooks import SPREADSHEET_WIDTH, write_workbooks
 from vegloom.streaming.daily_edits import DailyEdits
 from vegloom.streaming.edit_sessions import EditSessions
 from vegloom.streaming.intake import ExtractIntake
-from vegloom.streaming.report import CellStream, HeaderStream, SummaryStream
+from vegloom.streaming.report import CellStream, HeaderStream, ReportStream, SummaryStream
 from vegloom.streaming.watchlist import WatchlistRecords
 
 # Each streaming job, with the static tables that it starts from.
@@ -40,6 +44,7 @@ STREAMS = {
     "cells": (CellStream, ["observations"]),
     "headers": (HeaderStream, []),
     "summary": (SummaryStream, ["observations"]),
+    "report": (ReportStream, ["observations"]),
     "intake": (ExtractIntake, []),
     "daily-edits": (DailyEdits, []),
     "edit-sessions": (EditSessions, []),
@@ -48,10 +53,12 @@ STREAMS = {
 
 _REFUSALS = (
     AmbiguousOrderError,
+    ExcessiveLossError,
     InvalidDateError,
     InvalidSheetError,
     MissingColumnsError,
     NotPublishedError,
+    UnknownVersionError,
     UnstableSplitError,
 )
 
@@ -68,11 +75,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _export(arguments: Namespace) -> None:
     """Write the survey report of stored observations."""
     options = _report_options(arguments)
-    attributes = options["conventions"].attributes
-    observations = read_observations(
-        build_session(), arguments.format, arguments.order_by, attributes, path=arguments.source
-    )
-    export_report(observations, arguments.out, **options)
+    export_report(_source(arguments, options["conventions"]), arguments.out, **options)
+    _current(arguments)
+
+
+def _export_live(arguments: Namespace) -> None:
+    """Write the sheets of the report that a stream keeps current, without stopping it."""
+    report = StoredReport(build_session(), arguments.stream)
+    report.export(arguments.out, arguments.version, arguments.page_width, _sink(arguments))
+    _current(arguments)
+
+
+def _revise(arguments: Namespace) -> None:
+    """Publish the report's long tables with a list of changes, unless too much has vanished."""
+    conventions = Conventions(**arguments.conventions)
+    observations = _source(arguments, conventions)
+    publish_revision(observations, arguments.out, arguments.max_loss, conventions)
     _current(arguments)
 
 
@@ -133,11 +151,22 @@ def _list(_: Namespace) -> None:
     print("\n".join(f"{name:32} {inspect.getdoc(job)}" for name, job in ready_made_jobs().items()))
 
 
+def _source(arguments: Namespace, conventions: Conventions) -> DataFrame:
+    order_by, attributes = arguments.order_by, conventions.attributes
+    return read_observations(
+        build_session(), arguments.format, order_by, attributes, path=arguments.source
+    )
+
+
+def _sink(arguments: Namespace) -> Sink:
+    return write_workbooks if arguments.workbooks else write_sheets
+
+
 def _report_options(arguments: Namespace) -> dict:
     names = ("surveys", "observers", "dates", "page_width")
     return {name: getattr(arguments, name) for name in names} | {
         "conventions": Conventions(**arguments.conventions),
-        "sink": write_workbooks if arguments.workbooks else write_sheets,
+        "sink": _sink(arguments),
     }
 
 
@@ -149,16 +178,24 @@ def _add_report_options(command: ArgumentParser) -> None:
     command.add_argument("--surveys", help="comma-separated parts of survey numbers")
     command.add_argument("--observers", help="comma-separated parts of observer names")
     command.add_argument("--dates", help="comma-separated first field days, as YYYY-MM-DD")
+    _add_sheet_options(command)
+    _add_source_options(command)
+
+
+def _add_sheet_options(command: ArgumentParser) -> None:
     command.add_argument(
         "--page-width",
         type=int,
         default=PAGE_WIDTH,
         help=f"surveys per sheet (default {PAGE_WIDTH}; a spreadsheet holds {SPREADSHEET_WIDTH})",
     )
+    command.add_argument("--workbooks", action="store_true", help="write .xlsx files, not CSV")
+
+
+def _add_source_options(command: ArgumentParser) -> None:
     command.add_argument(
         "--order-by", nargs="+", default=(), help="columns that order a source without src_seq"
     )
-    command.add_argument("--workbooks", action="store_true", help="write .xlsx files, not CSV")
     command.add_argument(
         "--conventions", type=_json_file, default={}, help="JSON file of other labels or attributes"
     )
@@ -175,10 +212,23 @@ def _parser() -> ArgumentParser:
             added.add_argument("--out", required=True, help="folder for the output")
         return added
 
-    export = command("export", _export)
-    export.add_argument("source", help="path of the observations")
-    export.add_argument("--format", default="parquet", help="a Spark source that stores types")
+    export, revise = command("export", _export), command("revise", _revise)
+    for reading in (export, revise):
+        reading.add_argument("source", help="path of the observations")
+        reading.add_argument("--format", default="parquet", help="a Spark source that stores types")
     _add_report_options(export)
+    _add_source_options(revise)
+    revise.add_argument(
+        "--max-loss",
+        type=float,
+        default=MAX_LOSS,
+        help=f"share of the published fields that may vanish (default {MAX_LOSS})",
+    )
+
+    live = command("export-live", _export_live)
+    live.add_argument("stream", help="output folder of the stream 'report'")
+    live.add_argument("--version", type=int, help="batches of changes to include (default all)")
+    _add_sheet_options(live)
 
     database = command("export-database", _export_database)
     database.add_argument("url", help="JDBC address of the database")
