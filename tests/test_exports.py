@@ -133,8 +133,8 @@ def test_validation_puts_every_row_in_exactly_one_table(spark, tmp_path):
     ]
     for _ in range(2):
         validate_observations(table(spark, "observations", rows), str(tmp_path))
-    assert _stored(tmp_path / "clean", "src_seq") == [(1,), (3,)]
-    assert _stored(tmp_path / "quarantine", "src_seq", "rules") == [
+    assert _stored(published(tmp_path) / "clean", "src_seq") == [(1,), (3,)]
+    assert _stored(published(tmp_path) / "quarantine", "src_seq", "rules") == [
         (2, ["no_survey", "no_taxon", "slope_range"])
     ]
 
