@@ -45,6 +45,18 @@ def sheets_path(edition: str) -> str:
     return f"{edition}/sheets"
 
 
+def archived_sheets(spark: SparkSession, path: str) -> str:
+    """The pages of the edition in force if ``path`` is an export's folder, or else that path."""
+    publication = Publication(spark, path)
+    return sheets_path(publication.current()) if publication.history() else path
+
+
+def refuse_files(faulty: DataFrame, fault: str) -> None:
+    """Raise ``InvalidSheetError`` if there is any ``file`` in the table, naming a few."""
+    if named := faulty.select("file").distinct().take(_BAD_SHEETS_NAMED):
+        raise InvalidSheetError(f"{fault} in: {', '.join(row.file for row in named)}")
+
+
 def sheet_key(grid: DataFrame) -> list[str]:
     """The columns that tell a grid's sheets apart, such as a report key and ``page``."""
     return [name for name in grid.columns if name not in ROW_COLUMNS]
@@ -134,8 +146,7 @@ def reimport_sheets(spark: SparkSession, path: str) -> DataFrame:
     is read. A sheet names its own surveys, so each is unfolded where it is, without a shuffle.
     Raises ``InvalidSheetError`` if one lacks the blank line or the row of survey numbers above it.
     """
-    if (publication := Publication(spark, path)).history():
-        path = sheets_path(publication.current())
+    path = archived_sheets(spark, path)
     records, blank_at = F.col("records"), F.col("blank_at")
 
     def attribute_row(label: str) -> Column:
@@ -150,9 +161,8 @@ def reimport_sheets(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("surveys", attribute_row("numero_releve"))
         .withColumn("protocols", attribute_row("type_releve"))
     )
-    if invalid := sheets.where(F.isnull("surveys")).select("file_path").take(_BAD_SHEETS_NAMED):
-        names = ", ".join(row.file_path for row in invalid)
-        raise InvalidSheetError(f"No numero_releve row above a blank line in: {names}")
+    invalid = sheets.where(F.isnull("surveys")).selectExpr("file_path AS file")
+    refuse_files(invalid, "No numero_releve row above a blank line")
 
     line, index = F.col("line"), F.col("index")
     matrix = F.slice(records, blank_at + 1, F.size(records))
