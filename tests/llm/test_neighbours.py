@@ -12,9 +12,9 @@ from tests.llm.plain_searches import (
     recall_of,
 )
 from tests.support import rows_of
-from vegloom.llm import list_scan, queries
+from vegloom.llm import list_scan, neighbours, queries
 from vegloom.llm.centroids import CentroidGraph
-from vegloom.llm.neighbours import IndexSettings, PostingIndex, nearest_neighbours
+from vegloom.llm.neighbours import IndexSettings, PostingIndex, Pruning, nearest_neighbours
 from vegloom.llm.vectors import contenders
 from vegloom.statements import statement
 
@@ -59,6 +59,42 @@ def test_the_graph_finds_the_lists_within_the_ratio_without_trying_all(monkeypat
     assert len(graph.select(probes[:1], ratio=np.inf, rows=1)[1]) == len(graph.centroids)
 
 
+@pytest.mark.parametrize("count", range(20_000, 20_004))
+def test_the_graph_leads_into_every_cluster(count):
+    points = _topics(count)
+    graph, probes = CentroidGraph.fit(points[2000:], 2000), points[:2000]
+    _, found = graph.select(probes, ratio=1, rows=1)
+    assert (graph.distances(probes, found) < 2 * graph.all_distances(probes).min(axis=1)).all()
+
+
+@pytest.mark.parametrize(("n_lists", "base_rank"), [(500, 4), (500, 50), (3, 16)])
+def test_the_ratio_can_be_taken_from_a_later_centroid(n_lists, base_rank):
+    points = _topics(5000)
+    graph, probes = CentroidGraph.fit(points[100:], n_lists), points[:100]
+    distances = 2 - 2 * probes @ graph.centroids.T
+    base = np.sort(distances, axis=1)[:, :base_rank].max(axis=1, keepdims=True)
+    wanted = set(zip(*np.nonzero(distances <= 1.2 * base)))
+    found = set(zip(*graph.select(probes, ratio=1.2, rows=1, base_rank=base_rank)))
+    assert len(found & wanted) > 0.98 * len(wanted | found)
+
+
+def test_without_clusters_the_measured_base_rank_lifts_the_worst_queries(spark, monkeypatch):
+    matrix = np.random.default_rng(0).normal(size=(8000, 48))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    true = np.argsort(-matrix[:400] @ matrix.T, axis=1)[:, 1:21]
+    table = embeddings(spark, labelled(matrix))
+    index = PostingIndex.build(table)
+
+    def recall_of_worst_queries():
+        found = index.search(table.where("vec_id < 400")).collect()
+        hits = [row.query_id for row in found if row.vec_id in true[row.query_id]]
+        return np.sort(np.bincount(hits, minlength=400))[:20].mean() / 20
+
+    measured = recall_of_worst_queries()
+    monkeypatch.setattr(neighbours, "_BASE_RANKS", (1,))
+    assert measured > max(0.8, recall_of_worst_queries() + 0.05)
+
+
 def test_a_scan_of_tied_rows_keeps_the_smallest_ids_however_often_it_thins_them(monkeypatch):
     monkeypatch.setattr(list_scan, "_PENDING_MATCHES", 0)
     rows = list_scan.Vectors(np.arange(300)[::-1] // 2, np.tile(_topics(1), (300, 1)))
@@ -92,7 +128,7 @@ def test_every_row_is_indexed_and_the_tightest_ratio_still_fills_every_result(sp
     table = embeddings(spark, rows)
     index = PostingIndex.build(table, IndexSettings(list_rows=4, sample_values=16 * 800))
     assert index.postings.where("size(routes) > 0").count() == len(rows)
-    found = index.search(table.where("vec_id < 30"), ratio=1)
+    found = index.search(table.where("vec_id < 30"), pruning=Pruning(ratio=1))
     assert 0.3 < recall_of(found, ranked_neighbours(rows, lambda vec_id: vec_id < 30)) < 1
 
 

@@ -17,9 +17,13 @@ _TINY = 1e-12
 # A centroid's links to its nearest among all centroids, among every 16th and among every 256th.
 # The longer ones lead out of a dense region.
 _LINKS_BY_STRIDE = {1: 20, 16: 8, 256: 4}
-_DEGREE = sum(_LINKS_BY_STRIDE.values())
-# A search starts from this many centroids, and follows the links of as many nearest ones.
+# A centroid also returns this many of the links that it gets, or none might enter a remote cluster.
+_LINKS_BACK = 8
+_DEGREE = sum(_LINKS_BY_STRIDE.values()) + _LINKS_BACK
+# A search follows the links of this many nearest centroids.
 _BEAM = 32
+# It starts from as many, and in a large graph from one in so many.
+_START_STRIDE = 16
 _SPLIT_ROUNDS, _REFINING_ROUNDS = 4, 2
 
 
@@ -61,9 +65,9 @@ class CentroidGraph:
         """From each point to the centroid of the list beside it."""
         return _distances(np.vecdot(points, self.centroids[lists]))
 
-    def least_distances(self, points: np.ndarray) -> np.ndarray:
-        """From each point to its nearest centroid."""
-        return _nearest(points, self.centroids, 1)[1][:, 0]
+    def all_distances(self, points: np.ndarray) -> np.ndarray:
+        """From each of a few points to every centroid."""
+        return _distances(points @ self.centroids.T)
 
     def assign(self, points: np.ndarray, ratio: float, most: int) -> tuple[np.ndarray, np.ndarray]:
         """``(point, list)``: each point's nearest list, and others if it lies on their boundary.
@@ -75,23 +79,28 @@ class CentroidGraph:
         point, choice = np.nonzero(_spread_out(self.centroids, lists, distances, is_close, most))
         return point, lists[point, choice]
 
-    def select(self, queries: np.ndarray, ratio: float, rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """``(query, list)``: the lists at most ``ratio`` times as far away as the nearest.
+    def select(
+        self, queries: np.ndarray, ratio: float, rows: int, base_rank: int = 1
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """``(query, list)``: the lists at most ``ratio`` times as far as the one of ``base_rank``.
 
-        The next nearest are added until the lists are known to hold that many ``rows``.
+        The nearest list has rank 1. The next nearest are added until the lists are known to hold
+        that many ``rows``.
         """
-        beam = max(_BEAM, rows)
+        beam, base = max(_BEAM, rows, base_rank), min(base_rank, len(self.centroids)) - 1
         per_query = len(self.centroids) + beam * _DEGREE * queries.shape[1] // 4
         chosen = [np.zeros((2, 0), np.int64)]
         for some in even_runs(len(queries), _DISTANCES_AT_ONCE // per_query):
-            query, lists, distances = self._walk(queries[some], ratio, beam)
+            query, lists, distances = self._walk(queries[some], ratio, base, beam)
             first = np.arange(len(query)) - places(query)
             held = np.cumsum(self.sizes[lists]) - self.sizes[lists]
-            is_wanted = (distances <= ratio * distances[first]) | (held - held[first] < rows)
+            is_wanted = (distances <= ratio * distances[first + base]) | (held - held[first] < rows)
             chosen.append(np.stack([query + some.start, lists])[:, is_wanted])
         return tuple(np.concatenate(chosen, axis=1))
 
-    def _walk(self, queries: np.ndarray, ratio: float, beam: int) -> tuple[np.ndarray, ...]:
+    def _walk(
+        self, queries: np.ndarray, ratio: float, base: int, beam: int
+    ) -> tuple[np.ndarray, ...]:
         """``(query, list, distance)``, nearest first, by a best-first search for all at once.
 
         The links of the nearest centroids found are followed, of twice as many at each step. The
@@ -99,7 +108,8 @@ class CentroidGraph:
         """
         count, front = len(self.centroids), 1
         is_seen = np.zeros((len(queries), count), bool)
-        is_seen[:, np.linspace(0, count - 1, beam).astype(int)] = True
+        starts = np.linspace(0, count - 1, max(beam, count // _START_STRIDE))
+        is_seen[:, starts.astype(int)] = True
         query, lists = np.nonzero(is_seen)
         distances, is_open = self.distances(queries[query], lists), np.ones(len(query), bool)
         while True:
@@ -107,8 +117,8 @@ class CentroidGraph:
             # There are few queries at a time, and sorting 16-bit numbers takes linear time.
             order = order[np.argsort(query[order].astype(np.uint16), kind="stable")]
             place = places(query[order])
-            nearest = distances[order[np.arange(len(order)) - place]]
-            is_kept = (place < beam) | (distances[order] <= ratio * nearest)
+            reach = ratio * distances[order[np.arange(len(order)) - place + base]]
+            is_kept = (place < beam) | (distances[order] <= reach)
             kept = order[is_kept]
             query, lists, distances, is_open = (a[kept] for a in (query, lists, distances, is_open))
             if not is_open.any():
@@ -136,7 +146,8 @@ def _split_evenly(points: np.ndarray, members: np.ndarray, parts: int) -> list[n
     own, cut = points[members], len(members) * (parts // 2) // parts
     direction = own[0] - own[-1]
     for _ in range(_SPLIT_ROUNDS):
-        low, high = np.split(np.argpartition(own @ direction, cut), [cut])
+        # The order within a partition would depend on the processor.
+        low, high = map(np.sort, np.split(np.argpartition(own @ direction, cut), [cut]))
         direction = own[high].mean(axis=0) - own[low].mean(axis=0)
     return [
         *_split_evenly(points, members[low], parts // 2),
@@ -188,4 +199,26 @@ def _link(centroids: np.ndarray) -> np.ndarray:
         node, choice = np.nonzero(_spread_out(centroids, others, distances, others != own, degree))
         links.append(np.repeat(own, degree, axis=1))
         links[-1][node, places(node)] = others[node, choice]
-    return np.hstack(links)
+    return np.hstack([*links, _links_back(centroids, np.hstack(links[1:]))])
+
+
+def _links_back(centroids: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """For each centroid, the nearest that link to it from different directions."""
+    own = np.arange(len(centroids))
+    back = np.repeat(own[:, None], _LINKS_BACK, axis=1)
+
+    def apart(these: np.ndarray, those: np.ndarray) -> np.ndarray:
+        products = np.zeros(len(these))
+        for some in even_runs(len(these), _DISTANCES_AT_ONCE // centroids.shape[1]):
+            products[some] = np.vecdot(centroids[these[some]], centroids[those[some]])
+        return _distances(products)
+
+    source, place = np.nonzero(links != own[:, None])
+    target = links[source, place]
+    length = apart(source, target)
+    waiting = np.lexsort((length, target))
+    for place in range(_LINKS_BACK):
+        nearest = waiting[is_first(target[waiting])]
+        back[target[nearest], place] = source[nearest]
+        waiting = waiting[apart(source[waiting], back[target[waiting], place]) > length[waiting]]
+    return back

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours through balanced posting lists (Chen and others, 2021).
 
 Every vector is filed in the list of its nearest centroid, and in a few more if it lies on their
-boundary. A query finds its nearest centroid through a graph that every task holds in memory, and
-probes the lists whose centroids are not much farther away. How much farther is measured: on some
-of the queries, against a brute-force scan of all rows.
+boundary. A query finds its nearest centroids through a graph that every task holds in memory, and
+probes the lists whose centroids are not much farther away. How much farther, and than which of
+them, is measured: on some of the queries, against a brute-force scan of all rows.
 
 Nearness is the inner product. Vectors are scaled by the longest and given one more component that
 puts them on the unit sphere, where the largest product is the smallest distance.
@@ -40,6 +40,8 @@ _ROUTES = "routes array<struct<shard int, lists array<int>>>"
 _SAMPLED_PER_LIST = 8
 # A query may probe thousands of lists, so routes are made and read for this many rows at a time.
 _ROUTED_AT_ONCE = 512
+# The base ranks that are tried for a ``Pruning``.
+_BASE_RANKS = (1, 4, 16)
 
 # Gives the pairs of a vector's index and a list, from the graph and a matrix of vectors.
 Chooser = Callable[[CentroidGraph, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -73,6 +75,18 @@ class IndexSettings:
         return max(self.tile_values // width, 1)
 
 
+@dataclass(frozen=True)
+class Pruning:
+    """A query probes the lists within ``ratio`` times the squared distance of its ``base_rank``.
+
+    Rank 1, the nearest centroid, suits vectors that form clusters. Among others that distance is
+    largely chance, so that one query probes too few lists and the next far too many.
+    """
+
+    ratio: float
+    base_rank: int = 1
+
+
 def nearest_neighbours(
     embeddings: DataFrame,
     queries: DataFrame,
@@ -193,9 +207,9 @@ class PostingIndex:
         return replace(self, postings=self.postings.unionByName(added))
 
     def search(
-        self, queries: DataFrame, k: int = 20, recall: float = 0.96, ratio: float | None = None
+        self, queries: DataFrame, k: int = 20, recall: float = 0.96, pruning: Pruning | None = None
     ) -> DataFrame:
-        """The rows of ``nearest_neighbours``. Giving a distance ``ratio`` saves measuring one."""
+        """The rows of ``nearest_neighbours``. Giving a ``pruning`` saves measuring one."""
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("k must be positive, and recall above 0 and at most 1")
         queries = stage(_usable(queries).distinct())
@@ -204,8 +218,8 @@ class PostingIndex:
         else:
             # One of the best may be the query's own row.
             index = replace(self, postings=contenders(self.postings, ["embedding"], k + 1))
-            ratio = ratio or index._calibrate(queries, k, recall)
-            probes = self.router.route(spread(queries), partial(_probed_lists, ratio, k))
+            pruning = pruning or index._calibrate(queries, k, recall)
+            probes = self.router.route(spread(queries), partial(_probed_lists, pruning, k))
             matches = index._scan(probes, k)
         # A vector can be found in several shards.
         once = (
@@ -215,24 +229,27 @@ class PostingIndex:
         )
         return best_rows(once, ["query_id"], k).select("query_id", "rank", "vec_id", "score")
 
-    def _calibrate(self, queries: DataFrame, k: int, recall: float) -> float:
-        """A small distance ratio that reaches a recall on trial queries."""
+    def _calibrate(self, queries: DataFrame, k: int, recall: float) -> Pruning:
+        """The pruning that scans the fewest rows, of those that reach a recall on trial queries."""
         graph = self.router.graph
         trial = _sample(queries, queries.count(), self.settings.trial_queries, self.router.width)
         truth = self._brute_force(trial, k)
         if not len(truth):
-            return 1.0
+            return Pruning(1.0)
         neighbour, lists = _memberships(truth)
         query = np.searchsorted(trial.ids, truth["query_id"].to_numpy())[neighbour]
-        firsts, points = np.flatnonzero(is_first(neighbour)), _lifted(trial.values)
-        least = graph.least_distances(points)[query]
-        needed = np.minimum.reduceat(graph.distances(points[query], lists) / least, firsts)
-        for ratio in np.quantile(needed, np.linspace(recall, 1, 9)[1:]):
-            is_probed = np.zeros((len(points), len(graph.centroids)), bool)
-            is_probed[_probed_lists(ratio, k, graph, trial.values)] = True
-            if np.logical_or.reduceat(is_probed[query, lists], firsts).mean() >= recall:
-                return float(ratio)
-        return math.inf
+        firsts = np.flatnonzero(is_first(neighbour))
+        distances = graph.all_distances(_lifted(trial.values))
+        ranked, scanned = np.sort(distances, axis=1), {Pruning(math.inf): math.inf}
+        for rank in (rank for rank in _BASE_RANKS if rank <= len(graph.centroids)):
+            needed = np.minimum.reduceat(distances[query, lists] / ranked[query, rank - 1], firsts)
+            for ratio in np.quantile(needed, np.linspace(recall, 1, 9)[1:]):
+                pruning, is_probed = Pruning(float(ratio), rank), np.zeros(distances.shape, bool)
+                is_probed[_probed_lists(pruning, k, graph, trial.values)] = True
+                if np.logical_or.reduceat(is_probed[query, lists], firsts).mean() >= recall:
+                    scanned[pruning] = is_probed.sum(axis=0) @ graph.sizes
+                    break
+        return min(scanned, key=scanned.get)
 
     def _brute_force(self, trial: Vectors, k: int) -> pa.Table:
         """The true neighbours of a bounded number of queries, with their ``routes``."""
@@ -315,9 +332,9 @@ def _home_lists(
 
 
 def _probed_lists(
-    ratio: float, k: int, graph: CentroidGraph, vectors: np.ndarray
+    pruning: Pruning, k: int, graph: CentroidGraph, vectors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    return graph.select(_lifted(vectors), ratio, rows=k + 1)
+    return graph.select(_lifted(vectors), pruning.ratio, k + 1, pruning.base_rank)
 
 
 def _as_routes(row: np.ndarray, shard: np.ndarray, lists: np.ndarray) -> pa.ListArray:
