@@ -3,13 +3,15 @@
 from xml.sax.saxutils import escape
 from zipfile import ZipFile
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import frame, record, rows_of, table
+from tests.support import HERB, frame, published, record, rows_of, table
 from tests.worked_example import SHEET
+from vegloom.cli import main
 from vegloom.functions.xml_text import unescaped
 from vegloom.plans.report import export_report
 from vegloom.sources.sheets import InvalidSheetError, reimport_sheets
@@ -90,7 +92,8 @@ def test_workbooks_saved_by_other_programs_are_read(spark, tmp_path):
     _save(tmp_path / "relevés 100%.xlsx", [line[:2] + line[3:] for line in reordered])
     _save(tmp_path / "no plants.xlsx", SHEET[:6])
     (tmp_path / "~$left.xlsx").write_text("a made-up lock file")
-    assert rows_of(reimport_workbooks(spark, str(tmp_path))) == RECORDS
+    main(["reimport", str(tmp_path), "--workbooks", "--out", f"{tmp_path}/out"])
+    assert rows_of(pq.read_table(published(tmp_path / "out") / "records")) == RECORDS
 
 
 def test_numbers_formulas_and_formatted_text_are_read_as_shown(spark, tmp_path):
@@ -129,3 +132,31 @@ def test_a_file_that_is_not_a_report_is_refused(spark, tmp_path, save):
     save(tmp_path / "bad.xlsx")
     with pytest.raises(InvalidSheetError, match=r"in: [^,]*bad\.xlsx$"):
         reimport_workbooks(spark, str(tmp_path))
+
+
+def test_corrections_are_gathered_from_all_returned_copies(spark, tmp_path):
+    def save(name, surveys, **taxa):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        matrix = [[HERB, taxon, *values.split("|")] for taxon, values in taxa.items()]
+        _save(tmp_path / f"{name}.xlsx", [["", "numero_releve", *surveys], [], *matrix])
+
+    save("sent/first", "ABC", Poa="1|2|3", Carex="|4|", Zea="5||5")
+    save("sent/never returned", "D", Poa="1")
+    for folder in ("sent", "back"):
+        save(f"{folder}/without a number", [""], Poa="1")
+    save("back/untouched", "ABC", Poa="1|2|3", Carex="|4|", Zea="5||5")
+    save("back/reordered", "BA", Zea="|5", Poa="3|2", Carex="4|", Iris="|1")
+    save("back/without a row", "AB", Poa="2|5", Carex="|4")
+    save("back/cleared", "C", Poa="")
+
+    main(["corrections", f"{tmp_path}/sent", f"{tmp_path}/back", "--out", str(tmp_path)])
+
+    assert set(rows_of(pq.read_table(published(tmp_path) / "corrections"))) == {
+        ("A", HERB, "Poa", "1", "2", "changed", 2, False),
+        ("A", HERB, "Iris", None, "1", "added", 1, False),
+        ("A", HERB, "Zea", "5", None, "removed", 1, False),
+        ("B", HERB, "Poa", "2", "3", "changed", 1, True),
+        ("B", HERB, "Poa", "2", "5", "changed", 1, True),
+        ("C", HERB, "Poa", "3", None, "removed", 1, False),
+        ("C", HERB, "Zea", "5", None, "removed", 1, False),
+    }

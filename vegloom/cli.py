@@ -14,6 +14,13 @@ from vegloom.changes.report import StoredReport, UnknownVersionError
 from vegloom.conventions import Conventions
 from vegloom.operators.filters import InvalidDateError
 from vegloom.operators.grid import PAGE_WIDTH
+from vegloom.plans.corrections import returned_corrections
+from vegloom.plans.delivery import (
+    DamagedEditionError,
+    deliver_report,
+    restore_verified,
+    verify_edition,
+)
 from vegloom.plans.report import Sink, export_database_report, export_report
 from vegloom.plans.revisions import MAX_LOSS, ExcessiveLossError, publish_revision
 from vegloom.session import build_session
@@ -32,6 +39,7 @@ from vegloom.sources.tables import (
     read_observations,
     write_table,
 )
+from vegloom.sources.workbook_import import reimport_workbooks
 from vegloom.sources.workbooks import SPREADSHEET_WIDTH, write_workbooks
 from vegloom.streaming.daily_edits import DailyEdits
 from vegloom.streaming.edit_sessions import EditSessions
@@ -53,6 +61,7 @@ STREAMS = {
 
 _REFUSALS = (
     AmbiguousOrderError,
+    DamagedEditionError,
     ExcessiveLossError,
     InvalidDateError,
     InvalidSheetError,
@@ -79,6 +88,22 @@ def _export(arguments: Namespace) -> None:
     _current(arguments)
 
 
+def _deliver(arguments: Namespace) -> None:
+    """Write the survey report with a table of contents and a manifest of checksums."""
+    options = _report_options(arguments)
+    deliver_report(_source(arguments, options["conventions"]), arguments.out, **options)
+    _current(arguments)
+
+
+def _verify(arguments: Namespace) -> None:
+    """Check the delivered report in an output folder, or a copy of one, against its manifest."""
+    spark = build_session()
+    publication = Publication(spark, arguments.out)
+    edition = publication.current() if publication.history() else arguments.out
+    verify_edition(spark, edition)
+    print(f"{edition} is intact")
+
+
 def _export_live(arguments: Namespace) -> None:
     """Write the sheets of the report that a stream keeps current, without stopping it."""
     report = StoredReport(build_session(), arguments.stream)
@@ -114,13 +139,21 @@ def _unused(arguments: Namespace) -> None:
 
 
 def _restore(arguments: Namespace) -> None:
-    """Put an earlier edition of an output folder back in force."""
-    Publication(build_session(), arguments.out).restore(Path(arguments.edition).name)
+    """Put an earlier edition of an output folder back in force, unless it fails its manifest."""
+    restore_verified(build_session(), arguments.out, Path(arguments.edition).name)
 
 
 def _reimport(arguments: Namespace) -> None:
     """Turn a folder of report sheets back into a table of plant records."""
-    publish_table(reimport_sheets(build_session(), arguments.sheets), arguments.out, "records")
+    reimport = reimport_workbooks if arguments.workbooks else reimport_sheets
+    publish_table(reimport(build_session(), arguments.sheets), arguments.out, "records")
+    _current(arguments)
+
+
+def _corrections(arguments: Namespace) -> None:
+    """List the cells that were corrected in returned copies of a report's workbooks."""
+    found = returned_corrections(build_session(), arguments.sent, arguments.returned)
+    publish_table(found, arguments.out, "corrections")
     _current(arguments)
 
 
@@ -212,11 +245,13 @@ def _parser() -> ArgumentParser:
             added.add_argument("--out", required=True, help="folder for the output")
         return added
 
-    export, revise = command("export", _export), command("revise", _revise)
-    for reading in (export, revise):
+    export, deliver = command("export", _export), command("deliver", _deliver)
+    revise = command("revise", _revise)
+    for reading in (export, deliver, revise):
         reading.add_argument("source", help="path of the observations")
         reading.add_argument("--format", default="parquet", help="a Spark source that stores types")
     _add_report_options(export)
+    _add_report_options(deliver)
     _add_source_options(revise)
     revise.add_argument(
         "--max-loss",
@@ -247,10 +282,17 @@ def _parser() -> ArgumentParser:
     _add_report_options(database)
 
     command("current", _current)
+    command("verify", _verify)
     command("unused", _unused)
     command("restore", _restore).add_argument("edition", help="its name or path")
 
-    command("reimport", _reimport).add_argument("sheets", help="folder of CSV sheets")
+    reimport = command("reimport", _reimport)
+    reimport.add_argument("sheets", help="folder of report sheets")
+    reimport.add_argument("--workbooks", action="store_true", help="read .xlsx files, not CSV")
+
+    corrections = command("corrections", _corrections)
+    corrections.add_argument("sent", help="folder of the workbooks as they were handed out")
+    corrections.add_argument("returned", help="folder of the corrected copies")
 
     run = command("run", _run)
     run.add_argument("job", choices=ready_made_jobs(), metavar="JOB", help="see the list command")

@@ -6,6 +6,7 @@ from vegloom.distributed.staging import scratch_path
 from vegloom.operators.grid import report_entries
 from vegloom.plans.batch import export_requested_reports
 from vegloom.plans.consolidation import release_consolidated_source
+from vegloom.plans.delivery import deliver_report
 from vegloom.plans.extracts import export_extract_reports, ingest_extracts
 from vegloom.plans.long_tables import publish_long_tables
 from vegloom.plans.numeric_matrix import export_numeric_matrix
@@ -46,6 +47,12 @@ def workbook_report_export(
     return export_report(load_observations(spark, sf_dir), folder, sink=write_workbooks)
 
 
+def report_delivery(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Export the report with a table of contents, and give each page's surveys and checksum."""
+    folder = folder or scratch_path(spark, "delivery")
+    return deliver_report(load_observations(spark, sf_dir), folder).drop("file")
+
+
 def batch_report_export(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Export the report of every saved request, and return the manifest."""
     folder = folder or scratch_path(spark, "requested-reports")
