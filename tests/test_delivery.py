@@ -75,6 +75,13 @@ def test_a_damaged_edition_is_not_restored(spark, copy):
         main(["verify", "--out", str(copy)])
 
 
+def test_workbooks_are_delivered_like_sheets(spark, tmp_path):
+    deliver_report(example(spark), str(tmp_path), sink=write_workbooks)
+    contents = pq.read_table(published(tmp_path) / "contents")
+    assert set(contents["file"].to_pylist()) == {"page=0/surveys.xlsx"}
+    assert edition_faults(spark, str(published(tmp_path))).isEmpty()
+
+
 def test_an_export_that_silently_loses_a_page_is_not_published(spark, copy):
     def losing(grid, path):
         return write_workbooks(grid.where("page != 1"), path)
