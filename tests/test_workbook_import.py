@@ -9,14 +9,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import HERB, frame, published, record, rows_of, table
+from tests.support import HERB, frame, plan_of, published, record, rows_of, table
 from tests.worked_example import SHEET
 from vegloom.cli import main
 from vegloom.functions.xml_text import unescaped
+from vegloom.plans.corrections import returned_corrections
 from vegloom.plans.report import export_report
 from vegloom.sources.sheets import InvalidSheetError, reimport_sheets
 from vegloom.sources.tables import load_observations
-from vegloom.sources.workbook_import import read_workbooks, reimport_workbooks
+from vegloom.sources.workbook_import import (
+    read_workbook_reports,
+    read_workbooks,
+    reimport_workbooks,
+)
 from vegloom.sources.workbooks import write_workbooks
 
 RECORDS = sorted(
@@ -160,3 +165,24 @@ def test_corrections_are_gathered_from_all_returned_copies(spark, tmp_path):
         ("C", HERB, "Poa", "3", None, "removed", 1, False),
         ("C", HERB, "Zea", "5", None, "removed", 1, False),
     }
+
+
+def test_the_cells_and_labels_of_workbooks_are_never_broadcast(spark, tmp_path):
+    _save(tmp_path / "report.xlsx", SHEET)
+    corrections = returned_corrections(spark, str(tmp_path), str(tmp_path))
+    assert "Broadcast" not in plan_of(corrections)
+    assert rows_of(corrections) == []
+
+
+def test_columns_and_records_name_their_file(spark, tmp_path):
+    _save(tmp_path / "a.xlsx", [["", "numero_releve", "A", "B"], [], [HERB, "Poa", "1", "", "2"]])
+    _save(tmp_path / "b.xlsx", [["", "numero_releve", "C"], [], [HERB, "Zea", "3"]])
+    reports, name = read_workbook_reports(spark, str(tmp_path)), F.substring_index("file", "/", -1)
+    assert rows_of(reports.columns.select(name, "slot", "survey")) == [
+        ("a.xlsx", 1, "A"),
+        ("a.xlsx", 2, "B"),
+        ("a.xlsx", 3, ""),
+        ("b.xlsx", 1, "C"),
+    ]
+    records = rows_of(reports.records.select(name, "value", "survey"))
+    assert records == [("a.xlsx", "1", "A"), ("a.xlsx", "2", ""), ("b.xlsx", "3", "C")]
