@@ -12,7 +12,7 @@ from tests.worked_example import SHEET, example
 from vegloom.functions.csv_text import is_well_formed, quote_field, split_fields, split_records
 from vegloom.operators.records import survey_cells
 from vegloom.plans.report import export_report
-from vegloom.sources.sheets import InvalidSheetError, reimport_sheets
+from vegloom.sources.sheets import InvalidSheetError, read_fields, reimport_sheets
 from vegloom.sources.tables import load_observations
 
 _FIELDS = st.lists(st.text(',"\r\n |é🌿\\', max_size=5), min_size=2, max_size=5)
@@ -82,3 +82,15 @@ def test_a_file_that_is_not_a_sheet_is_refused(spark, tmp_path, lines):
     _write(tmp_path / "bad.csv", lines)
     with pytest.raises(InvalidSheetError, match="bad.csv"):
         reimport_sheets(spark, str(tmp_path))
+
+
+def test_only_the_wanted_lines_are_cut_into_fields(spark, tmp_path):
+    for page in range(3):
+        (tmp_path / f"page={page}").mkdir()
+        lines = f',numero_releve,A,B\nherbs,Poa,,"{page},5"\nherbs,Zea,,\n'
+        (tmp_path / f"page={page}" / "sheet.csv").write_text(lines)
+    wanted = frame(spark, "page bigint, row_pos bigint", [(1, 2), (1, 2), (2, 3), (5, 1)])
+    assert rows_of(read_fields(spark, str(tmp_path), wanted)) == [
+        (1, 2, "herbs", "Poa", 2, "1,5"),
+        (2, 3, "herbs", "Zea", None, None),
+    ]
