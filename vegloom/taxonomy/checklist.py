@@ -4,7 +4,7 @@ Chains can be of any length, loop, or lead to an id without an entry. A walk mul
 at each step, so the number of joins grows only with the logarithm of the longest chain.
 """
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vegloom.distributed.staging import stage
@@ -82,15 +82,21 @@ def taxonomy_survey_counts(observations: DataFrame, checklist: DataFrame) -> Dat
     lineages = follow_links(checklist, "parent_id")
     paths = stage(name_entries(checklist).join(lineages, "taxon_id").select("taxon", "path"))
     recorded = cell_records(observations).select("taxon").distinct()
-    # Plant lists are partitioned by survey, so each task can count its own surveys.
-    finds = plant_lists(observations).select("survey", F.explode("taxa").alias("taxon"))
+    # Paths are merged survey by survey, so a task keeps one counter for each checklist entry.
+    reached = (
+        plant_lists(observations)
+        .select("survey", F.explode("taxa").alias("taxon"))
+        .join(paths, "taxon")
+        .groupBy("survey")
+        .agg(F.array_distinct(F.flatten(F.collect_list("path"))).alias("path"))
+    )
 
-    def by_group(rows: DataFrame) -> GroupedData:
-        memberships = rows.join(paths, "taxon").withColumn("taxon_id", F.explode("path"))
-        return memberships.groupBy("taxon_id")
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        groups = rows.select(F.explode("path").alias("taxon_id")).groupBy("taxon_id")
+        return groups.agg(F.count("*").alias(name))
 
-    names = by_group(recorded).agg(F.count("*").alias("n_names"))
-    surveys = by_group(finds).agg(F.count_distinct("survey").alias("n_surveys"))
+    names = counted(recorded.join(paths, "taxon"), "n_names")
+    surveys = counted(reached, "n_surveys")
     return (
         checklist.select("taxon_id", "taxon_name", "taxon_rank")
         .join(lineages.selectExpr("taxon_id", "size(path) - 1 AS n_ancestors"), "taxon_id")
