@@ -46,7 +46,7 @@ def export_requested_reports(
             observations.sparkSession,
             lambda: _headers(kept, reports, conventions),
             lambda: _strata(pairs, conventions),
-            lambda: stage(_cells(kept, conventions)),
+            lambda: _cells(kept, conventions),
         )
         tables = replace(top, taxa=order_taxa(strata, _REQUEST).drop("stratum_pos"), cells=cells)
         write_report(assemble_report(tables, page_width), sheets_path(edition))
@@ -72,8 +72,15 @@ def _strata(pairs: DataFrame, conventions: Conventions) -> DataFrame:
 
 
 def _cells(kept: DataFrame, conventions: Conventions) -> DataFrame:
-    records = per_request(cell_values(cell_records(kept, _REQUESTS, conventions), conventions))
-    return first_observation(records, _REQUEST).select(*_REQUEST, *CELL_KEY, "value")
+    """Each request's cells. They are decided once, unless a filter keeps only part of a survey."""
+    records = cell_values(cell_records(kept, _REQUESTS, conventions), conventions)
+    selections = records.select("survey", *_REQUESTS).distinct().groupBy("survey").count()
+    parted = stage(selections.where("count > 1").select("survey"))
+    shared = first_observation(records.join(parted, "survey", "left_anti"))
+    own = first_observation(per_request(records.join(parted, "survey", "left_semi")), _REQUEST)
+    cell = [*CELL_KEY, "value"]
+    cells = shared.select(*_REQUESTS, *cell).union(own.select(F.array(*_REQUEST), *cell))
+    return per_request(stage(cells)).select(*_REQUEST, *cell)
 
 
 def _manifest(requests: DataFrame, pairs: DataFrame, tables: ReportTables) -> DataFrame:
