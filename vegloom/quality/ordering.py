@@ -1,11 +1,13 @@
 """Whether a choice of order columns makes the export repeatable."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vegloom.distributed.staging import stage
+from vegloom.functions.values import fingerprint
 from vegloom.operators.records import CELL_KEY, cell_records, cell_values
 from vegloom.sources.tables import order_faults
 
@@ -15,19 +17,43 @@ def check_source_orders(observations: DataFrame, candidates: Sequence[Sequence[s
 
     The export takes only an order that is ``accepted``, which means that it has neither.
     """
-    return reduce(DataFrame.union, (_check(observations, order_by) for order_by in candidates))
+    columns = dict.fromkeys(name for order_by in candidates for name in order_by)
+    carried = {name: f"_order{index}" for index, name in enumerate(columns)}
+    contested = stage(_contested_records(observations, carried))
+    checks = (
+        _check(observations, order_by, contested, [carried[name] for name in order_by])
+        for order_by in candidates
+    )
+    return reduce(DataFrame.union, checks)
 
 
-def _check(observations: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    nulls_last = (F.struct(F.isnull(name), name).alias(name) for name in order_by)
-    records = cell_records(observations.withColumn("place", F.struct(*nulls_last)), ["place"])
-    earliest = F.struct("place", (F.col("low") != F.col("high")).alias("undecided"))
+def _contested_records(observations: DataFrame, carried: Mapping[str, str]) -> DataFrame:
+    """The records of the cells with several values. No order can leave another cell to chance.
+
+    Cells that share a fingerprint only let more records through.
+    """
+    rows = observations.withColumns({alias: F.col(name) for name, alias in carried.items()})
+    records = cell_values(cell_records(rows, list(carried.values()))).select(
+        *CELL_KEY, "value", *carried.values(), fingerprint(*CELL_KEY).alias("cell")
+    )
+    cells = records.groupBy("cell").agg(*_value_range()).where("low != high")
+    return records.join(cells, "cell", "left_semi").drop("cell")
+
+
+def _value_range() -> tuple[Column, Column]:
     # In a struct, a null value compares like any other.
     value = F.struct("value")
+    return F.min(value).alias("low"), F.max(value).alias("high")
+
+
+def _check(
+    observations: DataFrame, order_by: Sequence[str], records: DataFrame, carried: Sequence[str]
+) -> DataFrame:
+    nulls_last = (F.struct(F.isnull(name), name).alias(name) for name in carried)
+    earliest = F.struct("place", (F.col("low") != F.col("high")).alias("undecided"))
     undecided = (
-        cell_values(records)
-        .groupBy(*CELL_KEY, "place")
-        .agg(F.min(value).alias("low"), F.max(value).alias("high"))
+        records.groupBy(*CELL_KEY, F.struct(*nulls_last).alias("place"))
+        .agg(*_value_range())
         .groupBy(*CELL_KEY)
         .agg(F.min(earliest).alias("earliest"))
         .agg(F.count_if("earliest.undecided"))
