@@ -142,3 +142,15 @@ def test_validation_puts_every_row_in_exactly_one_table(spark, tmp_path):
 def test_validation_skips_the_columns_that_a_source_lacks(spark, tmp_path):
     broken = validate_observations(example(spark).drop("date_min"), str(tmp_path))
     assert rows_of(broken) == [(15, "no_taxon", "R4"), (16, "no_survey", None)]
+
+
+def test_a_step_does_not_go_through_the_cells_of_the_whole_report(spark, tmp_path):
+    export = ResumableExport(spark, str(tmp_path))
+    export.prepare(example(spark), page_width=3)
+    for name in ("header", "cells"):
+        for path in (published(tmp_path / "frozen") / name).glob("part-*"):
+            path.write_bytes(b"made unreadable for the test")
+    export.write_pages(pages_per_step=1)
+    written = spark.read.parquet(export.pages_path).select(*GRID_COLUMNS)
+    expected = survey_report(example(spark), page_width=3)
+    assert rows_of(widen(written, 3)) == rows_of(widen(expected, 3))

@@ -123,6 +123,14 @@ def assemble_report(tables: ReportTables, page_width: int | None = PAGE_WIDTH) -
     return _lay_out(tables, *_all_rows_and_values(tables), page_width)
 
 
+def assemble_entries(
+    tables: ReportTables, entries: DataFrame, page_width: int | None = PAGE_WIDTH
+) -> DataFrame:
+    """The grid of ``assemble_report``, from the stored ``report_entries`` of the same surveys."""
+    rows, _ = _all_rows_and_values(tables)
+    return _gather_pages(tables, rows, entries, page_width)
+
+
 def report_entries(tables: ReportTables) -> DataFrame:
     """Every filled field of the unpaged report, at its ``survey_pos`` and ``row_pos``."""
     return _filled_fields(tables, *_all_rows_and_values(tables)).select(
@@ -233,6 +241,12 @@ def _page_ends(tables: ReportTables, rows: DataFrame) -> DataFrame:
 
 def _lay_out(
     tables: ReportTables, rows: DataFrame, values: DataFrame, page_width: int | None
+) -> DataFrame:
+    return _gather_pages(tables, rows, _filled_fields(tables, rows, values), page_width)
+
+
+def _gather_pages(
+    tables: ReportTables, rows: DataFrame, fields: DataFrame, page_width: int | None
 ) -> DataFrame:
     """Gather each page's filled rows, then let every row unfold the blank ones above it.
 
@@ -244,8 +258,7 @@ def _lay_out(
     top_down = Window.partitionBy(*sheet).orderBy("row_pos")
     whole_page = top_down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        _filled_fields(tables, rows, values)
-        .select(*ends.columns, "value")
+        fields.select(*ends.columns, "value")
         .unionByName(ends, allowMissingColumns=True)
         .withColumns(_page_and_slot(page_width))
         .repartition(task_count(rows.sparkSession), *sheet)

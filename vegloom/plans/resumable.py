@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from vegloom.conventions import STANDARD, Conventions
 from vegloom.distributed.folders import Folder
 from vegloom.functions.values import literal_array
-from vegloom.operators.grid import PAGE_WIDTH, assemble_report
+from vegloom.operators.grid import PAGE_WIDTH, ReportTables, assemble_entries, report_entries
 from vegloom.plans.long_tables import load_long_tables, publish_long_tables
 from vegloom.sources.publishing import Publication, publishing_together
 from vegloom.sources.sheets import write_report
 from vegloom.sources.tables import write_table
 
-# Each step scans the frozen cells once, so steps grow with the report rather than multiply.
+# Each step scans the frozen entries once, so steps grow with the report rather than multiply.
 MAX_STEPS = 16
 MIN_PAGES_PER_STEP = 1000
 
 _COMPLETE = "_COMPLETE"
 _LAYOUT = "attributes array<string>, page_width int, n_pages bigint"
+_ENTRIES = "survey_pos bigint, row_pos bigint, value string"
 
 
 class ResumableExport:
@@ -31,6 +32,8 @@ class ResumableExport:
     agree even if the source has changed. ``write_pages`` fills ``pages/page=<n>`` in order, and
     leaves a marker in ``progress`` after each step. Pages beyond the last marker count as
     half-written and are replaced. ``_COMPLETE`` appears after the last page.
+
+    The filled fields are frozen with their places, so a step shuffles only those of its own pages.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -68,19 +71,23 @@ class ResumableExport:
                 F.lit(n_pages).cast("long").alias("n_pages"),
             )
             write_table(layout, edition, "layout")
+            entries = report_entries(tables).select("survey_pos", "row_pos", "value")
+            write_table(entries.sortWithinPartitions("survey_pos"), edition, "entries")
         return n_pages
 
     def write_pages(self, stop_at: int | None = None, pages_per_step: int | None = None) -> None:
         """Write the pages that are still missing, or only those before page ``stop_at``."""
         attributes, page_width, n_pages = self._layout
         tables = load_long_tables(self._spark, self._frozen, attributes)
+        entries = self._entries(tables)
         last = n_pages if stop_at is None else min(stop_at, n_pages)
         step = pages_per_step or max(MIN_PAGES_PER_STEP, math.ceil(n_pages / MAX_STEPS))
         for start in range(self.pages_done, last, step):
             end = min(start + step, last)
             in_step = F.col("survey_pos").between(start * page_width + 1, end * page_width)
             part = replace(tables, surveys=tables.surveys.where(in_step))
-            grid = assemble_report(part, page_width).where(F.col("page") >= start)
+            pages = assemble_entries(part, entries.where(in_step), page_width)
+            grid = pages.where(F.col("page") >= start)
             write_report(grid, self.pages_path, "parquet", keep_other_pages=True)
             self._progress.mark(str(end))
         if self.pages_done == n_pages:
@@ -108,6 +115,13 @@ class ResumableExport:
             )
         )
 
+    def _entries(self, tables: ReportTables) -> DataFrame:
+        """The placed fields, which an export that froze only its long tables has to derive."""
+        stored = Folder(self._spark, Publication(self._spark, self._frozen).current()) / "entries"
+        if stored.exists():
+            return self._spark.read.schema(_ENTRIES).parquet(stored.path)
+        return report_entries(tables)
+
     @cached_property
     def _layout(self) -> Row:
         edition = Publication(self._spark, self._frozen).current()
