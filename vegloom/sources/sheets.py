@@ -1,13 +1,19 @@
 """Report pages on disk: one folder per page, holding a UTF-8 CSV sheet or a Parquet file.
 
 A sheet has no header line or index. Each line is the stratum, the label and one field per survey.
-Sheets differ in width, so their lines are built as expressions and go through the text writer.
+Sheets differ in width, so their lines are built as expressions and written as text.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from vegloom.distributed.folders import Folder
 from vegloom.distributed.skew import task_count
@@ -29,6 +35,10 @@ CELL_SEPARATOR = "|"
 _BLANK_LINE = r'^(?:"")?(?:,(?:"")?)*+\z'
 _BAD_SHEETS_NAMED = 5
 
+_SHEET_NAME = "part-00000.csv"
+# How Spark spells a null key in a folder's name.
+_NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
+
 # On mounted disks Hadoop would put a checksum file beside each sheet, and then refuse to read a
 # sheet that somebody has corrected by hand.
 NO_CHECKSUM_FILES = {
@@ -80,8 +90,11 @@ def write_report(
     """
     sheet, rows = sheet_key(grid), in_sheet_order(grid)
     if file_format == "csv":
-        labels = F.concat_ws(",", quote_field(F.col("stratum")), quote_field(F.col("label")))
-        lines = rows.select(*sheet, F.concat(labels, _fields(",", quote_field)).alias("line"))
+        mounted = Folder(grid.sparkSession, path).mounted()
+        if mounted and _has_numbered_reports(grid) and not keep_other_pages:
+            _write_from_tasks(rows, mounted)
+            return
+        lines = rows.select(*sheet, _csv_line().alias("line"))
         writer = lines.write.format("text").options(compression="none", **NO_CHECKSUM_FILES)
     elif file_format == "parquet":
         writer = rows.write.format("parquet")
@@ -184,6 +197,64 @@ def reimport_sheets(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _has_numbered_reports(grid: DataFrame) -> bool:
+    """Whether a grid holds several reports, with keys that need no escaping in a folder's name."""
+    key = grid.select(sheet_key(grid)).schema
+    is_numbered = all(isinstance(field.dataType, IntegralType) for field in key)
+    return is_numbered and any(name != "page" for name in key.names)
+
+
+def _write_from_tasks(rows: DataFrame, root: Path) -> None:
+    """Let each task put its sheets in their final places on a shared, mounted disk.
+
+    Many reports mean many small sheets. For each of them the text writer would make the driver
+    move, list and rename it, and without Hadoop's native library would start ``chmod`` processes.
+    """
+    sheet = sheet_key(rows)
+    levels = (
+        F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_KEY)))
+        for name in sheet
+    )
+    next_row = F.lead("row_pos").over(Window.partitionBy(*sheet).orderBy("row_pos"))
+    lines = rows.withColumn("is_last", F.isnull(next_row)).select(
+        F.concat_ws("/", *levels).alias("folder"),
+        F.concat(_csv_line(), F.lit("\n")).cast("binary").alias("line"),
+        "is_last",
+    )
+    root.mkdir(parents=True)
+    with TemporaryDirectory(prefix="_drafts-", dir=root, ignore_cleanup_errors=True) as drafts:
+        # Executors may run as another user than the driver.
+        Path(drafts).chmod(root.stat().st_mode)
+        lines.mapInArrow(partial(_store_sheets, root, Path(drafts)), "folder string").collect()
+    (root / "_SUCCESS").touch()
+
+
+def _store_sheets(
+    root: Path, drafts: Path, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Stream a task's ``(folder, line, is_last)`` into sheets.
+
+    A sheet gets its name only after its last line, so an attempt that is broken off, repeated or
+    overtaken leaves neither a partial sheet nor a second one.
+    """
+    draft = drafts / str(TaskContext.get().taskAttemptId())
+    lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
+    for folder, line, is_last in lines:
+        with draft.open("wb") as file:
+            file.write(line)
+            while not is_last:
+                _, line, is_last = next(lines)
+                file.write(line)
+        (root / folder).mkdir(parents=True, exist_ok=True)
+        draft.replace(root / folder / _SHEET_NAME)
+    yield from ()
+
+
+def _csv_line() -> Column:
+    labels = F.concat_ws(",", quote_field(F.col("stratum")), quote_field(F.col("label")))
+    return F.concat(labels, _fields(",", quote_field))
+
+
 def _lines(spark: SparkSession, path: str, sheet: Sequence[str]) -> DataFrame:
     schema = ", ".join(["value string", *(f"{name} bigint" for name in sheet)])
     files, line = spark.read.schema(schema).text(path, wholetext=True), F.col("line")
