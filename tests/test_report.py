@@ -1,5 +1,6 @@
 """The survey report, from observations to sheets on disk."""
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -16,10 +17,12 @@ from tests.support import (
     record,
     rows_of,
     run_sql,
+    surveys_with,
     table,
 )
 from tests.worked_example import SHEET, example
 from vegloom.conventions import Conventions
+from vegloom.distributed.skew import task_count
 from vegloom.operators import queries
 from vegloom.operators.axes import taxon_axis
 from vegloom.operators.dense import complete_cells
@@ -30,6 +33,7 @@ from vegloom.operators.records import recode_abundance, survey_cells, taxon_reco
 from vegloom.plans.long_tables import load_long_tables, publish_long_tables
 from vegloom.plans.report import export_report, survey_report
 from vegloom.schema import REQUIRED_COLUMNS
+from vegloom.session import session_settings
 from vegloom.sources.tables import (
     MissingColumnsError,
     as_observations,
@@ -215,6 +219,19 @@ def test_dense_cells_equal_the_matrix_whatever_the_band_size(spark):
     assert [row.taxon for row in dense if row.observed and not row.value] == ["Fagus sylvatica"]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["small flora", "large flora"])
+def test_every_task_unfolds_an_even_share_of_the_dense_cells(spark, broadcast_limit):
+    lists = {f"R{number}": [f"Poa {number % 30}"] for number in range(2000)}
+    tables = report_tables(surveys_with(spark, lists))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        dense = complete_cells(tables.cells, tables.taxa, tables.surveys)
+        rows = dense.withColumn("task", F.spark_partition_id()).collect()
+    assert len({(row.survey, row.taxon) for row in rows}) == len(rows) == 2000 * 30
+    observed = [(row.survey, [row.taxon]) for row in rows if row.observed]
+    assert sorted(observed) == sorted(lists.items())
+    assert max(Counter(row.task for row in rows).values()) < 1.2 * len(rows) / task_count(spark)
+
+
 def test_published_tables_are_replaced_and_rebuild_the_report(spark, tmp_path, awkward_dir):
     publish_long_tables(load_observations(spark, awkward_dir), str(tmp_path))
     attributes = publish_long_tables(example(spark), str(tmp_path)).attributes

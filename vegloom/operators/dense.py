@@ -19,8 +19,10 @@ def complete_cells(
 
     An absence has ``observed`` false and the value '', never '0', which means "seen, but not
     estimated". All joins work on bands of the axis that hold only the observed cells. Bands are
-    unfolded last, so the dense result is never shuffled.
+    unfolded last, so the dense result is never shuffled. Each task unfolds an even share of the
+    surveys, one band at a time, however large the flora is.
     """
+    tasks = task_count(cells.sparkSession)
     banded = taxa.withColumn("band", floor_div(F.col("taxon_pos") - 1, band_rows))
     bands = stage(
         banded.groupBy("band").agg(
@@ -33,12 +35,18 @@ def complete_cells(
         .groupBy("survey", "band")
         .agg(F.map_from_entries(F.collect_list(entry)).alias("values"))
     )
-    return (
+    tiles = (
         surveys.withColumn("last_band", bands.agg(F.max("band")).scalar())
         .select("survey", F.explode(F.sequence(F.lit(0), "last_band")).alias("band"))
-        .repartition(task_count(cells.sparkSession), "survey", "band")
         .join(observed, ["survey", "band"], "left")
-        .join(bands, "band")
+        .withColumn("share", F.pmod(F.hash("survey"), F.lit(tasks)))
+    )
+    copies = bands.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    # Shares get a task each, because a tile is small in bytes but not in work. A join on the band
+    # alone would leave all surveys of a band, or of several, to one task.
+    return (
+        tiles.repartitionById(tasks, "share")
+        .join(copies.repartitionById(tasks, "share").hint("merge"), ["share", "band"])
         .select("survey", "values", F.inline("rows"))
         .withColumn("value", F.try_element_at("values", "taxon_pos"))
         .selectExpr(*CELL_KEY, "value IS NOT NULL AS observed", "coalesce(value, '') AS value")
