@@ -11,6 +11,7 @@ from tests.support import (
     HERB,
     NO_LAYER,
     TREE,
+    frame,
     plan_of,
     published,
     read_sheets,
@@ -232,6 +233,43 @@ def test_every_task_unfolds_an_even_share_of_the_dense_cells(spark, broadcast_li
     assert max(Counter(row.task for row in rows).values()) < 1.2 * len(rows) / task_count(spark)
 
 
+def test_dense_tiles_are_built_in_the_task_that_unfolds_them(spark):
+    tables = report_tables(example(spark))
+    plan = plan_of(complete_cells(tables.cells, tables.taxa, tables.surveys), "simple")
+    shuffles = [line for line in plan.splitlines() if " Exchange " in line]
+    # One for the surveys with their cells, and one for the copies of the axis.
+    assert sum("share" in line for line in shuffles) == 2
+    assert not any("band" in line for line in shuffles)
+
+
+def test_dense_cells_follow_the_survey_list_even_if_it_has_nulls_or_repeats(spark):
+    cells = frame(
+        spark,
+        "survey string, stratum string, taxon string, value string",
+        [
+            ("twice", HERB, "Poa", "1"),
+            ("blank", HERB, "Zea", None),
+            ("blank", TREE, "Zea", "2"),
+            ("unlisted", HERB, "Poa", "3"),
+            (None, HERB, "Poa", "4"),
+        ],
+    )
+    axis = [(HERB, "Poa", 1), (HERB, "Zea", 2)]
+    taxa = frame(spark, "stratum string, taxon string, taxon_pos bigint", axis)
+    surveys = frame(spark, "survey string", [("twice",), ("twice",), ("blank",), (None,)])
+    dense = complete_cells(cells, taxa, surveys, band_rows=1).drop("stratum")
+    assert Counter(map(tuple, dense.collect())) == {
+        ("twice", "Poa", True, "1"): 2,
+        ("twice", "Zea", False, ""): 2,
+        ("blank", "Poa", False, ""): 1,
+        ("blank", "Zea", True, ""): 1,
+        (None, "Poa", False, ""): 1,
+        (None, "Zea", False, ""): 1,
+    }
+    assert complete_cells(cells, taxa.limit(0), surveys).isEmpty()
+    assert complete_cells(cells, taxa, surveys.limit(0)).isEmpty()
+
+
 def test_published_tables_are_replaced_and_rebuild_the_report(spark, tmp_path, awkward_dir):
     publish_long_tables(load_observations(spark, awkward_dir), str(tmp_path))
     attributes = publish_long_tables(example(spark), str(tmp_path)).attributes

@@ -18,35 +18,43 @@ def complete_cells(
     """Fill the gaps of the sparse matrix: every survey gets every row of the taxon axis.
 
     An absence has ``observed`` false and the value '', never '0', which means "seen, but not
-    estimated". All joins work on bands of the axis that hold only the observed cells. Bands are
-    unfolded last, so the dense result is never shuffled. Each task unfolds an even share of the
-    surveys, one band at a time, however large the flora is.
+    estimated". Each task gets an even share of the surveys, with their observed cells, in one
+    shuffle. Bands of the axis are filled in and unfolded there, one at a time, however large the
+    flora is, so neither they nor the dense result are shuffled.
     """
     tasks = task_count(cells.sparkSession)
-    banded = taxa.withColumn("band", floor_div(F.col("taxon_pos") - 1, band_rows))
+    band = floor_div(F.col("taxon_pos") - 1, band_rows)
     bands = stage(
-        banded.groupBy("band").agg(
+        taxa.groupBy(band.alias("band")).agg(
             F.collect_list(F.struct("taxon_pos", "stratum", "taxon")).alias("rows")
         )
     )
-    entry = F.struct("taxon_pos", F.coalesce("value", F.lit("")))
-    observed = (
-        cells.join(banded, ["stratum", "taxon"])
-        .groupBy("survey", "band")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("values"))
+    observed = cells.dropna(subset="survey").join(taxa, ["stratum", "taxon"])
+    # Shares get a task each, because a survey is small in bytes but not in work. A join on the band
+    # alone would leave all surveys of a band, or of several, to one task.
+    shares = (
+        observed.select("survey", "taxon_pos", "value")
+        .unionByName(surveys.select("survey"), allowMissingColumns=True)
+        .withColumn("share", F.pmod(F.hash("survey"), F.lit(tasks)))
+        .repartitionById(tasks, "share")
     )
+    # A cell goes to the tile of its band, and a row of the survey list opens one in every band.
+    is_cell = F.isnotnull("taxon_pos")
+    own_bands = F.when(is_cell, F.array(band)).otherwise(F.sequence(F.lit(0), "last_band"))
+    entry = F.when(is_cell, F.struct("taxon_pos", F.coalesce("value", F.lit(""))))
     tiles = (
-        surveys.withColumn("last_band", bands.agg(F.max("band")).scalar())
-        .select("survey", F.explode(F.sequence(F.lit(0), "last_band")).alias("band"))
-        .join(observed, ["survey", "band"], "left")
-        .withColumn("share", F.pmod(F.hash("survey"), F.lit(tasks)))
+        shares.withColumn("last_band", bands.agg(F.max("band")).scalar())
+        .withColumn("band", F.explode(own_bands))
+        .groupBy("share", "band", "survey")
+        .agg(
+            F.map_from_entries(F.collect_list(entry)).alias("values"),
+            F.count_if(~is_cell).cast("int").alias("times_listed"),
+        )
+        .withColumn("values", F.explode(F.array_repeat("values", "times_listed")))
     )
     copies = bands.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    # Shares get a task each, because a tile is small in bytes but not in work. A join on the band
-    # alone would leave all surveys of a band, or of several, to one task.
     return (
-        tiles.repartitionById(tasks, "share")
-        .join(copies.repartitionById(tasks, "share").hint("merge"), ["share", "band"])
+        tiles.join(copies.repartitionById(tasks, "share").hint("merge"), ["share", "band"])
         .select("survey", "values", F.inline("rows"))
         .withColumn("value", F.try_element_at("values", "taxon_pos"))
         .selectExpr(*CELL_KEY, "value IS NOT NULL AS observed", "coalesce(value, '') AS value")
