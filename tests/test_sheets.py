@@ -84,6 +84,33 @@ def test_a_file_that_is_not_a_sheet_is_refused(spark, tmp_path, lines):
         reimport_sheets(spark, str(tmp_path))
 
 
+def test_reimported_records_do_not_read_the_sheets_again(spark, tmp_path):
+    _write(tmp_path / "sheet.csv", SHEET)
+    reimported = reimport_sheets(spark, str(tmp_path))
+    _write(tmp_path / "sheet.csv", SHEET[:6])
+    assert reimported.count() == sum(bool(value) for line in SHEET[6:] for value in line[2:])
+
+
+def test_blank_repeated_and_ragged_lines_are_reimported_as_they_stand(spark, tmp_path):
+    # Made-up sheets, with odd lines added for the test.
+    lines = [",numero_releve,A,A,", "", "herbs,Zea,,,", "herbs", "herbs,Zea", '"a,b",Zea,"",,']
+    lines += [",,1", '"a,b","P\noa",,2', "herbs,Poa,,,3,4", "herbs,Poa, ", "herbs,Poa, "]
+    (tmp_path / "odd.csv").write_text("\n".join(lines))
+    (tmp_path / "no-taxa.csv").write_text(",numero_releve,B\n,,\n")
+    assert rows_of(reimport_sheets(spark, str(tmp_path))) == [
+        ("", "herbs", "Poa", "3", ""),
+        ("", "herbs", "Poa", "4", ""),
+        ("A", "", "", "1", ""),
+        ("A", "a,b", "P\noa", "2", ""),
+        ("A", "herbs", "Poa", " ", ""),
+        ("A", "herbs", "Poa", " ", ""),
+    ]
+
+
+def test_a_folder_without_sheets_has_no_records(spark, tmp_path):
+    assert reimport_sheets(spark, str(tmp_path)).isEmpty()
+
+
 def test_only_the_wanted_lines_are_cut_into_fields(spark, tmp_path):
     for page in range(3):
         (tmp_path / f"page={page}").mkdir()

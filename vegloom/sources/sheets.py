Read and split archived sheets only once (report_reimport)

Symptom: report_reimport read every sheet twice, once to refuse invalid files and once to unfold the records.
Evidence: For 44 sheets of 32 MB, two text scans read 64 MB and took 6.1 and 9.0 CPU seconds. The other 776,177 of the 776,265 rows read belong to the export that makes the sheets.
Fix: One pass splits each sheet, counts the invalid ones and stages only the survey numbers, protocols and filled lines. Records are unfolded from those, and invalid files are still refused by the call itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1623 -> 1338 s, shuffle 2.76 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 4.71 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 7229 -> 5612 s, shuffle 17.55 -> 17.55 GB, spill 0.00 -> 0.00 GB, read 49.88 -> 28.23 GB, longest task 21 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1627 -> 1464 s, shuffle 4.23 -> 4.23 GB, spill 0.01 -> 0.01 GB, read 8.84 -> 5.15 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1053 -> 1053 MB.

@@ -11,13 +11,13 @@ from tempfile import TemporaryDirectory
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from vegloom.distributed.folders import Folder
 from vegloom.distributed.skew import task_count
-from vegloom.distributed.staging import stage
+from vegloom.distributed.staging import stage, stage_large_rows
 from vegloom.functions.csv_text import (
     after_fields,
     leading_field,
@@ -33,7 +33,10 @@ ROW_COLUMNS = ("row_pos", "stratum", "label", "n_surveys", "entries")
 CELL_SEPARATOR = "|"
 
 _BLANK_LINE = r'^(?:"")?(?:,(?:"")?)*+\z'
+_LABELS_ONLY = r"^[^,]*+,[^,]*+,*+\z"
 _BAD_SHEETS_NAMED = 5
+# Parsed sheets that a task decodes at a time.
+_SHEETS_AT_ONCE = 4
 
 _SHEET_NAME = "part-00000.csv"
 # How Spark spells a null key in a folder's name.
@@ -160,7 +163,8 @@ def reimport_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Turn archived sheets of any widths back into ``(survey, stratum, taxon, value, protocols)``.
 
     ``path`` holds sheets at any depth, or is an export's folder, of which only the edition in force
-    is read. A sheet names its own surveys, so each is unfolded where it is, without a shuffle.
+    is read. The files are read once, and only their filled matrix lines are staged. A sheet names
+    its own surveys, so each is unfolded where it is, without a shuffle.
     Raises ``InvalidSheetError`` if one lacks the blank line or the row of survey numbers above it.
     """
     path = archived_sheets(spark, path)
@@ -171,20 +175,29 @@ def reimport_sheets(spark: SparkSession, path: str) -> DataFrame:
         return split_fields(F.get(F.filter(above, lambda row: leading_field(row, 1) == label), 0))
 
     is_blank = F.transform(records, lambda record: record.rlike(_BLANK_LINE))
-    sheets = (
+    matrix = F.slice(records, blank_at + 1, F.size(records))
+    filled = F.filter(matrix, lambda record: ~record.rlike(_LABELS_ONLY))
+    is_invalid, counts = F.isnull("surveys"), Observation()
+    sheets = stage_large_rows(
         spark.read.text(path, wholetext=True, recursiveFileLookup=True)
         .select("_metadata.file_path", split_records(F.col("value")).alias("records"))
         .withColumn("blank_at", F.array_position(is_blank, True).cast("int"))
-        .withColumn("surveys", attribute_row("numero_releve"))
-        .withColumn("protocols", attribute_row("type_releve"))
+        .select(
+            F.col("file_path").alias("file"),
+            attribute_row("numero_releve").alias("surveys"),
+            attribute_row("type_releve").alias("protocols"),
+            filled.alias("lines"),
+        )
+        .observe(counts, F.count_if(is_invalid).alias("n_invalid")),
+        _SHEETS_AT_ONCE,
     )
-    invalid = sheets.where(F.isnull("surveys")).selectExpr("file_path AS file")
+    # Invalid sheets were counted on the way, so nothing is scanned for them if there are none.
+    invalid = sheets.where(is_invalid).limit(counts.get["n_invalid"])
     refuse_files(invalid, "No numero_releve row above a blank line")
 
     line, index = F.col("line"), F.col("index")
-    matrix = F.slice(records, blank_at + 1, F.size(records))
     return (
-        sheets.select("surveys", "protocols", F.explode(matrix).alias("line"))
+        sheets.select("surveys", "protocols", F.explode("lines").alias("line"))
         .select("*", F.posexplode(raw_fields(F.rtrim(line, F.lit(",")))).alias("index", "field"))
         .where((index >= 2) & ~F.col("field").isin("", '""'))
         .select(
