@@ -1,6 +1,8 @@
 """Overlapping requests share the work of deciding a cell."""
 
-from tests.support import published, read_sheets, record, table
+import pytest
+
+from tests.support import HERB, plan_of, published, read_sheets, record, rows_of, table
 from vegloom.operators.records import first_observation
 from vegloom.plans import batch
 
@@ -20,3 +22,49 @@ def test_only_surveys_that_a_filter_parts_are_decided_per_request(spark, tmp_pat
     assert decided.count("A") == 2
     sheets = (read_sheets(published(tmp_path) / "sheets" / f"request_id={n}") for n in (1, 2, 3))
     assert [sheet[-1][2:] for (sheet,) in sheets] == [["1", "3"], ["1", "3"], ["1", "4"]]
+
+
+def test_cells_are_not_joined_to_their_surveys_again_on_the_way_to_a_page(
+    spark, tmp_path, monkeypatch, as_if_large
+):
+    plans = []
+    monkeypatch.setattr(batch, "write_report", lambda grid, path: plans.append(plan_of(grid)))
+    rows = table(spark, "observations", [record("A", "Poa", "1")])
+    batch.export_requested_reports(rows, table(spark, "export_requests", [{}]), str(tmp_path))
+
+    scans = [line for line in plans[0].splitlines() if line.startswith("ReadSchema")]
+    cells = [line for line in scans if "taxon:string,value:string" in line]
+    assert cells and all("survey_pos:" in line and "survey:" not in line for line in cells)
+
+
+@pytest.mark.parametrize("crowded", [1000, 1], ids=["ordinary", "crowded"])
+def test_odd_rows_stand_in_their_own_column_of_each_report(spark, tmp_path, monkeypatch, crowded):
+    monkeypatch.setattr(batch, "CROWDED_RECORDS", crowded)
+    seen = [
+        (None, "Ulex", "1", "x y"),
+        ("A", "Poa", None, "x"),
+        ("A", "Poa", "2", "x"),
+        ("B", "Zea", "3", "x y"),
+        ("B", "Zea", "3", "x y"),
+        ("A", None, None, "y"),
+    ]
+    rows = [record(*plant, protocol=None, observateurs=names) for *plant, names in seen]
+    rows.append(record("A", "Zea", "4", observateurs="x"))
+    requests = table(spark, "export_requests", [{"observers": "x"}, {"observers": "y"}])
+    observations = table(spark, "observations", rows)
+    manifest = batch.export_requested_reports(observations, requests, str(tmp_path))
+
+    assert rows_of(manifest) == [(1, "written", 6, 2, 3, 3), (2, "written", 4, 2, 2, 1)]
+    sheets = (read_sheets(published(tmp_path) / "sheets" / f"request_id={n}") for n in (1, 2))
+    (first,), (second,) = sheets
+    assert [line[2:] for line in first[:2]] == [["A", "B"], ["x", "x y"]]
+    assert first[24:] == [[HERB, "Poa", "", ""], [HERB, "Ulex", "", ""], [HERB, "Zea", "4", "3"]]
+    assert [line[2:] for line in second[:2]] == [["B", "A"], ["x y", "y"]]
+    assert second[24:] == [[HERB, "Ulex", "", ""], [HERB, "Zea", "3", ""]]
+
+
+def test_a_repeated_request_id_counts_its_rows_and_cells_each_time(spark, tmp_path):
+    rows = table(spark, "observations", [record("A", "Poa", "1")])
+    requests = table(spark, "export_requests", [{"request_id": 7}] * 2)
+    manifest = batch.export_requested_reports(rows, requests, str(tmp_path))
+    assert rows_of(manifest) == [(7, "written", 2, 1, 1, 2)]

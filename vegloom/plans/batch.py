@@ -1,7 +1,8 @@
 """All saved export requests in one job.
 
 Rows that the same requests keep are reduced together, and only what is left of them is repeated
-for each request. Overlapping requests thus share the work on the wide source rows.
+for each request. Overlapping requests thus share the work on the wide source rows. Values learn
+their survey's place in each report on the way, so the next shuffle takes them to their page.
 """
 
 from dataclasses import replace
@@ -22,6 +23,9 @@ from vegloom.sources.publishing import publishing
 from vegloom.sources.sheets import sheets_path, write_report
 from vegloom.sources.tables import as_observations, write_table
 
+# A survey with more plant records than this is reduced where it is read, before they meet.
+CROWDED_RECORDS = 1000
+
 _REQUEST, _REQUESTS = ["request_id"], ["request_ids"]
 
 
@@ -42,12 +46,14 @@ def export_requested_reports(
         kept = stage(requested_rows(observations.drop("unique_id_sinp"), requests))
         reports = valid_requests(requests).select("request_id")
         pairs = per_request(stage(_pair_counts(kept, conventions)))
-        top, strata, cells = side_by_side(
+        records = cell_values(cell_records(kept, _REQUESTS, conventions), conventions)
+        top, strata, selections = side_by_side(
             observations.sparkSession,
             lambda: _headers(kept, reports, conventions),
             lambda: _strata(pairs, conventions),
-            lambda: _cells(kept, conventions),
+            lambda: stage(records.groupBy("survey", *_REQUESTS).count()),
         )
+        cells = _cells(records, selections, top.surveys)
         tables = replace(top, taxa=order_taxa(strata, _REQUEST).drop("stratum_pos"), cells=cells)
         write_report(assemble_report(tables, page_width), sheets_path(edition))
         return write_table(_manifest(requests, pairs, tables), edition, "manifest")
@@ -63,7 +69,7 @@ def _pair_counts(kept: DataFrame, conventions: Conventions) -> DataFrame:
 def _headers(kept: DataFrame, reports: DataFrame, conventions: Conventions) -> ReportTables:
     attributes = present_attributes(kept, conventions.attributes)
     variants = per_request(stage(attribute_variants(kept, attributes, _REQUESTS)))
-    return variant_tables(variants, attributes, reports, conventions)
+    return variant_tables(variants, attributes, reports, conventions, placed=True)
 
 
 def _strata(pairs: DataFrame, conventions: Conventions) -> DataFrame:
@@ -71,16 +77,27 @@ def _strata(pairs: DataFrame, conventions: Conventions) -> DataFrame:
     return order_strata(strata, conventions.stratum_order, _REQUEST)
 
 
-def _cells(kept: DataFrame, conventions: Conventions) -> DataFrame:
-    """Each request's cells. They are decided once, unless a filter keeps only part of a survey."""
-    records = cell_values(cell_records(kept, _REQUESTS, conventions), conventions)
-    selections = records.select("survey", *_REQUESTS).distinct().groupBy("survey").count()
-    parted = stage(selections.where("count > 1").select("survey"))
-    shared = first_observation(records.join(parted, "survey", "left_anti"))
-    own = first_observation(per_request(records.join(parted, "survey", "left_semi")), _REQUEST)
-    cell = [*CELL_KEY, "value"]
-    cells = shared.select(*_REQUESTS, *cell).union(own.select(F.array(*_REQUEST), *cell))
-    return per_request(stage(cells)).select(*_REQUEST, *cell)
+def _cells(records: DataFrame, selections: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each request's cells with their ``survey_pos``.
+
+    ``selections`` has the ``count`` of each survey's records that the same requests keep. An
+    ordinary survey is shuffled once, to decide its cells for all requests and to place them. One
+    that is crowded, or that a filter keeps only in part, is reduced and then decided per request.
+    """
+    is_uneven = (F.count("*") > 1) | (F.sum("count") > CROWDED_RECORDS)
+    verdicts = selections.groupBy("survey").agg(is_uneven.alias("is_uneven"))
+    uneven = stage(verdicts.where("is_uneven").select("survey"))
+    column = [*_REQUEST, "survey"]
+
+    ordinary = records.join(uneven, "survey", "left_anti").repartition("survey")
+    columns = per_request(selections).join(positions, column)
+    shared = first_observation(ordinary.drop(*_REQUESTS)).join(columns, "survey")
+
+    reduced = first_observation(records.join(uneven, "survey", "left_semi"), _REQUESTS)
+    own = first_observation(per_request(reduced).join(positions, column), [*_REQUEST, "survey_pos"])
+
+    cell = [*_REQUEST, "survey_pos", *CELL_KEY, "value"]
+    return stage(shared.select(cell).union(own.select(cell)))
 
 
 def _manifest(requests: DataFrame, pairs: DataFrame, tables: ReportTables) -> DataFrame:
